@@ -1,0 +1,29 @@
+"""CSV fields as expressions, for lines that are assembled from parts rendered in advance."""
+
+from __future__ import annotations
+
+import csv
+import io
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from pairfold.functions.packing import is_numeric
+
+
+def csv_field(value: Column, data_type: T.DataType) -> Column:
+    """A value as CSV text: empty if null, and quoted if it holds a comma, quote or line break."""
+    text = F.coalesce(value.cast("string"), F.lit(""))
+    if is_numeric(data_type):
+        return text
+    in_quotes = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[",\r\n]'), in_quotes).otherwise(text)
+
+
+def csv_header(names: Sequence[str]) -> str:
+    """The header line for these column names, with its line end."""
+    line = io.StringIO()
+    csv.writer(line, lineterminator="\n").writerow(names)
+    return line.getvalue()
