@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import quoted
@@ -34,8 +32,8 @@ def _field_sql(value: str, data_type: T.DataType) -> str:
     return f"{_FIELD_OVERHEAD}L + {_payload_sql(value, data_type)}"
 
 
-def row_bytes(schema: T.StructType) -> Column:
+def row_bytes_sql(schema: T.StructType) -> str:
     """A generous count of one row's bytes in a join's hash table."""
     payloads = [_payload_sql(quoted(f.name), f.dataType) for f in schema]
     fixed = f"{_ROW_OVERHEAD + _FIELD_OVERHEAD * len(schema)}L"
-    return F.expr(" + ".join([fixed, *(sql for sql in payloads if sql != "0")]))
+    return " + ".join([fixed, *(sql for sql in payloads if sql != "0")])

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pairfold.functions.columns import column, columns, finite
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import CELL_LINE, DRUG, ENTITY, N_ROWS, Roles
-from pairfold.runtime.workspace import Measured, materialize
+from pairfold.runtime.workspace import Measured, materialize, materialize_as_table
 
 _KINDS = (DRUG, DRUG, CELL_LINE)
 _MEMBERS = ("first", "second", "third")
@@ -102,7 +102,7 @@ def _multiply(state: Measured, triples: DataFrame, penalty: float) -> Measured:
     )
     # The state rides along in the same aggregation, which saves a join.
     both = state.frame.withColumn("image", penalty * scaled).unionByName(from_rows, True)
-    return materialize(
+    return materialize_as_table(
         both.groupBy("node").agg(*(F.sum(name).alias(name) for name in (*_STATE, "image"))),
         fit=F.sum(F.col("residual") * scaled),
         curvature=F.sum(F.col("image") * scaled),

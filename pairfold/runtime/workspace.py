@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pairfold.functions.sizes import row_bytes
+from pairfold.functions.sizes import row_bytes_sql
 from pairfold.runtime.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,20 +58,42 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def _size_aggregates(frame: DataFrame) -> list[Column]:
-    return [F.count("*").alias("n_rows"), F.sum(row_bytes(frame.schema)).alias("n_bytes")]
+    n_bytes = f"coalesce(sum({row_bytes_sql(frame.schema)}), 0) AS n_bytes"
+    return [F.expr("count(*) AS n_rows"), F.expr(n_bytes)]
 
 
 def measure(frame: DataFrame) -> Measured:
     """Count the size of a frame that is cheap to compute again, such as a plain scan."""
-    size = frame.agg(*_size_aggregates(frame)).collect()[0]
-    return Measured(frame, size.n_rows, size.n_bytes or 0)
+    return Measured(frame, *frame.agg(*_size_aggregates(frame)).collect()[0])
 
 
-def materialize(frame: DataFrame, **metrics: Column) -> Measured:
-    """Checkpoint a frame, taking its size and any further aggregates in the same pass."""
-    shared_folder(frame.sparkSession)
+def _store(
+    frame: DataFrame, store: Callable[[DataFrame], DataFrame], metrics: Mapping[str, Column]
+) -> Measured:
     observation = Observation()
     extra = [aggregate.alias(name) for name, aggregate in metrics.items()]
-    stored = frame.observe(observation, *_size_aggregates(frame), *extra).checkpoint()
+    stored = store(frame.observe(observation, *_size_aggregates(frame), *extra))
     observed = dict(observation.get)
-    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes") or 0, observed)
+    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes"), observed)
+
+
+def materialize(frame: DataFrame, **metrics: Column) -> Measured:
+    """Checkpoint a frame, taking its size and any further aggregates in the same pass."""
+    shared_folder(frame.sparkSession)
+    return _store(frame, lambda observed: observed.checkpoint(), metrics)
+
+
+def materialize_as_table(frame: DataFrame, **metrics: Column) -> Measured:
+    """Like `materialize`, but by way of Parquet files. Use it for the state of a loop.
+
+    A checkpoint inherits the planner's size estimate, a product over all joins so far, which in a
+    loop soon has so many digits that planning stalls. Files have their real size.
+    """
+    spark = frame.sparkSession
+
+    def write(observed: DataFrame) -> DataFrame:
+        path = scratch_folder(spark)
+        observed.write.mode("append").parquet(path)
+        return spark.read.schema(frame.schema).parquet(path)
+
+    return _store(frame, write, metrics)
