@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column
 from pairfold.functions.pairs import canonical_pair
-from pairfold.operators.filters import cell_line_frequencies, frequency_order, usable_rows
+from pairfold.operators.filters import cell_line_frequencies, frequency_order, reusable_screen
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.variability import FEATURE, feature_catalog, first_variation, prefixed_name
 from pairfold.roles import N_ROWS, PAIR
@@ -24,7 +24,7 @@ LIMIT = "max_cell_lines"
 def _rank_cell_lines(screen: Screen) -> tuple[DataFrame, DataFrame]:
     """The cell lines with `freq`, and the usable rows; both with the LIMIT that first keeps them."""
     roles = screen.roles
-    usable = materialize(usable_rows(screen.narrowed())).frame
+    usable = reusable_screen(screen.narrowed()).combinations
     # This window, like the running totals below, sees one row per cell line.
     place = F.row_number().over(Window.orderBy(*frequency_order(roles)))
     ranked = materialize(cell_line_frequencies(usable, roles).withColumn(LIMIT, place))

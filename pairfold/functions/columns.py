@@ -20,7 +20,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def columns(names: Iterable[str]) -> list[Column]:

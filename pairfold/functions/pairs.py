@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairfold.functions.columns import column, nan_as_null
+from pairfold.functions.columns import column, nan_as_null, quoted
 from pairfold.roles import DRUG_HI, DRUG_LO, Roles
 
 
@@ -14,10 +14,10 @@ def canonical_pair(roles: Roles) -> tuple[Column, Column]:
 
     Both are null if either id is, so that half a pair is never mistaken for a self-pair.
     """
-    a, b = column(roles.drug_a), column(roles.drug_b)
+    a, b = quoted(roles.drug_a), quoted(roles.drug_b)
     return (
-        F.when(a <= b, a).when(a > b, b).alias(DRUG_LO),
-        F.when(a <= b, b).when(a > b, a).alias(DRUG_HI),
+        F.expr(f"CASE WHEN {a} <= {b} THEN {a} WHEN {a} > {b} THEN {b} END").alias(DRUG_LO),
+        F.expr(f"CASE WHEN {a} <= {b} THEN {b} WHEN {a} > {b} THEN {a} END").alias(DRUG_HI),
     )
 
 

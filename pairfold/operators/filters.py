@@ -9,7 +9,7 @@ from pairfold.functions.columns import column, nan_as_null, require_free_names
 from pairfold.functions.pairs import is_self_pair
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import ENTITY, Roles
-from pairfold.runtime.workspace import Measured, materialize
+from pairfold.runtime.workspace import Measured, fits_broadcast, materialize
 from pairfold.screen import Screen
 
 KNOWN_A = "__known_a"
@@ -60,14 +60,25 @@ def usable_rows(screen: Screen, max_cell_lines: int | None = None) -> DataFrame:
     return _keep_listed(pairs, roles, drugs, top_ids)
 
 
+def reusable_screen(screen: Screen, max_cell_lines: int | None = None) -> Screen:
+    """The screen with its `usable_rows`, for work that reads them more than once.
+
+    They are stored, unless filtering again is a plain scan that keeps most rows and so costs no
+    more than reading a stored copy.
+    """
+    usable = usable_rows(screen, max_cell_lines)
+    is_plain_scan = not max_cell_lines and all(map(fits_broadcast, screen.keys()))
+    return screen.with_rows(usable if is_plain_scan else materialize(usable).frame)
+
+
 def flag_known_entities(screen: Screen) -> DataFrame:
     """Add KNOWN_A, KNOWN_B and KNOWN_CELL_LINE: whether each id has features. Works on streams."""
     drugs, cell_lines = screen.keys()
     flags = (KNOWN_A, KNOWN_B, KNOWN_CELL_LINE)
-    lookups = [
-        Lookup(ids.derive(ids.frame.withColumn(flag, F.lit(True))), {ENTITY: column(name)}, "left")
-        for flag, name, ids in zip(flags, screen.roles.ids, (drugs, drugs, cell_lines))
-    ]
+    lookups = []
+    for flag, name, ids in zip(flags, screen.roles.ids, (drugs, drugs, cell_lines)):
+        known = ids.derive(ids.frame.distinct().withColumn(flag, F.lit(True)))
+        lookups.append(Lookup(known, {ENTITY: column(name)}, "left"))
     flagged = look_up(screen.combinations, *lookups)
     return flagged.withColumns({flag: F.col(flag).isNotNull() for flag in flags})
 

@@ -10,27 +10,28 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairfold.functions.columns import columns
 from pairfold.functions.hashing import content_digest, hash_range
-from pairfold.operators.lookup import Lookup, fits_broadcast, look_up
+from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.ordering import shuffle_key
-from pairfold.roles import FOLD
-from pairfold.runtime.workspace import materialize
+from pairfold.roles import FOLD, Roles
+from pairfold.runtime.workspace import fits_broadcast, materialize
 
-SHARD = "__shard"
-LINE = "__line"
+_ORDER = "__order"
 
 
 @dataclass(frozen=True)
 class FoldLayout:
-    """Stored rows with `fold`, SHARD and LINE. Partition i holds shard i of every fold.
+    """Stored rows with their `fold` and shuffle key. Partition i holds shard i of every fold.
 
     `digest` changes with any row or its fold, but not with the number of shards.
     """
 
     rows: DataFrame
+    roles: Roles
     n_shards: int
     folds: list[int]
     digest: str
@@ -38,22 +39,37 @@ class FoldLayout:
     def only(self, folds: Sequence[int]) -> FoldLayout:
         return replace(self, rows=self.rows.where(F.col(FOLD).isin(*folds)), folds=list(folds))
 
-    def in_file_order(self, lookups: Sequence[Lookup] = ()) -> DataFrame:
-        """The rows with the lookups applied, partitioned and sorted as the files must be."""
-        rows = self.rows
+    def _file_order(self) -> list[Column]:
+        """Rows that tie on all of this have the same features, so their order cannot matter."""
+        return columns([FOLD, _ORDER, *self.roles.names])
+
+    def in_file_order(self) -> DataFrame:
+        """All columns, partitioned and sorted as the files must be."""
+        return self.rows.sortWithinPartitions(*self._file_order())
+
+    def joined_in_file_order(self, lookups: Sequence[Lookup]) -> DataFrame:
+        """`fold`, the role columns and whatever the lookups add, in that same arrangement."""
+        order = self._file_order()
+        rows = self.rows.select(*order)
         shuffled = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
         if shuffled:
-            rows = look_up(rows, *shuffled).repartitionById(self.n_shards, SHARD)
-        rows = look_up(rows, *(lookup for lookup in lookups if fits_broadcast(lookup.table)))
-        return rows.sortWithinPartitions(FOLD, LINE)
+            rows = _into_shards(look_up(rows, *shuffled), self.n_shards)
+        # Rows are sorted while they are narrow. Broadcast joins keep that order, so Spark skips
+        # the second sort. Without the metric in between, it would drop the first one instead.
+        narrow = rows.sortWithinPartitions(*order).observe("matrix", F.count("*"))
+        broadcast = [lookup for lookup in lookups if fits_broadcast(lookup.table)]
+        return look_up(narrow, *broadcast).sortWithinPartitions(*order)
+
+
+def _into_shards(rows: DataFrame, n_shards: int) -> DataFrame:
+    return rows.repartitionById(n_shards, hash_range(F.col(_ORDER), n_shards))
 
 
-def lay_out(rows: DataFrame, identity: Sequence[str], seed: int, n_shards: int) -> FoldLayout:
+def lay_out(
+    rows: DataFrame, roles: Roles, identity: Sequence[str], seed: int, n_shards: int
+) -> FoldLayout:
     """Shuffle each fold by the hash of the `identity` columns and store the result."""
-    key = shuffle_key(seed, identity)
-    line = F.row_number().over(Window.partitionBy(FOLD, SHARD).orderBy(key))
-    sharded = rows.withColumn(SHARD, hash_range(key, n_shards)).repartitionById(n_shards, SHARD)
-    stored = materialize(
-        sharded.withColumn(LINE, line), folds=F.collect_set(FOLD), digest=content_digest(rows)
-    )
-    return FoldLayout(stored.frame, n_shards, sorted(stored.metrics["folds"]), stored.metrics["digest"])
+    sharded = _into_shards(rows.withColumn(_ORDER, shuffle_key(seed, identity)), n_shards)
+    stored = materialize(sharded, folds=F.collect_set(FOLD), digest=content_digest(rows))
+    folds, digest = sorted(stored.metrics["folds"]), stored.metrics["digest"]
+    return FoldLayout(stored.frame, roles, n_shards, folds, digest)

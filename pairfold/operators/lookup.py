@@ -11,15 +11,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairfold.functions.columns import literal_array
+from pairfold.functions.columns import columns, literal_array
 from pairfold.functions.hashing import key_bucket
-from pairfold.runtime.workspace import Measured
-
-BROADCAST_SETTING = "spark.pairfold.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+from pairfold.runtime.session import shuffle_partitions
+from pairfold.runtime.workspace import Measured, fits_broadcast
 
 _N_BUCKETS = 1 << 14
 # A stream cannot be counted in advance, so each of its keys is spread this wide.
@@ -41,17 +39,6 @@ class Lookup:
     how: str = "inner"
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes to broadcast; negative if the session has turned broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def fits_broadcast(table: Measured) -> bool:
-    return table.n_bytes <= broadcast_limit(table.frame.sparkSession)
-
-
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Apply the lookups in order. Their keys must be expressions on `rows` as given."""
     shuffled = {i: lookup for i, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
@@ -74,8 +61,7 @@ def _fanouts(rows: DataFrame, lookups: Mapping[int, Lookup]) -> dict[int, list[i
     ]
     counted = rows.select(F.explode(F.array(*buckets)).alias("bucket")).groupBy("bucket").count()
     counts = counted.toArrow().to_pydict()
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_pieces = min(8 * n_tasks, _N_BUCKETS // 2)
+    n_pieces = min(8 * shuffle_partitions(rows.sparkSession), _N_BUCKETS // 2)
     piece_rows = max(1.0, sum(counts["count"]) / len(lookups) / n_pieces)
     fanouts = {i: [1] * _N_BUCKETS for i in lookups}
     for bucket, count in zip(counts["bucket"], counts["count"]):
@@ -86,7 +72,7 @@ def _fanouts(rows: DataFrame, lookups: Mapping[int, Lookup]) -> dict[int, list[i
 def _join(rows: DataFrame, lookup: Lookup, fanouts: Sequence[int] | None) -> DataFrame:
     aliases = {name: f"__key_{i}" for i, name in enumerate(lookup.on)}
     table = lookup.table.frame.withColumnsRenamed(aliases)
-    row_key, table_key = list(lookup.on.values()), [F.col(name) for name in aliases.values()]
+    row_key, table_key = list(lookup.on.values()), columns(aliases.values())
     matches = [left.eqNullSafe(right) for left, right in zip(row_key, table_key)]
     if fanouts is None:
         return rows.join(F.broadcast(table), matches, lookup.how).drop(*aliases.values())

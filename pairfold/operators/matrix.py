@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import column, nan_as_null, nan_as_null_sql, quoted, select_named
-from pairfold.functions.csv_text import csv_field
 from pairfold.functions.packing import Packing
 from pairfold.operators.entities import distinct_ids
-from pairfold.operators.lookup import Lookup, fits_broadcast, look_up
+from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.variability import Selection, select_varying_features
 from pairfold.roles import ENTITY, feature_name
 from pairfold.runtime.parallel import in_parallel
-from pairfold.runtime.workspace import materialize
-from pairfold.screen import FeatureTable, Screen
+from pairfold.runtime.workspace import fits_broadcast, materialize
+from pairfold.screen import Dimension, FeatureTable, Screen
+
+_Form = Callable[[Packing, list[str]], Column]
+# A decimal of 38 digits with its sign, point, leading zero and separator.
+_LONGEST_NUMBER_TEXT = 42
 
 
 def project_features(table: FeatureTable, names: Sequence[str]) -> FeatureTable:
@@ -71,33 +74,36 @@ class FeatureMatrix:
             for name in names
         ]
 
-    def _lookups(self, form: Callable[[Packing, list[str]], Column]) -> list[Lookup]:
-        """Per role, the join that adds its selected features in the given form."""
+    def _lookups(self, form: _Form, bytes_per_feature: int) -> list[Lookup]:
+        """Per role, the join that adds its selected features in a form of at most that size."""
         screen = self.screen
 
-        def prepare(role: str, roles_of_table: Sequence[str]) -> Lookup:
-            table = screen.table_for(role)
-            entities = table.entities().frame
-            as_vectors = table.entities().derive(entities, 8 * len(self.selection[role]))
-            if self.own_rows_only and not fits_broadcast(as_vectors):
-                id_columns = [screen.roles.id_column(other) for other in roles_of_table]
-                used = distinct_ids(screen.combinations, id_columns)
-                entities = entities.join(used, ENTITY, "left_semi")
-            part = form(table.packing, self.selection[role]).alias(_part(role))
-            prepared = materialize(entities.select(ENTITY, part))
-            return Lookup(prepared, {ENTITY: column(screen.roles.id_column(role))})
+        def prepare(role: str, dimension: Dimension) -> Lookup:
+            names, entities = self.selection[role], dimension.table.entities()
+            part = form(dimension.table.packing, names).alias(_part(role))
+            table = entities.derive(entities.frame.select(ENTITY, part), bytes_per_feature * len(names))
+            if not fits_broadcast(table):
+                table = materialize(self._in_use(dimension).select(ENTITY, part))
+            return Lookup(table, {ENTITY: column(screen.roles.id_column(role))})
 
         steps = [
-            partial(prepare, role, dimension.roles)
+            partial(prepare, role, dimension)
             for dimension in screen.dimensions
             for role in dimension.roles
             if role in self.selection
         ]
         return in_parallel(screen.spark, *steps)
 
+    def _in_use(self, dimension: Dimension) -> DataFrame:
+        entities = dimension.table.entities().frame
+        if not self.own_rows_only:
+            return entities
+        id_columns = [self.screen.roles.id_column(role) for role in dimension.roles]
+        return entities.join(distinct_ids(self.screen.combinations, id_columns), ENTITY, "left_semi")
+
     def column_lookups(self) -> list[Lookup]:
         """The joins that `unpack` needs."""
-        return self._lookups(lambda packing, _: F.struct(*packing.blocks))
+        return self._lookups(lambda packing, _: F.struct(*packing.blocks), 0)
 
     def unpack(self, joined: DataFrame, first: Sequence[str], last: Sequence[str]) -> DataFrame:
         """The columns `first`, every feature in its own type, then `last` with NaN as null."""
@@ -118,7 +124,7 @@ class FeatureMatrix:
     def attach_vector(self, rows: DataFrame) -> DataFrame:
         """Add `features`, all selected features as one array of doubles."""
         parts = [_part(role) for role in self.selection]
-        joined = look_up(rows, *self._lookups(Packing.numbers))
+        joined = look_up(rows, *self._lookups(Packing.numbers, 8))
         return joined.withColumn("features", F.concat(*parts)).drop(*parts)
 
     def attach_set_bits(self, rows: DataFrame) -> DataFrame:
@@ -128,20 +134,20 @@ class FeatureMatrix:
             positions = F.transform(packing.numbers(names), lambda bit, i: F.when(bit == 1, i + 1))
             return F.array_compact(positions)
 
-        joined = look_up(rows, *self._lookups(set_bits))
+        joined = look_up(rows, *self._lookups(set_bits, 4))
         return joined.withColumnsRenamed({_part(role): f"{role}_set" for role in self.selection})
 
     def text_lookups(self) -> list[Lookup]:
-        """The joins that `csv_line` needs. Numbers are formatted per entity, not per row."""
+        """The joins that `text_record` needs. Numbers are formatted per entity, not per row."""
 
         def as_text(packing: Packing, names: list[str]) -> Column:
-            return F.array_join(packing.values(names, csv_field), ",")
+            texts = packing.values(names, lambda value, _: value.cast("string"))
+            return F.array_join(texts, ",", null_replacement="")
 
-        return self._lookups(as_text)
+        return self._lookups(as_text, _LONGEST_NUMBER_TEXT)
 
-    def csv_line(self, rows: DataFrame) -> Column:
-        """A row's features and response as a CSV record, once `text_lookups` were applied."""
-        response = self.screen.roles.response
+    def text_record(self, joined: DataFrame) -> Column:
+        """A row's numeric features and response, separated by commas; missing ones are empty."""
         parts = [_part(role) for role, names in self.selection.items() if names]
-        label = csv_field(nan_as_null(rows, response), rows.schema[response].dataType)
-        return F.concat_ws(",", *parts, label)
+        response = nan_as_null(joined, self.screen.roles.response).cast("string")
+        return F.concat_ws(",", *parts, F.coalesce(response, F.lit("")))

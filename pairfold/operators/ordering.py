@@ -12,6 +12,7 @@ from pairfold.functions.hashing import hash_range, seed_or_random, seeded_hash
 from pairfold.functions.pairs import canonical_pair
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import PAIR, Roles
+from pairfold.runtime.session import shuffle_partitions
 from pairfold.runtime.workspace import Measured, materialize
 
 SLICE = "__slice"
@@ -68,7 +69,7 @@ def seeded_shuffle(
     hash ranges cut even the largest group into even slices, with no sampling.
     """
     key = shuffle_key(seed_or_random(seed), identity)
-    n_slices = 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slices = 8 * shuffle_partitions(rows.sparkSession)
     sliced = rows.withColumns({PLACE: key, SLICE: hash_range(key, n_slices)})
     slice_key = [*within, SLICE]
     counts = sliced.groupBy(*columns(slice_key)).count()

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import require_columns, require_free_names, select_named, without_nan
+from pairfold.functions.hashing import seed_or_random
 from pairfold.operators.filters import check_cell_line_limit, usable_rows
 from pairfold.operators.fold_count import check_fold_count
 from pairfold.operators.layout import FoldLayout, lay_out
@@ -32,7 +33,6 @@ from pairfold.plans.rules import FoldRule, SplitContext, at_random
 from pairfold.roles import FOLD, MIRRORED
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
-from pairfold.functions.hashing import seed_or_random
 from pairfold.screen import Screen
 from pairfold.sources.fold_folder import CSV, PARQUET, FoldFolder, FoldWriter
 from pairfold.sources.manifest import Manifest, commit_manifest
@@ -111,7 +111,7 @@ class PreparedFolds:
     def feature_matrix(self) -> DataFrame:
         """`fold`, one column per feature, and the response."""
         response = self.matrix.screen.roles.response
-        joined = self.layout.in_file_order(self.matrix.column_lookups())
+        joined = self.layout.joined_in_file_order(self.matrix.column_lookups())
         return self.matrix.unpack(joined, [FOLD], [response])
 
 
@@ -165,7 +165,7 @@ def _split_and_shuffle(kept: Screen, settings: Settings, n_shards: int) -> FoldL
     rows = rows.where(F.col(FOLD).isNotNull())
     if settings.mirror:
         rows, identity = augment_reversed_pairs(rows, kept.roles), (*identity, MIRRORED)
-    layout = lay_out(rows, identity, settings.seed, n_shards)
+    layout = lay_out(rows, kept.roles, identity, settings.seed, n_shards)
     if not layout.folds:
         raise ValueError("the fold rule gave no row a fold")
     return layout
@@ -208,7 +208,7 @@ def write_preparation(
         "folds": layout.folds,
         "file_format": output.file_format,
         "digests": [layout.digest, screen.drugs.digest(), screen.cell_lines.digest()],
-        "schemas": {name: schema.jsonValue() for name, schema in writer.schemas(layout).items()},
+        "schemas": {name: schema.jsonValue() for name, schema in writer.schemas.items()},
     }
     if resumed and any(resumed[name] != value for name, value in description.items()):
         raise ValueError(f"{output.path} was begun with other inputs or settings; cannot resume")

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from pairfold.operators.filters import usable_rows
-from pairfold.runtime.workspace import materialize
+from pairfold.operators.filters import reusable_screen, usable_rows
 from pairfold.screen import Screen
 from pairfold.sources.tables import load_screen
 
@@ -24,9 +23,8 @@ def usable_screen(spark: SparkSession, data_dir: str, max_cell_lines: int | None
     return screen.with_rows(usable_rows(screen, max_cell_lines))
 
 
-def stored_usable_screen(
+def usable_ids(
     spark: SparkSession, data_dir: str, *extra: str, max_cell_lines: int | None = None
 ) -> Screen:
-    """The same for repeated reading: the id columns and `extra` are filtered once and stored."""
-    usable = usable_screen(spark, data_dir, max_cell_lines).narrowed(*extra)
-    return usable.with_rows(materialize(usable.combinations).frame)
+    """The same for a query that reads them repeatedly, with only the id columns and `extra`."""
+    return reusable_screen(load_screen(spark, data_dir).narrowed(*extra), max_cell_lines)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pairfold.functions.columns import literal_array
 from pairfold.operators import entities, matrix, variability
 from pairfold.queries import sql_parts as sql
-from pairfold.queries.common import IDS, SYNERGY, TOP_CELL_LINES, stored_usable_screen, usable_screen
+from pairfold.queries.common import IDS, SYNERGY, TOP_CELL_LINES, usable_ids, usable_screen
 from pairfold.roles import DRUG_A, DRUG_B, ENTITY, FOLD, GENE
 from pairfold.runtime.workspace import scratch_folder
 from pairfold.screen import DRUG_KEY, FeatureTable
@@ -82,7 +82,7 @@ DROP_CONSTANT_FINGERPRINT_BITS_SQL = sql.statement(
 
 def prune_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vectors of the drugs and cell lines that usable experiments mention."""
-    return entities.needed_feature_rows(stored_usable_screen(spark, data_dir))
+    return entities.needed_feature_rows(usable_ids(spark, data_dir))
 
 
 PRUNE_FEATURE_TABLES_SQL = sql.statement(
@@ -147,7 +147,7 @@ FOLD_ENTITY_FEATURES_SQL = sql.statement(
 
 def role_feature_variability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features still vary in each role once only the top cell lines are left."""
-    kept = stored_usable_screen(spark, data_dir, max_cell_lines=TOP_CELL_LINES)
+    kept = usable_ids(spark, data_dir, max_cell_lines=TOP_CELL_LINES)
     return variability.role_feature_variability(kept)
 
 
@@ -195,7 +195,7 @@ PREFIX_FEATURES_SQL = (
 
 def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug feature table with only the columns that vary for drug A of usable experiments."""
-    usable = stored_usable_screen(spark, data_dir)
+    usable = usable_ids(spark, data_dir)
     varying = variability.select_varying_features(usable)[DRUG_A]
     return matrix.project_features(usable.drugs, varying).frame
 
@@ -244,6 +244,6 @@ ATTACH_CELL_LINE_FEATURES_SQL = _attach_sql("cell_line_id", ("cell_line_features
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unsplit matrix: `row_no`, one named column per varying feature, then the response."""
-    usable = stored_usable_screen(spark, data_dir, ROW_NO, SYNERGY)
+    usable = usable_ids(spark, data_dir, ROW_NO, SYNERGY)
     features = matrix.FeatureMatrix.of_varying_features(usable)
     return features.attach_columns(usable.combinations, last=[SYNERGY]).drop(*IDS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pairfold.functions import pairs
 from pairfold.operators import entities, filters, mirroring, ordering
 from pairfold.queries import sql_parts as sql
-from pairfold.queries.common import IDS, SYNERGY, stored_usable_screen, usable_screen
+from pairfold.queries.common import IDS, SYNERGY, usable_ids, usable_screen
 from pairfold.roles import FOLD, MIRRORED, PAIR, Roles
 from pairfold.sources.tables import ROW_NO, load_screen, read_table
 
@@ -100,7 +100,7 @@ CANONICAL_PAIR_SQL = f"""
 
 def pair_group_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable experiment with its pair and a dense integer label for that pair."""
-    usable = stored_usable_screen(spark, data_dir, ROW_NO).combinations
+    usable = usable_ids(spark, data_dir, ROW_NO).combinations
     return ordering.pair_group_codes(usable).select(ROW_NO, *PAIR, "pair_code")
 
 

@@ -8,7 +8,7 @@ from pairfold.audits import folds, sketches
 from pairfold.audits.strategies import compare_strategies
 from pairfold.operators.group_folds import drug_pair_kfold
 from pairfold.queries import sql_parts as sql
-from pairfold.queries.common import N_FOLDS, SEED, SYNERGY, stored_usable_screen, usable_screen
+from pairfold.queries.common import N_FOLDS, SEED, SYNERGY, usable_ids, usable_screen
 from pairfold.sources.tables import ROW_NO, read_table
 
 PERCENTS = (5, 25, 50, 75, 95)
@@ -102,13 +102,13 @@ def approx_fold_response_quantiles(spark: SparkSession, data_dir: str) -> DataFr
 
 def compare_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out rows whose pair is also trained on, under pair folds and under random folds."""
-    usable = stored_usable_screen(spark, data_dir, ROW_NO)
+    usable = usable_ids(spark, data_dir, ROW_NO)
     return compare_strategies(usable, N_FOLDS, SEED, folds.leaked_rows)
 
 
 def fold_response_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response in each of ten pair folds, to see whether they are alike."""
-    usable = stored_usable_screen(spark, data_dir, SYNERGY).combinations
+    usable = usable_ids(spark, data_dir, SYNERGY).combinations
     return folds.fold_response_profile(drug_pair_kfold(usable, N_FOLDS))
 
 
@@ -124,7 +124,7 @@ FOLD_RESPONSE_PROFILE_SQL = sql.statement(
 
 def fold_unseen_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per pair fold, the rows whose drugs or cell line never occur on the training side."""
-    usable = stored_usable_screen(spark, data_dir).combinations
+    usable = usable_ids(spark, data_dir).combinations
     return folds.fold_unseen_entities(drug_pair_kfold(usable, N_FOLDS))
 
 

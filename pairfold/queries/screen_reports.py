@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairfold.audits import inputs, limits, mirroring, sketches
 from pairfold.queries import sql_parts as sql
-from pairfold.queries.common import TOP_CELL_LINES, stored_usable_screen, usable_screen
+from pairfold.queries.common import TOP_CELL_LINES, usable_ids, usable_screen
 from pairfold.roles import N_ROWS
 from pairfold.sources.tables import load_screen
 
@@ -167,7 +167,7 @@ def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The drug pairs with a thousandth or more of the usable rows, which can unbalance folds."""
-    usable = stored_usable_screen(spark, data_dir).combinations
+    usable = usable_ids(spark, data_dir).combinations
     return sketches.heavy_pairs(usable, HEAVY_ONE_IN).withColumnRenamed(N_ROWS, "approx_rows")
 
 

@@ -8,8 +8,8 @@ from pairfold.functions.pairs import canonical_pair
 from pairfold.operators import components, group_folds, ordering, random_folds
 from pairfold.operators.mirroring import augment_reversed_pairs
 from pairfold.queries import sql_parts as sql
-from pairfold.queries.common import FEW_FOLDS, N_FOLDS, SEED, stored_usable_screen, usable_screen
-from pairfold.roles import FOLD, MIRRORED, PAIR, Roles
+from pairfold.queries.common import FEW_FOLDS, N_FOLDS, SEED, usable_ids, usable_screen
+from pairfold.roles import FOLD, MIRRORED, Roles
 from pairfold.runtime.workspace import materialize
 from pairfold.sources.tables import ROW_NO, read_table
 
@@ -21,7 +21,7 @@ def _usable_row_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_usable_screen(spark, data_dir, ROW_NO).combinations
+    return usable_ids(spark, data_dir, ROW_NO).combinations
 
 
 def random_kfold(spark: SparkSession, data_dir: str) -> DataFrame:

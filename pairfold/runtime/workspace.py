@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairfold.functions.sizes import row_bytes_sql
+from pairfold.runtime.session import broadcast_limit
 from pairfold.runtime.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,6 +37,10 @@ class Measured:
         return Measured(frame, self.n_rows, self.n_bytes + self.n_rows * added_row_bytes)
 
 
+def fits_broadcast(table: Measured) -> bool:
+    return table.n_bytes <= broadcast_limit(table.frame.sparkSession)
+
+
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by `spark.checkpoint.dir`. Only a local session may go without one."""
     context = spark.sparkContext

@@ -12,11 +12,14 @@ from pairfold.functions.hashing import content_digest
 from pairfold.functions.packing import Packing
 from pairfold.roles import CELL_LINE, DRUG, DRUG_A, DRUG_B, ENTITY, GENE, Roles
 from pairfold.runtime.parallel import in_parallel
-from pairfold.runtime.workspace import Measured, materialize, measure
+from pairfold.runtime.session import shuffle_partitions
+from pairfold.runtime.workspace import Measured, fits_broadcast, materialize, measure
 
 DRUG_KEY = "smiles"
 CELL_LINE_KEY = "name"
 
+_WIDE_TABLE = 200
+
 
 class FeatureTable:
     """One row per entity: the column `key`, and any number of feature columns of any scalar type.
@@ -44,10 +47,11 @@ class FeatureTable:
         return self.frame.select(key, *self.packing.pack())
 
     def keys(self) -> Measured:
-        """The distinct ids, as `entity_id`. Only the key column is read."""
+        """The ids, as `entity_id`, read from the key column alone. In a small table they may repeat."""
         if self._keys is None:
             ids = self.frame.select(nan_as_null(self.frame, self.key).alias(ENTITY)).dropna()
-            self._keys = measure(ids).derive(ids.distinct())
+            listed = measure(ids)
+            self._keys = listed if fits_broadcast(listed) else materialize(ids.distinct())
         return self._keys
 
     def entities(self) -> Measured:
@@ -62,6 +66,9 @@ class FeatureTable:
             )
             conflict = (F.col("lowest") != F.col("highest")).alias("conflict")
             unique = extremes.select(ENTITY, "lowest.*", conflict)
+            if len(self.names) > _WIDE_TABLE:
+                # Wide rows compress so well that Spark would otherwise leave them to a few tasks.
+                unique = unique.repartition(shuffle_partitions(unique.sparkSession), ENTITY)
             stored = materialize(
                 unique,
                 digest=content_digest(unique),

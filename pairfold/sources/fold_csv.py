@@ -6,11 +6,16 @@ microseconds. The one missing value is the empty field, so NaN and empty text re
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import csv
+import io
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import select_named, without_nan
+from pairfold.functions.packing import is_numeric
 from pairfold.roles import FOLD
 
 _DIALECT = {
@@ -32,6 +37,22 @@ def fold_csv_writer(rows: DataFrame) -> DataFrameWriter:
     return writer.options(**_DIALECT, **_WRITE_OPTIONS)
 
 
+def needs_no_quotes(schema: T.StructType) -> bool:
+    """Whether `record_writer` can write such rows: all are numbers, and the header is one line."""
+    return all(is_numeric(field.dataType) and field.name.isprintable() for field in schema)
+
+
+def record_writer(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrameWriter:
+    """Write records that are CSV text already, under the header `names`.
+
+    To Spark's writer they are a single, unquoted column, whose name is the header line.
+    """
+    header = io.StringIO()
+    csv.writer(header, lineterminator="").writerow(names)
+    writer = fold_csv_writer(rows.select(FOLD, record.alias(header.getvalue())))
+    return writer.options(sep="\x01", quote="", escape="", escapeQuotes=False)
+
+
 def write_fold_csv(rows: DataFrame, path: str, max_rows_per_file: int = 1_000_000) -> None:
     """Write rows that have a `fold` to `path/fold=<n>/`, without a shuffle.
 
@@ -40,7 +61,7 @@ def write_fold_csv(rows: DataFrame, path: str, max_rows_per_file: int = 1_000_00
     fold_csv_writer(rows).option("maxRecordsPerFile", max_rows_per_file).save(path)
 
 
-def _reader(spark: SparkSession, schema: T.StructType):
+def _reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     options = {"multiLine": True, "enforceSchema": False, "maxColumns": len(schema) + 20_480}
     return spark.read.schema(schema).options(**_DIALECT, **options)
 

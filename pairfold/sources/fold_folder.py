@@ -14,18 +14,18 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import quoted, select_named, without_nan
-from pairfold.functions.csv_text import csv_header
-from pairfold.operators.layout import LINE, SHARD, FoldLayout
+from pairfold.operators.layout import FoldLayout
+from pairfold.operators.lookup import Lookup
 from pairfold.operators.matrix import FeatureMatrix
 from pairfold.roles import FOLD
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.storage import Location
-from pairfold.sources.fold_csv import fold_csv_writer, read_fold_csv
+from pairfold.sources.fold_csv import fold_csv_writer, needs_no_quotes, read_fold_csv, record_writer
 from pairfold.sources.manifest import MANIFEST_FOLDER, Manifest, latest_manifest
 
 CSV = "csv"
@@ -34,6 +34,8 @@ FEATURES = "features"
 META = "meta"
 
 _PART_NUMBER = r"^part-([0-9]+)"
+_PART = "part"
+_LINE = "line"
 
 
 class UnfinishedOutput(RuntimeError):
@@ -51,21 +53,19 @@ class FoldWriter:
         compression: str | None = None,
     ):
         self._matrix = matrix
-        self._meta_columns = list(meta_columns)
-        self._is_csv = file_format == CSV
-        self._lookups = None
+        self._file_format = file_format
+        columns, response = matrix.screen.combinations.schema, matrix.screen.roles.response
+        self.schemas = {
+            FEATURES: T.StructType([*matrix.fields, columns[response]]).toNullable(),
+            META: T.StructType([columns[name] for name in meta_columns]).toNullable(),
+        }
+        self._from_text = file_format == CSV and needs_no_quotes(self.schemas[FEATURES])
+        self._lookups: list[Lookup] | None = None
         # One file per task and fold, whatever the session says, or part numbers would not match.
-        self._options = {"maxRecordsPerFile": 0}
+        self._options: dict[str, object] = {"maxRecordsPerFile": 0}
         if compression:
             self._options["compression"] = compression
 
-    def schemas(self, layout: FoldLayout) -> dict[str, T.StructType]:
-        columns, response = layout.rows.schema, self._matrix.screen.roles.response
-        return {
-            FEATURES: T.StructType([*self._matrix.fields, columns[response]]).toNullable(),
-            META: T.StructType([columns[name] for name in self._meta_columns]).toNullable(),
-        }
-
     def write(self, layout: FoldLayout, folder: Location) -> None:
         in_parallel(
             folder.spark,
@@ -73,25 +73,25 @@ class FoldWriter:
             lambda: self._write_meta(layout, (folder / META).path),
         )
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self._file_format == CSV:
+            return fold_csv_writer(rows)
+        return without_nan(rows).write.partitionBy(FOLD).format(PARQUET)
+
     def _write_meta(self, layout: FoldLayout, path: str) -> None:
-        rows = select_named(layout.in_file_order(), [*self._meta_columns, FOLD])
-        if self._is_csv:
-            fold_csv_writer(rows).options(**self._options).save(path)
-        else:
-            without_nan(rows).write.partitionBy(FOLD).options(**self._options).parquet(path)
+        rows = select_named(layout.in_file_order(), [*self.schemas[META].names, FOLD])
+        self._writer(rows).save(path, **self._options)
 
     def _write_features(self, layout: FoldLayout, path: str) -> None:
         matrix = self._matrix
         if self._lookups is None:
-            self._lookups = matrix.text_lookups() if self._is_csv else matrix.column_lookups()
-        rows = layout.in_file_order(self._lookups)
-        if self._is_csv:
-            header = F.when(F.col(LINE) == 1, csv_header(self.schemas(layout)[FEATURES].names))
-            lines = rows.select(FOLD, F.concat_ws("", header, matrix.csv_line(rows)).alias("line"))
-            lines.write.partitionBy(FOLD).options(**self._options).text(path)
+            self._lookups = matrix.text_lookups() if self._from_text else matrix.column_lookups()
+        rows = layout.joined_in_file_order(self._lookups)
+        if self._from_text:
+            writer = record_writer(rows, matrix.text_record(rows), self.schemas[FEATURES].names)
         else:
-            unpacked = matrix.unpack(rows, [FOLD], [matrix.screen.roles.response])
-            unpacked.write.partitionBy(FOLD).options(**self._options).parquet(path)
+            writer = self._writer(matrix.unpack(rows, [FOLD], [matrix.screen.roles.response]))
+        writer.save(path, **self._options)
 
 
 class FoldFolder:
@@ -118,7 +118,7 @@ class FoldFolder:
     def read_matched(self) -> DataFrame:
         """`fold` and the structs `meta` and `features`, paired by their position in the files."""
         meta, features = (self._read(name, numbered=True) for name in (META, FEATURES))
-        return meta.join(features, [FOLD, SHARD, LINE], "full").select(FOLD, META, FEATURES)
+        return meta.join(features, [FOLD, _PART, _LINE], "full").select(FOLD, META, FEATURES)
 
     def files(self, fold: int) -> list[tuple[str, str]]:
         """A fold's (feature file, metadata file) pairs in row order, for readers outside Spark."""
@@ -161,10 +161,10 @@ class FoldFolder:
                 return rows
             shard = F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).cast("int")
             record = F.expr(f"struct({', '.join(map(quoted, in_files.names))})")
-            return rows.select(FOLD, shard.alias(SHARD), position.alias(LINE), record.alias(dataset))
+            return rows.select(FOLD, shard.alias(_PART), position.alias(_LINE), record.alias(dataset))
 
         rows = reduce(DataFrame.union, map(read, sorted(set(manifest["written"].values()))))
         if not numbered:
             return rows
-        one_file = Window.partitionBy(FOLD, SHARD).orderBy(LINE)
-        return rows.withColumn(LINE, F.row_number().over(one_file))
+        one_file = Window.partitionBy(FOLD, _PART).orderBy(_LINE)
+        return rows.withColumn(_LINE, F.row_number().over(one_file))

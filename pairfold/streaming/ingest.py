@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pairfold.functions.columns import columns
 from pairfold.functions.pairs import canonical_pair
-from pairfold.operators.filters import STATUS, VALID, classify_rows, usable_rows
+from pairfold.operators.filters import STATUS, VALID, classify_rows, reusable_screen, usable_rows
 from pairfold.operators.group_folds import hashed_fold, pair_folds
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.matrix import FeatureMatrix
@@ -64,8 +64,7 @@ def featurize_feed(
     selected = Location(screen.spark, path) / "selection"
     stored = latest_manifest(selected)
     if stored is None:
-        usable = materialize(usable_rows(screen.narrowed())).frame
-        columns_by_role = select_varying_features(screen.with_rows(usable))
+        columns_by_role = select_varying_features(reusable_screen(screen.narrowed()))
         stored = commit_manifest(selected, None, {"columns": columns_by_role})
     matrix, model_rows = FeatureMatrix(screen, stored["columns"]), StoredTable(screen.spark, path)
 

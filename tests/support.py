@@ -64,9 +64,9 @@ def database(data_dir):
     return connection
 
 
-def from_valid(data_dir, select):
+def from_valid(data_dir, *parts):
     """Run a SELECT over `valid` (the usable rows) and `kept` (those of the top three cell lines)."""
-    statement = sql_parts.statement(sql_parts.valid(), sql_parts.kept(3), select)
+    statement = sql_parts.statement(sql_parts.valid(), sql_parts.kept(3), *parts)
     return database(data_dir).sql(statement).fetchall()
 
 
