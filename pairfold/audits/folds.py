@@ -171,7 +171,7 @@ def fold_unseen_entities(folded: DataFrame, roles: Roles = Roles()) -> DataFrame
     mentions = pairs.select(F.explode(F.array(*PAIR)).alias("drug"), FOLD)
     unseen = materialize(mentions.groupBy("drug").agg(confined).where("confined"))
     sides = [
-        Lookup(unseen.derive(unseen.frame.toDF("drug", f"{side}_unseen")), {"drug": F.col(side)}, "left")
+        Lookup(unseen.named("drug", f"{side}_unseen"), {"drug": F.col(side)}, "left")
         for side in PAIR
     ]
     n_unseen = sum(F.col(f"{side}_unseen").isNotNull().cast("int") for side in PAIR)

@@ -28,7 +28,7 @@ def _rank_cell_lines(screen: Screen) -> tuple[DataFrame, DataFrame]:
     # This window, like the running totals below, sees one row per cell line.
     place = F.row_number().over(Window.orderBy(*frequency_order(roles)))
     ranked = materialize(cell_line_frequencies(usable, roles).withColumn(LIMIT, place))
-    limits = ranked.derive(ranked.frame.drop("freq"))
+    limits = ranked.select(roles.cell_line, LIMIT)
     return ranked.frame, look_up(usable, Lookup(limits, {roles.cell_line: column(roles.cell_line)}))
 
 

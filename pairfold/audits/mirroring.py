@@ -42,7 +42,7 @@ def mirror_feature_loss(usable: Screen) -> DataFrame:
     drugs, _ = usable.dimensions
     table = drugs.table
     mentions = role_mentions(usable, drugs).groupBy(ROLE, ENTITY).agg(F.count("*").alias(N_ROWS))
-    entities = materialize(mentions.join(table.entities().frame, ENTITY)).frame
+    entities = table.features_of(mentions)
     # Where a side is constant, any of its drugs shows the value.
     any_drug = F.first(F.struct(*table.packing.blocks)).alias("anchor")
     anchors = materialize(entities.groupBy(ROLE).agg(any_drug)).frame

@@ -1,4 +1,4 @@
-"""The memory that a row takes, as an expression that can be summed over a table."""
+"""The memory that rows take: a fixed part, and the payloads of text and arrays."""
 
 from __future__ import annotations
 
@@ -32,8 +32,12 @@ def _field_sql(value: str, data_type: T.DataType) -> str:
     return f"{_FIELD_OVERHEAD}L + {_payload_sql(value, data_type)}"
 
 
-def row_bytes_sql(schema: T.StructType) -> str:
-    """A generous count of one row's bytes in a join's hash table."""
-    payloads = [_payload_sql(quoted(f.name), f.dataType) for f in schema]
-    fixed = f"{_ROW_OVERHEAD + _FIELD_OVERHEAD * len(schema)}L"
-    return " + ".join([fixed, *(sql for sql in payloads if sql != "0")])
+def payloads_sql(schema: T.StructType) -> dict[str, str]:
+    """For each column whose size varies, SQL for the bytes of its value."""
+    payloads = {f.name: _payload_sql(quoted(f.name), f.dataType) for f in schema}
+    return {name: sql for name, sql in payloads.items() if sql != "0"}
+
+
+def fixed_row_bytes(n_columns: int) -> int:
+    """A generous count of what a row takes in a join's hash table, apart from its payloads."""
+    return _ROW_OVERHEAD + _FIELD_OVERHEAD * n_columns

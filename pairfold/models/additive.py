@@ -18,8 +18,8 @@ from pairfold.roles import CELL_LINE, DRUG, ENTITY, N_ROWS, Roles
 from pairfold.runtime.workspace import Measured, materialize, materialize_as_table
 
 _KINDS = (DRUG, DRUG, CELL_LINE)
-_MEMBERS = ("first", "second", "third")
-_STATE = ("diagonal", "effect", "residual", "direction", "direction_image")
+_MEMBERS = ("drug_a", "drug_b", "cell_line")
+_SCALED = "residual / diagonal"
 
 
 def additive_effects(
@@ -49,12 +49,12 @@ def additive_effects(
         F.col("excess").alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
     )
-    state = _multiply(entities.derive(start, 64), triples, penalty)
+    state = _multiply(entities.derive(start), triples, penalty)
     step = previous_fit = None
     for _ in range(max_steps):
         # No eigenvalue is below the penalty, so the residual bounds the error of every effect.
         if math.sqrt(state.metrics["squared_residual"] or 0.0) <= tolerance * penalty:
-            effects = entities.frame.join(state.frame, "node")
+            effects = entities.frame.join(state.select("node", "effect").for_join(), "node")
             return effects.select("kind", ENTITY, N_ROWS, "effect")
         fit, curvature = state.metrics["fit"], state.metrics["curvature"]
         carry = fit / previous_fit if previous_fit else 0.0
@@ -91,34 +91,32 @@ def _count_triples(rows: DataFrame, entities: Measured) -> DataFrame:
 
 def _multiply(state: Measured, triples: DataFrame, penalty: float) -> Measured:
     """Store the state with `image`, the system matrix times the scaled residual."""
-    scaled = F.col("residual") / F.col("diagonal")
-    lookups = [
-        Lookup(state.derive(state.frame.select("node", scaled.alias(f"{m}_value"))), {"node": F.col(m)})
-        for m in _MEMBERS
-    ]
-    fitted = F.col("count") * sum(F.col(f"{member}_value") for member in _MEMBERS)
-    from_rows = look_up(triples, *lookups).select(
-        F.explode(F.array(*_MEMBERS)).alias("node"), fitted.alias("image")
+    scaled = state.derive(state.frame.selectExpr("*", f"{_SCALED} AS value")).select("node", "value")
+    lookups = [Lookup(scaled.named("node", f"{m}_value"), {"node": column(m)}) for m in _MEMBERS]
+    from_rows = look_up(triples, *lookups).selectExpr(
+        "explode(array(drug_a, drug_b, cell_line)) AS node",
+        "count * (drug_a_value + drug_b_value + cell_line_value) AS image",
     )
     # The state rides along in the same aggregation, which saves a join.
-    both = state.frame.withColumn("image", penalty * scaled).unionByName(from_rows, True)
+    from_penalty = state.frame.selectExpr("*", f"{penalty:.17e} * {_SCALED} AS image")
+    sums = [F.expr(f"sum({name}) AS {name}") for name in from_penalty.columns[1:]]
     return materialize_as_table(
-        both.groupBy("node").agg(*(F.sum(name).alias(name) for name in (*_STATE, "image"))),
-        fit=F.sum(F.col("residual") * scaled),
-        curvature=F.sum(F.col("image") * scaled),
-        squared_residual=F.sum(F.col("residual") ** 2),
+        from_penalty.unionByName(from_rows, allowMissingColumns=True).groupBy("node").agg(*sums),
+        fit=F.expr(f"sum(residual * {_SCALED})"),
+        curvature=F.expr(f"sum(image * {_SCALED})"),
+        squared_residual=F.expr("sum(residual * residual)"),
     )
 
 
 def _advance(state: DataFrame, step: float, carry: float) -> DataFrame:
     """Move the effects by `step` along a direction that keeps `carry` of the previous one."""
-    direction = F.col("residual") / F.col("diagonal") + carry * F.col("direction")
-    direction_image = F.col("image") + carry * F.col("direction_image")
-    return state.select(
+    direction = f"({_SCALED} + {carry:.17e} * direction)"
+    direction_image = f"(image + {carry:.17e} * direction_image)"
+    return state.selectExpr(
         "node",
         "diagonal",
-        (F.col("residual") - step * direction_image).alias("residual"),
-        (F.col("effect") + step * direction).alias("effect"),
-        direction.alias("direction"),
-        direction_image.alias("direction_image"),
+        f"residual - {step:.17e} * {direction_image} AS residual",
+        f"effect + {step:.17e} * {direction} AS effect",
+        f"{direction} AS direction",
+        f"{direction_image} AS direction_image",
     )

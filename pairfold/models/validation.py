@@ -60,13 +60,13 @@ def mean_baseline_scores(folded: DataFrame, roles: Roles = Roles()) -> DataFrame
             F.sum(response).alias("total"), F.count(response).alias("n")
         )
     )
-    overall = (
+    per_fold = (
         sums.frame.groupBy(FOLD)
         .agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
         .select(FOLD, _mean_of_other_folds().alias("__overall"))
     )
     own = sums.frame.select("cell_line", FOLD, _mean_of_other_folds("cell_line").alias("__own"))
-    means = Lookup(sums.derive(own.join(overall, FOLD)), {"cell_line": cell_line, FOLD: F.col(FOLD)})
+    means = Lookup(sums.derive(own.join(F.broadcast(per_fold), FOLD)), {"cell_line": cell_line, FOLD: F.col(FOLD)})
     error = response - F.coalesce("__own", "__overall")
     return (
         look_up(folded, means)

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column, columns
+from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import ENTITY, ROLE, Roles
 from pairfold.runtime.parallel import in_parallel
+from pairfold.runtime.workspace import materialize
 from pairfold.screen import Dimension, FeatureTable, Screen
 
 
@@ -42,13 +44,13 @@ def distinct_role_ids(screen: Screen, dimension: Dimension) -> DataFrame:
 
 def role_entities(screen: Screen, dimension: Dimension) -> DataFrame:
     """The packed feature row of every id seen in each role. Unknown ids are ignored."""
-    return distinct_role_ids(screen, dimension).join(dimension.table.entities().frame, ENTITY)
+    return dimension.table.features_of(distinct_role_ids(screen, dimension))
 
 
 def prune_features(table: FeatureTable, rows: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """The feature table, with its own columns, cut down to the entities that `rows` mention."""
-    used = distinct_ids(rows, id_columns).toDF("__used")
-    return table.frame.distinct().join(used, column(table.key) == F.col("__used"), "left_semi")
+    used = Lookup(materialize(distinct_ids(rows, id_columns)), {ENTITY: column(table.key)}, "left_semi")
+    return look_up(table.frame, used).distinct()
 
 
 def over_dimensions(screen: Screen, build: Callable[[Dimension], DataFrame]) -> DataFrame:
@@ -76,16 +78,11 @@ def needed_feature_rows(screen: Screen, by: Sequence[str] = ()) -> DataFrame:
     def needed(dimension: Dimension) -> DataFrame:
         id_columns = [screen.roles.id_column(role) for role in dimension.roles]
         table = dimension.table
-        vectors = table.entities().frame.select(ENTITY, table.packing.numbers().alias("features"))
-        return (
-            distinct_ids(screen.combinations, id_columns, by)
-            .join(vectors, ENTITY)
-            .select(
-                *columns(by),
-                F.lit(dimension.kind).alias("kind"),
-                F.col(ENTITY).cast("string"),
-                "features",
-            )
+        return table.features_of(distinct_ids(screen.combinations, id_columns, by)).select(
+            *columns(by),
+            F.lit(dimension.kind).alias("kind"),
+            F.col(ENTITY).cast("string"),
+            table.packing.numbers().alias("features"),
         )
 
     return over_dimensions(screen, needed)

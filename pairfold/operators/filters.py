@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairfold.functions.columns import column, nan_as_null, require_free_names
+from pairfold.functions.columns import column, columns, nan_as_null, require_free_names
 from pairfold.functions.pairs import is_self_pair
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import ENTITY, Roles
-from pairfold.runtime.workspace import Measured, fits_broadcast, materialize
+from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Screen
 
 KNOWN_A = "__known_a"
@@ -30,17 +32,33 @@ def drop_monotherapies(combinations: DataFrame, roles: Roles = Roles()) -> DataF
     return combinations.where(~is_self_pair(combinations, roles))
 
 
-def _keep_listed(rows: DataFrame, roles: Roles, drugs: Measured, cell_lines: Measured) -> DataFrame:
-    # Cell lines come first: their table is the small one, and may spare the others most rows.
-    tables = {roles.cell_line: cell_lines, roles.drug_a: drugs, roles.drug_b: drugs}
-    return look_up(
-        rows, *(Lookup(ids, {ENTITY: column(name)}, "left_semi") for name, ids in tables.items())
+def _known_only(rows: DataFrame, id_columns: Sequence[str], keys: Measured) -> list[Lookup]:
+    """The joins that keep the rows whose ids are all among `keys`.
+
+    If the keys are too many to broadcast, the ids that are not among them usually are not, and
+    finding those shuffles only distinct ids instead of whole rows.
+    """
+    table, how = keys, "left_semi"
+    if not keys.fits_broadcast() and not rows.isStreaming:
+        mentioned = rows.select(F.explode(F.array(*columns(id_columns))).alias(ENTITY)).distinct()
+        table, how = materialize(mentioned.join(keys.for_join(), ENTITY, "left_anti")), "left_anti"
+    return [Lookup(table, {ENTITY: column(name)}, how) for name in id_columns]
+
+
+def _entity_filters(screen: Screen) -> tuple[list[Lookup], list[Lookup]]:
+    """The filter on cell lines, to be applied first as it is the cheap one, and those on drugs."""
+    rows, roles = screen.combinations, screen.roles
+    drugs, cell_lines = screen.keys()
+    return (
+        _known_only(rows, [roles.cell_line], cell_lines),
+        _known_only(rows, [roles.drug_a, roles.drug_b], drugs),
     )
 
 
 def keep_known_entities(screen: Screen) -> DataFrame:
     """Keep the experiments whose two drugs and cell line all have a feature row."""
-    return _keep_listed(screen.combinations, screen.roles, *screen.keys())
+    by_cell_line, by_drugs = _entity_filters(screen)
+    return look_up(screen.combinations, *by_cell_line, *by_drugs)
 
 
 def usable_rows(screen: Screen, max_cell_lines: int | None = None) -> DataFrame:
@@ -49,15 +67,14 @@ def usable_rows(screen: Screen, max_cell_lines: int | None = None) -> DataFrame:
     With `max_cell_lines`, only the cell lines that have the most such rows remain; 0 is no limit.
     """
     check_cell_line_limit(max_cell_lines)
-    roles = screen.roles
-    drugs, cell_lines = screen.keys()
-    pairs = drop_monotherapies(screen.combinations, roles)
-    usable = _keep_listed(pairs, roles, drugs, cell_lines)
-    if not max_cell_lines or max_cell_lines >= cell_lines.n_rows:
+    by_cell_line, by_drugs = _entity_filters(screen)
+    pairs = drop_monotherapies(screen.combinations, screen.roles)
+    usable = look_up(pairs, *by_cell_line, *by_drugs)
+    if not max_cell_lines or max_cell_lines >= screen.cell_lines.keys().n_rows:
         return usable
-    top = top_cell_lines(usable, max_cell_lines, roles)
-    top_ids = materialize(top.select(column(roles.cell_line).alias(ENTITY)))
-    return _keep_listed(pairs, roles, drugs, top_ids)
+    name = screen.roles.cell_line
+    top = materialize(top_cell_lines(usable, max_cell_lines, screen.roles).select(column(name)))
+    return look_up(pairs, Lookup(top, {name: column(name)}, "left_semi"), *by_drugs)
 
 
 def reusable_screen(screen: Screen, max_cell_lines: int | None = None) -> Screen:
@@ -67,7 +84,7 @@ def reusable_screen(screen: Screen, max_cell_lines: int | None = None) -> Screen
     more than reading a stored copy.
     """
     usable = usable_rows(screen, max_cell_lines)
-    is_plain_scan = not max_cell_lines and all(map(fits_broadcast, screen.keys()))
+    is_plain_scan = not max_cell_lines and all(ids.fits_broadcast() for ids in screen.keys())
     return screen.with_rows(usable if is_plain_scan else materialize(usable).frame)
 
 

@@ -110,8 +110,7 @@ def attach_folds(
 ) -> DataFrame:
     """Give each row the `fold` that `groups` lists for its key."""
     require_free_names(rows, FOLD)
-    folds = groups.derive(groups.frame.select(*columns(key), FOLD))
-    return look_up(rows, Lookup(folds, key, how))
+    return look_up(rows, Lookup(groups.select(*key, FOLD), key, how))
 
 
 def group_kfold(rows: DataFrame, group: Sequence[Column | str], n_folds: int) -> DataFrame:

@@ -18,7 +18,7 @@ from pairfold.functions.hashing import content_digest, hash_range
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.ordering import shuffle_key
 from pairfold.roles import FOLD, Roles
-from pairfold.runtime.workspace import fits_broadcast, materialize
+from pairfold.runtime.workspace import materialize
 
 _ORDER = "__order"
 
@@ -51,13 +51,13 @@ class FoldLayout:
         """`fold`, the role columns and whatever the lookups add, in that same arrangement."""
         order = self._file_order()
         rows = self.rows.select(*order)
-        shuffled = [lookup for lookup in lookups if not fits_broadcast(lookup.table)]
+        shuffled = [lookup for lookup in lookups if not lookup.table.fits_broadcast()]
         if shuffled:
             rows = _into_shards(look_up(rows, *shuffled), self.n_shards)
         # Rows are sorted while they are narrow. Broadcast joins keep that order, so Spark skips
         # the second sort. Without the metric in between, it would drop the first one instead.
         narrow = rows.sortWithinPartitions(*order).observe("matrix", F.count("*"))
-        broadcast = [lookup for lookup in lookups if fits_broadcast(lookup.table)]
+        broadcast = [lookup for lookup in lookups if lookup.table.fits_broadcast()]
         return look_up(narrow, *broadcast).sortWithinPartitions(*order)
 
 

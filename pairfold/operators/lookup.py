@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pairfold.functions.columns import columns, literal_array
 from pairfold.functions.hashing import key_bucket
 from pairfold.runtime.session import shuffle_partitions
-from pairfold.runtime.workspace import Measured, fits_broadcast
+from pairfold.runtime.workspace import Measured
 
 _N_BUCKETS = 1 << 14
 # A stream cannot be counted in advance, so each of its keys is spread this wide.
@@ -41,7 +41,7 @@ class Lookup:
 
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Apply the lookups in order. Their keys must be expressions on `rows` as given."""
-    shuffled = {i: lookup for i, lookup in enumerate(lookups) if not fits_broadcast(lookup.table)}
+    shuffled = {i: lookup for i, lookup in enumerate(lookups) if not lookup.table.fits_broadcast()}
     fanouts = _fanouts(rows, shuffled) if shuffled else {}
     for i, lookup in enumerate(lookups):
         rows = _join(rows, lookup, fanouts.get(i))

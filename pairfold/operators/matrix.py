@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +23,12 @@ from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.variability import Selection, select_varying_features
 from pairfold.roles import ENTITY, feature_name
 from pairfold.runtime.parallel import in_parallel
-from pairfold.runtime.workspace import fits_broadcast, materialize
+from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Dimension, FeatureTable, Screen
 
 _Form = Callable[[Packing, list[str]], Column]
-# A decimal of 38 digits with its sign, point, leading zero and separator.
-_LONGEST_NUMBER_TEXT = 42
+# The longest text of a number, with its separator, where that differs much from a double's.
+_TEXT_WIDTHS = {T.ByteType: 5, T.ShortType: 7, T.IntegerType: 12, T.DecimalType: 42}
 
 
 def project_features(table: FeatureTable, names: Sequence[str]) -> FeatureTable:
@@ -74,36 +75,44 @@ class FeatureMatrix:
             for name in names
         ]
 
-    def _lookups(self, form: _Form, bytes_per_feature: int) -> list[Lookup]:
-        """Per role, the join that adds its selected features in a form of at most that size."""
-        screen = self.screen
-
-        def prepare(role: str, dimension: Dimension) -> Lookup:
-            names, entities = self.selection[role], dimension.table.entities()
-            part = form(dimension.table.packing, names).alias(_part(role))
-            table = entities.derive(entities.frame.select(ENTITY, part), bytes_per_feature * len(names))
-            if not fits_broadcast(table):
-                table = materialize(self._in_use(dimension).select(ENTITY, part))
-            return Lookup(table, {ENTITY: column(screen.roles.id_column(role))})
-
-        steps = [
-            partial(prepare, role, dimension)
-            for dimension in screen.dimensions
-            for role in dimension.roles
-            if role in self.selection
-        ]
-        return in_parallel(screen.spark, *steps)
+    def _lookups(self, form: _Form, value_bytes: Callable[[T.DataType], int]) -> list[Lookup]:
+        """Per role, the join that adds its selected features in the given form.
+
+        `value_bytes` bounds the size that one feature of a type has in that form.
+        """
+
+        def prepare(dimension: Dimension) -> list[Lookup]:
+            packing, entities = dimension.table.packing, dimension.table.entities()
+            in_use = cache(lambda: self._in_use(dimension))
+
+            @cache
+            def table_of(*names: str) -> Measured:
+                part = form(packing, list(names)).alias("part")
+                n_bytes = sum(value_bytes(packing.types[name]) for name in names)
+                whole = entities.derive(entities.frame.select(ENTITY, part), n_bytes)
+                return whole if whole.fits_broadcast() else materialize(in_use().select(ENTITY, part))
+
+            return [
+                Lookup(
+                    table_of(*self.selection[role]).named(ENTITY, _part(role)),
+                    {ENTITY: column(self.screen.roles.id_column(role))},
+                )
+                for role in dimension.roles
+                if role in self.selection
+            ]
+
+        steps = [partial(prepare, dimension) for dimension in self.screen.dimensions]
+        return list(chain(*in_parallel(self.screen.spark, *steps)))
 
     def _in_use(self, dimension: Dimension) -> DataFrame:
-        entities = dimension.table.entities().frame
         if not self.own_rows_only:
-            return entities
+            return dimension.table.entities().frame
         id_columns = [self.screen.roles.id_column(role) for role in dimension.roles]
-        return entities.join(distinct_ids(self.screen.combinations, id_columns), ENTITY, "left_semi")
+        return dimension.table.features_of(distinct_ids(self.screen.combinations, id_columns))
 
     def column_lookups(self) -> list[Lookup]:
         """The joins that `unpack` needs."""
-        return self._lookups(lambda packing, _: F.struct(*packing.blocks), 0)
+        return self._lookups(lambda packing, _: F.struct(*packing.blocks), lambda _: 0)
 
     def unpack(self, joined: DataFrame, first: Sequence[str], last: Sequence[str]) -> DataFrame:
         """The columns `first`, every feature in its own type, then `last` with NaN as null."""
@@ -124,7 +133,7 @@ class FeatureMatrix:
     def attach_vector(self, rows: DataFrame) -> DataFrame:
         """Add `features`, all selected features as one array of doubles."""
         parts = [_part(role) for role in self.selection]
-        joined = look_up(rows, *self._lookups(Packing.numbers, 8))
+        joined = look_up(rows, *self._lookups(Packing.numbers, lambda _: 8))
         return joined.withColumn("features", F.concat(*parts)).drop(*parts)
 
     def attach_set_bits(self, rows: DataFrame) -> DataFrame:
@@ -134,7 +143,7 @@ class FeatureMatrix:
             positions = F.transform(packing.numbers(names), lambda bit, i: F.when(bit == 1, i + 1))
             return F.array_compact(positions)
 
-        joined = look_up(rows, *self._lookups(set_bits, 4))
+        joined = look_up(rows, *self._lookups(set_bits, lambda _: 4))
         return joined.withColumnsRenamed({_part(role): f"{role}_set" for role in self.selection})
 
     def text_lookups(self) -> list[Lookup]:
@@ -144,7 +153,7 @@ class FeatureMatrix:
             texts = packing.values(names, lambda value, _: value.cast("string"))
             return F.array_join(texts, ",", null_replacement="")
 
-        return self._lookups(as_text, _LONGEST_NUMBER_TEXT)
+        return self._lookups(as_text, lambda data_type: _TEXT_WIDTHS.get(type(data_type), 26))
 
     def text_record(self, joined: DataFrame) -> Column:
         """A row's numeric features and response, separated by commas; missing ones are empty."""

@@ -19,7 +19,8 @@ SLICE = "__slice"
 PLACE = "__place"
 COPY = "__copy"
 
-_COPIES_PER_TASK = 100_000
+_FEW_COPIES = 8
+_COPIES_PER_PIECE = 10_000
 
 
 def sort_into_slices(frame: DataFrame, order: Sequence[Column]) -> Measured:
@@ -96,8 +97,10 @@ def number_copies(rows: DataFrame) -> DataFrame:
     pieces = (
         rows.groupBy(*content)
         .agg((F.count("*") - 1).alias("__last"))
-        .withColumn("__first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_TASK))))
-        .repartition(first, *columns(rows.columns))
+        .withColumn("__first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_PIECE))))
     )
-    copies = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last))
-    return pieces.select(*restored, F.explode(copies).alias(COPY))
+    is_rare = last < _FEW_COPIES
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    frequent = pieces.where(~is_rare).repartition(n_tasks, *columns(pieces.columns))
+    copies = F.sequence(first, F.least(first + _COPIES_PER_PIECE - 1, last))
+    return pieces.where(is_rare).union(frequent).select(*restored, F.explode(copies).alias(COPY))

@@ -16,7 +16,6 @@ from pairfold.functions.columns import column, literal_array, select_named
 from pairfold.functions.packing import COLUMN_NAME, as_number
 from pairfold.operators.entities import over_dimensions, role_entities, role_mentions
 from pairfold.roles import ENTITY, ROLE
-from pairfold.runtime.workspace import materialize
 from pairfold.screen import Dimension, FeatureTable, Screen
 
 FEATURE = "feature"
@@ -149,7 +148,7 @@ def first_variation(screen: Screen, order: str) -> DataFrame:
             .groupBy(ROLE, ENTITY)
             .agg(F.min(column(order)).alias("since"))
         )
-        entities = materialize(arrivals.join(table.entities().frame, ENTITY)).frame
+        entities = table.features_of(arrivals)
         first = F.min_by(F.struct(*table.packing.blocks), "since").alias("anchor")
         return (
             departing_features(entities, entities.groupBy(ROLE).agg(first), table, "since")

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairfold.functions.columns import column, select_named
+from pairfold.functions.columns import select_named
 from pairfold.operators.group_folds import balance_groups, group_sizes, pair_folds, pair_key
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import FOLD, N_ROWS, PAIR, Roles
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
-from pairfold.sources.stored_table import StoredTable, latest_per_key
+from pairfold.sources.stored_table import StoredTable, absent_from, latest_per_key
 
 MESSAGE_ID = "message_id"
 # Of two messages about one experiment, the one that is higher in these columns counts.
@@ -25,15 +25,10 @@ EXTENSION = "extension"
 NEW_PAIR = "new_pair"
 
 
-def _absent_from(rows: DataFrame, others: DataFrame, row_key: str) -> DataFrame:
-    taken = others.select(column(row_key).alias("__taken"))
-    return rows.join(taken, column(row_key) == F.col("__taken"), "left_anti")
-
-
 def new_experiments(feed: DataFrame, combinations: DataFrame, row_key: str) -> DataFrame:
     """The latest state of each experiment in the feed that `combinations` does not have."""
     latest = latest_per_key(feed, [row_key], list(MESSAGE_ORDER)).drop(*MESSAGE_ORDER)
-    return _absent_from(latest, combinations, row_key)
+    return absent_from(materialize(latest), combinations, row_key)
 
 
 class ExperimentStore:
@@ -94,7 +89,7 @@ class PairFoldStore:
         extension = self.rows.version
         fresh = self.rows.unseen(usable, self.row_key)
         sizes = group_sizes(fresh, pair_key(self.roles))
-        met = materialize(sizes.join(self.pairs.read(), list(PAIR), "left"))
+        met = materialize(sizes.join(self.pairs.read().hint("merge"), list(PAIR), "left"))
         if not met.n_rows:
             return
         known = met.frame.where(F.col(FOLD).isNotNull())

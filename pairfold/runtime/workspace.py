@@ -7,14 +7,15 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from pairfold.functions.sizes import row_bytes_sql
+from pairfold.functions.columns import select_named
+from pairfold.functions.sizes import fixed_row_bytes, payloads_sql
 from pairfold.runtime.session import broadcast_limit
 from pairfold.runtime.storage import Location
 
@@ -31,14 +32,33 @@ class Measured:
     n_rows: int
     n_bytes: int
     metrics: Mapping[str, Any] = field(default_factory=dict)
+    payload_bytes: Mapping[str, int] = field(default_factory=dict)
 
     def derive(self, frame: DataFrame, added_row_bytes: int = 0) -> Measured:
-        """Bound the size of `frame`, which has at most these rows, each at most that much wider."""
-        return Measured(frame, self.n_rows, self.n_bytes + self.n_rows * added_row_bytes)
+        """Bound the size of `frame`: at most these rows, with at most that much more payload each."""
+        added_fields = fixed_row_bytes(len(frame.columns)) - fixed_row_bytes(len(self.frame.columns))
+        growth = self.n_rows * (max(added_fields, 0) + added_row_bytes)
+        return Measured(frame, self.n_rows, self.n_bytes + growth)
 
+    def named(self, *names: str) -> Measured:
+        return self.derive(self.frame.toDF(*names))
 
-def fits_broadcast(table: Measured) -> bool:
-    return table.n_bytes <= broadcast_limit(table.frame.sparkSession)
+    def select(self, *names: str) -> Measured:
+        """Only these columns, with a size that no longer counts the others."""
+        all_names = self.frame.columns
+        saved = self.n_rows * (fixed_row_bytes(len(all_names)) - fixed_row_bytes(len(names)))
+        saved += sum(self.payload_bytes.get(name, 0) for name in set(all_names) - set(names))
+        return Measured(select_named(self.frame, names), self.n_rows, self.n_bytes - saved)
+
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= broadcast_limit(self.frame.sparkSession)
+
+    def for_join(self) -> DataFrame:
+        """The frame, marked to be broadcast if it is small and shuffled if not.
+
+        Spark's own estimate cannot be trusted with this: it takes an array to have one element.
+        """
+        return F.broadcast(self.frame) if self.fits_broadcast() else self.frame.hint("merge")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -62,14 +82,21 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder.path
 
 
-def _size_aggregates(frame: DataFrame) -> list[Column]:
-    n_bytes = f"coalesce(sum({row_bytes_sql(frame.schema)}), 0) AS n_bytes"
-    return [F.expr("count(*) AS n_rows"), F.expr(n_bytes)]
+def _size(frame: DataFrame) -> Column:
+    """An aggregate: the number of rows, then the payload of each column that has one."""
+    totals = [f"coalesce(sum({sql}), 0)" for sql in payloads_sql(frame.schema).values()]
+    return F.expr(f"array({', '.join(['count(*)', *totals])}) AS size")
+
+
+def _measured(frame: DataFrame, size: Sequence[int], metrics: Mapping[str, Any]) -> Measured:
+    n_rows, *payloads = size
+    n_bytes = n_rows * fixed_row_bytes(len(frame.columns)) + sum(payloads)
+    return Measured(frame, n_rows, n_bytes, metrics, dict(zip(payloads_sql(frame.schema), payloads)))
 
 
 def measure(frame: DataFrame) -> Measured:
     """Count the size of a frame that is cheap to compute again, such as a plain scan."""
-    return Measured(frame, *frame.agg(*_size_aggregates(frame)).collect()[0])
+    return _measured(frame, frame.agg(_size(frame)).collect()[0][0], {})
 
 
 def _store(
@@ -77,9 +104,9 @@ def _store(
 ) -> Measured:
     observation = Observation()
     extra = [aggregate.alias(name) for name, aggregate in metrics.items()]
-    stored = store(frame.observe(observation, *_size_aggregates(frame), *extra))
+    stored = store(frame.observe(observation, _size(frame), *extra))
     observed = dict(observation.get)
-    return Measured(stored, observed.pop("n_rows"), observed.pop("n_bytes"), observed)
+    return _measured(stored, observed.pop("size"), observed)
 
 
 def materialize(frame: DataFrame, **metrics: Column) -> Measured:

@@ -12,8 +12,7 @@ from pairfold.functions.hashing import content_digest
 from pairfold.functions.packing import Packing
 from pairfold.roles import CELL_LINE, DRUG, DRUG_A, DRUG_B, ENTITY, GENE, Roles
 from pairfold.runtime.parallel import in_parallel
-from pairfold.runtime.session import shuffle_partitions
-from pairfold.runtime.workspace import Measured, fits_broadcast, materialize, measure
+from pairfold.runtime.workspace import Measured, materialize, measure
 
 DRUG_KEY = "smiles"
 CELL_LINE_KEY = "name"
@@ -51,38 +50,50 @@ class FeatureTable:
         if self._keys is None:
             ids = self.frame.select(nan_as_null(self.frame, self.key).alias(ENTITY)).dropna()
             listed = measure(ids)
-            self._keys = listed if fits_broadcast(listed) else materialize(ids.distinct())
+            self._keys = listed if listed.fits_broadcast() else materialize(ids.distinct())
         return self._keys
 
     def entities(self) -> Measured:
         """One stored row per id, with packed features. Refuses ids with conflicting rows."""
         if self._entities is None:
-            features = F.struct(*self.packing.blocks)
-            extremes = (
-                self.packed_rows()
-                .where(F.col(ENTITY).isNotNull())
-                .groupBy(ENTITY)
-                .agg(F.min(features).alias("lowest"), F.max(features).alias("highest"))
-            )
-            conflict = (F.col("lowest") != F.col("highest")).alias("conflict")
-            unique = extremes.select(ENTITY, "lowest.*", conflict)
-            if len(self.names) > _WIDE_TABLE:
-                # Wide rows compress so well that Spark would otherwise leave them to a few tasks.
-                unique = unique.repartition(shuffle_partitions(unique.sparkSession), ENTITY)
-            stored = materialize(
-                unique,
-                digest=content_digest(unique),
-                n_conflicts=F.count_if("conflict"),
-                example=F.min(F.when(F.col("conflict"), F.col(ENTITY).cast("string"))),
-            )
-            if stored.metrics["n_conflicts"]:
-                raise ValueError(
-                    f"{stored.metrics['n_conflicts']} value(s) of {self.key!r} have conflicting "
-                    f"feature rows, for example {stored.metrics['example']!r}"
-                )
-            self._entities = replace(stored, frame=stored.frame.drop("conflict"))
+            unique = self._unique_rows()
+            rows, n_cores = unique.frame, self.frame.sparkSession.sparkContext.defaultParallelism
+            if len(self.names) > _WIDE_TABLE and rows.rdd.getNumPartitions() < n_cores:
+                # Wide rows compress so well that Spark leaves much work to a few tasks.
+                rows = materialize(rows.repartition(n_cores, ENTITY)).frame
+            self._entities = replace(unique, frame=rows.drop("conflict"))
         return self._entities
 
+    def _unique_rows(self) -> Measured:
+        features = F.struct(*self.packing.blocks)
+        conflict = F.min(features) != F.max(features)
+        unique = (
+            self.packed_rows()
+            .dropna(subset=ENTITY)
+            .groupBy(ENTITY)
+            .agg(F.min(features).alias("features"), conflict.alias("conflict"))
+            .select(ENTITY, "features.*", "conflict")
+        )
+        stored = materialize(
+            unique,
+            digest=content_digest(unique),
+            n_conflicts=F.count_if("conflict"),
+            example=F.expr(f"min(if(conflict, string({ENTITY}), null))"),
+        )
+        if stored.metrics["n_conflicts"]:
+            raise ValueError(
+                f"{stored.metrics['n_conflicts']} value(s) of {self.key!r} have conflicting "
+                f"feature rows, for example {stored.metrics['example']!r}"
+            )
+        return stored
+
+    def features_of(self, mentioned: DataFrame) -> DataFrame:
+        """Add the packed features to a table with only a few rows per `entity_id`.
+
+        Unknown ids drop out. The narrow ids travel to the wide rows, not the other way.
+        """
+        return self.entities().frame.join(materialize(mentioned).for_join(), ENTITY)
+
     def digest(self) -> str:
         """A short text that changes with the features of any entity."""
         return self.entities().metrics["digest"]

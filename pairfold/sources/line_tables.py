@@ -14,7 +14,8 @@ def restore_csv_files(lines: DataFrame, path: str, lines_per_file: int = 250_000
     piece = F.floor((F.col("line_no") - 1) / lines_per_file).alias("piece")
     in_pieces = lines.select("file_name", piece, "line_no", "line_text")
     later_pieces = in_pieces.where(F.col("piece") > 0).select("file_name", "piece").distinct()
-    repeated_headers = later_pieces.join(lines.where(F.col("line_no") == 1), "file_name")
+    headers = lines.where(F.col("line_no") == 1).hint("merge")
+    repeated_headers = later_pieces.join(headers, "file_name")
     (
         in_pieces.unionByName(repeated_headers)
         .repartition("file_name", "piece")

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from pairfold.functions.columns import column, columns, select_named
 from pairfold.runtime.storage import Location
-from pairfold.runtime.workspace import materialize
+from pairfold.runtime.workspace import Measured, materialize
 from pairfold.sources.manifest import Manifest, commit_manifest, latest_manifest
 
 _WRITE = "write_id"
@@ -30,6 +30,12 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.groupBy(*columns(key)).agg(latest.alias("__latest")).select("__latest.*")
 
 
+def absent_from(rows: Measured, table: DataFrame, key: str) -> DataFrame:
+    """The rows whose unique `key` does not occur in `table`, which may be far larger."""
+    shared = select_named(table, [key]).join(rows.select(key).for_join(), key, "left_semi")
+    return select_named(rows.frame.join(materialize(shared).for_join(), key, "left_anti"), rows.frame.columns)
+
+
 class StoredTable:
     """The table in the folder `path`, with a subfolder per value of each `partition_by` column."""
 
@@ -78,42 +84,43 @@ class StoredTable:
 
         Only the key column is read, and only from files whose range of keys overlaps that of `rows`.
         """
-        stored = materialize(
+        unique = materialize(
             latest_per_key(rows, [key], [key]), low=F.min(column(key)), high=F.max(column(key))
         )
         if not self.exists():
-            return stored.frame
-        in_range = column(key).between(stored.metrics["low"], stored.metrics["high"])
-        held = self.read().where(in_range).select(column(key).alias("__held"))
-        return materialize(stored.frame.join(held, column(key) == F.col("__held"), "left_anti")).frame
+            return unique.frame
+        in_range = column(key).between(unique.metrics["low"], unique.metrics["high"])
+        return absent_from(unique, self.read().where(in_range), key)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
         """Insert rows with new keys and replace stored rows that are lower in `version`.
 
         Keys must not be null; a null version is the lowest. Only files that hold a replaced row
-        are rewritten, and if nothing is new or newer the table is not touched.
+        are rewritten, and if nothing is new or newer the table is not touched. As long as the
+        keys of `rows` can be broadcast, the stored rows are not shuffled.
         """
-        latest = latest_per_key(rows, key, version)
-        manifest = latest_manifest(self.folder)
+        manifest, key = latest_manifest(self.folder), list(key)
         if manifest is None:
-            self._commit(None, [], latest)
+            self._commit(None, [], latest_per_key(rows, key, version))
             return
+        latest = materialize(latest_per_key(rows, key, version))
         row_version = F.struct(*columns(version))
-        held = self._read_files(manifest, manifest["files"]).select(
+        stored = self._read_files(manifest, manifest["files"]).select(
             *columns(key), row_version.alias("__held"), F.col("_metadata.file_path").alias("__file")
         )
+        held = stored.join(latest.select(*key).for_join(), key, "left_semi")
         is_change = F.col("__file").isNull() | (row_version > F.col("__held"))
         changes = materialize(
-            latest.join(held, list(key), "left").where(is_change), files=F.collect_set("__file")
+            latest.frame.join(held.hint("merge"), key, "left").where(is_change),
+            files=F.collect_set("__file"),
         )
         if not changes.n_rows:
             return
         touched = {self._relative(uri) for uri in changes.metrics["files"]}
         affected = self._read_files(manifest, sorted(touched))
-        changed = select_named(changes.frame, affected.columns)
-        unchanged = affected.join(select_named(changed, key), list(key), "left_anti")
-        untouched = [file for file in manifest["files"] if file not in touched]
-        self._commit(manifest, untouched, changed.unionByName(unchanged))
+        unchanged = affected.join(changes.select(*key).for_join(), key, "left_anti")
+        rewritten = changes.select(*affected.columns).frame.unionByName(unchanged)
+        self._commit(manifest, [file for file in manifest["files"] if file not in touched], rewritten)
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and failed writes. They are never removed by the library."""

@@ -63,7 +63,7 @@ def test_impossible_fold_counts_are_refused(spark, n_rows, n_folds):
 
 
 def test_copies_are_numbered_in_pieces_and_keep_their_values(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "_COPIES_PER_TASK", 4)
+    monkeypatch.setattr(ordering, "_COPIES_PER_PIECE", 4)
     counts = {"1e-300": 9, "-0.0": 4, "0.0": 1, "nan": 2}
     given = [(float(text),) for text, count in counts.items() for _ in range(count)]
     numbered = ordering.number_copies(frame(spark, given, "`dose.a` double")).collect()
