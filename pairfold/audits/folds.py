@@ -34,7 +34,9 @@ def fold_balance(folded: DataFrame, n_folds: int) -> DataFrame:
         .agg(F.sum(N_ROWS).alias(N_ROWS))
         .withColumn("total", F.sum(N_ROWS).over(Window.partitionBy()))
     )
-    min_rows, max_rows = F.expr(f"total div {n_folds}"), F.expr(f"(total + {n_folds - 1}) div {n_folds}")
+    min_rows, max_rows = F.expr(f"total div {n_folds}"), F.expr(
+        f"(total + {n_folds - 1}) div {n_folds}"
+    )
     status = (
         F.when(~fold.between(1, n_folds), "unexpected")
         .when(n_rows < min_rows, "under")
@@ -112,7 +114,9 @@ def shuffle_dispersion(folded: DataFrame, position: str) -> DataFrame:
     is_last = (offset == _POSITIONS_PER_WORD - 1).cast("int")
     carry, bits = F.col("carry"), F.col("bits")
     words = (
-        folded.select(FOLD, column(position), F.explode(F.sequence(F.lit(0), is_last)).alias("carry"))
+        folded.select(
+            FOLD, column(position), F.explode(F.sequence(F.lit(0), is_last)).alias("carry")
+        )
         .groupBy(FOLD, word_no + carry)
         .agg(
             F.bit_or(F.when(carry == 1, 1).otherwise(bit)).alias("bits"),
@@ -146,7 +150,7 @@ def fold_response_profile(folded: DataFrame, roles: Roles = Roles()) -> DataFram
 
 
 def fold_cell_line_coverage(folded: DataFrame, n_folds: int, roles: Roles = Roles()) -> DataFrame:
-    """Each cell line's rows and `share` in each of the folds 1 to `n_folds`, also where it has none."""
+    """Each cell line's rows and `share` in every fold from 1 to `n_folds`, zeros included."""
     cell_line = column(roles.cell_line)
     counts = folded.where(cell_line.isNotNull() & F.col(FOLD).between(1, n_folds))
     per_cell_line = (

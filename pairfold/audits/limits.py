@@ -22,7 +22,7 @@ LIMIT = "max_cell_lines"
 
 
 def _rank_cell_lines(screen: Screen) -> tuple[DataFrame, DataFrame]:
-    """The cell lines with `freq`, and the usable rows; both with the LIMIT that first keeps them."""
+    """The cell lines with `freq`, and the usable rows, each with the LIMIT that admits it."""
     roles = screen.roles
     usable = reusable_screen(screen.narrowed()).combinations
     # This window, like the running totals below, sees one row per cell line.
@@ -37,18 +37,24 @@ def cell_line_limit_sweep(screen: Screen) -> DataFrame:
     cell_lines, rows = _rank_cell_lines(screen)
     first_limit = F.min(LIMIT).alias(LIMIT)
     pairs = rows.groupBy(*canonical_pair(screen.roles)).agg(first_limit)
-    drugs = pairs.select(F.explode(F.array(*PAIR)).alias("drug"), LIMIT).groupBy("drug").agg(first_limit)
+    drugs = pairs.select(
+        F.explode(F.array(*PAIR)).alias("drug"), LIMIT
+    ).groupBy("drug").agg(first_limit)
     gains = cell_lines.withColumnRenamed("freq", N_ROWS)
     for name, entities in (("n_pairs", pairs), ("n_drugs", drugs)):
         gains = gains.join(entities.groupBy(LIMIT).agg(F.count("*").alias(name)), LIMIT, "left")
     totals = [
-        F.sum(name).over(Window.orderBy(LIMIT)).alias(name) for name in (N_ROWS, "n_pairs", "n_drugs")
+        F.sum(name).over(Window.orderBy(LIMIT)).alias(name) for name in (
+            N_ROWS, "n_pairs", "n_drugs"
+        )
     ]
     return gains.select(LIMIT, column(screen.roles.cell_line), *totals)
 
 
 def feature_survival_by_limit(screen: Screen) -> DataFrame:
-    """Per feature, `min_limit`: the smallest limit under which it varies, or null if it never does."""
+    """Per feature, `min_limit`: the smallest limit under which it varies; null if none."""
     _, rows = _rank_cell_lines(screen)
-    survivors = first_variation(screen.with_rows(rows), LIMIT).withColumnRenamed("since", "min_limit")
+    survivors = first_variation(
+        screen.with_rows(rows), LIMIT
+    ).withColumnRenamed("since", "min_limit")
     return feature_catalog(screen).select(prefixed_name()).join(survivors, FEATURE, "left")

@@ -59,4 +59,6 @@ def mirror_feature_loss(usable: Screen) -> DataFrame:
     constants = anchors.select(ROLE, "anchor.*").select(
         ROLE, F.explode(by_name).alias(COLUMN_NAME, "constant_value")
     )
-    return lost.join(constants, [ROLE, COLUMN_NAME]).select(prefixed_name(), "constant_value", N_ROWS)
+    return lost.join(constants, [ROLE, COLUMN_NAME]).select(
+        prefixed_name(), "constant_value", N_ROWS
+    )

@@ -45,7 +45,9 @@ def heavy_pairs(usable: DataFrame, one_in: int, roles: Roles = Roles()) -> DataF
     total = sum(counts["count"])
     heavy = {number for number, n in zip(counts["bucket"], counts["count"]) if n * one_in >= total}
     is_heavy = literal_array((number in heavy for number in range(n_buckets)), "boolean")
-    candidates = usable.where(F.get(is_heavy, bucket)).groupBy(*pair).agg(F.count("*").alias(N_ROWS))
+    candidates = usable.where(F.get(is_heavy, bucket)).groupBy(*pair).agg(
+        F.count("*").alias(N_ROWS)
+    )
     return candidates.where(F.col(N_ROWS) * one_in >= total)
 
 

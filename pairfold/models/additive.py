@@ -83,15 +83,21 @@ def _count_triples(rows: DataFrame, entities: Measured) -> DataFrame:
     numbers = [f"{member}_node" for member in _MEMBERS]
     lookups = []
     for kind, member, number in zip(_KINDS, _MEMBERS, numbers):
-        of_kind = entities.frame.where(F.col("kind") == kind).select(ENTITY, F.col("node").alias(number))
+        of_kind = entities.frame.where(F.col("kind") == kind).select(
+            ENTITY, F.col("node").alias(number)
+        )
         lookups.append(Lookup(entities.derive(of_kind), {ENTITY: F.col(member)}))
     triple = F.least(*numbers[:2]), F.greatest(*numbers[:2]), F.col(numbers[2])
-    return materialize(look_up(rows, *lookups).groupBy(*triple).count().toDF(*_MEMBERS, "count")).frame
+    return materialize(
+        look_up(rows, *lookups).groupBy(*triple).count().toDF(*_MEMBERS, "count")
+    ).frame
 
 
 def _multiply(state: Measured, triples: DataFrame, penalty: float) -> Measured:
     """Store the state with `image`, the system matrix times the scaled residual."""
-    scaled = state.derive(state.frame.selectExpr("*", f"{_SCALED} AS value")).select("node", "value")
+    scaled = state.derive(
+        state.frame.selectExpr("*", f"{_SCALED} AS value")
+    ).select("node", "value")
     lookups = [Lookup(scaled.named("node", f"{m}_value"), {"node": column(m)}) for m in _MEMBERS]
     from_rows = look_up(triples, *lookups).selectExpr(
         "explode(array(drug_a, drug_b, cell_line)) AS node",

@@ -44,7 +44,9 @@ def _mean_of_other_folds(*within: str) -> Column:
         by_fold.rowsBetween(1, Window.unboundedFollowing),
     )
     total, n = (
-        sum(F.coalesce(F.sum(name).over(side), F.lit(0)) for side in sides) for name in ("total", "n")
+        sum(
+            F.coalesce(F.sum(name).over(side), F.lit(0)) for side in sides
+        ) for name in ("total", "n")
     )
     return F.try_divide(total, n)
 
@@ -66,7 +68,10 @@ def mean_baseline_scores(folded: DataFrame, roles: Roles = Roles()) -> DataFrame
         .select(FOLD, _mean_of_other_folds().alias("__overall"))
     )
     own = sums.frame.select("cell_line", FOLD, _mean_of_other_folds("cell_line").alias("__own"))
-    means = Lookup(sums.derive(own.join(F.broadcast(per_fold), FOLD)), {"cell_line": cell_line, FOLD: F.col(FOLD)})
+    means = Lookup(
+        sums.derive(own.join(F.broadcast(per_fold), FOLD)),
+        {"cell_line": cell_line, FOLD: F.col(FOLD)},
+    )
     error = response - F.coalesce("__own", "__overall")
     return (
         look_up(folded, means)
@@ -121,12 +126,12 @@ def tune_penalty(
             fold: root_mean_squared_error(part, weights[fold - 1]) for fold, part in moments.items()
         }
     best = min(penalties, key=lambda penalty: (fmean(errors[penalty].values()), -penalty))
-    report = [
-        dict(zip(_TUNING_SCHEMA.names, (penalty, fold, int(moments[fold][0, 0]), rmse, penalty == best)))
+    rows = [
+        (penalty, fold, int(moments[fold][0, 0]), rmse, penalty == best)
         for penalty in penalties
         for fold, rmse in errors[penalty].items()
     ]
-    return folded.spark.createDataFrame(pa.Table.from_pylist(report, _TUNING_SCHEMA))
+    return folded.spark.createDataFrame(pa.table(list(zip(*rows)), schema=_TUNING_SCHEMA))
 
 
 def scores_with_pair_memory(

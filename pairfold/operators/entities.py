@@ -49,7 +49,9 @@ def role_entities(screen: Screen, dimension: Dimension) -> DataFrame:
 
 def prune_features(table: FeatureTable, rows: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """The feature table, with its own columns, cut down to the entities that `rows` mention."""
-    used = Lookup(materialize(distinct_ids(rows, id_columns)), {ENTITY: column(table.key)}, "left_semi")
+    used = Lookup(
+        materialize(distinct_ids(rows, id_columns)), {ENTITY: column(table.key)}, "left_semi"
+    )
     return look_up(table.frame, used).distinct()
 
 

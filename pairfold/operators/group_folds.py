@@ -166,7 +166,9 @@ def hashed_fold(key: Sequence[Column], n_folds: int, seed: int) -> Column:
     return (F.pmod(seeded_hash(seed, "group", key), F.lit(n_folds)) + 1).cast("int")
 
 
-def stable_pair_folds(rows: DataFrame, n_folds: int, seed: int, roles: Roles = Roles()) -> DataFrame:
+def stable_pair_folds(
+    rows: DataFrame, n_folds: int, seed: int, roles: Roles = Roles()
+) -> DataFrame:
     """One row per pair with `n_rows` and a `fold` that stays the same as the screen grows."""
     sizes = group_sizes(rows, pair_key(roles))
     return sizes.withColumn(FOLD, hashed_fold(columns(PAIR), n_folds, seed))

@@ -90,7 +90,9 @@ class FeatureMatrix:
                 part = form(packing, list(names)).alias("part")
                 n_bytes = sum(value_bytes(packing.types[name]) for name in names)
                 whole = entities.derive(entities.frame.select(ENTITY, part), n_bytes)
-                return whole if whole.fits_broadcast() else materialize(in_use().select(ENTITY, part))
+                return whole if whole.fits_broadcast() else materialize(
+                    in_use().select(ENTITY, part)
+                )
 
             return [
                 Lookup(

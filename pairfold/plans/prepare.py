@@ -20,7 +20,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairfold.functions.columns import require_columns, require_free_names, select_named, without_nan
+from pairfold.functions.columns import (
+    require_columns,
+    require_free_names,
+    select_named,
+    without_nan,
+)
 from pairfold.functions.hashing import seed_or_random
 from pairfold.operators.filters import check_cell_line_limit, usable_rows
 from pairfold.operators.fold_count import check_fold_count
@@ -125,7 +130,9 @@ def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:
         usable = usable_rows(screen, settings.max_cell_lines)
         return materialize(usable if screen.row_key else number_copies(usable))
 
-    kept, _, _ = in_parallel(screen.spark, keep_usable, screen.drugs.entities, screen.cell_lines.entities)
+    kept, _, _ = in_parallel(
+        screen.spark, keep_usable, screen.drugs.entities, screen.cell_lines.entities
+    )
     kept_screen = screen.with_rows(kept.frame)
     n_shards = settings.files_per_fold or _shard_count(screen, kept, settings.mirror)
     matrix, layout = in_parallel(
@@ -202,7 +209,9 @@ def write_preparation(
         settings = replace(settings, seed=resumed["seed"])
     prepared = prepare_folds(screen, settings)
     layout = prepared.layout
-    writer = FoldWriter(prepared.matrix, prepared.meta_columns, output.file_format, output.compression)
+    writer = FoldWriter(
+        prepared.matrix, prepared.meta_columns, output.file_format, output.compression
+    )
     description = {
         "seed": prepared.settings.seed,
         "folds": layout.folds,
@@ -232,5 +241,7 @@ def write_preparation(
     if previous["finished"]:
         for leftover in folder.leftovers():
             if not leftover.remove_if_own():
-                log.warning("%s is no part of the current folds; it was left in place", leftover.path)
+                log.warning(
+                    "%s is no part of the current folds; it was left in place", leftover.path
+                )
     return prepared

@@ -27,7 +27,8 @@ def _drug_table(spark: SparkSession, data_dir: str, name: str = "drug_features")
 
 
 def _staying_columns(table: str) -> str:
-    return f"""packed AS MATERIALIZED (SELECT smiles, {sql.vector("smiles")} AS features FROM {table}),
+    return f"""packed AS MATERIALIZED (
+        SELECT smiles, {sql.vector("smiles")} AS features FROM {table}),
     staying AS (
         SELECT column_name, pos, count_if(v IS NOT DISTINCT FROM 1)::BIGINT AS n_set,
                count(*) - count(v) AS n_null

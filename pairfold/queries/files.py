@@ -32,15 +32,15 @@ def _restore(spark: SparkSession, data_dir: str, folder: str, table: str) -> str
 def _accepted_sql(table: str, is_number: str) -> str:
     """`<table>_accepted`: the `header` and the `fields` of every line that is not rejected."""
     return rf"""{table}_split AS (
-        SELECT line_no, [if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
-                         FOR f IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)]
-                   AS raw
+        SELECT line_no, [
+            if(f[1] = '"', replace(f[2:-2], '""', '"'), f)
+            FOR f IN regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1)] AS raw
         FROM {table} WHERE line_text <> ''),
     {table}_accepted AS MATERIALIZED (
         SELECT * FROM (
             SELECT (SELECT any_value(raw) FROM {table}_split WHERE line_no = 1) AS header,
-                   [CASE WHEN f NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', '#N/A')
-                         THEN f END FOR f IN raw] AS fields
+                   [if(f IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', '#N/A'), NULL, f)
+                    FOR f IN raw] AS fields
             FROM {table}_split WHERE line_no > 1)
         WHERE len(fields) <= len(header) AND len([
             f FOR f, i IN fields IF header[i] {is_number}
@@ -61,8 +61,7 @@ def _features_sql(name: str, table: str, key: str) -> str:
         SELECT * FROM (
             SELECT DISTINCT fields[list_position(header, '{key}')] AS {key},
                    [h FOR h IN header IF h <> '{key}'] AS names,
-                   [fields[i]::DOUBLE FOR i IN list_filter(range(1, len(header) + 1),
-                                                           lambda i: header[i] <> '{key}')] AS features
+                   [fields[list_position(header, h)]::DOUBLE FOR h IN names] AS features
             FROM {table}_accepted)
         WHERE {key} IS NOT NULL QUALIFY count(*) OVER (PARTITION BY {key}) = 1)"""
 
@@ -107,7 +106,9 @@ def scan_cell_line_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_features(spark, data_dir, "cell_line_feature_lines", CELL_LINE_KEY)
 
 
-SCAN_CELL_LINE_FEATURES_SQL = sql.statement(_CELL_LINES, f"SELECT name, {_LONG_FORM} FROM cell_lines")
+SCAN_CELL_LINE_FEATURES_SQL = sql.statement(
+    _CELL_LINES, f"SELECT name, {_LONG_FORM} FROM cell_lines"
+)
 
 
 def _run_command_line(spark: SparkSession, data_dir: str, *arguments: str) -> DataFrame:

@@ -99,8 +99,10 @@ CELL_LINE_LIMIT_SWEEP_SQL = sql.statement(
     _PLACED,
     "pairs AS (SELECT drug_lo, drug_hi, min(place) AS place FROM placed GROUP BY ALL)",
     """drugs AS (SELECT drug, min(place) AS place
-                 FROM (SELECT unnest([drug_lo, drug_hi]) AS drug, place FROM pairs) GROUP BY ALL)""",
-    """SELECT place AS max_cell_lines, cell_line_id, sum(freq) OVER (ORDER BY place)::BIGINT AS n_rows,
+                 FROM (SELECT unnest([drug_lo, drug_hi]) AS drug, place FROM pairs)
+                 GROUP BY ALL)""",
+    """SELECT place AS max_cell_lines, cell_line_id,
+              sum(freq) OVER (ORDER BY place)::BIGINT AS n_rows,
               (SELECT count(*) FROM pairs WHERE pairs.place <= r.place) AS n_pairs,
               (SELECT count(*) FROM drugs WHERE drugs.place <= r.place) AS n_drugs
        FROM ranked_cell_lines r""",

@@ -76,7 +76,8 @@ NESTED_PAIR_KFOLD_SQL = sql.statement(
     sql.pair_folded("valid", 5),
     sql.balanced(
         "inner_folds",
-        """SELECT * EXCLUDE (fold) FROM (SELECT unnest([1, 2, 3, 4, 5]) AS outer_fold, * FROM pair_folds)
+        """SELECT * EXCLUDE (fold)
+           FROM (SELECT unnest([1, 2, 3, 4, 5]) AS outer_fold, * FROM pair_folds)
            WHERE fold <> outer_fold""",
         sql.PAIR_TIES,
         5,

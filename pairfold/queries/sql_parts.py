@@ -123,7 +123,7 @@ def mentions(rows: str) -> str:
 
 
 def profile(rows: str, since: str = "0") -> str:
-    """`role_values`, each feature value per role and entity, and their `profile`. Needs `vectors`."""
+    """`role_values`, one per role, entity and feature, and their `profile`. Needs `vectors`."""
     return f"""{mentions(rows)},
     role_values AS MATERIALIZED (
         SELECT role_name, since, n_rows, generate_subscripts(features, 1) AS pos,
@@ -149,7 +149,8 @@ def matrix(rows: str) -> str:
     """`matrix`: the rows with the varying features of each role, and all three as `features`."""
 
     def varying(role: str, source: str) -> str:
-        positions = f"SELECT list(pos ORDER BY pos) FROM profile WHERE varies AND role_name = '{role}'"
+        positions = f"""SELECT list(pos ORDER BY pos) FROM profile
+                        WHERE role_name = '{role}' AND varies"""
         return f"list_select({source}.features, coalesce(({positions}), [])) AS {role}_part"
 
     return f"""matrix AS (

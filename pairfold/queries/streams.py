@@ -84,7 +84,8 @@ STREAM_NON_CONSTANT_FEATURES_SQL = sql.statement(
     sql.profile("valid", since="row_no"),
     sql.FIRST_VARIATION,
     sql.CATALOG,
-    "SELECT feature, since AS since_row_no FROM catalog JOIN first_variation USING (role_name, pos)",
+    """SELECT feature, since AS since_row_no
+       FROM catalog JOIN first_variation USING (role_name, pos)""",
 )
 
 

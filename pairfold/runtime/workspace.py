@@ -35,8 +35,10 @@ class Measured:
     payload_bytes: Mapping[str, int] = field(default_factory=dict)
 
     def derive(self, frame: DataFrame, added_row_bytes: int = 0) -> Measured:
-        """Bound the size of `frame`: at most these rows, with at most that much more payload each."""
-        added_fields = fixed_row_bytes(len(frame.columns)) - fixed_row_bytes(len(self.frame.columns))
+        """Bound the size of `frame`: at most these rows, each with at most that much added."""
+        added_fields = fixed_row_bytes(len(frame.columns)) - fixed_row_bytes(
+            len(self.frame.columns)
+        )
         growth = self.n_rows * (max(added_fields, 0) + added_row_bytes)
         return Measured(frame, self.n_rows, self.n_bytes + growth)
 
@@ -91,7 +93,9 @@ def _size(frame: DataFrame) -> Column:
 def _measured(frame: DataFrame, size: Sequence[int], metrics: Mapping[str, Any]) -> Measured:
     n_rows, *payloads = size
     n_bytes = n_rows * fixed_row_bytes(len(frame.columns)) + sum(payloads)
-    return Measured(frame, n_rows, n_bytes, metrics, dict(zip(payloads_sql(frame.schema), payloads)))
+    return Measured(
+        frame, n_rows, n_bytes, metrics, dict(zip(payloads_sql(frame.schema), payloads))
+    )
 
 
 def measure(frame: DataFrame) -> Measured:

@@ -46,7 +46,7 @@ class FeatureTable:
         return self.frame.select(key, *self.packing.pack())
 
     def keys(self) -> Measured:
-        """The ids, as `entity_id`, read from the key column alone. In a small table they may repeat."""
+        """The ids, as `entity_id`, from the key column alone. In a small table they may repeat."""
         if self._keys is None:
             ids = self.frame.select(nan_as_null(self.frame, self.key).alias(ENTITY)).dropna()
             listed = measure(ids)

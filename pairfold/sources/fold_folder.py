@@ -161,7 +161,9 @@ class FoldFolder:
                 return rows
             shard = F.regexp_extract("_metadata.file_name", _PART_NUMBER, 1).cast("int")
             record = F.expr(f"struct({', '.join(map(quoted, in_files.names))})")
-            return rows.select(FOLD, shard.alias(_PART), position.alias(_LINE), record.alias(dataset))
+            return rows.select(
+                FOLD, shard.alias(_PART), position.alias(_LINE), record.alias(dataset)
+            )
 
         rows = reduce(DataFrame.union, map(read, sorted(set(manifest["written"].values()))))
         if not numbered:

@@ -33,7 +33,9 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 def absent_from(rows: Measured, table: DataFrame, key: str) -> DataFrame:
     """The rows whose unique `key` does not occur in `table`, which may be far larger."""
     shared = select_named(table, [key]).join(rows.select(key).for_join(), key, "left_semi")
-    return select_named(rows.frame.join(materialize(shared).for_join(), key, "left_anti"), rows.frame.columns)
+    return select_named(
+        rows.frame.join(materialize(shared).for_join(), key, "left_anti"), rows.frame.columns
+    )
 
 
 class StoredTable:
@@ -82,7 +84,7 @@ class StoredTable:
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """One row for each value of `key` that the table does not hold yet.
 
-        Only the key column is read, and only from files whose range of keys overlaps that of `rows`.
+        Only the key column is read, and only where its range overlaps that of `rows`.
         """
         unique = materialize(
             latest_per_key(rows, [key], [key]), low=F.min(column(key)), high=F.max(column(key))
@@ -120,7 +122,9 @@ class StoredTable:
         affected = self._read_files(manifest, sorted(touched))
         unchanged = affected.join(changes.select(*key).for_join(), key, "left_anti")
         rewritten = changes.select(*affected.columns).frame.unionByName(unchanged)
-        self._commit(manifest, [file for file in manifest["files"] if file not in touched], rewritten)
+        self._commit(
+            manifest, [file for file in manifest["files"] if file not in touched], rewritten
+        )
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and failed writes. They are never removed by the library."""

@@ -93,9 +93,13 @@ def route_feed(
     pairs, routed = StoredTable(spark, f"{path}/pairs"), routed_rows(spark, path)
     if not pairs.exists():
         split = pair_folds(usable_rows(screen), n_folds, roles).frame
-        pairs.replace(split.select(*PAIR, F.col(FOLD).alias(KNOWN_FOLD)), n_folds=n_folds, seed=seed)
+        pairs.replace(
+            split.select(*PAIR, F.col(FOLD).alias(KNOWN_FOLD)), n_folds=n_folds, seed=seed
+        )
     if pairs.properties != {"n_folds": n_folds, "seed": seed}:
-        raise ValueError(f"{path} is routed with {pairs.properties}; other settings would move pairs")
+        raise ValueError(
+            f"{path} is routed with {pairs.properties}; other settings would move pairs"
+        )
     known = Lookup(measure(pairs.read()), {name: F.col(name) for name in PAIR}, "left")
 
     def store(batch: DataFrame, _: int) -> None:

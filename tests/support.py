@@ -18,7 +18,9 @@ from pairfold.queries import sql_parts
 
 NAN = float("nan")
 INF = float("inf")
-EXPERIMENTS = "row_no bigint, drug_a_id string, drug_b_id string, cell_line_id string, synergy double"
+EXPERIMENTS = (
+    "row_no bigint, drug_a_id string, drug_b_id string, cell_line_id string, synergy double"
+)
 
 
 def frame(spark, rows, schema):
@@ -65,7 +67,7 @@ def database(data_dir):
 
 
 def from_valid(data_dir, *parts):
-    """Run a SELECT over `valid` (the usable rows) and `kept` (those of the top three cell lines)."""
+    """Run SQL over `valid` (the usable rows) and `kept` (those of the top three cell lines)."""
     statement = sql_parts.statement(sql_parts.valid(), sql_parts.kept(3), *parts)
     return database(data_dir).sql(statement).fetchall()
 

@@ -12,7 +12,12 @@ FOLDED = "fold int, drug_a_id string, drug_b_id string, cell_line_id string, syn
 def test_balance_reports_empty_and_stray_folds(spark):
     report = folds.fold_balance(frame(spark, zip([1, 1, 2, 2, 2, 2, 0]), "fold int"), 3)
     assert bag(report) == bag(
-        [(0, 1, 2, 3, "unexpected"), (1, 2, 2, 3, "ok"), (2, 4, 2, 3, "over"), (3, 0, 2, 3, "under")]
+        [
+            (0, 1, 2, 3, "unexpected"),
+            (1, 2, 2, 3, "ok"),
+            (2, 4, 2, 3, "over"),
+            (3, 0, 2, 3, "under"),
+        ]
     )
 
 
@@ -39,7 +44,9 @@ def test_leakage_ignores_drug_order_and_half_pairs(spark):
     schema = "fold int, drug_a_id string, drug_b_id string"
     leaks = folds.pair_leakage(frame(spark, given + half_pairs, schema))
     assert bag(leaks) == bag([("a", "b", 2, [1, 3], 3)])
-    assert bag(folds.leaked_rows(frame(spark, given, schema))) == bag([(1, 3, 1), (2, 1, 0), (3, 2, 2)])
+    assert bag(
+        folds.leaked_rows(frame(spark, given, schema))
+    ) == bag([(1, 3, 1), (2, 1, 0), (3, 2, 2)])
 
 
 def test_reconstruction_compares_bags(spark):
@@ -58,14 +65,22 @@ def test_unseen_entities_and_response_profile(spark):
         (3, "a", "e", "x", 2.0),
     ]
     rows = frame(spark, given, FOLDED)
-    assert bag(folds.fold_unseen_entities(rows)) == bag([(1, 3, 1, 2, 1), (2, 1, 0, 0, 0), (3, 1, 0, 0, 0)])
+    assert bag(folds.fold_unseen_entities(rows)) == bag(
+        [(1, 3, 1, 2, 1), (2, 1, 0, 0, 0), (3, 1, 0, 0, 0)]
+    )
     assert bag(folds.fold_response_profile(rows)) == bag(
-        [(1, 3, 2, 3, 3.0, 2.0, 1.0, 5.0), (2, 1, 1, 0, *[None] * 4), (3, 1, 1, 1, 2.0, None, 2.0, 2.0)]
+        [
+            (1, 3, 2, 3, 3.0, 2.0, 1.0, 5.0),
+            (2, 1, 1, 0, *[None] * 4),
+            (3, 1, 1, 1, 2.0, None, 2.0, 2.0),
+        ]
     )
 
 
 def test_heavy_pairs_are_found_exactly(spark):
-    sizes = Counter({(i, i + 1): 1 for i in range(2, 901)}) | Counter({(0, 1): 82, (0, 2): 10, (0, 3): 9})
+    sizes = Counter(
+        {(i, i + 1): 1 for i in range(2, 901)}
+    ) | Counter({(0, 1): 82, (0, 2): 10, (0, 3): 9})
     rows = frame(spark, sizes.elements(), "drug_a_id int, drug_b_id int")
     assert bag(sketches.heavy_pairs(rows, one_in=100)) == bag([(0, 1, 82), (0, 2, 10)])
 

@@ -36,7 +36,9 @@ def random_texts(alphabet, n_texts):
 
 def test_every_line_is_returned_or_rejected(spark, tmp_path):
     accepted = {
-        'C\\,"C\\\\",  x , 1.5 ,"say ""hi"", twice"': ("C\\", "C\\\\", "  x ", 1.5, 'say "hi", twice'),
+        'C\\,"C\\\\",  x , 1.5 ,"say ""hi"", twice"': (
+            "C\\", "C\\\\", "  x ", 1.5, 'say "hi", twice'
+        ),
         ',"",NA,"#N/A",null': (None, None, None, None, None),
         "#1, NA,Null,+.5e-2": ("#1", " NA", "Null", 0.005, None),
         'p,q,r,"7.",5" plate': ("p", "q", "r", 7.0, '5" plate'),
@@ -88,11 +90,17 @@ def test_wrong_headers_are_refused(spark, tmp_path):
 
 def test_feature_records_must_agree_on_their_key(spark, tmp_path):
     same = ["2,k,0", "+2.00,k,-0.0", "failed,k,9", "NA,K", ",K,"]
-    dropped = {"1,,1": "missing key"} | dict.fromkeys(["1,x,", ",x,1"], "conflicting records for the key")
-    scan = read_features_csv(spark, write_lines(tmp_path / "f.csv", '1,id,"g, 2"', *same, *dropped), "id")
+    dropped = {"1,,1": "missing key"} | dict.fromkeys(
+        ["1,x,", ",x,1"], "conflicting records for the key"
+    )
+    scan = read_features_csv(
+        spark, write_lines(tmp_path / "f.csv", '1,id,"g, 2"', *same, *dropped), "id"
+    )
     assert scan.records.columns == ["1", "id", "g, 2"]
     assert bag(scan.records) == bag([(2.0, "k", 0.0), (None, "K", None)])
-    assert dict(scan.rejected.select("line", "reason").collect()) == dropped | {same[2]: "not a number"}
+    assert dict(
+        scan.rejected.select("line", "reason").collect()
+    ) == dropped | {same[2]: "not a number"}
 
 
 def test_archived_lines_are_restored_in_pieces_with_headers(spark, tmp_path):
@@ -121,22 +129,26 @@ def test_numbers_and_times_read_back_exactly(spark, tmp_path):
     given = frame(spark, [*exact, (1, NAN, None, None, "")], schema)
     write_fold_csv(given, str(tmp_path / "out"))
     read_back = read_fold_csv(spark, str(tmp_path / "out"), given.schema).toArrow().to_pylist()
-    assert bag(tuple(row.values()) for row in read_back) == bag([*exact, (1, None, None, None, None)])
+    assert bag(
+        tuple(row.values()) for row in read_back
+    ) == bag([*exact, (1, None, None, None, None)])
 
 
 def test_folds_of_other_tools_are_known_by_their_file_name(spark, tmp_path):
     write_lines(tmp_path / "run2_meta_p1.csv", "a,y", "x,1.5")
     write_lines(tmp_path / "run2_meta_p10.csv", "a,y", "z,", end="\r\n")
-    folds = read_numbered_csv(spark, f"{tmp_path}/*_p*.csv", StructType.fromDDL("a string, y double"))
+    folds = read_numbered_csv(
+        spark, f"{tmp_path}/*_p*.csv", StructType.fromDDL("a string, y double")
+    )
     assert bag(folds) == bag([("x", 1.5, 1), ("z", None, 10)])
 
 
 @pytest.fixture
 def command_line(tmp_path):
-    experiments = [f"d{i},e{i},c{i % 3},{i},007" for i in range(9)]
+    experiments = [f"d{i},e{i},c{i % 3},{i},007" for i in range(9)] + ["d1,e1,c1,failed,"]
     drugs = [f"{letter}{i},{i}" for letter in "de" for i in range(9)]
     return [
-        f"--combinations={write_lines(tmp_path / 'x.csv', HEADER, *experiments, 'd1,e1,c1,failed,')}",
+        f"--combinations={write_lines(tmp_path / 'x.csv', HEADER, *experiments)}",
         f"--drug-features={write_lines(tmp_path / 'd.csv', 'smiles,f', *drugs)}",
         f"--cell-line-features={write_lines(tmp_path / 'c.csv', 'g,name', '0,c0', '1,c1', '2,c2')}",
         f"--output={tmp_path / 'out'}",
@@ -154,7 +166,9 @@ def test_the_command_line_writes_folds_and_rejects(spark, tmp_path, command_line
     assert set(meta.note) == {"007"}
     files = tmp_path.glob("out/rejected-*/combinations/part-*")
     rejected = [json.loads(line) for file in files for line in file.read_text().splitlines()]
-    assert [(entry["line"], entry["reason"]) for entry in rejected] == [("d1,e1,c1,failed,", "not a number")]
+    assert [
+        (entry["line"], entry["reason"]) for entry in rejected
+    ] == [("d1,e1,c1,failed,", "not a number")]
 
 
 def test_the_command_line_explains_a_refusal(command_line):

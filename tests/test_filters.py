@@ -50,7 +50,9 @@ def test_mirroring_doubles_every_row(spark):
 
 def test_pairs_are_ordered_bytewise_and_need_both_ids(spark):
     given = [("a", "B"), ("\U0001f600", "￿"), ("", " "), ("a", None)]
-    pairs = frame(spark, given, "drug_a_id string, drug_b_id string").select(*canonical_pair(Roles()))
+    pairs = frame(
+        spark, given, "drug_a_id string, drug_b_id string"
+    ).select(*canonical_pair(Roles()))
     assert bag(pairs) == bag([("B", "a"), ("￿", "\U0001f600"), ("", " "), (None, None)])
 
 
@@ -100,7 +102,9 @@ def test_the_first_fault_names_the_status(spark):
         (3, "cco", "CCO", "d", 0.0),
         (4, "cco", "CCO", "D", None),
     ]
-    statuses = dict(filters.classify_rows(small_screen(spark, rows)).select("row_no", "status").collect())
+    statuses = dict(
+        filters.classify_rows(small_screen(spark, rows)).select("row_no", "status").collect()
+    )
     assert statuses == {1: "self_pair", 2: "unknown_drug", 3: "unknown_cell_line", 4: "valid"}
 
 

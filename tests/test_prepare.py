@@ -55,7 +55,9 @@ def matched_records(spark, path):
         for feature_file, meta_file in folder.files(fold):
             features, meta = read_csv_file(feature_file), read_csv_file(meta_file)
             assert (features[0], meta[0]) == (FEATURE_HEADER, META_HEADER)
-            for values, (row_no, a, b, cell_line, synergy) in zip(features[1:], meta[1:], strict=True):
+            for values, (row_no, a, b, cell_line, synergy) in zip(
+                features[1:], meta[1:], strict=True
+            ):
                 drugs = [drug_values(drug)[i] for drug in (a, b) for i in (0, 2, 3)]
                 numbers = [float(value) if value else None for value in values[:-1]]
                 assert (numbers, values[-1]) == ([*drugs, gene_values(cell_line)[0]], synergy)
@@ -144,14 +146,18 @@ def test_integer_ids_odd_names_and_text_features(spark, tmp_path, file_format, c
     schema = "`drug a` bigint, `drug.b` bigint, `cell line` int, `y, %` double, `a``note` string"
     screen = Screen(
         frame(spark, rows, schema),
-        FeatureTable(frame(spark, [(kind(d), d) for d in range(13)], "`1` string, `k.` bigint"), "k."),
+        FeatureTable(
+            frame(spark, [(kind(d), d) for d in range(13)], "`1` string, `k.` bigint"), "k."
+        ),
         FeatureTable(frame(spark, [(0, True), (1, False)], "id int, `on, off` boolean"), "id"),
         Roles("drug a", "drug.b", "cell line", "y, %"),
     )
     output = Output(str(tmp_path), file_format=file_format, compression=compression)
     prepared = run_preparation(screen, Settings(by_drug_pair, files_per_fold=2), output)
     folder = FoldFolder(spark, tmp_path)
-    assert folder.read_features().columns == ["drug_a_1", "drug_b_1", "gene_on, off", "y, %", "fold"]
+    assert folder.read_features().columns == [
+        "drug_a_1", "drug_b_1", "gene_on, off", "y, %", "fold"
+    ]
     expected = [(row, (kind(row[0]), kind(row[1]), not row[2], row[3])) for row in rows]
     assert bag(folder.read_matched().drop("fold")) == bag(expected)
     assert bag(prepared.feature_matrix().drop("fold")) == bag(values for _, values in expected)
@@ -190,7 +196,9 @@ def test_replacing_leaves_only_the_new_folds(spark, tmp_path):
     folder = FoldFolder(spark, path)
     assert not data_files(path) & first_files and (tmp_path / "notes.txt").exists()
     assert bag(folder.read_meta().select("row_no")) == bag(r[:1] for r in VALID if r[3] == "A-1")
-    assert {len(record) for record in read_csv_file(folder.files(1)[0][0])} == {len(FEATURE_HEADER) - 1}
+    assert {
+        len(record) for record in read_csv_file(folder.files(1)[0][0])
+    } == {len(FEATURE_HEADER) - 1}
 
 
 def test_another_applications_folds_are_superseded_but_not_removed(

@@ -109,7 +109,9 @@ def test_hashed_pair_folds_are_roughly_balanced(spark, medium_data):
 
 
 def test_drug_disjoint_folds_share_no_drug(spark, small_data):
-    folds = {row.row_no: row.fold for row in splitting.drug_disjoint_folds(spark, small_data).collect()}
+    folds = {
+        row.row_no: row.fold for row in splitting.drug_disjoint_folds(spark, small_data).collect()
+    }
     rows = from_valid(small_data, "SELECT row_no, drug_lo, drug_hi FROM valid")
     placed = {(drug, folds[row_no]) for row_no, *pair in rows for drug in pair}
     assert len(folds) == len(rows)
@@ -177,7 +179,9 @@ def test_named_matrix_equals_the_feature_vectors(spark, small_data):
 def test_models_predict_held_out_pairs_and_interactions_help(spark, medium_data):
     linear = modelling.cross_validate_linear_synergy(spark, medium_data).toPandas()
     nonlinear = modelling.cross_validate_nonlinear_synergy(spark, medium_data).toPandas()
-    folds = from_valid(medium_data, sql_parts.pair_folded("valid", 5), "SELECT row_no, fold FROM folded")
+    folds = from_valid(
+        medium_data, sql_parts.pair_folded("valid", 5), "SELECT row_no, fold FROM folded"
+    )
     for predictions in (linear, nonlinear):
         assert bag(zip(predictions.row_no, predictions.fold)) == bag(folds)
     assert relative_error(nonlinear) < relative_error(linear) - 0.02
@@ -214,7 +218,9 @@ def test_random_folds_flatter_the_model(spark, medium_data, labels):
 
 def test_every_labelled_entity_gets_an_effect(spark, small_data):
     labelled = sql_parts.mentions(f"valid WHERE {sql_parts.FINITE_SYNERGY} IS NOT NULL")
-    counts = from_valid(small_data, labelled, "SELECT kind, entity_id, count(*) FROM mentions GROUP BY ALL")
+    counts = from_valid(
+        small_data, labelled, "SELECT kind, entity_id, count(*) FROM mentions GROUP BY ALL"
+    )
     effects = modelling.additive_synergy_effects(spark, small_data).collect()
     assert bag(row[:3] for row in effects) == bag(counts)
     assert np.isfinite([row.effect for row in effects]).all()

@@ -64,7 +64,12 @@ def test_the_feed_may_come_in_any_order_and_portions(spark, tmp_path):
     draw = random.Random(5)
     export = [(row_no, 0.0) for row_no in range(10)]
     messages = [
-        (i, datetime(2025, 1, draw.randint(1, 3)), draw.randint(5, 15), draw.choice([i / 2, None, NAN]))
+        (
+            i,
+            datetime(2025, 1, draw.randint(1, 3)),
+            draw.randint(5, 15),
+            draw.choice([i / 2, None, NAN]),
+        )
         for i in range(40)
     ]
     in_order = sorted(messages, key=lambda message: (message[1], message[0]))
