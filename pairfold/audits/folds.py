@@ -5,6 +5,8 @@ A fold can be a large part of the data, so none of these sorts or collects one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -137,18 +139,47 @@ def shuffle_dispersion(folded: DataFrame, position: str) -> DataFrame:
     )
 
 
-def fold_response_profile(folded: DataFrame, roles: Roles = Roles()) -> DataFrame:
-    """Per fold: its rows and pairs, and the count, mean, spread and range of finite responses."""
+def response_by_pair(rows: DataFrame, roles: Roles = Roles(), by: Sequence[str] = ()) -> DataFrame:
+    """One row per pair and group `by`: `n_rows` and a summary of its finite responses.
+
+    Pair folds can be assigned to this table directly, which spares a join with the experiments.
+    """
     response = finite(column(roles.response))
-    summaries = {"mean": F.avg, "sd": F.stddev_samp, "min": F.min, "max": F.max}
-    return folded.groupBy(FOLD).agg(
+    return rows.groupBy(*canonical_pair(roles), *columns(by)).agg(
         F.count("*").alias(N_ROWS),
-        F.count_distinct(*canonical_pair(roles)).alias("n_pairs"),
         F.count(response).alias("n_labelled"),
-        *(of(response).alias(f"{name}_{roles.response}") for name, of in summaries.items()),
+        F.avg(response).alias("mean"),
+        F.var_pop(response).alias("variance"),
+        F.min(response).alias("min"),
+        F.max(response).alias("max"),
+    )
+
+
+def profile_of_pairs(pairs: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Merge rows of `response_by_pair` that have a `fold` into a `fold_response_profile`."""
+    n, mean, centre = columns(["n_labelled", "mean", "centre"])
+    per_fold = pairs.groupBy(FOLD).agg(F.try_divide(F.sum(n * mean), F.sum(n)).alias("centre"))
+    squares = F.sum(n * (column("variance") + (mean - centre) ** 2))
+    return (
+        pairs.join(F.broadcast(per_fold), FOLD)
+        .groupBy(FOLD)
+        .agg(
+            F.sum(N_ROWS).alias(N_ROWS),
+            F.count(DRUG_LO).alias("n_pairs"),
+            F.sum(n).alias("n_labelled"),
+            F.first(centre).alias(f"mean_{roles.response}"),
+            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias(f"sd_{roles.response}"),
+            F.min("min").alias(f"min_{roles.response}"),
+            F.max("max").alias(f"max_{roles.response}"),
+        )
     )
 
 
+def fold_response_profile(folded: DataFrame, roles: Roles = Roles()) -> DataFrame:
+    """Per fold: its rows and pairs, and the count, mean, spread and range of finite responses."""
+    return profile_of_pairs(materialize(response_by_pair(folded, roles, [FOLD])).frame, roles)
+
+
 def fold_cell_line_coverage(folded: DataFrame, n_folds: int, roles: Roles = Roles()) -> DataFrame:
     """Each cell line's rows and `share` in every fold from 1 to `n_folds`, zeros included."""
     cell_line = column(roles.cell_line)

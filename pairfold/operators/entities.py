@@ -78,8 +78,7 @@ def needed_feature_rows(screen: Screen, by: Sequence[str] = ()) -> DataFrame:
     """
 
     def needed(dimension: Dimension) -> DataFrame:
-        id_columns = [screen.roles.id_column(role) for role in dimension.roles]
-        table = dimension.table
+        table, id_columns = dimension.table, screen.id_columns(dimension)
         return table.features_of(distinct_ids(screen.combinations, id_columns, by)).select(
             *columns(by),
             F.lit(dimension.kind).alias("kind"),

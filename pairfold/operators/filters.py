@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column, columns, nan_as_null, require_free_names
 from pairfold.functions.pairs import is_self_pair
-from pairfold.operators.lookup import Lookup, look_up
+from pairfold.operators.lookup import Lookup, absent_from, look_up
 from pairfold.roles import ENTITY, Roles
 from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Screen
@@ -32,33 +32,44 @@ def drop_monotherapies(combinations: DataFrame, roles: Roles = Roles()) -> DataF
     return combinations.where(~is_self_pair(combinations, roles))
 
 
-def _known_only(rows: DataFrame, id_columns: Sequence[str], keys: Measured) -> list[Lookup]:
-    """The joins that keep the rows whose ids are all among `keys`.
+@dataclass(frozen=True)
+class _IdList:
+    """Settles whether the ids in one column have features: `ids` are the known or the unknown."""
 
-    If the keys are too many to broadcast, the ids that are not among them usually are not, and
+    id_column: str
+    ids: Measured
+    are_known: bool
+
+    def filter(self) -> Lookup:
+        how = "left_semi" if self.are_known else "left_anti"
+        return Lookup(self.ids, {ENTITY: column(self.id_column)}, how)
+
+    def marker(self, name: str) -> Lookup:
+        marked = self.ids.derive(self.ids.frame.distinct().withColumn(name, F.lit(True)))
+        return Lookup(marked, {ENTITY: column(self.id_column)}, "left")
+
+
+def _id_lists(screen: Screen) -> list[_IdList]:
+    """The lists for drug A, drug B and the cell line.
+
+    If a table has too many keys to broadcast, the ids that it lacks are usually still few, and
     finding those shuffles only distinct ids instead of whole rows.
     """
-    table, how = keys, "left_semi"
-    if not keys.fits_broadcast() and not rows.isStreaming:
-        mentioned = rows.select(F.explode(F.array(*columns(id_columns))).alias(ENTITY)).distinct()
-        table, how = materialize(mentioned.join(keys.for_join(), ENTITY, "left_anti")), "left_anti"
-    return [Lookup(table, {ENTITY: column(name)}, how) for name in id_columns]
-
-
-def _entity_filters(screen: Screen) -> tuple[list[Lookup], list[Lookup]]:
-    """The filter on cell lines, to be applied first as it is the cheap one, and those on drugs."""
-    rows, roles = screen.combinations, screen.roles
-    drugs, cell_lines = screen.keys()
-    return (
-        _known_only(rows, [roles.cell_line], cell_lines),
-        _known_only(rows, [roles.drug_a, roles.drug_b], drugs),
-    )
+    rows, lists = screen.combinations, []
+    for dimension, ids in zip(screen.dimensions, screen.keys()):
+        id_columns = screen.id_columns(dimension)
+        are_known = ids.fits_broadcast() or rows.isStreaming
+        if not are_known:
+            mentioned = rows.select(F.explode(F.array(*columns(id_columns))).alias(ENTITY))
+            ids = materialize(absent_from(ids.frame, materialize(mentioned.distinct()), ENTITY))
+        lists += [_IdList(name, ids, are_known) for name in id_columns]
+    return lists
 
 
 def keep_known_entities(screen: Screen) -> DataFrame:
     """Keep the experiments whose two drugs and cell line all have a feature row."""
-    by_cell_line, by_drugs = _entity_filters(screen)
-    return look_up(screen.combinations, *by_cell_line, *by_drugs)
+    *by_drugs, by_cell_line = (ids.filter() for ids in _id_lists(screen))
+    return look_up(screen.combinations, by_cell_line, *by_drugs)
 
 
 def usable_rows(screen: Screen, max_cell_lines: int | None = None) -> DataFrame:
@@ -67,9 +78,9 @@ def usable_rows(screen: Screen, max_cell_lines: int | None = None) -> DataFrame:
     With `max_cell_lines`, only the cell lines that have the most such rows remain; 0 is no limit.
     """
     check_cell_line_limit(max_cell_lines)
-    by_cell_line, by_drugs = _entity_filters(screen)
+    *by_drugs, by_cell_line = (ids.filter() for ids in _id_lists(screen))
     pairs = drop_monotherapies(screen.combinations, screen.roles)
-    usable = look_up(pairs, *by_cell_line, *by_drugs)
+    usable = look_up(pairs, by_cell_line, *by_drugs)
     if not max_cell_lines or max_cell_lines >= screen.cell_lines.keys().n_rows:
         return usable
     name = screen.roles.cell_line
@@ -90,14 +101,11 @@ def reusable_screen(screen: Screen, max_cell_lines: int | None = None) -> Screen
 
 def flag_known_entities(screen: Screen) -> DataFrame:
     """Add KNOWN_A, KNOWN_B and KNOWN_CELL_LINE: whether each id has features. Works on streams."""
-    drugs, cell_lines = screen.keys()
-    flags = (KNOWN_A, KNOWN_B, KNOWN_CELL_LINE)
-    lookups = []
-    for flag, name, ids in zip(flags, screen.roles.ids, (drugs, drugs, cell_lines)):
-        known = ids.derive(ids.frame.distinct().withColumn(flag, F.lit(True)))
-        lookups.append(Lookup(known, {ENTITY: column(name)}, "left"))
-    flagged = look_up(screen.combinations, *lookups)
-    return flagged.withColumns({flag: F.col(flag).isNotNull() for flag in flags})
+    lists = dict(zip((KNOWN_A, KNOWN_B, KNOWN_CELL_LINE), _id_lists(screen)))
+    marked = look_up(screen.combinations, *(ids.marker(flag) for flag, ids in lists.items()))
+    return marked.withColumns(
+        {flag: column(flag).isNotNull() == ids.are_known for flag, ids in lists.items()}
+    )
 
 
 def classify_rows(screen: Screen) -> DataFrame:

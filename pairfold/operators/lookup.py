@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairfold.functions.columns import columns, literal_array
+from pairfold.functions.columns import columns, literal_array, select_named
 from pairfold.functions.hashing import key_bucket
 from pairfold.runtime.session import shuffle_partitions
 from pairfold.runtime.workspace import Measured
@@ -48,6 +48,24 @@ def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return rows
 
 
+def matching_part(table: DataFrame, wanted: Measured, key: Sequence[str]) -> DataFrame:
+    """The rows of `table` whose key is in `wanted`; neither may repeat a key often.
+
+    As long as few keys are wanted, a table of any size is only scanned, not shuffled.
+    """
+    return table.join(wanted.select(*key).for_join(), list(key), "left_semi")
+
+
+def absent_from(table: DataFrame, rows: Measured, key: str) -> DataFrame:
+    """The `rows` whose key is null or not in `table`; neither may repeat a key often."""
+    taken = select_named(table, [key])
+    if rows.select(key).fits_broadcast():
+        taken = F.broadcast(matching_part(taken, rows, [key]).distinct())
+    else:
+        taken = taken.hint("merge")
+    return select_named(rows.frame.join(taken, key, "left_anti"), rows.frame.columns)
+
+
 def _fanouts(rows: DataFrame, lookups: Mapping[int, Lookup]) -> dict[int, list[int]]:
     """For each lookup and hash bucket of its key, the number of tasks to spread the bucket over.
 

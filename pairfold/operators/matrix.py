@@ -26,7 +26,6 @@ from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Dimension, FeatureTable, Screen
 
-_Form = Callable[[Packing, list[str]], Column]
 # The longest text of a number, with its separator, where that differs much from a double's.
 _TEXT_WIDTHS = {T.ByteType: 5, T.ShortType: 7, T.IntegerType: 12, T.DecimalType: 42}
 
@@ -49,22 +48,43 @@ def _part(role: str) -> str:
     return f"__{role}"
 
 
+@dataclass(frozen=True)
+class _Form:
+    """A way to carry features as one column, and the most bytes that a value of a type adds."""
+
+    build: Callable[[Packing, Sequence[str]], Column]
+    value_bytes: Callable[[T.DataType], int]
+
+
+def _set_bits(packing: Packing, names: Sequence[str]) -> Column:
+    positions = F.transform(packing.numbers(names), lambda bit, i: F.when(bit == 1, i + 1))
+    return F.array_compact(positions)
+
+
+def _text(packing: Packing, names: Sequence[str]) -> Column:
+    texts = packing.values(names, lambda value, _: value.cast("string"))
+    return F.array_join(texts, ",", null_replacement="")
+
+
+_PACKED = _Form(lambda packing, _: F.struct(*packing.blocks), lambda _: 0)
+_VECTOR = _Form(Packing.numbers, lambda _: 8)
+_SET_BITS = _Form(_set_bits, lambda _: 4)
+_TEXT = _Form(_text, lambda data_type: _TEXT_WIDTHS.get(type(data_type), 26))
+
+
 @dataclass(frozen=True)
 class FeatureMatrix:
-    """The selected features of a screen, ready to be attached to experiments.
+    """The selected features of a screen, to be attached to its experiments or mirrored copies.
 
-    Experiments with an unknown entity are dropped. With `own_rows_only`, the caller promises to
-    attach only to the screen's own experiments or their mirrored copies, which lets a large
-    feature table be cut down to the entities in use.
+    Experiments with an unknown entity are dropped.
     """
 
     screen: Screen
     selection: Selection
-    own_rows_only: bool = False
 
     @classmethod
     def of_varying_features(cls, screen: Screen) -> FeatureMatrix:
-        return cls(screen, select_varying_features(screen), own_rows_only=True)
+        return cls(screen, select_varying_features(screen))
 
     @property
     def fields(self) -> list[T.StructField]:
@@ -75,28 +95,14 @@ class FeatureMatrix:
             for name in names
         ]
 
-    def _lookups(self, form: _Form, value_bytes: Callable[[T.DataType], int]) -> list[Lookup]:
-        """Per role, the join that adds its selected features in the given form.
-
-        `value_bytes` bounds the size that one feature of a type has in that form.
-        """
+    def _lookups(self, form: _Form) -> list[Lookup]:
+        """Per role, the join that adds its selected features in the given form."""
 
         def prepare(dimension: Dimension) -> list[Lookup]:
-            packing, entities = dimension.table.packing, dimension.table.entities()
-            in_use = cache(lambda: self._in_use(dimension))
-
-            @cache
-            def table_of(*names: str) -> Measured:
-                part = form(packing, list(names)).alias("part")
-                n_bytes = sum(value_bytes(packing.types[name]) for name in names)
-                whole = entities.derive(entities.frame.select(ENTITY, part), n_bytes)
-                return whole if whole.fits_broadcast() else materialize(
-                    in_use().select(ENTITY, part)
-                )
-
+            table_of = cache(partial(self._prepared_table, dimension, form))
             return [
                 Lookup(
-                    table_of(*self.selection[role]).named(ENTITY, _part(role)),
+                    table_of(tuple(self.selection[role])).named(ENTITY, _part(role)),
                     {ENTITY: column(self.screen.roles.id_column(role))},
                 )
                 for role in dimension.roles
@@ -106,15 +112,20 @@ class FeatureMatrix:
         steps = [partial(prepare, dimension) for dimension in self.screen.dimensions]
         return list(chain(*in_parallel(self.screen.spark, *steps)))
 
-    def _in_use(self, dimension: Dimension) -> DataFrame:
-        if not self.own_rows_only:
-            return dimension.table.entities().frame
-        id_columns = [self.screen.roles.id_column(role) for role in dimension.roles]
-        return dimension.table.features_of(distinct_ids(self.screen.combinations, id_columns))
+    def _prepared_table(self, dimension: Dimension, form: _Form, names: Sequence[str]) -> Measured:
+        """All entities if they can be broadcast anyway, and otherwise just those in use."""
+        table = dimension.table
+        entities, part = table.entities(), form.build(table.packing, names).alias("part")
+        n_bytes = sum(form.value_bytes(table.packing.types[name]) for name in names)
+        whole = entities.derive(entities.frame.select(ENTITY, part), n_bytes)
+        if whole.fits_broadcast():
+            return whole
+        used = distinct_ids(self.screen.combinations, self.screen.id_columns(dimension))
+        return materialize(table.features_of(used).select(ENTITY, part))
 
     def column_lookups(self) -> list[Lookup]:
         """The joins that `unpack` needs."""
-        return self._lookups(lambda packing, _: F.struct(*packing.blocks), lambda _: 0)
+        return self._lookups(_PACKED)
 
     def unpack(self, joined: DataFrame, first: Sequence[str], last: Sequence[str]) -> DataFrame:
         """The columns `first`, every feature in its own type, then `last` with NaN as null."""
@@ -135,27 +146,17 @@ class FeatureMatrix:
     def attach_vector(self, rows: DataFrame) -> DataFrame:
         """Add `features`, all selected features as one array of doubles."""
         parts = [_part(role) for role in self.selection]
-        joined = look_up(rows, *self._lookups(Packing.numbers, lambda _: 8))
+        joined = look_up(rows, *self._lookups(_VECTOR))
         return joined.withColumn("features", F.concat(*parts)).drop(*parts)
 
     def attach_set_bits(self, rows: DataFrame) -> DataFrame:
         """Add `<role>_set` per role: the 1-based positions of its selected features that are 1."""
-
-        def set_bits(packing: Packing, names: list[str]) -> Column:
-            positions = F.transform(packing.numbers(names), lambda bit, i: F.when(bit == 1, i + 1))
-            return F.array_compact(positions)
-
-        joined = look_up(rows, *self._lookups(set_bits, lambda _: 4))
+        joined = look_up(rows, *self._lookups(_SET_BITS))
         return joined.withColumnsRenamed({_part(role): f"{role}_set" for role in self.selection})
 
     def text_lookups(self) -> list[Lookup]:
         """The joins that `text_record` needs. Numbers are formatted per entity, not per row."""
-
-        def as_text(packing: Packing, names: list[str]) -> Column:
-            texts = packing.values(names, lambda value, _: value.cast("string"))
-            return F.array_join(texts, ",", null_replacement="")
-
-        return self._lookups(as_text, lambda data_type: _TEXT_WIDTHS.get(type(data_type), 26))
+        return self._lookups(_TEXT)
 
     def text_record(self, joined: DataFrame) -> Column:
         """A row's numeric features and response, separated by commas; missing ones are empty."""

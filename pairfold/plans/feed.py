@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from pairfold.functions.columns import select_named
 from pairfold.operators.group_folds import balance_groups, group_sizes, pair_folds, pair_key
-from pairfold.operators.lookup import Lookup, look_up
+from pairfold.operators.lookup import Lookup, absent_from, look_up, matching_part
 from pairfold.roles import FOLD, N_ROWS, PAIR, Roles
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
-from pairfold.sources.stored_table import StoredTable, absent_from, latest_per_key
+from pairfold.sources.stored_table import StoredTable, latest_per_key
 
 MESSAGE_ID = "message_id"
 # Of two messages about one experiment, the one that is higher in these columns counts.
@@ -28,7 +28,7 @@ NEW_PAIR = "new_pair"
 def new_experiments(feed: DataFrame, combinations: DataFrame, row_key: str) -> DataFrame:
     """The latest state of each experiment in the feed that `combinations` does not have."""
     latest = latest_per_key(feed, [row_key], list(MESSAGE_ORDER)).drop(*MESSAGE_ORDER)
-    return absent_from(materialize(latest), combinations, row_key)
+    return absent_from(combinations, materialize(latest), row_key)
 
 
 class ExperimentStore:
@@ -88,10 +88,11 @@ class PairFoldStore:
         """
         extension = self.rows.version
         fresh = self.rows.unseen(usable, self.row_key)
-        sizes = group_sizes(fresh, pair_key(self.roles))
-        met = materialize(sizes.join(self.pairs.read().hint("merge"), list(PAIR), "left"))
-        if not met.n_rows:
+        sizes = materialize(group_sizes(fresh, pair_key(self.roles)))
+        if not sizes.n_rows:
             return
+        stored = sizes.derive(matching_part(self.pairs.read(), sizes, PAIR))
+        met = materialize(sizes.frame.join(stored.for_join(), list(PAIR), "left"))
         known = met.frame.where(F.col(FOLD).isNotNull())
         unknown = met.frame.where(F.col(FOLD).isNull()).select(*PAIR, N_ROWS)
         loads = self._fold_sizes(known)

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairfold.audits import folds, sketches
 from pairfold.audits.strategies import compare_strategies
-from pairfold.operators.group_folds import drug_pair_kfold
+from pairfold.operators.group_folds import balance_groups, drug_pair_kfold
 from pairfold.queries import sql_parts as sql
-from pairfold.queries.common import N_FOLDS, SEED, SYNERGY, usable_ids, usable_screen
+from pairfold.queries.common import N_FOLDS, SEED, usable_ids, usable_screen
+from pairfold.roles import PAIR
 from pairfold.sources.tables import ROW_NO, read_table
 
 PERCENTS = (5, 25, 50, 75, 95)
@@ -108,8 +109,8 @@ def compare_split_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_response_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The response in each of ten pair folds, to see whether they are alike."""
-    usable = usable_ids(spark, data_dir, SYNERGY).combinations
-    return folds.fold_response_profile(drug_pair_kfold(usable, N_FOLDS))
+    pairs = folds.response_by_pair(usable_screen(spark, data_dir).combinations)
+    return folds.profile_of_pairs(balance_groups(pairs, PAIR, N_FOLDS, unit="drug pairs").frame)
 
 
 FOLD_RESPONSE_PROFILE_SQL = sql.statement(

@@ -126,7 +126,7 @@ class Screen:
         required = [*self.roles.ids, *filter(None, [self.row_key])]
         require_columns(self.combinations.columns, required, "the experiment table")
         for dimension in self.dimensions:
-            for name in map(self.roles.id_column, dimension.roles):
+            for name in self.id_columns(dimension):
                 id_type, table = self.combinations.schema[name].dataType, dimension.table
                 if id_type != table.key_type:
                     raise ValueError(
@@ -145,6 +145,9 @@ class Screen:
             Dimension(CELL_LINE, self.cell_lines, (GENE,)),
         )
 
+    def id_columns(self, dimension: Dimension) -> list[str]:
+        return [self.roles.id_column(role) for role in dimension.roles]
+
     def table_for(self, role: str) -> FeatureTable:
         return self.cell_lines if role == GENE else self.drugs
 

@@ -1,7 +1,7 @@
 """Per-fold CSV files that read back without loss. The fold stands in the path only.
 
 Text keeps its outer spaces, quotes, backslashes and line breaks, and timestamps keep their
-microseconds. The one missing value is the empty field, so NaN and empty text return as null.
+microseconds. The one missing value is the empty field, so NaN returns as null.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _WRITE_OPTIONS = {
-    "emptyValue": "",
     "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
@@ -56,9 +55,10 @@ def record_writer(rows: DataFrame, record: Column, names: Sequence[str]) -> Data
 def write_fold_csv(rows: DataFrame, path: str, max_rows_per_file: int = 1_000_000) -> None:
     """Write rows that have a `fold` to `path/fold=<n>/`, without a shuffle.
 
-    Files stay moderate in size, because one that may hold line breaks is read by a single task.
+    Empty text is written like a missing value. Files stay moderate in size, because one that may
+    hold line breaks is read by a single task.
     """
-    fold_csv_writer(rows).option("maxRecordsPerFile", max_rows_per_file).save(path)
+    fold_csv_writer(rows).save(path, emptyValue="", maxRecordsPerFile=max_rows_per_file)
 
 
 def _reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
@@ -71,7 +71,9 @@ def read_fold_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
     A filter on `fold` skips the other folders.
     """
-    return select_named(_reader(spark, schema).option("lineSep", "\n").csv(path), schema.names)
+    # With another text standing for null, Spark tells a quoted empty field from a bare one.
+    reader = _reader(spark, schema).options(lineSep="\n", nullValue="\x00null")
+    return select_named(reader.csv(path), schema.names)
 
 
 def read_numbered_csv(spark: SparkSession, pattern: str, schema: T.StructType) -> DataFrame:

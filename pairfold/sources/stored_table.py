@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import column, columns, select_named
+from pairfold.operators.lookup import absent_from, matching_part
 from pairfold.runtime.storage import Location
-from pairfold.runtime.workspace import Measured, materialize
+from pairfold.runtime.workspace import materialize
 from pairfold.sources.manifest import Manifest, commit_manifest, latest_manifest
 
 _WRITE = "write_id"
@@ -30,14 +31,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     return rows.groupBy(*columns(key)).agg(latest.alias("__latest")).select("__latest.*")
 
 
-def absent_from(rows: Measured, table: DataFrame, key: str) -> DataFrame:
-    """The rows whose unique `key` does not occur in `table`, which may be far larger."""
-    shared = select_named(table, [key]).join(rows.select(key).for_join(), key, "left_semi")
-    return select_named(
-        rows.frame.join(materialize(shared).for_join(), key, "left_anti"), rows.frame.columns
-    )
-
-
 class StoredTable:
     """The table in the folder `path`, with a subfolder per value of each `partition_by` column."""
 
@@ -92,7 +85,7 @@ class StoredTable:
         if not self.exists():
             return unique.frame
         in_range = column(key).between(unique.metrics["low"], unique.metrics["high"])
-        return absent_from(unique, self.read().where(in_range), key)
+        return materialize(absent_from(self.read().where(in_range), unique, key)).frame
 
     def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
         """Insert rows with new keys and replace stored rows that are lower in `version`.
@@ -110,7 +103,7 @@ class StoredTable:
         stored = self._read_files(manifest, manifest["files"]).select(
             *columns(key), row_version.alias("__held"), F.col("_metadata.file_path").alias("__file")
         )
-        held = stored.join(latest.select(*key).for_join(), key, "left_semi")
+        held = matching_part(stored, latest, key)
         is_change = F.col("__file").isNull() | (row_version > F.col("__held"))
         changes = materialize(
             latest.frame.join(held.hint("merge"), key, "left").where(is_change),

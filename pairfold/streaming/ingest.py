@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pairfold.functions.columns import columns
+from pairfold.functions.columns import column, columns
 from pairfold.functions.pairs import canonical_pair
 from pairfold.operators.filters import STATUS, VALID, classify_rows, reusable_screen, usable_rows
 from pairfold.operators.group_folds import hashed_fold, pair_folds
-from pairfold.operators.lookup import Lookup, look_up
+from pairfold.operators.lookup import Lookup, look_up, matching_part
 from pairfold.operators.matrix import FeatureMatrix
 from pairfold.operators.mirroring import augment_reversed_pairs
 from pairfold.operators.variability import select_varying_features
@@ -18,7 +18,7 @@ from pairfold.plans.feed import MESSAGE_ID
 from pairfold.roles import FOLD, PAIR
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.storage import Location
-from pairfold.runtime.workspace import materialize, measure
+from pairfold.runtime.workspace import materialize
 from pairfold.screen import Screen
 from pairfold.sources.manifest import commit_manifest, latest_manifest
 from pairfold.sources.stored_table import StoredTable
@@ -66,10 +66,12 @@ def featurize_feed(
     if stored is None:
         columns_by_role = select_varying_features(reusable_screen(screen.narrowed()))
         stored = commit_manifest(selected, None, {"columns": columns_by_role})
-    matrix, model_rows = FeatureMatrix(screen, stored["columns"]), StoredTable(screen.spark, path)
+    model_rows = StoredTable(screen.spark, path)
 
     def store(batch: DataFrame, _: int) -> None:
-        rows = augment_reversed_pairs(_new_usable_messages(screen, batch, model_rows), screen.roles)
+        arrived = _new_usable_messages(screen, batch, model_rows)
+        matrix = FeatureMatrix(screen.with_rows(arrived), stored["columns"])
+        rows = augment_reversed_pairs(arrived, screen.roles)
         model_rows.append(matrix.attach_columns(rows, last=[screen.roles.response]))
 
     return start_job(feed, store, path, every)
@@ -100,11 +102,13 @@ def route_feed(
         raise ValueError(
             f"{path} is routed with {pairs.properties}; other settings would move pairs"
         )
-    known = Lookup(measure(pairs.read()), {name: F.col(name) for name in PAIR}, "left")
 
     def store(batch: DataFrame, _: int) -> None:
         rows = _new_usable_messages(screen, batch, routed).select("*", *canonical_pair(roles))
+        arrived = materialize(rows.select(*PAIR).distinct())
+        known = arrived.derive(matching_part(pairs.read(), arrived, PAIR))
+        rows = look_up(rows, Lookup(known, {name: column(name) for name in PAIR}, "left"))
         fold = F.coalesce(KNOWN_FOLD, hashed_fold(columns(PAIR), n_folds, seed))
-        routed.append(look_up(rows, known).withColumn(FOLD, fold))
+        routed.append(rows.withColumn(FOLD, fold))
 
     return start_job(feed, store, path, every)

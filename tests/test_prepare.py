@@ -163,6 +163,17 @@ def test_integer_ids_odd_names_and_text_features(spark, tmp_path, file_format, c
     assert bag(prepared.feature_matrix().drop("fold")) == bag(values for _, values in expected)
 
 
+def test_empty_ids_and_records_without_any_value_are_not_lost(spark, tmp_path):
+    rows = [(row_no, "CCO", "Zn", "", None) for row_no in range(4)]
+    drugs = frame(spark, [("CCO", 1), ("Zn", 2)], "smiles string, f int")
+    cell_lines = frame(spark, [("", 1), ("D", 2)], "name string, g int")
+    tables = FeatureTable(drugs, "smiles"), FeatureTable(cell_lines, "name")
+    screen = Screen(small_screen(spark, rows).combinations, *tables)
+    run_preparation(screen, Settings(n_folds=2), Output(str(tmp_path)))
+    matched = FoldFolder(spark, tmp_path).read_matched()
+    assert bag(matched.drop("fold")) == bag((row, (None,)) for row in rows)
+
+
 @pytest.mark.parametrize("wrong", [{"n_folds": 1}, {"max_cell_lines": -1}, {"files_per_fold": 0}])
 def test_senseless_settings_are_refused(wrong):
     with pytest.raises(ValueError):
