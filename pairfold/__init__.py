@@ -1,7 +1,8 @@
 """Cross-validation data for drug-combination screens, prepared with Spark."""
 
 from pairfold.plans.from_files import CsvInputs, prepare_from_files
-from pairfold.plans.prepare import Output, PreparedFolds, Settings, prepare_folds, run_preparation
+from pairfold.plans.prepare import PreparedFolds, Settings, prepare_folds
+from pairfold.plans.publish import Output, run_preparation
 from pairfold.plans.rules import (
     SplitContext,
     at_random,

@@ -6,8 +6,10 @@ from pyspark.sql import types as T
 
 from pairfold.functions.columns import quoted
 
-_ROW_OVERHEAD = 32
-_FIELD_OVERHEAD = 16
+# Generous counts of what a row and each of its fields take in a join's hash table.
+ROW_BYTES = 32
+FIELD_BYTES = 16
+
 _NARROW_WIDTHS = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.FloatType: 4}
 _FIXED_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
@@ -25,19 +27,14 @@ def _payload_sql(value: str, data_type: T.DataType) -> str:
     element, length = data_type.elementType, f"coalesce(array_size({value}), 0)"
     if isinstance(element, _FIXED_TYPES) and not isinstance(element, T.DecimalType):
         return f"{length} * {_NARROW_WIDTHS.get(type(element), 8) + 1}L"
-    return f"{length} * {2 * _FIELD_OVERHEAD}L + {as_text}"
+    return f"{length} * {2 * FIELD_BYTES}L + {as_text}"
 
 
 def _field_sql(value: str, data_type: T.DataType) -> str:
-    return f"{_FIELD_OVERHEAD}L + {_payload_sql(value, data_type)}"
+    return f"{FIELD_BYTES}L + {_payload_sql(value, data_type)}"
 
 
 def payloads_sql(schema: T.StructType) -> dict[str, str]:
     """For each column whose size varies, SQL for the bytes of its value."""
     payloads = {f.name: _payload_sql(quoted(f.name), f.dataType) for f in schema}
     return {name: sql for name, sql in payloads.items() if sql != "0"}
-
-
-def fixed_row_bytes(n_columns: int) -> int:
-    """A generous count of what a row takes in a join's hash table, apart from its payloads."""
-    return _ROW_OVERHEAD + _FIELD_OVERHEAD * n_columns

@@ -10,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import columns
 from pairfold.functions.hashing import content_digest, hash_range
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.ordering import shuffle_key
-from pairfold.roles import FOLD, Roles
+from pairfold.roles import FOLD, N_ROWS, Roles
 from pairfold.runtime.workspace import materialize
 
 _ORDER = "__order"
@@ -43,11 +43,11 @@ class FoldLayout:
         """Rows that tie on all of this have the same features, so their order cannot matter."""
         return columns([FOLD, _ORDER, *self.roles.names])
 
-    def in_file_order(self) -> DataFrame:
-        """All columns, partitioned and sorted as the files must be."""
-        return self.rows.sortWithinPartitions(*self._file_order())
+    def in_file_order(self, tally: Observation) -> DataFrame:
+        """All columns, partitioned and sorted as the files must be. `tally` counts the rows."""
+        return _counted(self.rows, tally).sortWithinPartitions(*self._file_order())
 
-    def joined_in_file_order(self, lookups: Sequence[Lookup]) -> DataFrame:
+    def joined_in_file_order(self, lookups: Sequence[Lookup], tally: Observation) -> DataFrame:
         """`fold`, the role columns and whatever the lookups add, in that same arrangement."""
         order = self._file_order()
         rows = self.rows.select(*order)
@@ -55,10 +55,14 @@ class FoldLayout:
         if shuffled:
             rows = _into_shards(look_up(rows, *shuffled), self.n_shards)
         # Rows are sorted while they are narrow. Broadcast joins keep that order, so Spark skips
-        # the second sort. Without the metric in between, it would drop the first one instead.
-        narrow = rows.sortWithinPartitions(*order).observe("matrix", F.count("*"))
+        # the second sort. Without a metric in between, it would drop the first one instead.
+        narrow = _counted(rows.sortWithinPartitions(*order), "sorted rows")
         broadcast = [lookup for lookup in lookups if lookup.table.fits_broadcast()]
-        return look_up(narrow, *broadcast).sortWithinPartitions(*order)
+        return _counted(look_up(narrow, *broadcast), tally).sortWithinPartitions(*order)
+
+
+def _counted(rows: DataFrame, tally: Observation | str) -> DataFrame:
+    return rows.observe(tally, F.count("*").alias(N_ROWS))
 
 
 def _into_shards(rows: DataFrame, n_shards: int) -> DataFrame:

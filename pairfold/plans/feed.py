@@ -42,8 +42,10 @@ class ExperimentStore:
         self.table = StoredTable(spark, path)
         self.row_key = row_key
 
-    def create(self, combinations: DataFrame) -> None:
+    def create_if_absent(self, combinations: DataFrame) -> None:
         """Store an export, which counts as older than any message."""
+        if self.table.exists():
+            return
         no_message = {name: F.lit(None).cast(kind) for name, kind in MESSAGE_ORDER.items()}
         self.table.replace(combinations.withColumns(no_message))
 
@@ -68,9 +70,10 @@ class PairFoldStore:
         self.row_key = row_key
         self.roles = roles
 
-    def create(self, usable: DataFrame, n_folds: int) -> None:
+    def create_if_absent(self, usable: DataFrame, n_folds: int) -> None:
         """Split usable experiments by drug pair and store the result."""
-        usable = materialize(usable).frame
+        if self.pairs.exists() and self.rows.exists():
+            return
         split = pair_folds(usable, n_folds, self.roles)
         pairs = split.derive(split.frame.select(*PAIR, FOLD, F.lit(0).alias(EXTENSION)))
         in_parallel(

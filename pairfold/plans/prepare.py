@@ -7,14 +7,14 @@ The order of the steps is part of the result:
 3. Choose, per role, the features that vary in what is left.
 4. Assign folds.
 5. Add mirrored copies, if asked to, each in the fold of its original.
-6. Shuffle each fold, attach the features, and write features and metadata.
+6. Shuffle each fold and attach the features.
+
+`publish` writes the result.
 """
 
 from __future__ import annotations
 
-import logging
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,7 @@ from pairfold.functions.hashing import seed_or_random
 from pairfold.operators.filters import check_cell_line_limit, usable_rows
 from pairfold.operators.fold_count import check_fold_count
 from pairfold.operators.layout import FoldLayout, lay_out
+from pairfold.operators.lookup import look_up
 from pairfold.operators.matrix import FeatureMatrix
 from pairfold.operators.mirroring import augment_reversed_pairs
 from pairfold.operators.ordering import number_copies
@@ -39,18 +40,10 @@ from pairfold.roles import FOLD, MIRRORED
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Screen
-from pairfold.sources.fold_folder import CSV, PARQUET, FoldFolder, FoldWriter
-from pairfold.sources.manifest import Manifest, commit_manifest
-
-REFUSE = "refuse"
-REPLACE = "replace"
-RESUME = "resume"
 
 _MIN_SHARD_BYTES = 16 << 20
 _MAX_SHARD_BYTES = 1 << 30
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Settings:
@@ -74,31 +67,6 @@ class Settings:
             raise ValueError(f"a fold needs at least one file, got {self.files_per_fold}")
 
 
-@dataclass(frozen=True)
-class Output:
-    """Where and how to write.
-
-    `if_used` says what to do with a folder that is not empty: refuse, replace or resume.
-    Progress is recorded after every `folds_per_step` folds (by default, all at once), and
-    `max_steps` ends the job early, for work that has to fit into a time slot.
-    """
-
-    path: str
-    if_used: str = REFUSE
-    file_format: str = CSV
-    compression: str | None = None
-    folds_per_step: int | None = None
-    max_steps: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.if_used not in (REFUSE, REPLACE, RESUME):
-            raise ValueError(f"if_used must be refuse, replace or resume, got {self.if_used!r}")
-        if self.file_format not in (CSV, PARQUET):
-            raise ValueError(f"the file format must be csv or parquet, got {self.file_format!r}")
-        if any(count is not None and count < 1 for count in (self.folds_per_step, self.max_steps)):
-            raise ValueError("folds_per_step and max_steps must be positive")
-
-
 @dataclass(frozen=True)
 class PreparedFolds:
     """Assigned and shuffled folds, with the features chosen for them."""
@@ -116,12 +84,12 @@ class PreparedFolds:
     def feature_matrix(self) -> DataFrame:
         """`fold`, one column per feature, and the response."""
         response = self.matrix.screen.roles.response
-        joined = self.layout.joined_in_file_order(self.matrix.column_lookups())
+        joined = look_up(self.layout.rows, *self.matrix.column_lookups())
         return self.matrix.unpack(joined, [FOLD], [response])
 
 
 def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:
-    """Do everything but the writing."""
+    """Filter, split, mirror and shuffle a screen, and choose its features."""
     screen.require_response()
     require_free_names(screen.combinations, FOLD)
     settings = replace(settings, seed=seed_or_random(settings.seed))
@@ -176,72 +144,3 @@ def _split_and_shuffle(kept: Screen, settings: Settings, n_shards: int) -> FoldL
     if not layout.folds:
         raise ValueError("the fold rule gave no row a fold")
     return layout
-
-
-def check_output(folder: FoldFolder, output: Output) -> Manifest | None:
-    """Refuse a used folder before any work is done; return the manifest that the job builds on."""
-    if output.if_used == REFUSE and folder.location.names():
-        raise FileExistsError(f"{output.path} is not empty; ask to replace or to resume")
-    return folder.manifest()
-
-
-def run_preparation(screen: Screen, settings: Settings, output: Output) -> PreparedFolds:
-    """Prepare the folds and write them to `output.path`, which is created if it is absent."""
-    folder = FoldFolder(screen.spark, output.path)
-    return write_preparation(screen, settings, output, check_output(folder, output))
-
-
-def write_preparation(
-    screen: Screen,
-    settings: Settings,
-    output: Output,
-    previous: Manifest | None,
-    attachments: Sequence[str] = (),
-) -> PreparedFolds:
-    """The job after `check_output`. `attachments` name further subfolders that belong to it.
-
-    A resumed job computes the folds again and writes those that are missing, after checking that
-    it came to the very same rows, folds and features as the job that stopped.
-    """
-    folder = FoldFolder(screen.spark, output.path)
-    resumed = previous if output.if_used == RESUME else None
-    if resumed and settings.seed is None:
-        settings = replace(settings, seed=resumed["seed"])
-    prepared = prepare_folds(screen, settings)
-    layout = prepared.layout
-    writer = FoldWriter(
-        prepared.matrix, prepared.meta_columns, output.file_format, output.compression
-    )
-    description = {
-        "seed": prepared.settings.seed,
-        "folds": layout.folds,
-        "file_format": output.file_format,
-        "digests": [layout.digest, screen.drugs.digest(), screen.cell_lines.digest()],
-        "schemas": {name: schema.jsonValue() for name, schema in writer.schemas.items()},
-    }
-    if resumed and any(resumed[name] != value for name, value in description.items()):
-        raise ValueError(f"{output.path} was begun with other inputs or settings; cannot resume")
-
-    written = dict(resumed["written"]) if resumed else {}
-    missing = [fold for fold in layout.folds if str(fold) not in written]
-    step_size = output.folds_per_step or len(layout.folds)
-    for start in range(0, len(missing), step_size)[: output.max_steps]:
-        folds = missing[start : start + step_size]
-        target = folder.location.new_folder("folds-")
-        writer.write(layout.only(folds), target)
-        written |= {str(fold): target.name for fold in folds}
-        progress = {
-            "finished": len(written) == len(layout.folds),
-            "written": written,
-            "attachments": list(attachments),
-        }
-        previous = commit_manifest(folder.location, previous, progress | description)
-        log.info("wrote folds %s to %s", folds, target.path)
-
-    if previous["finished"]:
-        for leftover in folder.leftovers():
-            if not leftover.remove_if_own():
-                log.warning(
-                    "%s is no part of the current folds; it was left in place", leftover.path
-                )
-    return prepared

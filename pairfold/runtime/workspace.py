@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import select_named
-from pairfold.functions.sizes import fixed_row_bytes, payloads_sql
+from pairfold.functions.sizes import FIELD_BYTES, ROW_BYTES, payloads_sql
 from pairfold.runtime.session import broadcast_limit
 from pairfold.runtime.storage import Location
 
@@ -36,10 +36,8 @@ class Measured:
 
     def derive(self, frame: DataFrame, added_row_bytes: int = 0) -> Measured:
         """Bound the size of `frame`: at most these rows, each with at most that much added."""
-        added_fields = fixed_row_bytes(len(frame.columns)) - fixed_row_bytes(
-            len(self.frame.columns)
-        )
-        growth = self.n_rows * (max(added_fields, 0) + added_row_bytes)
+        added_fields = max(len(frame.columns) - len(self.frame.columns), 0)
+        growth = self.n_rows * (added_fields * FIELD_BYTES + added_row_bytes)
         return Measured(frame, self.n_rows, self.n_bytes + growth)
 
     def named(self, *names: str) -> Measured:
@@ -47,9 +45,8 @@ class Measured:
 
     def select(self, *names: str) -> Measured:
         """Only these columns, with a size that no longer counts the others."""
-        all_names = self.frame.columns
-        saved = self.n_rows * (fixed_row_bytes(len(all_names)) - fixed_row_bytes(len(names)))
-        saved += sum(self.payload_bytes.get(name, 0) for name in set(all_names) - set(names))
+        dropped = set(self.frame.columns) - set(names)
+        saved = sum(self.n_rows * FIELD_BYTES + self.payload_bytes.get(name, 0) for name in dropped)
         return Measured(select_named(self.frame, names), self.n_rows, self.n_bytes - saved)
 
     def fits_broadcast(self) -> bool:
@@ -92,10 +89,9 @@ def _size(frame: DataFrame) -> Column:
 
 def _measured(frame: DataFrame, size: Sequence[int], metrics: Mapping[str, Any]) -> Measured:
     n_rows, *payloads = size
-    n_bytes = n_rows * fixed_row_bytes(len(frame.columns)) + sum(payloads)
-    return Measured(
-        frame, n_rows, n_bytes, metrics, dict(zip(payloads_sql(frame.schema), payloads))
-    )
+    n_bytes = n_rows * (ROW_BYTES + FIELD_BYTES * len(frame.columns)) + sum(payloads)
+    by_column = dict(zip(payloads_sql(frame.schema), payloads))
+    return Measured(frame, n_rows, n_bytes, metrics, by_column)
 
 
 def measure(frame: DataFrame) -> Measured:

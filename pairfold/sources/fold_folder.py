@@ -14,7 +14,7 @@ import re
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from pairfold.functions.columns import quoted, select_named, without_nan
 from pairfold.operators.layout import FoldLayout
 from pairfold.operators.lookup import Lookup
 from pairfold.operators.matrix import FeatureMatrix
-from pairfold.roles import FOLD
+from pairfold.roles import FOLD, N_ROWS
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.storage import Location
 from pairfold.sources.fold_csv import fold_csv_writer, needs_no_quotes, read_fold_csv, record_writer
@@ -67,31 +67,39 @@ class FoldWriter:
             self._options["compression"] = compression
 
     def write(self, layout: FoldLayout, folder: Location) -> None:
-        in_parallel(
+        n_feature_rows, n_meta_rows = in_parallel(
             folder.spark,
             lambda: self._write_features(layout, (folder / FEATURES).path),
             lambda: self._write_meta(layout, (folder / META).path),
         )
+        if n_feature_rows != n_meta_rows:
+            raise ValueError(
+                f"only {n_feature_rows} of {n_meta_rows} rows have features; "
+                "a fold rule must not change ids, and the inputs must not change while being read"
+            )
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self._file_format == CSV:
             return fold_csv_writer(rows)
         return without_nan(rows).write.partitionBy(FOLD).format(PARQUET)
 
-    def _write_meta(self, layout: FoldLayout, path: str) -> None:
-        rows = select_named(layout.in_file_order(), [*self.schemas[META].names, FOLD])
+    def _write_meta(self, layout: FoldLayout, path: str) -> int:
+        tally = Observation()
+        rows = select_named(layout.in_file_order(tally), [*self.schemas[META].names, FOLD])
         self._writer(rows).save(path, **self._options)
+        return tally.get[N_ROWS]
 
-    def _write_features(self, layout: FoldLayout, path: str) -> None:
-        matrix = self._matrix
+    def _write_features(self, layout: FoldLayout, path: str) -> int:
+        matrix, tally = self._matrix, Observation()
         if self._lookups is None:
             self._lookups = matrix.text_lookups() if self._from_text else matrix.column_lookups()
-        rows = layout.joined_in_file_order(self._lookups)
+        rows = layout.joined_in_file_order(self._lookups, tally)
         if self._from_text:
             writer = record_writer(rows, matrix.text_record(rows), self.schemas[FEATURES].names)
         else:
             writer = self._writer(matrix.unpack(rows, [FOLD], [matrix.screen.roles.response]))
         writer.save(path, **self._options)
+        return tally.get[N_ROWS]
 
 
 class FoldFolder:

@@ -69,10 +69,10 @@ class StoredTable:
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream passes its `batch_id`, so that a replayed batch is ignored."""
         manifest = latest_manifest(self.folder)
-        if batch_id is None:
-            self._commit(manifest, manifest["files"] if manifest else [], rows)
-        elif manifest is None or batch_id > manifest.get("batch_id", -1):
-            self._commit(manifest, manifest["files"] if manifest else [], rows, batch_id=batch_id)
+        if manifest and batch_id is not None and batch_id <= manifest.get("batch_id", -1):
+            return
+        progress = {} if batch_id is None else {"batch_id": batch_id}
+        self._commit(manifest, manifest["files"] if manifest else [], rows, **progress)
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """One row for each value of `key` that the table does not hold yet.
@@ -115,9 +115,8 @@ class StoredTable:
         affected = self._read_files(manifest, sorted(touched))
         unchanged = affected.join(changes.select(*key).for_join(), key, "left_anti")
         rewritten = changes.select(*affected.columns).frame.unionByName(unchanged)
-        self._commit(
-            manifest, [file for file in manifest["files"] if file not in touched], rewritten
-        )
+        untouched = [file for file in manifest["files"] if file not in touched]
+        self._commit(manifest, untouched, rewritten)
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and failed writes. They are never removed by the library."""
@@ -143,6 +142,12 @@ class StoredTable:
     def _commit(
         self, manifest: Manifest | None, kept_files: list[str], rows: DataFrame, **entries: object
     ) -> None:
+        if kept_files:
+            stored = T.StructType.fromJson(manifest["schema"])
+            if {(f.name, f.dataType.simpleString()) for f in stored} != set(rows.dtypes):
+                raise ValueError(
+                    f"{self.folder.path} holds {stored.simpleString()}; got other columns"
+                )
         write_id = f"w{uuid.uuid4().hex[:12]}"
         writer = rows.withColumn(_WRITE, F.lit(write_id)).write.mode("append")
         writer.partitionBy(*self.partition_by, _WRITE).parquet(self.folder.path)

@@ -146,10 +146,10 @@ def test_folds_of_other_tools_are_known_by_their_file_name(spark, tmp_path):
 @pytest.fixture
 def command_line(tmp_path):
     experiments = [f"d{i},e{i},c{i % 3},{i},007" for i in range(9)] + ["d1,e1,c1,failed,"]
-    drugs = [f"{letter}{i},{i}" for letter in "de" for i in range(9)]
+    drugs = ['smiles,"f, ""x"".1"'] + [f"{letter}{i},{i}" for letter in "de" for i in range(9)]
     return [
         f"--combinations={write_lines(tmp_path / 'x.csv', HEADER, *experiments)}",
-        f"--drug-features={write_lines(tmp_path / 'd.csv', 'smiles,f', *drugs)}",
+        f"--drug-features={write_lines(tmp_path / 'd.csv', *drugs)}",
         f"--cell-line-features={write_lines(tmp_path / 'c.csv', 'g,name', '0,c0', '1,c1', '2,c2')}",
         f"--output={tmp_path / 'out'}",
         *["--drug-a=a", "--drug-b=b", "--cell-line=cell line", "--response=y", "--folds=3"],
@@ -164,6 +164,9 @@ def test_the_command_line_writes_folds_and_rejects(spark, tmp_path, command_line
     assert list(meta.groupby("fold").size()) == [6, 6, 6]
     assert set(meta.groupby(confined).fold.nunique()) == {1}
     assert set(meta.note) == {"007"}
+    feature_file, _ = FoldFolder(spark, tmp_path / "out").files(1)[0]
+    assert feature_file.endswith(".csv")
+    assert read_csv_file(feature_file)[0] == ['drug_a_f, "x".1', 'drug_b_f, "x".1', "gene_g", "y"]
     files = tmp_path.glob("out/rejected-*/combinations/part-*")
     rejected = [json.loads(line) for file in files for line in file.read_text().splitlines()]
     assert [

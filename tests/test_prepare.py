@@ -163,6 +163,15 @@ def test_integer_ids_odd_names_and_text_features(spark, tmp_path, file_format, c
     assert bag(prepared.feature_matrix().drop("fold")) == bag(values for _, values in expected)
 
 
+def test_a_rule_that_changes_ids_cannot_publish_mismatched_files(spark, tmp_path):
+    def shouting(rows, context):
+        return at_random(rows, context).withColumn("drug_a_id", F.upper("drug_a_id"))
+
+    with pytest.raises(ValueError, match="rows have features"):
+        run_preparation(small_screen(spark), Settings(shouting), Output(str(tmp_path)))
+    assert not FoldFolder(spark, tmp_path).is_finished()
+
+
 def test_empty_ids_and_records_without_any_value_are_not_lost(spark, tmp_path):
     rows = [(row_no, "CCO", "Zn", "", None) for row_no in range(4)]
     drugs = frame(spark, [("CCO", 1), ("Zn", 2)], "smiles string, f int")
@@ -231,7 +240,7 @@ def test_a_job_that_died_while_writing_is_resumed(spark, tmp_path, monkeypatch,
     def die_in_second_step(writer, layout, path):
         if 3 in layout.folds:
             raise OSError("disk lost")
-        write_features(writer, layout, path)
+        return write_features(writer, layout, path)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(FoldWriter, "_write_features", die_in_second_step)

@@ -46,6 +46,8 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     for batch_id in (0, 1, 1):
         table.append(frame(spark, [(batch_id, 0, "a b/%")], VERSIONED), batch_id)
     assert bag(table.read()) == bag([(0, 0, "a b/%"), (1, 0, "a b/%")])
+    with pytest.raises(ValueError, match="other columns"):
+        table.append(frame(spark, [(2, 0, "c")], VERSIONED).drop("version"))
 
 
 def test_an_upsert_rewrites_only_the_files_it_changes(spark, tmp_path):
@@ -79,11 +81,12 @@ def test_the_feed_may_come_in_any_order_and_portions(spark, tmp_path):
         return frame(spark, rows, "message_id bigint, sent_at timestamp_ntz, row_no int, y double")
 
     store = ExperimentStore(spark, str(tmp_path), "row_no")
-    store.create(frame(spark, export, "row_no int, y double"))
+    store.create_if_absent(frame(spark, export, "row_no int, y double"))
     for portion in (in_order[25:], in_order[:10] * 2, in_order[5:30]):
         store.apply(feed(portion))
     assert bag(store.read()) == bag(expected.items())
     version = store.table.version
+    store.create_if_absent(frame(spark, export, "row_no int, y double"))
     store.apply(feed(messages))
     assert store.table.version == version
 
@@ -102,7 +105,7 @@ def test_pair_folds_grow_without_moving_rows_even_after_a_crash(spark, tmp_path,
         raise OSError("disk lost")
 
     store = PairFoldStore(spark, str(tmp_path), "row_no")
-    store.create(frame(spark, portions[0], EXPERIMENTS), 3)
+    store.create_if_absent(frame(spark, portions[0], EXPERIMENTS), 3)
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(store.rows, "append", lose_disk)
         store.extend(frame(spark, portions[1], EXPERIMENTS))
