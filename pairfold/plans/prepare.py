@@ -41,7 +41,7 @@ from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Screen
 
-_MIN_SHARD_BYTES = 16 << 20
+_MIN_SHARD_BYTES = 32 << 20
 _MAX_SHARD_BYTES = 1 << 30
 
 
