@@ -19,6 +19,7 @@ from pairfold.runtime.workspace import Measured, materialize, materialize_as_tab
 
 _KINDS = (DRUG, DRUG, CELL_LINE)
 _MEMBERS = ("drug_a", "drug_b", "cell_line")
+_NODES_OF = {DRUG: "node >= 0", CELL_LINE: "node < 0"}
 _SCALED = "residual / diagonal"
 
 
@@ -70,35 +71,38 @@ def _number_entities(rows: DataFrame, mean: float) -> Measured:
         F.struct(F.lit(kind).alias("kind"), F.col(member).alias(ENTITY))
         for kind, member in zip(_KINDS, _MEMBERS)
     ]
+    number = F.monotonically_increasing_id()
     return materialize(
         rows.select(F.inline(F.array(*mentions)), "y")
         .groupBy("kind", ENTITY)
         .agg(F.count("*").alias(N_ROWS), F.sum(F.col("y") - mean).alias("excess"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .withColumn("node", F.when(F.col("kind") == DRUG, number).otherwise(-1 - number))
     )
 
 
 def _count_triples(rows: DataFrame, entities: Measured) -> DataFrame:
     """The distinct triples of node numbers that occur as a row, with their `count`."""
     numbers = [f"{member}_node" for member in _MEMBERS]
-    lookups = []
-    for kind, member, number in zip(_KINDS, _MEMBERS, numbers):
-        of_kind = entities.frame.where(F.col("kind") == kind).select(
-            ENTITY, F.col("node").alias(number)
+    lookups = [
+        Lookup(
+            entities.select(ENTITY, "node").where(_NODES_OF[kind]).named(ENTITY, number),
+            {ENTITY: column(member)},
         )
-        lookups.append(Lookup(entities.derive(of_kind), {ENTITY: F.col(member)}))
+        for kind, member, number in zip(_KINDS, _MEMBERS, numbers)
+    ]
     triple = F.least(*numbers[:2]), F.greatest(*numbers[:2]), F.col(numbers[2])
-    return materialize(
-        look_up(rows, *lookups).groupBy(*triple).count().toDF(*_MEMBERS, "count")
-    ).frame
+    counted = look_up(rows, *lookups).groupBy(*triple).count()
+    return materialize(counted.toDF(*_MEMBERS, "count")).frame
 
 
 def _multiply(state: Measured, triples: DataFrame, penalty: float) -> Measured:
     """Store the state with `image`, the system matrix times the scaled residual."""
-    scaled = state.derive(
-        state.frame.selectExpr("*", f"{_SCALED} AS value")
-    ).select("node", "value")
-    lookups = [Lookup(scaled.named("node", f"{m}_value"), {"node": column(m)}) for m in _MEMBERS]
+    scaled = state.derive(state.frame.selectExpr("*", f"{_SCALED} AS value"))
+    values = {kind: scaled.select("node", "value").where(_NODES_OF[kind]) for kind in _NODES_OF}
+    lookups = [
+        Lookup(values[kind].named("node", f"{member}_value"), {"node": column(member)})
+        for kind, member in zip(_KINDS, _MEMBERS)
+    ]
     from_rows = look_up(triples, *lookups).selectExpr(
         "explode(array(drug_a, drug_b, cell_line)) AS node",
         "count * (drug_a_value + drug_b_value + cell_line_value) AS image",

@@ -109,9 +109,8 @@ class PairFoldStore:
     def _fold_sizes(self, arriving: DataFrame) -> list[int]:
         """The stored rows of each fold plus the `n_rows` that are about to join it."""
         stored = self.rows.read().select(FOLD, F.lit(1).alias(N_ROWS))
-        sizes = dict(
-            stored.union(arriving.select(FOLD, N_ROWS)).groupBy(FOLD).sum(N_ROWS).collect()
-        )
+        per_fold = stored.union(arriving.select(FOLD, N_ROWS)).groupBy(FOLD).sum(N_ROWS)
+        sizes = dict(per_fold.collect())
         return [sizes.get(fold + 1, 0) for fold in range(self.pairs.properties["n_folds"])]
 
     def _place(self, rows: DataFrame, pairs: Measured, extension: int) -> DataFrame:

@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 BROADCAST_SETTING = "spark.pairfold.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# The library gives the same results without these; they save time and scratch space.
+# The library gives the same results without these; they save time, memory and scratch space.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

@@ -49,6 +49,11 @@ class Measured:
         saved = sum(self.n_rows * FIELD_BYTES + self.payload_bytes.get(name, 0) for name in dropped)
         return Measured(select_named(self.frame, names), self.n_rows, self.n_bytes - saved)
 
+    def where(self, condition: Column | str) -> Measured:
+        """Only these rows. They are counted afresh if the whole is too large to broadcast."""
+        rows = self.frame.where(condition)
+        return self.derive(rows) if self.fits_broadcast() else measure(rows)
+
     def fits_broadcast(self) -> bool:
         return self.n_bytes <= broadcast_limit(self.frame.sparkSession)
 

@@ -2,5 +2,5 @@
 
 Each job takes a stream and an output folder and returns the started query. Started again with the
 same folder, it goes on where it stopped, and loses or repeats nothing. There are no watermarks:
-a laboratory result is never too late to count.
+a laboratory result is never too late to count. The feature tables are fixed while a job runs.
 """

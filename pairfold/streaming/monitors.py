@@ -75,8 +75,8 @@ def watch_pair_leakage(
 ) -> StreamingQuery:
     """Publish the drug pairs seen in two or more folds, with `min_fold`, `max_fold`, `n_folds`.
 
-    The state is one small set of folds per pair. With very many pairs, have the session use the
-    RocksDB state store.
+    The state is one small set of folds per pair. Very many pairs need the RocksDB state store,
+    which `build_session` selects.
     """
     leaks = StoredTable(folded.sparkSession, path)
     pairs = folds_per_pair(folded, roles).select(
