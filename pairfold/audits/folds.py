@@ -201,26 +201,33 @@ def fold_cell_line_coverage(folded: DataFrame, n_folds: int, roles: Roles = Role
 
 def fold_unseen_entities(folded: DataFrame, roles: Roles = Roles()) -> DataFrame:
     """Per fold, the rows with one drug, both drugs or the cell line absent from all other folds."""
+    cell_line, pair = column("cell_line"), columns(PAIR)
+    counts = materialize(
+        folded.select(FOLD, *canonical_pair(roles), column(roles.cell_line).alias("cell_line"))
+        .groupingSets([[FOLD, *pair], [FOLD, cell_line]], FOLD, *pair, cell_line)
+        .agg(F.count("*").alias(N_ROWS), (F.grouping(cell_line) == 1).alias("is_pair"))
+    ).frame
+    pairs, cell_lines = counts.where("is_pair"), counts.where("NOT is_pair")
     confined = (F.min(FOLD) == F.max(FOLD)).alias("confined")
-    pairs = materialize(_pair_fold_sizes(folded, roles)).frame
+
     mentions = pairs.select(F.explode(F.array(*PAIR)).alias("drug"), FOLD)
     unseen = materialize(mentions.groupBy("drug").agg(confined).where("confined"))
     sides = [
-        Lookup(unseen.named("drug", f"{side}_unseen"), {"drug": F.col(side)}, "left")
+        Lookup(unseen.named("drug", f"{side}_unseen"), {"drug": column(side)}, "left")
         for side in PAIR
     ]
-    n_unseen = sum(F.col(f"{side}_unseen").isNotNull().cast("int") for side in PAIR)
+    n_unseen = sum(column(f"{side}_unseen").isNotNull().cast("int") for side in PAIR)
     by_drugs = look_up(pairs, *sides).select(
         FOLD,
         N_ROWS,
-        F.when(n_unseen == 1, F.col(N_ROWS)).alias("n_one_unseen"),
-        F.when(n_unseen == 2, F.col(N_ROWS)).alias("n_both_unseen"),
+        F.when(n_unseen == 1, column(N_ROWS)).alias("n_one_unseen"),
+        F.when(n_unseen == 2, column(N_ROWS)).alias("n_both_unseen"),
     )
     by_cell_line = (
-        folded.groupBy(column(roles.cell_line))
-        .agg(confined, F.min(FOLD).alias("only_fold"), F.count("*").alias("n_cell_unseen"))
+        cell_lines.groupBy(cell_line)
+        .agg(confined, F.min(FOLD).alias("only_fold"), F.sum(N_ROWS).alias("n_cell_unseen"))
         .where("confined")
-        .select(F.col("only_fold").alias(FOLD), "n_cell_unseen")
+        .select(column("only_fold").alias(FOLD), "n_cell_unseen")
     )
-    counts = by_drugs.unionByName(by_cell_line, allowMissingColumns=True).fillna(0)
-    return counts.groupBy(FOLD).agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    both = by_drugs.unionByName(by_cell_line, allowMissingColumns=True).fillna(0)
+    return both.groupBy(FOLD).agg(*(F.sum(name).alias(name) for name in both.columns[1:]))

@@ -128,9 +128,16 @@ def pair_folds(rows: DataFrame, n_folds: int, roles: Roles = Roles()) -> Measure
     return balance_groups(group_sizes(rows, pair_key(roles)), PAIR, n_folds, unit="drug pairs")
 
 
-def drug_pair_kfold(rows: DataFrame, n_folds: int, roles: Roles = Roles()) -> DataFrame:
-    """Add `fold`, so that no drug pair, in either order and on any cell line, spans two folds."""
-    return attach_folds(rows, pair_folds(rows, n_folds, roles), pair_key(roles))
+def drug_pair_kfold(
+    rows: DataFrame, n_folds: int, roles: Roles = Roles(), reusable: bool = False
+) -> DataFrame:
+    """Add `fold`, so that no drug pair, in either order and on any cell line, spans two folds.
+
+    A `reusable` result is stored if reading it a second time would repeat a shuffle.
+    """
+    pairs = pair_folds(rows, n_folds, roles)
+    folded = attach_folds(rows, pairs, pair_key(roles))
+    return materialize(folded).frame if reusable and not pairs.fits_broadcast() else folded
 
 
 def pair_kfold_per_cell_line(rows: DataFrame, n_folds: int, roles: Roles = Roles()) -> DataFrame:

@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairfold.functions.columns import columns, require_free_names
+from pairfold.functions.columns import column, columns, require_free_names
 from pairfold.functions.hashing import leading_bits, seed_or_random, seeded_hash
 from pairfold.operators.fold_count import check_fold_count
 from pairfold.operators.ordering import COPY, number_copies
@@ -24,6 +24,8 @@ from pairfold.roles import FOLD
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import materialize
 
+_TICKET = "__ticket"
+_TIEBREAK = "__tiebreak"
 _BITS_PER_PASS = 12
 _MAX_SORTED_ROWS = 1_000_000
 
@@ -40,7 +42,8 @@ def random_kfold(
     if not identity:
         numbered = materialize(number_copies(rows)).frame
         return random_kfold(numbered, n_folds, seed, numbered.columns).drop(COPY)
-    return rows.withColumn(FOLD, random_fold(rows, n_folds, seed_or_random(seed), identity))
+    ticket = _ticket(seed_or_random(seed), identity)
+    return _with_fold(rows, FOLD, ticket, _find_cuts(rows.select(*ticket), n_folds))
 
 
 def repeated_random_kfold(
@@ -48,42 +51,49 @@ def repeated_random_kfold(
 ) -> DataFrame:
     """Every row once per seed, with `seed` and the `fold` that `random_kfold` gives under it."""
     require_free_names(rows, "seed", FOLD)
-    searches = [partial(random_fold, rows, n_folds, seed, identity) for seed in seeds]
-    splits = [
-        F.struct(F.lit(seed).alias("seed"), fold.alias(FOLD))
-        for seed, fold in zip(seeds, in_parallel(rows.sparkSession, *searches))
-    ]
-    return rows.select("*", F.inline(F.array(*splits)))
-
-
-def random_fold(rows: DataFrame, n_folds: int, seed: int, identity: Sequence[str]) -> Column:
-    """The expression that gives each of these rows its fold."""
-    check_fold_count(n_folds)
-    # A second hash settles the ties that 64 bits leave among billions of rows.
-    ticket = seeded_hash(seed, "fold", columns(identity))
-    tiebreak = seeded_hash(seed, "fold tie", columns(identity))
-    cuts = _find_cuts(rows.select(ticket.alias("ticket"), tiebreak.alias("tiebreak")), n_folds)
-
-    def fold_among(lowest: int, highest: int) -> Column:
+    tickets = [_ticket(seed, identity) for seed in seeds]
+    searches = [partial(_find_cuts, rows.select(*ticket), n_folds) for ticket in tickets]
+    split, per_seed = rows, []
+    for seed, ticket, cuts in zip(seeds, tickets, in_parallel(rows.sparkSession, *searches)):
+        name = f"__fold_{seed}"
+        split = _with_fold(split, name, ticket, cuts)
+        per_seed.append(F.struct(F.lit(seed).alias("seed"), column(name).alias(FOLD)))
+    return split.select(*columns(rows.columns), F.inline(F.array(*per_seed)))
+
+
+def _ticket(seed: int, identity: Sequence[str]) -> tuple[Column, Column]:
+    """A row's ticket, and a second hash for the ties that 64 bits leave among billions of rows."""
+    return (
+        seeded_hash(seed, "fold", columns(identity)).alias(_TICKET),
+        seeded_hash(seed, "fold tie", columns(identity)).alias(_TIEBREAK),
+    )
+
+
+def _with_fold(
+    rows: DataFrame, name: str, ticket: Sequence[Column], cuts: Sequence[tuple[int, int]]
+) -> DataFrame:
+    def search_sql(lowest: int, highest: int) -> str:
         if lowest == highest:
-            return F.lit(lowest)
+            return str(lowest)
         middle = (lowest + highest) // 2
-        cut, cut_tiebreak = cuts[middle - 1]
-        below = (ticket < cut) | ((ticket == cut) & (tiebreak < cut_tiebreak))
-        return F.when(below, fold_among(lowest, middle)).otherwise(fold_among(middle + 1, highest))
+        cut, tiebreak = cuts[middle - 1]
+        below = f"{_TICKET} < {cut} OR {_TICKET} = {cut} AND {_TIEBREAK} < {tiebreak}"
+        return f"if({below}, {search_sql(lowest, middle)}, {search_sql(middle + 1, highest)})"
 
-    return fold_among(1, n_folds)
+    fold = F.expr(search_sql(1, len(cuts) + 1))
+    return rows.select("*", *ticket).withColumn(name, fold).drop(_TICKET, _TIEBREAK)
 
 
 def _histogram(tickets: DataFrame, n_bits: int) -> tuple[list[int], list[int]]:
     """The occupied buckets in order, and the number of tickets before each and after the last."""
-    bucket = leading_bits(F.col("ticket"), n_bits).alias("bucket")
+    bucket = leading_bits(column(_TICKET), n_bits).alias("bucket")
     counts = tickets.groupBy(bucket).count().toArrow().sort_by("bucket").to_pydict()
     return counts["bucket"], [0, *accumulate(counts["count"])]
 
 
 def _find_cuts(tickets: DataFrame, n_folds: int) -> list[tuple[int, int]]:
     """The first (ticket, tiebreak) of folds 2 to `n_folds`."""
+    check_fold_count(n_folds)
     n_bits = _BITS_PER_PASS
     buckets, before = _histogram(tickets, n_bits)
     check_fold_count(n_folds, before[-1], "rows")
@@ -92,7 +102,7 @@ def _find_cuts(tickets: DataFrame, n_folds: int) -> list[tuple[int, int]]:
     while True:
         hits = [bisect_right(before, place) - 1 for place in places]
         targets = [(buckets[hit], place - before[hit]) for hit, place in zip(hits, places)]
-        bucket = leading_bits(F.col("ticket"), n_bits)
+        bucket = leading_bits(column(_TICKET), n_bits)
         tickets = tickets.where(bucket.isin([prefix for prefix, _ in targets]))
         largest = max(before[hit + 1] - before[hit] for hit in hits)
         if largest <= _MAX_SORTED_ROWS or n_bits + _BITS_PER_PASS > 64:

@@ -17,7 +17,7 @@ def by_global_sort(rows, n_folds, seed):
     return rows.withColumn("fold", F.ntile(n_folds).over(order))
 
 
-@pytest.mark.parametrize("n_rows, n_folds", [(2, 2), (13, 13), (47, 10), (30_001, 7)])
+@pytest.mark.parametrize("n_rows, n_folds", [(2, 2), (13, 13), (47, 10), (700, 500), (30_001, 7)])
 def test_folds_equal_those_of_a_global_sort(spark, n_rows, n_folds):
     rows = spark.range(n_rows)
     assert bag(random_kfold(rows, n_folds, 3, ["id"])) == bag(by_global_sort(rows, n_folds, 3))
