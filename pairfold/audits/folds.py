@@ -182,20 +182,23 @@ def fold_response_profile(folded: DataFrame, roles: Roles = Roles()) -> DataFram
 
 def fold_cell_line_coverage(folded: DataFrame, n_folds: int, roles: Roles = Roles()) -> DataFrame:
     """Each cell line's rows and `share` in every fold from 1 to `n_folds`, zeros included."""
-    cell_line = column(roles.cell_line)
-    counts = folded.where(cell_line.isNotNull() & F.col(FOLD).between(1, n_folds))
+    rows = select_named(folded, [roles.cell_line, FOLD]).toDF("cell_line", FOLD)
     per_cell_line = (
-        counts.groupBy(cell_line, FOLD)
+        rows.where(column("cell_line").isNotNull() & column(FOLD).between(1, n_folds))
+        .groupBy("cell_line", FOLD)
         .count()
-        .groupBy(cell_line)
+        .groupBy("cell_line")
         .agg(
             F.map_from_entries(F.collect_list(F.struct(FOLD, "count"))).alias("by_fold"),
             F.sum("count").alias("total"),
         )
     )
-    n_rows = F.coalesce(F.try_element_at("by_fold", F.col(FOLD)), F.lit(0))
+    n_rows = F.coalesce(F.try_element_at("by_fold", column(FOLD)), F.lit(0))
     return per_cell_line.withColumn(FOLD, F.explode(F.sequence(F.lit(1), F.lit(n_folds)))).select(
-        cell_line, FOLD, n_rows.alias(N_ROWS), (n_rows / F.col("total")).alias("share")
+        column("cell_line").alias(roles.cell_line),
+        FOLD,
+        n_rows.alias(N_ROWS),
+        (n_rows / column("total")).alias("share"),
     )
 
 

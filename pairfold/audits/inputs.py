@@ -21,7 +21,7 @@ from pairfold.operators.filters import (
     top_cell_lines,
 )
 from pairfold.operators.lookup import Lookup, look_up
-from pairfold.roles import CELL_LINE, DRUG, DRUG_LO, ENTITY, N_ROWS, PAIR
+from pairfold.roles import CELL_LINE, DRUG, ENTITY, N_ROWS, Roles
 from pairfold.runtime.workspace import materialize
 from pairfold.screen import Dimension, Screen
 
@@ -29,8 +29,11 @@ STAGES = ("input", "no_self_pairs", "known_entities", "top_cell_lines")
 
 
 def _as_checks(frame: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
-    totals = frame.agg(*(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()))
-    return totals.unpivot([], list(counts), "check_name", "n")
+    checks = [
+        F.struct(F.lit(name).alias("check_name"), F.coalesce(count, F.lit(0)).alias("n"))
+        for name, count in counts.items()
+    ]
+    return frame.agg(F.array(*checks).alias("checks")).select(F.inline("checks"))
 
 
 def _key_checks(dimension: Dimension) -> DataFrame:
@@ -112,33 +115,43 @@ def _last_stages(screen: Screen, max_cell_lines: int) -> DataFrame:
     return ranked.select(*columns(roles.ids), stage.alias("stage"))
 
 
+def _lasting_items(rows: DataFrame, roles: Roles) -> DataFrame:
+    """One row per distinct item that a `measure` counts, with its last `stage` and its `count`.
+
+    For the measure `n_rows`, the items are the stages themselves.
+    """
+    a, b, cell_line = columns(roles.ids)
+    counted = [
+        (N_ROWS, column("stage")),
+        ("n_drugs", a),
+        ("n_drugs", b),
+        ("n_cell_lines", cell_line),
+        ("n_pairs", *canonical_pair(roles)),
+    ]
+
+    def item(measure: str, first: Column, second: Column | None = None) -> Column:
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            first.cast("string").alias("first"),
+            F.lit(second).cast("string").alias("second"),
+        )
+
+    return (
+        rows.select(F.inline(F.array(*(item(*parts) for parts in counted))), "stage")
+        .dropna(subset="first")
+        .groupBy("measure", "first", "second")
+        .agg(F.max("stage").alias("stage"), F.count("*").alias("count"))
+    )
+
+
 def filter_attrition(screen: Screen, max_cell_lines: int) -> DataFrame:
     """The rows, drugs, cell lines and pairs that remain after each filter of the main job.
 
     The stages are nested, so an entity remains for as long as its longest-lasting row does.
     One aggregation thus replaces twelve distinct counts.
     """
-    a, b, cell_line = (value.cast("string") for value in columns(screen.roles.ids))
-    lo, hi = (value.cast("string") for value in canonical_pair(screen.roles))
-    stage, nothing = F.col("stage"), F.lit("")
-    counted = [
-        (N_ROWS, stage.cast("string"), nothing),
-        ("n_drugs", a, nothing),
-        ("n_drugs", b, nothing),
-        ("n_cell_lines", cell_line, nothing),
-        ("n_pairs", lo, hi),
-    ]
-    items = [
-        F.struct(F.lit(measure).alias("measure"), *(x.alias(name) for x, name in zip(key, PAIR)))
-        for measure, *key in counted
-    ]
-    lasting = (
-        _last_stages(screen, max_cell_lines)
-        .select(F.inline(F.array(*items)), stage)
-        .where(F.col(DRUG_LO).isNotNull())
-        .groupBy("measure", *PAIR)
-        .agg(F.max(stage).alias("stage"), F.count("*").alias("count"))
-    )
+    lasting = _lasting_items(_last_stages(screen, max_cell_lines), screen.roles)
+    stage = column("stage")
 
     def total(measure: str, stages: Column) -> Column:
         weight = F.col("count") if measure == N_ROWS else F.lit(1)

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 
 def quoted(name: str) -> str:
+    """A column name as it must be written in SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -28,10 +29,12 @@ def columns(names: Iterable[str]) -> list[Column]:
 
 
 def select_named(frame: DataFrame, names: Iterable[str]) -> DataFrame:
+    """The columns with exactly these names, in one call however many they are."""
     return frame.selectExpr(*map(quoted, names))
 
 
 def require_columns(present: Iterable[str], required: Iterable[str], subject: str) -> None:
+    """Refuse `subject` if it lacks any of the required columns."""
     lacking = sorted(set(required) - set(present))
     if lacking:
         raise ValueError(f"{subject} lacks the column(s) {lacking}")
@@ -49,6 +52,7 @@ def is_float(data_type: T.DataType) -> bool:
 
 
 def nan_as_null_sql(field: T.StructField) -> str:
+    """SQL for `nan_as_null`."""
     name = quoted(field.name)
     return f"if(isnan({name}), null, {name})" if is_float(field.dataType) else name
 

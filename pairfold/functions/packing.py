@@ -45,6 +45,10 @@ class Packing:
             for block, members in zip(self.blocks, self._members)
         ]
 
+    def from_arrays(self, arrays: Mapping[T.DataType, Column]) -> list[Column]:
+        """The blocks, given for each type an array of its features in table order, without NaN."""
+        return [arrays[kind].alias(block) for block, kind in zip(self.blocks, self._block_types)]
+
     def _gather(self, names: Sequence[str], read: Callable[[int, Column], Column]) -> Column:
         """An array with `read(block number, index in the block)` for each named feature."""
 
@@ -113,6 +117,7 @@ class Packing:
 
 
 def is_numeric(data_type: T.DataType) -> bool:
+    """Whether a feature of this type can go into a vector of numbers; flags can."""
     return isinstance(data_type, (T.NumericType, T.BooleanType))
 
 

@@ -37,6 +37,7 @@ class FoldLayout:
     digest: str
 
     def only(self, folds: Sequence[int]) -> FoldLayout:
+        """The same layout, restricted to these folds."""
         return replace(self, rows=self.rows.where(F.col(FOLD).isin(*folds)), folds=list(folds))
 
     def _file_order(self) -> list[Column]:

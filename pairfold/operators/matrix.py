@@ -84,6 +84,7 @@ class FeatureMatrix:
 
     @classmethod
     def of_varying_features(cls, screen: Screen) -> FeatureMatrix:
+        """The matrix of all features that vary among the screen's experiments."""
         return cls(screen, select_varying_features(screen))
 
     @property

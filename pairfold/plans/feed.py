@@ -50,9 +50,11 @@ class ExperimentStore:
         self.table.replace(combinations.withColumns(no_message))
 
     def apply(self, feed: DataFrame) -> None:
+        """Upsert messages. Those that were applied before, or are outdated, change nothing."""
         self.table.upsert(feed, [self.row_key], list(MESSAGE_ORDER))
 
     def read(self) -> DataFrame:
+        """The current experiments, with the columns of the export."""
         return self.table.read().drop(*MESSAGE_ORDER)
 
 

@@ -14,7 +14,7 @@ from pairfold.queries.common import IDS, N_FOLDS, SEED, SYNERGY, TOP_CELL_LINES
 from pairfold.roles import ENTITY, FOLD, MIRRORED, Roles
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import scratch_folder
-from pairfold.screen import CELL_LINE_KEY, DRUG_KEY, FeatureTable
+from pairfold.screen import CELL_LINE_KEY, DRUG_KEY
 from pairfold.sources.csv_input import read_combinations_csv, read_features_csv
 from pairfold.sources.line_tables import restore_csv_files
 from pairfold.sources.tables import read_table
@@ -77,7 +77,8 @@ def scan_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark)
     path = _restore(spark, data_dir, folder, "combination_lines")
     scan = read_combinations_csv(spark, path, FILE_ROLES, list(FILE_DOSES))
-    return scan.set_aside(f"{folder}/rejected").withColumnsRenamed(RESULT_NAMES)
+    scan.set_aside(f"{folder}/rejected")
+    return scan.records.withColumnsRenamed(RESULT_NAMES)
 
 
 SCAN_COMBINATIONS_SQL = sql.statement(_EXPERIMENTS, "SELECT * FROM experiments")
@@ -86,7 +87,8 @@ SCAN_COMBINATIONS_SQL = sql.statement(_EXPERIMENTS, "SELECT * FROM experiments")
 def _scan_features(spark: SparkSession, data_dir: str, lines: str, key: str) -> DataFrame:
     folder = scratch_folder(spark)
     scan = read_features_csv(spark, _restore(spark, data_dir, folder, lines), key)
-    table = FeatureTable(scan.set_aside(f"{folder}/rejected"), key)
+    scan.set_aside(f"{folder}/rejected")
+    table = scan.table
     named = F.map_from_arrays(literal_array(table.names, "string"), table.packing.numbers())
     values = F.posexplode(named).alias("pos", "feature", "feature_value")
     long_form = table.packed_rows().select(F.col(ENTITY).alias(key), values)

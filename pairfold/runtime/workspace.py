@@ -41,6 +41,7 @@ class Measured:
         return Measured(frame, self.n_rows, self.n_bytes + growth)
 
     def named(self, *names: str) -> Measured:
+        """The same columns under other names."""
         return self.derive(self.frame.toDF(*names))
 
     def select(self, *names: str) -> Measured:

@@ -146,12 +146,15 @@ class Screen:
         )
 
     def id_columns(self, dimension: Dimension) -> list[str]:
+        """The experiment columns that hold the dimension's ids."""
         return [self.roles.id_column(role) for role in dimension.roles]
 
     def table_for(self, role: str) -> FeatureTable:
+        """The feature table that serves a role."""
         return self.cell_lines if role == GENE else self.drugs
 
     def require_response(self) -> None:
+        """Refuse a screen without the response column, which only some jobs need."""
         require_columns(self.combinations.columns, [self.roles.response], "the experiment table")
 
     def keys(self) -> list[Measured]:

@@ -32,6 +32,7 @@ _WRITE_OPTIONS = {
 
 
 def fold_csv_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that puts rows into one folder per `fold`, keeping each task's row order."""
     writer = without_nan(rows).write.partitionBy(FOLD).format("csv")
     return writer.options(**_DIALECT, **_WRITE_OPTIONS)
 

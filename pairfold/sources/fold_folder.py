@@ -67,6 +67,7 @@ class FoldWriter:
             self._options["compression"] = compression
 
     def write(self, layout: FoldLayout, folder: Location) -> None:
+        """Write `features` and `meta` for the folds of `layout` into a new folder."""
         n_feature_rows, n_meta_rows = in_parallel(
             folder.spark,
             lambda: self._write_features(layout, (folder / FEATURES).path),
@@ -110,6 +111,7 @@ class FoldFolder:
         self.location = Location(spark, str(path))
 
     def manifest(self) -> Manifest | None:
+        """The latest record of what was written, with the seed and the schemas, if any."""
         return latest_manifest(self.location)
 
     def is_finished(self) -> bool:

@@ -17,6 +17,7 @@ MANIFEST_FOLDER = "_manifests"
 
 
 def latest_manifest(folder: Location) -> Manifest | None:
+    """The current manifest, or None if nothing was committed yet."""
     manifests = folder / MANIFEST_FOLDER
     names = [name for name in manifests.names() if name.endswith(".json")]
     return json.loads((manifests / names[-1]).read_text()) if names else None

@@ -59,6 +59,7 @@ class StoredTable:
         return self._manifest()["properties"]
 
     def read(self) -> DataFrame:
+        """The current version. Later changes to the table do not affect the result."""
         manifest = self._manifest()
         return self._read_files(manifest, manifest["files"])
 

@@ -8,7 +8,16 @@ from datetime import datetime
 import pytest
 from pyspark.sql.types import StructType
 
-from pairfold import FoldFolder, Roles, cli
+from pairfold import (
+    CsvInputs,
+    FeatureTable,
+    FoldFolder,
+    Output,
+    Roles,
+    Settings,
+    cli,
+    prepare_from_files,
+)
 from pairfold.sources.csv_input import read_combinations_csv, read_features_csv
 from pairfold.sources.fold_csv import read_fold_csv, read_numbered_csv, write_fold_csv
 from pairfold.sources.line_tables import restore_csv_files
@@ -103,6 +112,30 @@ def test_feature_records_must_agree_on_their_key(spark, tmp_path):
     ) == dropped | {same[2]: "not a number"}
 
 
+def test_text_features_keep_their_place_among_the_numbers(spark, tmp_path):
+    path = write_lines(tmp_path / "f.csv", "kind,x,id,tissue", "acid,1,k,NA")
+    table = read_features_csv(spark, path, "id", text_columns=["kind", "tissue"]).table
+    assert bag(table.packed_rows()) == bag([("k", ["acid", None], [1.0])])
+    assert bag(FeatureTable(table.frame, "id").packed_rows()) == bag(table.packed_rows())
+
+
+def test_files_with_thousands_of_features_are_prepared(spark, tmp_path):
+    def values(entity):
+        return [float(int(entity) * feature) for feature in range(1, 3_001)]
+
+    def features(key):
+        records = [[key, *range(3_000)], *([entity, *values(entity)] for entity in range(4))]
+        return write_records(tmp_path / f"{key}.csv", records)
+
+    experiments = write_lines(tmp_path / "x.csv", HEADER, "0,1,2,0.5", "2,3,1,1.5")
+    inputs = CsvInputs(experiments, features("smiles"), features("name"), ROLES)
+    prepare_from_files(spark, inputs, Settings(n_folds=2), Output(str(tmp_path / "out")))
+    (files,) = FoldFolder(spark, tmp_path / "out").files(1)
+    (header, record), (_, (a, b, cell_line, y, _)) = map(read_csv_file, files)
+    assert (len(header), header[-2]) == (9_001, "gene_2999")
+    assert list(map(float, record)) == [*values(a), *values(b), *values(cell_line), float(y)]
+
+
 def test_archived_lines_are_restored_in_pieces_with_headers(spark, tmp_path):
     lines = [("f.csv", 1, "k,x")] + [("f.csv", i, f"k{i},{i}") for i in range(2, 12)]
     table = frame(spark, lines[::-1], "file_name string, line_no bigint, line_text string")
