@@ -41,6 +41,7 @@ from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Screen
 
+_MIN_SHARDS = 4
 _MIN_SHARD_BYTES = 32 << 20
 _MAX_SHARD_BYTES = 1 << 30
 
@@ -112,12 +113,12 @@ def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:
 
 
 def _shard_count(screen: Screen, kept: Measured, mirror: bool) -> int:
-    """Enough shards to keep every core busy and every task small, but no crumbs."""
+    """Enough shards to keep every core busy and every task small."""
     tables = screen.drugs.entities(), screen.drugs.entities(), screen.cell_lines.entities()
     feature_bytes = sum(table.n_bytes / max(table.n_rows, 1) for table in tables)
     total_bytes = (kept.n_bytes + kept.n_rows * feature_bytes) * (2 if mirror else 1)
     busy = min(screen.spark.sparkContext.defaultParallelism, total_bytes / _MIN_SHARD_BYTES)
-    return math.ceil(max(1, busy, total_bytes / _MAX_SHARD_BYTES))
+    return math.ceil(max(_MIN_SHARDS, busy, total_bytes / _MAX_SHARD_BYTES))
 
 
 def _varying_features(kept: Screen) -> FeatureMatrix:

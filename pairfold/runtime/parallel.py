@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,10 +14,24 @@ from pyspark.sql import SparkSession
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Call each step in a thread of its own and return the results in order.
 
-    The threads inherit the caller's job group and tags, so cancelling the caller cancels them.
+    The first error cancels the jobs of the other steps and is raised, so that a refusal does not
+    wait for hours of useless work. The threads inherit the caller's job group and tags.
     """
     if len(steps) < 2:
         return [step() for step in steps]
+    context, tag = spark.sparkContext, f"pairfold-{uuid.uuid4().hex}"
+
+    def tagged(step: Callable[[], Any]) -> Any:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(len(steps)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(tagged), step) for step in steps]
+        finished, running = wait(futures, return_when=FIRST_EXCEPTION)
+        while running:
+            context.cancelJobsWithTag(tag)
+            running = wait(running, timeout=1).not_done
+    for future in futures:
+        if future in finished and future.exception():
+            raise future.exception()
+    return [future.result() for future in futures]

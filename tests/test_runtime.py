@@ -35,7 +35,16 @@ def test_only_own_folders_are_removed(spark, tmp_path):
     assert own.remove_if_own() and list(tmp_path.iterdir()) == []
 
 
-def test_parallel_steps_keep_their_order_and_their_errors(spark):
+def test_parallel_steps_keep_their_order(spark):
     assert in_parallel(spark, spark.range(5).count, lambda: "second") == [5, "second"]
+
+
+def test_an_error_cancels_the_other_steps(spark):
+    completed = []
+
+    def long_job():
+        completed.append(spark.range(10**11, numPartitions=200).selectExpr("max(hash(id))").first())
+
     with pytest.raises(ZeroDivisionError):
-        in_parallel(spark, lambda: 1, lambda: 1 / 0)
+        in_parallel(spark, long_job, lambda: 1 / 0)
+    assert not completed
