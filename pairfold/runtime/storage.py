@@ -28,6 +28,12 @@ class Location:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same on every machine."""
+        file_system, path = self._hadoop()
+        return file_system.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         file_system, path = self._hadoop()
         return file_system.exists(path)
@@ -48,20 +54,26 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
-    def read_text(self) -> str:
+    def read_bytes(self) -> bytes:
         file_system, path = self._hadoop()
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self) -> str:
+        return self.read_bytes().decode()
+
     def publish_text(self, name: str, text: str) -> None:
+        self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> None:
         """Create the file `name` in this folder, so that it appears whole or not at all."""
         file_system, draft = (self / f".draft-{uuid.uuid4().hex}")._hadoop()
         stream = file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         _, target = (self / name)._hadoop()
