@@ -77,7 +77,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, storing each result as Parquet on shared storage."""
+    """Apply all stages to the table `documents`; each result goes to shared storage as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     with short_lived_shuffles(spark):
         for _, stage in STAGES:

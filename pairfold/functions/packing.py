@@ -70,9 +70,18 @@ class Packing:
         )
 
     def numbers(self, names: Sequence[str] | None = None) -> Column:
-        """The named features (by default all) as an array of doubles."""
+        """The named features (by default all) as an array of doubles, from stored blocks."""
         return self.values(self.names if names is None else names, as_number)
 
+    def numbers_of_columns(self) -> Column:
+        """Like `numbers`, straight from the unpacked columns.
+
+        Packing first would let Spark move the packing into the loop, once per element.
+        """
+        fields = (T.StructField(name, self.types[name]) for name in self.names)
+        values = (nan_as_null_sql(f) if is_numeric(f.dataType) else "null" for f in fields)
+        return F.expr(f"array({', '.join(f'double({v})' for v in values)})").cast("array<double>")
+
     def departures(self, other: Column) -> Column:
         """Per feature, whether it is missing here or differs in `other`, a struct of blocks."""
 
@@ -100,12 +109,15 @@ class Packing:
         depend on it. All blocks are walked side by side, in one pass and one small shuffle.
         """
         longest = max(range(len(self.blocks)), key=lambda block: len(self._members[block]))
-        cells = packed.select("*", F.posexplode(self.blocks[longest]).alias("index", "value"))
         index = F.col("index")
+        # The arrays must not reach the aggregation, which may sort its input and so copy them.
+        cells = packed.select("*", F.posexplode(self.blocks[longest]).alias("index", "_")).select(
+            *by, index, *(F.get(block, index).alias(f"{block}_value") for block in self.blocks)
+        )
         per_block = []
         for block, members, data_type in zip(self.blocks, self._members, self._block_types):
             name = F.get(literal_array((field.name for field in members), "string"), index)
-            results = statistics(F.get(block, index), data_type)
+            results = statistics(F.col(f"{block}_value"), data_type)
             fields = [aggregate.alias(label) for label, aggregate in results.items()]
             per_block.append(F.struct(name.alias(COLUMN_NAME), *fields))
         return (

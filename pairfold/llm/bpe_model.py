@@ -31,7 +31,7 @@ class BpeModel:
         if (rank := rank_of(piece)) is not None:
             return [rank]
         size = len(piece)
-        # The part that begins at i ends at ends[i], and the part that ends at i begins at starts[i].
+        # The part that begins at i ends at ends[i]; the one that ends at i begins at starts[i].
         ends, starts = list(range(1, size + 2)), list(range(-1, size))
         pairs = [
             (rank, start, start + 1, start + 2)

@@ -118,14 +118,17 @@ class Tagger:
         firsts, lasts = marked[begins], marked[np.roll(begins, -1)]
         owner = np.searchsorted(tokens.text_offsets, tokens.starts[firsts], "right") - 1
         shift = tokens.text_offsets[owner]
-        found = owner, labels[firsts] // 2, tokens.starts[firsts] - shift, tokens.ends[lasts] - shift
+        starts, ends = tokens.starts[firsts] - shift, tokens.ends[lasts] - shift
+        found = owner, labels[firsts] // 2, starts, ends
         spans = [[] for _ in texts]
         for text, kind, start, end in np.column_stack(found).tolist():
             spans[text].append(Span(self.kinds[kind], start, end))
         return spans
 
 
-def _true_labels(tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]) -> np.ndarray:
+def _true_labels(
+    tokens: Tokens, spans: Sequence[Sequence[Span]], kinds: Sequence[str]
+) -> np.ndarray:
     labels = np.zeros(len(tokens.shapes), np.intp)
     for shift, own in zip(tokens.text_offsets, spans):
         for kind, start, end in own:
@@ -167,8 +170,8 @@ def fit_tagger(
         scores = _scores(has_feature @ weights, shapes, chains.tokens)
         beliefs, counts = marginals(chains, scores, transitions + _FORBIDDEN * is_forbidden)
         errors = (beliefs - truth).ravel()
-        by_shape = [np.bincount(own, errors, len(used) * n_labels) for own in cells]
-        slopes = has_feature.T @ np.reshape(by_shape, (-1, len(used), n_labels)), counts - true_counts
+        by_shape = np.array([np.bincount(own, errors, len(used) * n_labels) for own in cells])
+        slopes = has_feature.T @ by_shape.reshape(-1, len(used), n_labels), counts - true_counts
         for values, slope, (mean, square) in zip((weights, transitions), slopes, moments):
             slope += penalty * values
             mean += 0.1 * (slope - mean)

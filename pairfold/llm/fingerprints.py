@@ -66,12 +66,13 @@ class OnePermutationMinHash:
         ceilings = F.sequence(F.lit(largest), F.lit((1 << _HASH_BITS) - 1), F.lit(largest + 1))
 
         def firsts(ordered: Column) -> Column:
-            return F.filter(
-                ordered, lambda value, i: ~self._bin(value).eqNullSafe(self._bin(F.get(ordered, i - 1)))
-            )
+            def is_first(value: Column, place: Column) -> Column:
+                return ~self._bin(value).eqNullSafe(self._bin(F.get(ordered, place - 1)))
+
+            return F.filter(ordered, is_first)
 
         minima = let(F.sort_array(F.concat(hashes, ceilings)), firsts)
-        return F.transform(minima, lambda value: F.when(value.bitwiseAND(largest) != largest, value))
+        return F.transform(minima, lambda low: F.when(low.bitwiseAND(largest) != largest, low))
 
     def densified(self, minima: Column) -> Column:
         """Fill each empty bin from the first filled one in a random order of its own.
@@ -105,8 +106,8 @@ class OnePermutationMinHash:
 
         def pack(bins: Column) -> Column:
             starts = F.sequence(F.lit(1), F.lit(self.n_bins), F.lit(per_long))
-            zero = F.lit(0).cast("bigint")
-            return F.transform(starts, lambda at: F.aggregate(F.slice(bins, at, per_long), zero, append))
+            runs = F.transform(starts, lambda start: F.slice(bins, start, per_long))
+            return F.transform(runs, lambda run: F.aggregate(run, F.lit(0).cast("bigint"), append))
 
         return let(values, pack)
 
@@ -116,13 +117,14 @@ class OnePermutationMinHash:
         return self.packed(self.densified(self.bin_minima(hashes)))
 
     def likeness(self, one: Column, other: Column) -> Column:
-        """The Jaccard similarity of two texts' shingles as their fingerprints estimate it, 0 to 1."""
+        """The Jaccard similarity of two texts' shingles, 0 to 1, estimated from fingerprints."""
         lowest_bits = sum(1 << place for place in range(0, _LONG_BITS, self.bits))
         mask = F.lit(-1 if self.bits == 1 else lowest_bits).cast("bigint")
 
         def add_unequal(total: Column, difference: Column) -> Column:
             shifted = [F.shiftrightunsigned(difference, by) for by in range(self.bits)]
-            return total + F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), shifted).bitwiseAND(mask))
+            any_bit = reduce(lambda a, b: a.bitwiseOR(b), shifted)
+            return total + F.bit_count(any_bit.bitwiseAND(mask))
 
         differences = F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
         equal_share = 1 - F.aggregate(differences, F.lit(0), add_unequal) / self.n_bins

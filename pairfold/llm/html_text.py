@@ -1,8 +1,8 @@
 """The main text of web pages, found by scoring the tree of elements.
 
 Every paragraph earns points for its length and its commas, and passes them to its ancestors in
-falling shares. Each container's total is discounted by the share of its text that is links. The
-best container is kept, along with those of its siblings that also look like the article.
+falling shares. Its points, and each container's total, are discounted by the share of text that is
+links. The best container is kept, along with those of its siblings that also look like the article.
 """
 
 from __future__ import annotations
@@ -61,6 +61,7 @@ class _ScoredPage:
             earned = length / _CHARS_PER_POINT
             if length >= _MIN_PARAGRAPH_CHARS:
                 earned += 1 + sum(map(block.text.count, _COMMAS))
+            earned *= 1 - block.link_chars / length
             for ancestor, share in zip(_ancestry(containers[block.element]), _ANCESTOR_SHARES):
                 points[ancestor] += earned * share
         return points
@@ -76,9 +77,11 @@ class _ScoredPage:
         return (self.points[element] + bonus) * (1 - self.link_density(element))
 
     def best_container(self) -> Element:
-        """The top scorer, widened to take in alike cousins and wrappers with no other text."""
+        """The top scorer, widened to its article, or else to alike cousins and bare wrappers."""
         best = max(self.points, key=self.score)
         near = list(islice(_ancestry(best), len(_ANCESTOR_SHARES)))
+        if article := next((element for element in near if element.tag == "article"), None):
+            return article
         height = 0
         for rival in self.points:
             is_alike = (rival.tag, rival.classes) == (best.tag, best.classes)
@@ -87,7 +90,7 @@ class _ScoredPage:
                 meetings = (i for i, (a, b) in enumerate(zip(near, _ancestry(rival))) if a is b)
                 height = max(height, next(meetings, 0))
         best = near[height if height > 1 else 0]
-        while best.parent and self.chars[best.parent] == self.chars[best] and best.tag != "article":
+        while best.parent and self.chars[best.parent] == self.chars[best]:
             best = best.parent
         return best
 
@@ -111,8 +114,8 @@ class _ScoredPage:
                 is_plain = self.link_density(element) < _FEW_LINKS
                 is_kept = (is_headline and is_plain) or self._joins(element, best, least_merit)
             else:
-                is_link_list = element.tag not in PARAGRAPHS and self.link_density(element) > _MOSTLY_LINKS
-                is_kept = element.parent in kept and not is_link_list
+                is_prose = element.tag in PARAGRAPHS or self.link_density(element) <= _MOSTLY_LINKS
+                is_kept = element.parent in kept and is_prose
             if is_kept:
                 kept.add(element)
         for block in self.outline.blocks:

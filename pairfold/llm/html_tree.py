@@ -36,9 +36,10 @@ _IMPLIED_ENDS = {
 # Words in a class, id or role that mark page furniture, and words that mark the article.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu "
+    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
+    "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
+    "widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A class that starts with one of these describes the layout, as in "has-sidebar".
@@ -100,7 +101,8 @@ class Outline(HTMLParser):
         self._link_chars, self._after_break = 0, False
         # Python refuses to convert numbers of thousands of digits; eight are already out of range.
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
-        self.close()
+        # This flushes the last text. Closing would also turn a tag that was cut off into text.
+        self.feed(" ")
         self._end_block()
 
     def _depth(self, tags: list[str]) -> int:

@@ -106,7 +106,7 @@ class MinHash:
         return (minima >> np.uint64(32)).astype(np.uint32).reshape(-1, self.n_bands, self.band_size)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
-        """For each text: its set's size, a digest of the set (null if empty), and a bucket per band."""
+        """Each text's set as its size, its digest (null if it is empty) and a bucket per band."""
         sets = self._hashed_sets(Words.split(pc.ascii_lower(texts)))
         buckets = _mixed(np.arange(self.n_bands, dtype=np.uint64))
         for minima in np.moveaxis(self._signatures(sets), 2, 0):

@@ -63,34 +63,36 @@ def one_period(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
     """
     shares, period = literal_array(slots, "bigint"), sum(slots)
 
+    def progress(placed: Column, order: Column) -> Column:
+        return F.struct(placed.alias("placed"), order.alias("order"))
+
     def fill_slot(state: Column, slot: Column) -> Column:
         def urgency(placed: Column, share: Column) -> Column:
             return F.when(_release(placed, share, period) <= slot, _deadline(placed, share, period))
 
         def place(stream: Column) -> Column:
             placed = F.transform(state.placed, lambda count, i: count + (i == stream).cast("int"))
-            return F.struct(placed.alias("placed"), F.array_append(state.order, stream).alias("order"))
+            return progress(placed, F.array_append(state.order, stream))
 
         def earliest(deadlines: Column) -> Column:
             return F.array_position(deadlines, F.array_min(deadlines)).cast("int") - 1
 
         return let(let(F.zip_with(state.placed, shares, urgency), earliest), place)
 
-    nothing_placed = F.struct(
-        literal_array([0] * len(slots), "int").alias("placed"), literal_array([], "int").alias("order")
-    )
+    nothing_placed = progress(literal_array([0] * len(slots), "int"), literal_array([], "int"))
     order = F.aggregate(literal_array(range(period), "int"), nothing_placed, fill_slot)["order"]
-    slots_in_order = spark.range(1, numPartitions=1).select(F.posexplode(order).alias("offset", "stream"))
+    in_order = F.posexplode(order).alias("offset", "stream")
     turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return slots_in_order.withColumn("turn", turn)
+    return spark.range(1, numPartitions=1).select(in_order).withColumn("turn", turn)
 
 
 def _with_slots(blocks: DataFrame, table: DataFrame, slots: Sequence[int]) -> DataFrame:
     """Add `release`, `deadline` and `slot` to rows that name a `stream` and a `block` of it."""
     block, period = F.col("block"), sum(slots)
     share = F.get(literal_array(slots, "bigint"), "stream")
+    turns = blocks.withColumn("turn", block % share)
     # The table has one row per slot of a period, which is at most 2 * RESOLUTION.
-    placed = blocks.withColumn("turn", block % share).join(F.broadcast(table), ["stream", "turn"], "left")
+    placed = turns.join(F.broadcast(table), ["stream", "turn"], "left")
     times = {
         "release": _release(block, share, period),
         "deadline": _deadline(block, share, period),
@@ -99,14 +101,20 @@ def _with_slots(blocks: DataFrame, table: DataFrame, slots: Sequence[int]) -> Da
     return placed.withColumns(times)
 
 
-def _scheduled(docs: DataFrame, weights: Weights, block_size: int, seed: int, source: str) -> DataFrame:
+def _scheduled(
+    docs: DataFrame, weights: Weights, block_size: int, seed: int, source: str
+) -> DataFrame:
     if block_size < 1:
         raise ValueError("block_size must be positive")
     by_name = slots_per_period(weights)
     names, slots = [name for name in by_name if name is not None], list(by_name.values())
-    named = F.array_position(literal_array(names, "string"), column(source).cast("string"))
-    stream = F.when(named > 0, named - 1).otherwise(len(names) if None in by_name else None)
-    rows = packed(docs, stream=stream.cast("int")).withColumn("identity", F.xxhash64(F.to_json(ROW)))
+    muted = [name for name in weights if name not in by_name]
+    named = F.array_position(literal_array(names + muted, "string"), column(source).cast("string"))
+    stream = F.when(named.between(1, len(names)), named - 1)
+    if None in by_name:
+        stream = stream.when(named.isNull() | (named == 0), len(names))
+    identity = F.xxhash64(F.to_json(ROW))
+    rows = packed(docs, stream=stream.cast("int")).withColumn("identity", identity)
     table = materialize(one_period(docs.sparkSession, slots)).frame
 
     first_missing = F.ceil(F.count("*") / block_size).alias("block")
@@ -114,8 +122,8 @@ def _scheduled(docs: DataFrame, weights: Weights, block_size: int, seed: int, so
     n_present, horizon = ends.agg(F.count("slot"), F.min("slot")).first()
     if 0 < n_present < len(slots):
         present = {row.stream for row in ends.select("stream").collect()}
-        rest = {name: share for i, (name, share) in enumerate(by_name.items()) if i in present}
-        return _scheduled(docs, rest, block_size, seed, source)
+        absent = {name: 0 for number, name in enumerate(by_name) if number not in present}
+        return _scheduled(docs, {**weights, **absent}, block_size, seed, source)
 
     place = F.when(F.col("stream").isNotNull(), F.col("pos") - 1)
     blocks = seeded_shuffle(rows, ["identity"], seed, within=["stream"]).withColumn(

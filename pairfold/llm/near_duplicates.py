@@ -62,11 +62,14 @@ def _useful_buckets(nodes: DataFrame, scheme: MinHash) -> DataFrame:
         .groupBy("node")
         .agg(ranked)
         .where(F.size("ranked") >= scheme.min_shared_bands)
-        .select("node", useful["bucket"].alias("buckets"), F.array_distinct(useful["hub"]).alias("hubs"))
+        .select("node", useful["bucket"], F.array_distinct(useful["hub"]))
+        .toDF("node", "buckets", "hubs")
     )
 
 
-def _candidates(nodes: DataFrame, texts: DataFrame, scheme: MinHash, block_shingles: int) -> DataFrame:
+def _candidates(
+    nodes: DataFrame, texts: DataFrame, scheme: MinHash, block_shingles: int
+) -> DataFrame:
     useful = _stored(_useful_buckets(nodes, scheme))
     # A text's signature takes about as much memory as that many shingles.
     weight = (F.col("n_shingles") + scheme.n_bands).alias("weight")

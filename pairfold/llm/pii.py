@@ -79,7 +79,8 @@ def default_tagger(spark: SparkSession) -> Tagger:
 
 def _find(tagger: Tagger, batch: pa.Array) -> list[list[Span]]:
     texts, kinds = batch.to_pylist(), PATTERN_KINDS + tagger.kinds
-    return [extended(pattern_spans(text), more, kinds) for text, more in zip(texts, tagger.tag(texts))]
+    tagged = zip(texts, tagger.tag(texts))
+    return [extended(pattern_spans(text), spans, kinds) for text, spans in tagged]
 
 
 def _mask(tagger: Tagger, batch: pa.Array) -> list[str | None]:

@@ -80,6 +80,9 @@ _FIELDS = {
         "w. ### W",
         "w -- W / W",
         "* W, W. W",
+        "w's w w'w 999",
+        "'W w' (w) w-w",
+        "w? W! w; w: 99999",
     ],
 }
 _TEMPLATES = [
@@ -100,6 +103,7 @@ _TEMPLATES = [
     "{papers}: {identity cued}",
     "{account}",
     "{account}",
+    "{account}",
     "{bank}: {account cued}",
     "{bank} {account cued}",
     "{contact}",
@@ -171,7 +175,8 @@ def _prose(draw: random.Random) -> Iterator[str]:
     """Up to five words, with the punctuation and capitals of running text."""
     begins_sentence = False
     for _ in range(draw.randrange(6)):
-        word = draw.choices([_word(draw), "at", "is"], [18, 1, 1])[0]
+        joined = _word(draw) + draw.choice("'-") + _word(draw)
+        word = draw.choices([_word(draw), joined, "at", "is"], [18, 1, 1, 1])[0]
         mark = draw.choices(["", ",", "."], [8, 1, 2])[0]
         yield (word.title() if begins_sentence else word) + mark
         begins_sentence = mark == "."

@@ -94,7 +94,8 @@ def _vocabulary(file: str, content: bytes) -> _Vocabulary:
     ranks = parse_ranks(content)
     model = tiktoken.Encoding(file, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     is_byte = np.zeros(model.n_vocab, bool)
-    is_byte[list(ranks.values())] = [token.decode(errors="ignore").encode() != token for token in ranks]
+    for token, rank in ranks.items():
+        is_byte[rank] = token.decode(errors="ignore").encode() != token
 
     def encode(words: list[str]) -> list[list[int]]:
         return [model.encode_ordinary(f" {word}") for word in words]

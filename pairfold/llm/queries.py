@@ -50,7 +50,8 @@ WITH texts AS (
 ), places AS (
     SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
 ), triples AS (
-    SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS triple
+    SELECT doc_id, place,
+        word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS triple
     FROM places WINDOW text AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
     SELECT doc_id, place FROM triples WHERE triple IS NOT NULL

@@ -149,9 +149,9 @@ def find_secrets(docs: DataFrame, scanner: Scanner | None = None, text: str = "t
     """Add `spans`: the `kind`, `start` and `end` of all likely credentials, in code points.
 
     Patterns find assignments to names such as `password` (the span includes the name), cloud access
-    key ids and long hex strings; their spans always stay. A high-entropy run is added unless it lies
-    within one of them, reads as words, or is on the scanner's allow-lists. Spans are sorted by start
-    and then by kind. A null or empty text has none. Time is linear in the length of a text, and
-    there is no shuffle.
+    key ids and long hex strings; their spans always stay. A high-entropy run is added unless it
+    lies within one of them, reads as words, or is on the scanner's allow-lists. Spans are sorted by
+    start and then by kind. A null or empty text has none. Time is linear in the length of a text,
+    and there is no shuffle.
     """
     return docs.withColumn("spans", batch_column(scanner or Scanner(), SPANS_TYPE, text_of(text)))

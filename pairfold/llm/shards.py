@@ -57,6 +57,7 @@ def rolled(
 def write_file(folder_uri: str, name: str, content: Iterable[bytes]) -> Record:
     """Write a file so that it appears whole or not at all, and return its manifest entry."""
     file_system, folder = FileSystem.from_uri(folder_uri)
+    file_system.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
     digest, n_bytes = hashlib.sha256(), 0
     with file_system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:

@@ -89,7 +89,8 @@ def _across_blocks(members: DataFrame, plans: DataFrame, scheme: MinHash) -> Dat
         salted_join(members, plans, "group")
         .select("group", "label", "text", own.alias("own"), F.explode(partners).alias("partner"))
         .where("own != partner")
-        .withColumns({"block": F.least("own", "partner"), "other_block": F.greatest("own", "partner")})
+        .withColumn("block", F.least("own", "partner"))
+        .withColumn("other_block", F.greatest("own", "partner"))
     )
     return _connect(tiled, scheme)
 

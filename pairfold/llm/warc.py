@@ -63,11 +63,8 @@ class _Writer:
 def _originals(index: DataFrame) -> DataFrame:
     """For each `key` whose payload occurs more than once, the `original` page with that payload."""
     pages = index.withColumn("content", F.col("key.content"))
-    recurring = (
-        pages.groupBy("content")
-        .agg(F.min(F.struct("key.unnamed", "key.id", "url")).alias("original"), F.count("*").alias("n"))
-        .where(F.col("n") > 1)
-    )
+    original = F.min(F.struct("key.unnamed", "key.id", "url")).alias("original")
+    recurring = pages.groupBy("content").agg(original, F.count("*").alias("n")).where("n > 1")
     return salted_join(pages, recurring, "content").select("key", "original")
 
 
@@ -116,7 +113,7 @@ def _read(folder_uri: str, batches: Batches) -> Iterator[Record]:
     for entry in records(batches):
         with open_file(folder_uri, entry["file"]) as file:
             if file.size() != entry["n_bytes"]:
-                raise ValueError(f"{entry['file']} is damaged: its size is not that in the manifest")
+                raise ValueError(f"{entry['file']} is damaged: the manifest has another size")
             yield from read_pages(file, entry["file"])
 
 

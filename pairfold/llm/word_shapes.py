@@ -33,10 +33,12 @@ CUES = {
     "street": "street road avenue ave lane drive boulevard blvd straße strasse weg platz allee",
     "street first": "rue chemin impasse calle avenida paseo plaza",
     "phone": "phone telephone tel mobile cell fax call telefon handy téléphone teléfono móvil",
-    "birth": "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida nacimiento",
+    "birth": "born birth birthday dob geboren geburtsdatum né née naissance nacido nacida",
     "identity": "ssn passport security ausweis reisepass passeport dni pasaporte",
     "account": "iban account card konto karte compte carte cuenta tarjeta",
-    "month": "january february march april may june july august september october november december",
+    "month": (
+        "january february march april may june july august september october november december"
+    ),
     "at": "at",
     "dot": "dot",
     "copula": "is ist est es",

@@ -75,9 +75,9 @@ class Words:
         offsets = offsets_of(np.maximum(n_words - width + 1, n_words > 0))
         text = owners(offsets)
         first_words = np.arange(offsets[-1]) + (self.offsets - offsets)[text]
-        available = n_words[text]
+        available, filler = n_words[text], len(self.distinct)
         places = [
-            np.where(k < available, self.codes.take(first_words + k, mode="clip"), len(self.distinct))
+            np.where(k < available, self.codes.take(first_words + k, mode="clip"), filler)
             for k in range(width)
         ]
         return Windows(places, first_words, offsets)

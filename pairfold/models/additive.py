@@ -2,24 +2,29 @@
 
 There are as many unknowns as entities, so they stay in a table and are never collected. The
 normal equations are solved by diagonally preconditioned conjugate gradients, in the form of
-Chronopoulos and Gear (1989), which needs a single pass over the data per step.
+Chronopoulos and Gear (1989), which needs a single matrix product per step. The matrix is a table of
+edges between entities that share rows. It is salted and partitioned once; only the vector moves.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import permutations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column, columns, finite
+from pairfold.functions.sizes import FIELD_BYTES, ROW_BYTES
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import CELL_LINE, DRUG, ENTITY, N_ROWS, Roles
+from pairfold.runtime.session import shuffle_partitions
 from pairfold.runtime.workspace import Measured, materialize, materialize_as_table
 
 _KINDS = (DRUG, DRUG, CELL_LINE)
 _MEMBERS = ("drug_a", "drug_b", "cell_line")
 _NODES_OF = {DRUG: "node >= 0", CELL_LINE: "node < 0"}
+_EDGE_KEY = ["node", "salt"]
 _SCALED = "residual / diagonal"
 
 
@@ -41,77 +46,104 @@ def additive_effects(
     ids = [value.cast("string").alias(name) for value, name in zip(columns(roles.ids), _MEMBERS)]
     labelled = usable.select(*ids, finite(column(roles.response)).alias("y")).dropna(subset="y")
     rows = materialize(labelled, mean=F.avg("y"))
-    entities = _number_entities(rows.frame, rows.metrics["mean"] or 0.0)
-    triples = _count_triples(rows.frame, entities)
-
+    entities = _number_entities(rows)
     start = entities.frame.select(
         "node",
+        "n_salts",
         (F.col(N_ROWS) + F.lit(float(penalty))).alias("diagonal"),
         F.col("excess").alias("residual"),
         *(F.lit(0.0).alias(name) for name in ("effect", "direction", "direction_image")),
     )
-    state = _multiply(entities.derive(start), triples, penalty)
+    edges = _partitioned_edges(rows.frame, entities)
+    try:
+        # No eigenvalue is below the penalty, so the residual bounds the error of every effect.
+        state = _solve(entities.derive(start), edges, tolerance * penalty, max_steps)
+    finally:
+        edges.unpersist()
+    effects = entities.frame.join(state.select("node", "effect").for_join(), "node")
+    return effects.select("kind", ENTITY, N_ROWS, "effect")
+
+
+def _solve(start: Measured, edges: DataFrame, max_residual: float, max_steps: int) -> Measured:
+    state = _multiply(start, edges)
     step = previous_fit = None
     for _ in range(max_steps):
-        # No eigenvalue is below the penalty, so the residual bounds the error of every effect.
-        if math.sqrt(state.metrics["squared_residual"] or 0.0) <= tolerance * penalty:
-            effects = entities.frame.join(state.select("node", "effect").for_join(), "node")
-            return effects.select("kind", ENTITY, N_ROWS, "effect")
+        if math.sqrt(state.metrics["squared_residual"] or 0.0) <= max_residual:
+            return state
         fit, curvature = state.metrics["fit"], state.metrics["curvature"]
         carry = fit / previous_fit if previous_fit else 0.0
         step = fit / (curvature - carry * fit / step if step else curvature)
-        state = _multiply(state.derive(_advance(state.frame, step, carry)), triples, penalty)
+        state = _multiply(state.derive(_advance(state.frame, step, carry)), edges)
         previous_fit = fit
     raise RuntimeError(f"the effects did not converge within {max_steps} steps")
 
 
-def _number_entities(rows: DataFrame, mean: float) -> Measured:
-    """Each entity with a short `node` number, its rows, and their `excess` over the mean."""
+def _number_entities(rows: Measured) -> Measured:
+    """Each entity with a short `node` number, its rows, and their `excess` over the mean.
+
+    `n_salts` says over how many tasks its edges are to be spread.
+    """
     mentions = [
         F.struct(F.lit(kind).alias("kind"), F.col(member).alias(ENTITY))
         for kind, member in zip(_KINDS, _MEMBERS)
     ]
-    number = F.monotonically_increasing_id()
+    number, mean = F.monotonically_increasing_id(), rows.metrics["mean"] or 0.0
+    rows_per_salt = max(rows.n_rows / shuffle_partitions(rows.frame.sparkSession), 1.0)
     return materialize(
-        rows.select(F.inline(F.array(*mentions)), "y")
+        rows.frame.select(F.inline(F.array(*mentions)), "y")
         .groupBy("kind", ENTITY)
         .agg(F.count("*").alias(N_ROWS), F.sum(F.col("y") - mean).alias("excess"))
         .withColumn("node", F.when(F.col("kind") == DRUG, number).otherwise(-1 - number))
+        .withColumn("n_salts", F.ceil(F.col(N_ROWS) / rows_per_salt))
     )
 
 
-def _count_triples(rows: DataFrame, entities: Measured) -> DataFrame:
-    """The distinct triples of node numbers that occur as a row, with their `count`."""
-    numbers = [f"{member}_node" for member in _MEMBERS]
+def _partitioned_edges(rows: DataFrame, entities: Measured) -> DataFrame:
+    """For each `node` and `neighbour`, the `count` of rows that have both, with a `salt`.
+
+    The edges are stored, and then cached in the layout that the join of every step needs.
+    """
+    numbers = entities.select(ENTITY, "node", "n_salts")
     lookups = [
         Lookup(
-            entities.select(ENTITY, "node").where(_NODES_OF[kind]).named(ENTITY, number),
+            numbers.where(_NODES_OF[kind]).named(ENTITY, f"{member}_node", f"{member}_salts"),
             {ENTITY: column(member)},
         )
-        for kind, member, number in zip(_KINDS, _MEMBERS, numbers)
+        for kind, member in zip(_KINDS, _MEMBERS)
     ]
-    triple = F.least(*numbers[:2]), F.greatest(*numbers[:2]), F.col(numbers[2])
-    counted = look_up(rows, *lookups).groupBy(*triple).count()
-    return materialize(counted.toDF(*_MEMBERS, "count")).frame
+    ends = [
+        f"named_struct('node', {one}_node, 'neighbour', {other}_node,"
+        f" 'salt', pmod(xxhash64({other}_node), {one}_salts))"
+        for one, other in permutations(_MEMBERS, 2)
+    ]
+    mentions = look_up(rows, *lookups).selectExpr(f"inline(array({', '.join(ends)}))")
+    stored = materialize_as_table(mentions.groupBy(*mentions.columns).count()).frame
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    edges = stored.repartition(n_tasks, *_EDGE_KEY).sortWithinPartitions(*_EDGE_KEY).persist()
+    # Spark plans with a cache's layout only once the cache is filled.
+    edges.count()
+    return edges
+
+
+def _from_neighbours(state: Measured, edges: DataFrame) -> DataFrame:
+    """Each edge's part of the `image` at its far end."""
+    salted = state.frame.selectExpr(
+        "node", "explode(sequence(0L, n_salts - 1)) AS salt", f"{_SCALED} AS value"
+    )
+    n_copies = len(_MEMBERS) * shuffle_partitions(edges.sparkSession)
+    n_bytes = (state.n_rows + n_copies) * (ROW_BYTES + FIELD_BYTES * len(salted.columns))
+    values = Measured(salted, state.n_rows + n_copies, n_bytes).for_join()
+    return edges.join(values, _EDGE_KEY).selectExpr("neighbour AS node", "count * value AS image")
 
 
-def _multiply(state: Measured, triples: DataFrame, penalty: float) -> Measured:
+def _multiply(state: Measured, edges: DataFrame) -> Measured:
     """Store the state with `image`, the system matrix times the scaled residual."""
-    scaled = state.derive(state.frame.selectExpr("*", f"{_SCALED} AS value"))
-    values = {kind: scaled.select("node", "value").where(_NODES_OF[kind]) for kind in _NODES_OF}
-    lookups = [
-        Lookup(values[kind].named("node", f"{member}_value"), {"node": column(member)})
-        for kind, member in zip(_KINDS, _MEMBERS)
-    ]
-    from_rows = look_up(triples, *lookups).selectExpr(
-        "explode(array(drug_a, drug_b, cell_line)) AS node",
-        "count * (drug_a_value + drug_b_value + cell_line_value) AS image",
-    )
-    # The state rides along in the same aggregation, which saves a join.
-    from_penalty = state.frame.selectExpr("*", f"{penalty:.17e} * {_SCALED} AS image")
-    sums = [F.expr(f"sum({name}) AS {name}") for name in from_penalty.columns[1:]]
+    # The diagonal's part is the residual itself. The state rides along with it, which saves a join.
+    from_diagonal = state.frame.selectExpr("*", "residual AS image")
+    parts = from_diagonal.unionByName(_from_neighbours(state, edges), allowMissingColumns=True)
+    sums = [F.expr(f"sum({name}) AS {name}") for name in from_diagonal.columns[1:]]
     return materialize_as_table(
-        from_penalty.unionByName(from_rows, allowMissingColumns=True).groupBy("node").agg(*sums),
+        parts.groupBy("node").agg(*sums),
         fit=F.expr(f"sum(residual * {_SCALED})"),
         curvature=F.expr(f"sum(image * {_SCALED})"),
         squared_residual=F.expr("sum(residual * residual)"),

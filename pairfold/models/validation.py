@@ -6,7 +6,7 @@ predictions depend on.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from statistics import fmean
 
 import numpy as np
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column, finite
 from pairfold.functions.pairs import canonical_pair
-from pairfold.models.ridge import DEFAULT_PENALTY, Design, Predictor, root_mean_squared_error
+from pairfold.models.ridge import DEFAULT_PENALTY, Design, Moments, Predictor
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.roles import FOLD, Roles
 from pairfold.runtime.workspace import materialize
@@ -44,9 +44,8 @@ def _mean_of_other_folds(*within: str) -> Column:
         by_fold.rowsBetween(1, Window.unboundedFollowing),
     )
     total, n = (
-        sum(
-            F.coalesce(F.sum(name).over(side), F.lit(0)) for side in sides
-        ) for name in ("total", "n")
+        sum(F.coalesce(F.sum(name).over(side), F.lit(0)) for side in sides)
+        for name in ("total", "n")
     )
     return F.try_divide(total, n)
 
@@ -85,21 +84,15 @@ def mean_baseline_scores(folded: DataFrame, roles: Roles = Roles()) -> DataFrame
     )
 
 
-def _held_out_weights(
-    design: Design, moments: Mapping[int, np.ndarray], n_folds: int, penalty: float
-) -> np.ndarray:
+def _held_out_weights(moments: Moments, n_folds: int, penalty: float) -> np.ndarray:
     """One row of weights per fold, fitted on the moments of all other folds."""
-    return np.array(
-        [
-            design.solve((part for other, part in moments.items() if other != fold), penalty)
-            for fold in range(1, n_folds + 1)
-        ]
-    )
+    sides = (sorted(moments.by_group.keys() - {fold}) for fold in range(1, n_folds + 1))
+    return np.array([moments.solve(training, penalty) for training in sides])
 
 
 def _held_out_predictor(folded: Screen, design: Design, n_folds: int, penalty: float) -> Predictor:
     moments = design.moments(folded, F.col(FOLD))
-    return Predictor(design, _held_out_weights(design, moments, n_folds, penalty), folded)
+    return Predictor(design, _held_out_weights(moments, n_folds, penalty), folded)
 
 
 def held_out_predictions(
@@ -117,17 +110,18 @@ def tune_penalty(
     `chosen` marks the penalty with the lowest mean error; among equals, the largest.
     """
     moments = design.moments(folded, F.col(FOLD))
-    if not moments:
+    if not moments.by_group:
         raise ValueError("no row has a finite response to tune on")
     errors = {}
     for penalty in penalties:
-        weights = _held_out_weights(design, moments, n_folds, penalty)
+        weights = _held_out_weights(moments, n_folds, penalty)
         errors[penalty] = {
-            fold: root_mean_squared_error(part, weights[fold - 1]) for fold, part in moments.items()
+            fold: moments.root_mean_squared_error(fold, weights[fold - 1])
+            for fold in moments.by_group
         }
     best = min(penalties, key=lambda penalty: (fmean(errors[penalty].values()), -penalty))
     rows = [
-        (penalty, fold, int(moments[fold][0, 0]), rmse, penalty == best)
+        (penalty, fold, moments.n_rows(fold), rmse, penalty == best)
         for penalty in penalties
         for fold, rmse in errors[penalty].items()
     ]

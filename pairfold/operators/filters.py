@@ -58,7 +58,7 @@ def _id_lists(screen: Screen) -> list[_IdList]:
     rows, lists = screen.combinations, []
     for dimension, ids in zip(screen.dimensions, screen.keys()):
         id_columns = screen.id_columns(dimension)
-        are_known = ids.fits_broadcast() or rows.isStreaming
+        are_known = ids.fits_broadcast()
         if not are_known:
             mentioned = rows.select(F.explode(F.array(*columns(id_columns))).alias(ENTITY))
             ids = materialize(absent_from(ids.frame, materialize(mentioned.distinct()), ENTITY))
@@ -100,7 +100,7 @@ def reusable_screen(screen: Screen, max_cell_lines: int | None = None) -> Screen
 
 
 def flag_known_entities(screen: Screen) -> DataFrame:
-    """Add KNOWN_A, KNOWN_B and KNOWN_CELL_LINE: whether each id has features. Works on streams."""
+    """Add KNOWN_A, KNOWN_B and KNOWN_CELL_LINE: whether each id has features."""
     lists = dict(zip((KNOWN_A, KNOWN_B, KNOWN_CELL_LINE), _id_lists(screen)))
     marked = look_up(screen.combinations, *(ids.marker(flag) for flag, ids in lists.items()))
     return marked.withColumns(
@@ -109,7 +109,7 @@ def flag_known_entities(screen: Screen) -> DataFrame:
 
 
 def classify_rows(screen: Screen) -> DataFrame:
-    """Add `status`: the first reason why a row is unusable, or `valid`. Works on streams."""
+    """Add `status`: the first reason why a row is unusable, or `valid`."""
     require_free_names(screen.combinations, STATUS)
     flagged = flag_known_entities(screen)
     status = (

@@ -21,18 +21,19 @@ from pairfold.roles import FOLD, N_ROWS, Roles
 from pairfold.runtime.workspace import materialize
 
 _ORDER = "__order"
+_TASK = "__task"
 
 
 @dataclass(frozen=True)
 class FoldLayout:
-    """Stored rows with their `fold` and shuffle key. Partition i holds shard i of every fold.
+    """Stored rows with their `fold` and shuffle key. Each partition is written by one task.
 
     `digest` changes with any row or its fold, but not with the number of shards.
     """
 
     rows: DataFrame
     roles: Roles
-    n_shards: int
+    n_tasks: int
     folds: list[int]
     digest: str
 
@@ -48,33 +49,60 @@ class FoldLayout:
         """All columns, partitioned and sorted as the files must be. `tally` counts the rows."""
         return _counted(self.rows, tally).sortWithinPartitions(*self._file_order())
 
+    def joined(self, names: Sequence[str], lookups: Sequence[Lookup]) -> DataFrame:
+        """The named columns and whatever the lookups add. No row moves once it has been widened."""
+        rows = self._joined_in_place(columns(names), lookups)
+        return look_up(rows, *(lookup for lookup in lookups if lookup.table.fits_broadcast()))
+
     def joined_in_file_order(self, lookups: Sequence[Lookup], tally: Observation) -> DataFrame:
-        """`fold`, the role columns and whatever the lookups add, in that same arrangement."""
+        """`fold`, the role columns and whatever the lookups add, arranged as the files must be."""
         order = self._file_order()
-        rows = self.rows.select(*order)
-        shuffled = [lookup for lookup in lookups if not lookup.table.fits_broadcast()]
-        if shuffled:
-            rows = _into_shards(look_up(rows, *shuffled), self.n_shards)
+        rows = self._joined_in_place(order, lookups)
         # Rows are sorted while they are narrow. Broadcast joins keep that order, so Spark skips
         # the second sort. Without a metric in between, it would drop the first one instead.
         narrow = _counted(rows.sortWithinPartitions(*order), "sorted rows")
         broadcast = [lookup for lookup in lookups if lookup.table.fits_broadcast()]
         return _counted(look_up(narrow, *broadcast), tally).sortWithinPartitions(*order)
 
+    def _joined_in_place(self, wanted: Sequence[Column], lookups: Sequence[Lookup]) -> DataFrame:
+        """Apply the lookups too large to broadcast, by sending each task the rows that it needs.
+
+        A task gets a row once however often it needs it, so hot keys need no salt.
+        """
+        large = [lookup for lookup in lookups if not lookup.table.fits_broadcast()]
+        rows = self.rows.select(*wanted, _TASK)
+        if large:
+            # The rows are in place already, but Spark forgets that when it stores them.
+            rows = rows.repartitionById(self.n_tasks, _TASK)
+        for lookup in large:
+            key = [F.col(_TASK), *lookup.on.values()]
+            names = [f"__needed_{i}" for i in range(len(key))]
+            needs = self.rows.select(*key).toDF(*names).distinct()
+            table = lookup.table.frame.withColumnsRenamed(dict(zip(lookup.on, names[1:])))
+            needed = needs.join(table.hint("merge"), names[1:])
+            sent = needed.repartitionById(self.n_tasks, names[0])
+            matches = [own == F.col(name) for own, name in zip(key, names)]
+            rows = rows.join(sent.hint("merge"), matches, lookup.how).drop(*names)
+        return rows.drop(_TASK)
+
 
 def _counted(rows: DataFrame, tally: Observation | str) -> DataFrame:
     return rows.observe(tally, F.count("*").alias(N_ROWS))
 
 
-def _into_shards(rows: DataFrame, n_shards: int) -> DataFrame:
-    return rows.repartitionById(n_shards, hash_range(F.col(_ORDER), n_shards))
-
-
 def lay_out(
-    rows: DataFrame, roles: Roles, identity: Sequence[str], seed: int, n_shards: int
+    rows: DataFrame, roles: Roles, identity: Sequence[str], seed: int, n_shards: int, n_lanes: int
 ) -> FoldLayout:
-    """Shuffle each fold by the hash of the `identity` columns and store the result."""
-    sharded = _into_shards(rows.withColumn(_ORDER, shuffle_key(seed, identity)), n_shards)
-    stored = materialize(sharded, folds=F.collect_set(FOLD), digest=content_digest(rows))
+    """Shuffle each fold by the hash of the `identity` columns and store the result.
+
+    The folds are dealt into `n_lanes` lanes, and each shard of each lane gets a task. With one,
+    a task writes its shard of every fold, so all tasks are equally busy however uneven the folds.
+    """
+    lane, n_tasks = F.pmod(F.col(FOLD), F.lit(n_lanes)), n_shards * n_lanes
+    placed = rows.withColumn(_ORDER, shuffle_key(seed, identity)).withColumn(
+        _TASK, hash_range(F.col(_ORDER), n_shards) * n_lanes + lane
+    )
+    by_task = placed.repartitionById(n_tasks, _TASK)
+    stored = materialize(by_task, folds=F.collect_set(FOLD), digest=content_digest(rows))
     folds, digest = sorted(stored.metrics["folds"]), stored.metrics["digest"]
-    return FoldLayout(stored.frame, roles, n_shards, folds, digest)
+    return FoldLayout(stored.frame, roles, n_tasks, folds, digest)

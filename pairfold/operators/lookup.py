@@ -20,8 +20,6 @@ from pairfold.runtime.session import shuffle_partitions
 from pairfold.runtime.workspace import Measured
 
 _N_BUCKETS = 1 << 14
-# A stream cannot be counted in advance, so each of its keys is spread this wide.
-_STREAM_FANOUT = 4
 _SLOT = "__slot"
 _TABLE_SLOT = "__table_slot"
 
@@ -40,7 +38,10 @@ class Lookup:
 
 
 def look_up(rows: DataFrame, *lookups: Lookup) -> DataFrame:
-    """Apply the lookups in order. Their keys must be expressions on `rows` as given."""
+    """Apply the lookups in order. Their keys must be expressions on `rows` as given.
+
+    Hot keys are found by counting, so a stream is looked up batch by batch.
+    """
     shuffled = {i: lookup for i, lookup in enumerate(lookups) if not lookup.table.fits_broadcast()}
     fanouts = _fanouts(rows, shuffled) if shuffled else {}
     for i, lookup in enumerate(lookups):
@@ -71,8 +72,6 @@ def _fanouts(rows: DataFrame, lookups: Mapping[int, Lookup]) -> dict[int, list[i
 
     Counting buckets instead of keys needs one scan, almost no shuffle and a result of fixed size.
     """
-    if rows.isStreaming:
-        return {i: [_STREAM_FANOUT] for i in lookups}
     buckets = [
         key_bucket(list(lookup.on.values()), _N_BUCKETS) + i * _N_BUCKETS
         for i, lookup in lookups.items()

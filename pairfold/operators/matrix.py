@@ -8,7 +8,7 @@ through the join as a single column.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, partial
 from itertools import chain
 
@@ -81,6 +81,7 @@ class FeatureMatrix:
 
     screen: Screen
     selection: Selection
+    _in_use: dict[str, Measured] = field(default_factory=dict, compare=False, repr=False)
 
     @classmethod
     def of_varying_features(cls, screen: Screen) -> FeatureMatrix:
@@ -116,13 +117,23 @@ class FeatureMatrix:
     def _prepared_table(self, dimension: Dimension, form: _Form, names: Sequence[str]) -> Measured:
         """All entities if they can be broadcast anyway, and otherwise just those in use."""
         table = dimension.table
-        entities, part = table.entities(), form.build(table.packing, names).alias("part")
         n_bytes = sum(form.value_bytes(table.packing.types[name]) for name in names)
-        whole = entities.derive(entities.frame.select(ENTITY, part), n_bytes)
+
+        def in_form(entities: Measured) -> Measured:
+            part = form.build(table.packing, names).alias("part")
+            return entities.derive(entities.frame.select(ENTITY, part), n_bytes)
+
+        whole = in_form(table.entities())
         if whole.fits_broadcast():
             return whole
-        used = distinct_ids(self.screen.combinations, self.screen.id_columns(dimension))
-        return materialize(table.features_of(used).select(ENTITY, part))
+        if dimension.kind not in self._in_use:
+            used = distinct_ids(self.screen.combinations, self.screen.id_columns(dimension))
+            self._in_use[dimension.kind] = materialize(table.features_of(used))
+        in_use = self._in_use[dimension.kind]
+        prepared = in_form(in_use)
+        # The bound is generous, so a table that only just fails it is counted in its final form.
+        is_close = in_use.fits_broadcast() and not prepared.fits_broadcast()
+        return materialize(prepared.frame) if is_close else prepared
 
     def column_lookups(self) -> list[Lookup]:
         """The joins that `unpack` needs."""
@@ -144,12 +155,19 @@ class FeatureMatrix:
         first = [name for name in rows.columns if name not in last]
         return self.unpack(look_up(rows, *self.column_lookups()), first, last)
 
-    def attach_vector(self, rows: DataFrame) -> DataFrame:
+    def vector_lookups(self) -> list[Lookup]:
+        """The joins that `with_vector` needs."""
+        return self._lookups(_VECTOR)
+
+    def with_vector(self, joined: DataFrame) -> DataFrame:
         """Add `features`, all selected features as one array of doubles."""
         parts = [_part(role) for role in self.selection]
-        joined = look_up(rows, *self._lookups(_VECTOR))
         return joined.withColumn("features", F.concat(*parts)).drop(*parts)
 
+    def attach_vector(self, rows: DataFrame) -> DataFrame:
+        """Join the features to any rows and add them as `features`."""
+        return self.with_vector(look_up(rows, *self.vector_lookups()))
+
     def attach_set_bits(self, rows: DataFrame) -> DataFrame:
         """Add `<role>_set` per role: the 1-based positions of its selected features that are 1."""
         joined = look_up(rows, *self._lookups(_SET_BITS))

@@ -15,6 +15,7 @@ The order of the steps is part of the result:
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -30,7 +31,6 @@ from pairfold.functions.hashing import seed_or_random
 from pairfold.operators.filters import check_cell_line_limit, usable_rows
 from pairfold.operators.fold_count import check_fold_count
 from pairfold.operators.layout import FoldLayout, lay_out
-from pairfold.operators.lookup import look_up
 from pairfold.operators.matrix import FeatureMatrix
 from pairfold.operators.mirroring import augment_reversed_pairs
 from pairfold.operators.ordering import number_copies
@@ -38,7 +38,7 @@ from pairfold.operators.variability import profile_columns
 from pairfold.plans.rules import FoldRule, SplitContext, at_random
 from pairfold.roles import FOLD, MIRRORED
 from pairfold.runtime.parallel import in_parallel
-from pairfold.runtime.workspace import Measured, materialize
+from pairfold.runtime.workspace import Measured, materialize_as_table
 from pairfold.screen import Screen
 
 _MIN_SHARDS = 4
@@ -70,12 +70,16 @@ class Settings:
 
 @dataclass(frozen=True)
 class PreparedFolds:
-    """Assigned and shuffled folds, with the features chosen for them."""
+    """Assigned and shuffled folds, with the features chosen for them.
+
+    Once they are written, `leftovers` names the folders of earlier runs that still lie beside them.
+    """
 
     layout: FoldLayout
     matrix: FeatureMatrix
     meta_columns: list[str]
     settings: Settings
+    leftovers: tuple[str, ...] = ()
 
     def rows(self) -> DataFrame:
         """Every input column with NaN as null, `fold`, and `mirrored` if mirroring is on."""
@@ -84,9 +88,14 @@ class PreparedFolds:
 
     def feature_matrix(self) -> DataFrame:
         """`fold`, one column per feature, and the response."""
-        response = self.matrix.screen.roles.response
-        joined = look_up(self.layout.rows, *self.matrix.column_lookups())
-        return self.matrix.unpack(joined, [FOLD], [response])
+        roles = self.matrix.screen.roles
+        joined = self.layout.joined([FOLD, *roles.names], self.matrix.column_lookups())
+        return self.matrix.unpack(joined, [FOLD], [roles.response])
+
+    def feature_vectors(self, names: Sequence[str]) -> DataFrame:
+        """The named columns of `rows`, among them the ids, and all `features` as doubles."""
+        joined = self.layout.joined(names, self.matrix.vector_lookups())
+        return without_nan(self.matrix.with_vector(joined))
 
 
 def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:
@@ -97,7 +106,8 @@ def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:
 
     def keep_usable() -> Measured:
         usable = usable_rows(screen, settings.max_cell_lines)
-        return materialize(usable if screen.row_key else number_copies(usable))
+        # As a table, so that the passes that count ids and pairs read nothing else.
+        return materialize_as_table(usable if screen.row_key else number_copies(usable))
 
     kept, _, _ = in_parallel(
         screen.spark, keep_usable, screen.drugs.entities, screen.cell_lines.entities
@@ -141,7 +151,8 @@ def _split_and_shuffle(kept: Screen, settings: Settings, n_shards: int) -> FoldL
     rows = rows.where(F.col(FOLD).isNotNull())
     if settings.mirror:
         rows, identity = augment_reversed_pairs(rows, kept.roles), (*identity, MIRRORED)
-    layout = lay_out(rows, kept.roles, identity, settings.seed, n_shards)
+    n_lanes = settings.n_folds if settings.files_per_fold else 1
+    layout = lay_out(rows, kept.roles, identity, settings.seed, n_shards, n_lanes)
     if not layout.folds:
         raise ValueError("the fold rule gave no row a fold")
     return layout

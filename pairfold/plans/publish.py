@@ -17,6 +17,9 @@ REFUSE = "refuse"
 REPLACE = "replace"
 RESUME = "resume"
 
+REJECTED_PREFIX = "rejected-"
+_FOLDS_PREFIX = "folds-"
+
 log = logging.getLogger(__name__)
 
 
@@ -54,6 +57,7 @@ class PreparationRun:
         if output.if_used == REFUSE and self._folder.location.names():
             raise FileExistsError(f"{output.path} is not empty; ask to replace or to resume")
         self._manifest = self._folder.manifest()
+        self._resumed = self._manifest if output.if_used == RESUME else None
         self._attachments: list[str] = []
 
     def attach_folder(self, prefix: str) -> str:
@@ -62,17 +66,19 @@ class PreparationRun:
         self._attachments.append(folder.name)
         return folder.path
 
-    def prepare_and_write(self, screen: Screen, settings: Settings) -> PreparedFolds:
-        """Compute the folds and write those that the folder does not hold yet.
+    def prepare(self, screen: Screen, settings: Settings) -> PreparedFolds:
+        """Compute the folds, without touching the folder. A resumed run keeps its seed."""
+        if self._resumed and settings.seed is None:
+            settings = replace(settings, seed=self._resumed["seed"])
+        return prepare_folds(screen, settings)
+
+    def write(self, prepared: PreparedFolds) -> PreparedFolds:
+        """Write the folds that the folder does not hold yet.
 
         A resumed run first checks that it came to the very same rows, folds and features as the
         run that stopped.
         """
-        output = self._output
-        resumed = self._manifest if output.if_used == RESUME else None
-        if resumed and settings.seed is None:
-            settings = replace(settings, seed=resumed["seed"])
-        prepared = prepare_folds(screen, settings)
+        output, resumed, screen = self._output, self._resumed, prepared.matrix.screen
         writer = FoldWriter(
             prepared.matrix, prepared.meta_columns, output.file_format, output.compression
         )
@@ -89,14 +95,12 @@ class PreparationRun:
 
         written = dict(resumed["written"]) if resumed else {}
         for folds in self._steps([fold for fold in layout.folds if str(fold) not in written]):
-            target = self._folder.location.new_folder("folds-")
+            target = self._folder.location.new_folder(_FOLDS_PREFIX)
             writer.write(layout.only(folds), target)
             written |= {str(fold): target.name for fold in folds}
             self._record(description, written)
             log.info("wrote folds %s to %s", folds, target.path)
-        if self._manifest["finished"]:
-            self._tidy()
-        return prepared
+        return replace(prepared, leftovers=self._tidy()) if self._manifest["finished"] else prepared
 
     def _steps(self, missing: Sequence[int]) -> list[Sequence[int]]:
         size = self._output.folds_per_step or len(missing) or 1
@@ -104,20 +108,25 @@ class PreparationRun:
         return steps[: self._output.max_steps]
 
     def _record(self, description: Manifest, written: dict[str, str]) -> None:
+        finished = len(written) == len(description["folds"])
         progress = {
-            "finished": len(written) == len(description["folds"]),
+            "finished": finished,
             "written": written,
             "attachments": self._attachments,
+            "published": None if finished else self._folder.published(),
         }
         location = self._folder.location
         self._manifest = commit_manifest(location, self._manifest, progress | description)
 
-    def _tidy(self) -> None:
-        for leftover in self._folder.leftovers():
-            if not leftover.remove_if_own():
-                log.warning("%s is not part of these folds; it was left in place", leftover.path)
+    def _tidy(self) -> tuple[str, ...]:
+        """Remove the superseded folders that this application made, and name those of others."""
+        kept = [folder for folder in self._folder.leftovers() if not folder.remove_if_own()]
+        for folder in kept:
+            log.warning("%s is not part of these folds; it was left in place", folder.path)
+        return tuple(f.path for f in kept if f.name.startswith((_FOLDS_PREFIX, REJECTED_PREFIX)))
 
 
 def run_preparation(screen: Screen, settings: Settings, output: Output) -> PreparedFolds:
     """Prepare the folds and write them to `output.path`, which is created if it is absent."""
-    return PreparationRun(screen.spark, output).prepare_and_write(screen, settings)
+    run = PreparationRun(screen.spark, output)
+    return run.write(run.prepare(screen, settings))

@@ -12,7 +12,7 @@ from pairfold.functions.columns import literal_array
 from pairfold.operators import entities, matrix, variability
 from pairfold.queries import sql_parts as sql
 from pairfold.queries.common import IDS, SYNERGY, TOP_CELL_LINES, usable_ids, usable_screen
-from pairfold.roles import DRUG_A, DRUG_B, ENTITY, FOLD, GENE
+from pairfold.roles import DRUG_A, DRUG_B, FOLD, GENE
 from pairfold.runtime.workspace import scratch_folder
 from pairfold.screen import DRUG_KEY, FeatureTable
 from pairfold.sources.tables import ROW_NO, load_screen, read_table
@@ -40,10 +40,10 @@ def _staying_columns(table: str) -> str:
 def drop_constant_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drug feature row without the columns that have one value throughout."""
     table = variability.drop_constant_features(_drug_table(spark, data_dir))
-    return table.packed_rows().select(
-        F.col(ENTITY).alias(DRUG_KEY),
+    return table.frame.select(
+        DRUG_KEY,
         literal_array(table.names, "string").alias("feature_names"),
-        table.packing.numbers().alias("features"),
+        table.packing.numbers_of_columns().alias("features"),
     )
 
 

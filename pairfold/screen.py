@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,17 @@ from pyspark.sql import functions as F
 from pairfold.functions.columns import nan_as_null, require_columns, select_named
 from pairfold.functions.hashing import content_digest
 from pairfold.functions.packing import Packing
+from pairfold.functions.sizes import FIELD_BYTES
 from pairfold.roles import CELL_LINE, DRUG, DRUG_A, DRUG_B, ENTITY, GENE, Roles
 from pairfold.runtime.parallel import in_parallel
+from pairfold.runtime.session import broadcast_limit
 from pairfold.runtime.workspace import Measured, materialize, measure
 
 DRUG_KEY = "smiles"
 CELL_LINE_KEY = "name"
 
 _WIDE_TABLE = 200
+_WIDE_ROWS_PER_TASK = 100_000
 
 
 class FeatureTable:
@@ -33,6 +37,7 @@ class FeatureTable:
         self.key_type = frame.schema[key].dataType
         self.packing = Packing([field for field in frame.schema if field.name != key])
         self._keys: Measured | None = None
+        self._keys_lock = threading.Lock()
         self._entities: Measured | None = None
 
     @property
@@ -47,33 +52,49 @@ class FeatureTable:
 
     def keys(self) -> Measured:
         """The ids, as `entity_id`, from the key column alone. In a small table they may repeat."""
-        if self._keys is None:
-            ids = self.frame.select(nan_as_null(self.frame, self.key).alias(ENTITY)).dropna()
-            listed = measure(ids)
-            self._keys = listed if listed.fits_broadcast() else materialize(ids.distinct())
+        with self._keys_lock:
+            if self._keys is None:
+                ids = self.frame.select(nan_as_null(self.frame, self.key).alias(ENTITY)).dropna()
+                listed = measure(ids)
+                self._keys = listed if listed.fits_broadcast() else materialize(ids.distinct())
         return self._keys
 
     def entities(self) -> Measured:
         """One stored row per id, with packed features. Refuses ids with conflicting rows."""
         if self._entities is None:
             unique = self._unique_rows()
-            rows, n_cores = unique.frame, self.frame.sparkSession.sparkContext.defaultParallelism
-            if len(self.names) > _WIDE_TABLE and rows.rdd.getNumPartitions() < n_cores:
-                # Wide rows compress so well that Spark leaves much work to a few tasks.
-                rows = materialize(rows.repartition(n_cores, ENTITY)).frame
-            self._entities = replace(unique, frame=rows.drop("conflict"))
+            self._entities = replace(unique, frame=unique.frame.drop("conflict"))
         return self._entities
 
-    def _unique_rows(self) -> Measured:
+    def _compared(self, rows: DataFrame) -> DataFrame:
+        """One row per id, and whether the id has rows in `conflict`."""
         features = F.struct(*self.packing.blocks)
         conflict = F.min(features) != F.max(features)
-        unique = (
-            self.packed_rows()
-            .dropna(subset=ENTITY)
-            .groupBy(ENTITY)
+        return (
+            rows.groupBy(ENTITY)
             .agg(F.min(features).alias("features"), conflict.alias("conflict"))
             .select(ENTITY, "features.*", "conflict")
         )
+
+    def _compared_where_repeated(self, rows: DataFrame) -> DataFrame:
+        """The same, but only the keys, and the rows of keys that repeat, are shuffled."""
+        n_cores = rows.sparkSession.sparkContext.defaultParallelism
+        if len(self.names) > _WIDE_TABLE and self.keys().n_rows < _WIDE_ROWS_PER_TASK * n_cores:
+            # Wide rows compress so well that Spark leaves much work to a few tasks.
+            rows = rows.repartition(n_cores, ENTITY)
+        packed = materialize(rows).frame
+        repeated = materialize(packed.groupBy(ENTITY).count().where("count > 1").select(ENTITY))
+        if not repeated.fits_broadcast():
+            return self._compared(packed)
+        once = packed.join(repeated.for_join(), ENTITY, "left_anti")
+        again = packed.join(repeated.for_join(), ENTITY, "left_semi")
+        return once.withColumn("conflict", F.lit(False)).union(self._compared(again))
+
+    def _unique_rows(self) -> Measured:
+        rows = self.packed_rows().dropna(subset=ENTITY)
+        n_bytes = self.keys().n_rows * len(self.names) * FIELD_BYTES
+        is_small = n_bytes <= broadcast_limit(rows.sparkSession)
+        unique = self._compared(rows) if is_small else self._compared_where_repeated(rows)
         stored = materialize(
             unique,
             digest=content_digest(unique),

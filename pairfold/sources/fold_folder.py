@@ -6,6 +6,7 @@
 
 Within a fold, the feature file and the metadata file with the same part number match record for
 record. The latest manifest says which `folds-<id>` holds each fold, and whether all are there.
+Until they are, it also carries the manifest of the folds that it replaces, and readers get those.
 """
 
 from __future__ import annotations
@@ -104,7 +105,7 @@ class FoldWriter:
 
 
 class FoldFolder:
-    """Reads prepared folds back. Reading unfinished output raises `UnfinishedOutput`."""
+    """Reads the latest complete folds back. If there are none, that raises `UnfinishedOutput`."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -114,7 +115,13 @@ class FoldFolder:
         """The latest record of what was written, with the seed and the schemas, if any."""
         return latest_manifest(self.location)
 
+    def published(self) -> Manifest | None:
+        """The record of the folds that readers get: the latest complete ones, if any."""
+        manifest = self.manifest()
+        return manifest.get("published") if manifest and not manifest["finished"] else manifest
+
     def is_finished(self) -> bool:
+        """Whether the latest run wrote all its folds."""
         return bool((self.manifest() or {}).get("finished"))
 
     def read_meta(self) -> DataFrame:
@@ -143,14 +150,15 @@ class FoldFolder:
         return list(zip(parts(FEATURES), parts(META), strict=True))
 
     def leftovers(self) -> list[Location]:
-        """Whatever lies in the folder but is no part of the current output."""
-        manifest = self._finished_manifest()
-        current = {MANIFEST_FOLDER, *manifest["written"].values(), *manifest["attachments"]}
+        """Whatever lies in the folder but is no part of the current folds or of coming ones."""
+        current = {MANIFEST_FOLDER}
+        for manifest in (self._finished_manifest(), self.manifest()):
+            current.update(manifest["written"].values(), manifest["attachments"])
         return [self.location / name for name in self.location.names() if name not in current]
 
     def _finished_manifest(self) -> Manifest:
-        manifest = self.manifest()
-        if not manifest or not manifest["finished"]:
+        manifest = self.published()
+        if not manifest:
             raise UnfinishedOutput(f"{self.location.path} holds no finished preparation")
         return manifest
 

@@ -16,16 +16,26 @@ Manifest = dict[str, Any]
 MANIFEST_FOLDER = "_manifests"
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def latest_manifest(folder: Location) -> Manifest | None:
-    """The current manifest, or None if nothing was committed yet."""
-    manifests = folder / MANIFEST_FOLDER
-    names = [name for name in manifests.names() if name.endswith(".json")]
-    return json.loads((manifests / names[-1]).read_text()) if names else None
+    """The current manifest, or None if nothing was committed yet.
+
+    Versions have no gaps, so doubling and halving find the last one without listing them all.
+    """
+    manifests, version, step = folder / MANIFEST_FOLDER, 0, 1
+    while (manifests / _file_name(step)).exists():
+        version, step = step, 2 * step
+    while step := step // 2:
+        version += step * (manifests / _file_name(version + step)).exists()
+    return json.loads((manifests / _file_name(version)).read_text()) if version else None
 
 
 def commit_manifest(folder: Location, previous: Manifest | None, content: Manifest) -> Manifest:
     """Make `content` current. Fails if another job has committed since `previous` was read."""
     manifest = {**content, "version": previous["version"] + 1 if previous else 1}
-    name = f"{manifest['version']:010d}.json"
+    name = _file_name(manifest["version"])
     (folder / MANIFEST_FOLDER).publish_text(name, json.dumps(manifest, indent=1))
     return manifest

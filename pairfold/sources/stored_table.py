@@ -1,6 +1,7 @@
 """A Parquet table that can be appended to and upserted, atomically and repeatably.
 
-The table is the list of files in its latest manifest. There is one writer at a time.
+The table is the list of writes in its latest manifest: `base` writes, and `deltas` that hold the
+changed rows of upserts and overrule them. There is one writer at a time.
 """
 
 from __future__ import annotations
@@ -9,17 +10,24 @@ import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import column, columns, select_named
 from pairfold.operators.lookup import absent_from, matching_part
 from pairfold.runtime.storage import Location
-from pairfold.runtime.workspace import materialize
+from pairfold.runtime.workspace import Measured, materialize
 from pairfold.sources.manifest import Manifest, commit_manifest, latest_manifest
 
+# The number of rows of each write, by its id.
+Writes = dict[str, int]
+
 _WRITE = "write_id"
+# Deltas are merged when there are this many, and folded into the base when they reach this share
+# of its rows.
+_MAX_DELTAS = 32
+_MAX_DELTA_SHARE = 0.25
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -60,20 +68,21 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current version. Later changes to the table do not affect the result."""
-        manifest = self._manifest()
-        return self._read_files(manifest, manifest["files"])
+        return self._current(self._manifest())
 
     def replace(self, rows: DataFrame, **properties: object) -> None:
         """Make `rows` the whole content, creating the table if need be."""
-        self._commit(latest_manifest(self.folder), [], rows, properties=properties)
+        manifest = latest_manifest(self.folder)
+        self._commit(manifest, rows, base=self._write(rows), deltas={}, properties=properties)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows. A stream passes its `batch_id`, so that a replayed batch is ignored."""
         manifest = latest_manifest(self.folder)
-        if manifest and batch_id is not None and batch_id <= manifest.get("batch_id", -1):
+        if _is_replay(manifest, batch_id):
             return
-        progress = {} if batch_id is None else {"batch_id": batch_id}
-        self._commit(manifest, manifest["files"] if manifest else [], rows, **progress)
+        self._require_stored_columns(manifest, rows)
+        earlier = manifest["base"] if manifest else {}
+        self._commit(manifest, rows, batch_id, base=earlier | self._write(rows))
 
     def unseen(self, rows: DataFrame, key: str) -> DataFrame:
         """One row for each value of `key` that the table does not hold yet.
@@ -88,74 +97,109 @@ class StoredTable:
         in_range = column(key).between(unique.metrics["low"], unique.metrics["high"])
         return materialize(absent_from(self.read().where(in_range), unique, key)).frame
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> None:
+    def upsert(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        version: Sequence[str],
+        batch_id: int | None = None,
+    ) -> None:
         """Insert rows with new keys and replace stored rows that are lower in `version`.
 
-        Keys must not be null; a null version is the lowest. Only files that hold a replaced row
-        are rewritten, and if nothing is new or newer the table is not touched. As long as the
-        keys of `rows` can be broadcast, the stored rows are not shuffled.
+        Keys must not be null; a null version is the lowest. Only the key and version columns are
+        read and only the changed rows are written, until the deltas are due to be compacted. If
+        nothing is new or newer, the table is not touched. `batch_id` is as for `append`.
         """
-        manifest, key = latest_manifest(self.folder), list(key)
+        manifest, key, version = latest_manifest(self.folder), list(key), list(version)
         if manifest is None:
-            self._commit(None, [], latest_per_key(rows, key, version))
+            self.append(latest_per_key(rows, key, version), batch_id)
+            return
+        if _is_replay(manifest, batch_id):
             return
+        self._require_stored_columns(manifest, rows)
+        if manifest["deltas"] and manifest["merge_by"] != [key, version]:
+            raise ValueError(f"{self.folder.path} is merged by {manifest['merge_by']}")
         latest = materialize(latest_per_key(rows, key, version))
         row_version = F.struct(*columns(version))
-        stored = self._read_files(manifest, manifest["files"]).select(
-            *columns(key), row_version.alias("__held"), F.col("_metadata.file_path").alias("__file")
-        )
-        held = matching_part(stored, latest, key)
-        is_change = F.col("__file").isNull() | (row_version > F.col("__held"))
-        changes = materialize(
-            latest.frame.join(held.hint("merge"), key, "left").where(is_change),
-            files=F.collect_set("__file"),
-        )
-        if not changes.n_rows:
-            return
-        touched = {self._relative(uri) for uri in changes.metrics["files"]}
-        affected = self._read_files(manifest, sorted(touched))
-        unchanged = affected.join(changes.select(*key).for_join(), key, "left_anti")
-        rewritten = changes.select(*affected.columns).frame.unionByName(unchanged)
-        untouched = [file for file in manifest["files"] if file not in touched]
-        self._commit(manifest, untouched, rewritten)
+        stored = self._read_writes(manifest, manifest["base"] | manifest["deltas"])
+        held = matching_part(stored, latest, key).groupBy(*columns(key))
+        versions = held.agg(F.max(row_version).alias("__held"))
+        is_change = F.col("__held").isNull() | (row_version > F.col("__held"))
+        changes = latest.frame.join(versions.hint("merge"), key, "left").where(is_change)
+        if delta := self._write(changes.drop("__held")):
+            key_bytes = manifest["delta_key_bytes"] if manifest["deltas"] else 0
+            updated = manifest | {
+                "deltas": manifest["deltas"] | delta,
+                "delta_key_bytes": key_bytes + latest.select(*key).n_bytes,
+                "merge_by": [key, version],
+            }
+            self._commit(updated, stored, batch_id, **self._compacted(updated))
 
     def unused_files(self) -> list[str]:
         """Files of earlier versions and failed writes. They are never removed by the library."""
-        current = set(self._manifest()["files"])
-        return [(self.folder / file).path for file in self._list("*") if file not in current]
-
-    def _relative(self, uri: str) -> str:
-        return unquote("/".join(uri.split("/")[-len(self.partition_by) - 2 :]))
-
-    def _list(self, write_id: str) -> list[str]:
-        pattern = "/".join([*(f"{name}=*" for name in self.partition_by), f"{_WRITE}={write_id}"])
-        if not (self.folder / pattern).matches():
-            return []
+        manifest, pattern = self._manifest(), self._pattern("*")
+        current = {f"{_WRITE}={write}" for write in manifest["base"] | manifest["deltas"]}
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return sorted(map(self._relative, reader.load((self.folder / pattern).path).inputFiles()))
-
-    def _read_files(self, manifest: Manifest, files: Sequence[str]) -> DataFrame:
+        files = reader.load(pattern.path).inputFiles() if pattern.matches() else []
+        return sorted(unquote(file) for file in files if file.split("/")[-2] not in current)
+
+    def _compacted(self, manifest: Manifest) -> Manifest:
+        """Rewrite whatever is due, and return the entries of the manifest that this changes."""
+        if sum(manifest["deltas"].values()) > _MAX_DELTA_SHARE * sum(manifest["base"].values()):
+            return {"base": self._write(self._current(manifest)), "deltas": {}}
+        if len(manifest["deltas"]) > _MAX_DELTAS:
+            return {"deltas": self._write(self._changed_rows(manifest))}
+        return {}
+
+    def _changed_rows(self, manifest: Manifest) -> DataFrame:
+        deltas = self._read_writes(manifest, manifest["deltas"])
+        return latest_per_key(deltas, *manifest["merge_by"])
+
+    def _current(self, manifest: Manifest) -> DataFrame:
+        """As long as the changed keys can be broadcast, the base is not shuffled."""
+        base = self._read_writes(manifest, manifest["base"])
+        if not manifest["deltas"]:
+            return base
+        key, _ = manifest["merge_by"]
+        keys = select_named(self._read_writes(manifest, manifest["deltas"]), key)
+        changed = Measured(keys, sum(manifest["deltas"].values()), manifest["delta_key_bytes"])
+        unchanged = select_named(base.join(changed.for_join(), key, "left_anti"), base.columns)
+        return unchanged.unionByName(self._changed_rows(manifest))
+
+    def _pattern(self, write_id: str) -> Location:
+        parts = [*(f"{name}=*" for name in self.partition_by), f"{_WRITE}={write_id}"]
+        return self.folder / "/".join(parts)
+
+    def _read_writes(self, manifest: Manifest, writes: Writes) -> DataFrame:
         schema = T.StructType.fromJson(manifest["schema"])
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        paths = [(self.folder / file).path for file in files]
+        paths = [self._pattern(write_id).path for write_id in writes]
         return select_named(reader.parquet(*paths), schema.names)
 
+    def _require_stored_columns(self, manifest: Manifest | None, rows: DataFrame) -> None:
+        if not manifest or not manifest["base"]:
+            return
+        stored = T.StructType.fromJson(manifest["schema"])
+        if {(f.name, f.dataType.simpleString()) for f in stored} != set(rows.dtypes):
+            raise ValueError(f"{self.folder.path} holds {stored.simpleString()}; got other columns")
+
+    def _write(self, rows: DataFrame) -> Writes:
+        write_id, tally = f"w{uuid.uuid4().hex[:12]}", Observation()
+        counted = rows.observe(tally, F.count("*").alias("n")).withColumn(_WRITE, F.lit(write_id))
+        counted.write.parquet(self.folder.path, "append", [*self.partition_by, _WRITE])
+        return {write_id: tally.get["n"]} if tally.get["n"] else {}
+
     def _commit(
-        self, manifest: Manifest | None, kept_files: list[str], rows: DataFrame, **entries: object
+        self, manifest: Manifest | None, rows: DataFrame, batch_id: int | None = None, **entries
     ) -> None:
-        if kept_files:
-            stored = T.StructType.fromJson(manifest["schema"])
-            if {(f.name, f.dataType.simpleString()) for f in stored} != set(rows.dtypes):
-                raise ValueError(
-                    f"{self.folder.path} holds {stored.simpleString()}; got other columns"
-                )
-        write_id = f"w{uuid.uuid4().hex[:12]}"
-        writer = rows.withColumn(_WRITE, F.lit(write_id)).write.mode("append")
-        writer.partitionBy(*self.partition_by, _WRITE).parquet(self.folder.path)
         content = {
-            **(manifest or {"properties": {}}),
+            **(manifest or {"properties": {}, "deltas": {}}),
             **entries,
+            **({} if batch_id is None else {"batch_id": batch_id}),
             "schema": rows.schema.toNullable().jsonValue(),
-            "files": kept_files + self._list(write_id),
         }
         commit_manifest(self.folder, manifest, content)
+
+
+def _is_replay(manifest: Manifest | None, batch_id: int | None) -> bool:
+    return batch_id is not None and batch_id <= (manifest or {}).get("batch_id", -1)

@@ -21,7 +21,7 @@ from pairfold.operators.filters import (
     rank_frequencies,
     usable_rows,
 )
-from pairfold.operators.lookup import Lookup, look_up
+from pairfold.operators.lookup import Lookup, look_up, matching_part
 from pairfold.operators.variability import first_variation
 from pairfold.roles import N_ROWS, PAIR, Roles
 from pairfold.runtime.parallel import in_parallel
@@ -31,43 +31,53 @@ from pairfold.sources.stored_table import StoredTable
 from pairfold.streaming.runner import start_job
 
 
+def _add_counts(totals: StoredTable, counts: DataFrame, batch_id: int) -> None:
+    """Add a batch's counts to the stored ones, once however often the batch is delivered.
+
+    The first column is the key, and the second a count that every row of the key raises.
+    """
+    key, *names = counts.columns
+    if totals.exists():
+        fresh = materialize(counts)
+        both = fresh.frame.unionByName(matching_part(totals.read(), fresh, [key]))
+        counts = both.groupBy(column(key)).agg(*(F.sum(name).alias(name) for name in names))
+    totals.upsert(counts, [key], names[:1], batch_id)
+
+
 def watch_top_cell_lines(
     arriving: Screen, limit: int, path: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish the `limit` cell lines with the most usable experiments, with `place` and `freq`."""
     check_cell_line_limit(limit)
-    ranking = StoredTable(arriving.spark, path)
-    frequencies = cell_line_frequencies(usable_rows(arriving.narrowed()), arriving.roles)
+    spark, roles = arriving.spark, arriving.roles
+    ranking, totals = StoredTable(spark, path), StoredTable(spark, f"{path}/totals")
 
-    def publish(counts: DataFrame, _: int) -> None:
-        ranking.replace(rank_frequencies(counts, limit, arriving.roles))
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        usable = usable_rows(arriving.with_rows(batch))
+        _add_counts(totals, cell_line_frequencies(usable, roles), batch_id)
+        ranking.replace(rank_frequencies(totals.read(), limit, roles))
 
-    return start_job(frequencies, publish, path, every, "complete")
+    return start_job(arriving.narrowed().combinations, publish, path, every)
 
 
 def watch_daily_attrition(
     arriving: Screen, measured_at: str, path: str, every: str | None = None
 ) -> StreamingQuery:
     """Publish, per day `measured_on`, how many experiments arrived and how many are usable."""
-    days = StoredTable(arriving.spark, path)
-    response = arriving.roles.response
-    rows = classify_rows(arriving.narrowed(measured_at, response))
-    valid = F.col(STATUS) == VALID
-    counts = (
-        rows.where(column(measured_at).isNotNull())
-        .groupBy(F.to_date(column(measured_at)).alias("measured_on"))
-        .agg(
+    days, response = StoredTable(arriving.spark, path), arriving.roles.response
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        rows = classify_rows(arriving.with_rows(batch.where(column(measured_at).isNotNull())))
+        valid = F.col(STATUS) == VALID
+        counts = rows.groupBy(F.to_date(column(measured_at)).alias("measured_on")).agg(
             F.count("*").alias(N_ROWS),
             F.count_if(F.col(STATUS) == SELF_PAIR).alias("n_self_pairs"),
             F.count_if(valid).alias("n_valid"),
             F.count_if(valid & nan_as_null(rows, response).isNull()).alias("n_unlabelled"),
         )
-    )
-
-    def publish(changed: DataFrame, _: int) -> None:
-        days.upsert(changed, ["measured_on"], version=[N_ROWS])
+        _add_counts(days, counts, batch_id)
 
-    return start_job(counts, publish, path, every, "update")
+    return start_job(arriving.narrowed(measured_at, response).combinations, publish, path, every)
 
 
 def watch_pair_leakage(

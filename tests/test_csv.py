@@ -3,6 +3,7 @@
 import csv
 import json
 import random
+from contextlib import nullcontext
 from datetime import datetime
 
 import pytest
@@ -18,6 +19,7 @@ from pairfold import (
     cli,
     prepare_from_files,
 )
+from pairfold.runtime import storage
 from pairfold.sources.csv_input import read_combinations_csv, read_features_csv
 from pairfold.sources.fold_csv import read_fold_csv, read_numbered_csv, write_fold_csv
 from pairfold.sources.line_tables import restore_csv_files
@@ -97,6 +99,40 @@ def test_wrong_headers_are_refused(spark, tmp_path):
         read_combinations_csv(spark, str(tmp_path / "part*.csv"), ROLES)
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, multi_line):
+    lines = [HEADER, "p,q,r,1,n", HEADER, "", "p,q,r,1,x,,LOST", 'p,q,"r"s,1', 'p,"q,r,1'] * 40
+    for name in ("1.csv", "2.csv"):
+        write_lines(tmp_path / name, *lines)
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+        scan = read_combinations_csv(spark, str(tmp_path), ROLES, multi_line=multi_line)
+    assert bag(scan.records) == {("p", "q", "r", 1.0, "n"): 80}
+    assert bag(scan.rejected.select("line", "reason")) == {
+        (HEADER, "not a number"): 78,
+        (lines[4], "extra fields"): 80,
+        (lines[5], "unbalanced quotes"): 80,
+        (lines[6], "unbalanced quotes"): 80,
+    }
+    write_lines(tmp_path / "3.csv", "cell line,b,a,y,note", HEADER, "r,q,p,1,n")
+    with pytest.raises(ValueError, match="does not have the header"):
+        read_combinations_csv(spark, str(tmp_path), ROLES, multi_line=multi_line)
+
+
+def test_a_record_of_several_lines_is_read_or_rejected_as_a_whole(spark, tmp_path):
+    note = ['p,q,r,1,"one', *(f"x,y,z,{i},n" for i in range(60)), "", '""two""', 'three"']
+    others = ['p,q,r,2,5" plate', 'p,"never closed', "p,q,r,3,n"]
+    path = write_lines(tmp_path / "in.csv", HEADER, *note, *others, end="\r\n")
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+        strict = read_combinations_csv(spark, path, ROLES)
+        joined = read_combinations_csv(spark, path, ROLES, multi_line=True)
+    plain = [("p", "q", "r", 2.0, '5" plate'), ("p", "q", "r", 3.0, "n")]
+    assert bag(strict.records) == bag(plain)
+    assert bag(strict.rejected.select("line")) == bag(zip([*filter(None, note), others[1]]))
+    (text,) = next(csv.reader(["\r\n".join(note)]))[4:]
+    assert bag(joined.records) == bag([("p", "q", "r", 1.0, text), *plain])
+    assert bag(joined.rejected.select("line")) == bag([others[1:2]])
+
+
 def test_feature_records_must_agree_on_their_key(spark, tmp_path):
     same = ["2,k,0", "+2.00,k,-0.0", "failed,k,9", "NA,K", ",K,"]
     dropped = {"1,,1": "missing key"} | dict.fromkeys(
@@ -210,3 +246,46 @@ def test_the_command_line_writes_folds_and_rejects(spark, tmp_path, command_line
 def test_the_command_line_explains_a_refusal(command_line):
     with pytest.raises(SystemExit, match="at least 2 folds"):
         cli.main([*command_line, "--folds=1"])
+
+
+def test_a_refused_job_can_be_run_again_into_the_same_folder(spark, tmp_path, command_line, caplog):
+    with pytest.raises(ValueError, match="from 9 rows"):
+        cli.run(spark, [*command_line, "--folds=10"])
+    assert "d1,e1,c1,failed," in caplog.text
+    cli.run(spark, command_line)
+    assert FoldFolder(spark, tmp_path / "out").read_meta().count() == 9
+
+
+def test_folders_of_an_earlier_process_are_reported(
+    spark, tmp_path, command_line, monkeypatch, capsys
+):
+    monkeypatch.setattr(cli, "build_session", lambda: nullcontext(spark))
+    cli.main(command_line)
+    earlier = sorted(map(str, (tmp_path / "out").glob("*-*")))
+    monkeypatch.setattr(storage, "_own_folders", set())
+    with pytest.raises(SystemExit) as ending:
+        cli.main([*command_line, "--if-used=replace"])
+    assert ending.value.code == 3 and capsys.readouterr().out.split() == earlier
+
+
+def test_a_schema_gives_integer_ids_and_boolean_features(spark, tmp_path):
+    experiments = ["1,2,10,0.5", "2,1,10,1.5", "1,2,9,2.5", "2,01,9,3.5", "1,2.5,9,4.5"]
+    drugs = ["smiles,salt", "1,True", "2,False", "2,false", "3,perhaps"]
+    arguments = [
+        f"--combinations={write_lines(tmp_path / 'x.csv', 'a,b,c,y', *experiments)}",
+        f"--drug-features={write_lines(tmp_path / 'd.csv', *drugs)}",
+        f"--cell-line-features={write_lines(tmp_path / 'c.csv', 'name,g', '9,0', '10,1')}",
+        f"--output={tmp_path / 'out'}",
+        *"--drug-a=a --drug-b=b --cell-line=c --response=y --folds=2 --max-cell-lines=1".split(),
+    ]
+    with pytest.raises(ValueError, match="misspelt"):
+        cli.run(spark, [*arguments, "--schema=misspelt int"])
+    schema = "--schema=a bigint, b bigint, smiles bigint, c int, name int, salt boolean"
+    cli.run(spark, [*arguments, schema])
+    assert bag(FoldFolder(spark, tmp_path / "out").read_matched().drop("fold")) == bag(
+        [((1, 2, 9, 2.5), (True, False, 2.5)), ((2, 1, 9, 3.5), (False, True, 3.5))]
+    )
+    rejected = spark.read.json(f"{tmp_path}/out/rejected-*/*").select("line", "reason")
+    assert bag(rejected) == bag(
+        [("1,2.5,9,4.5", "not a number"), ("3,perhaps", "not of the declared type")]
+    )

@@ -1,13 +1,25 @@
 """The shape of the main job's plans, which decides whether it still works on a large screen."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
-from pairfold import Output, Settings, at_random, by_drug_pair, run_preparation
+from pairfold import (
+    FeatureTable,
+    Output,
+    Settings,
+    at_random,
+    by_drug_pair,
+    prepare_folds,
+    run_preparation,
+)
 from pairfold.operators.filters import top_cell_lines, usable_rows
+from pairfold.queries.features import drop_constant_features
 from pairfold.runtime import workspace
 from pairfold.sources import fold_csv
 from pairfold.sources.tables import load_screen
-from tests.support import physical_plan
+from tests.support import frame, physical_plan
 
 
 @pytest.fixture
@@ -55,3 +67,38 @@ def test_filters_read_only_id_columns(spark, small_data):
     plan = physical_plan(top_cell_lines(usable_rows(screen), 3))
     assert "ReadSchema: struct<smiles:string>" in plan
     assert not any(name in plan for name in ("fp_0000", "g01", "synergy"))
+
+
+def plan_nodes(node):
+    yield node
+    children = node.children()
+    for i in range(children.size()):
+        yield from plan_nodes(children.apply(i))
+
+
+def inputs_of(rows, operator):
+    """The schema, as text, of what enters each such operator of the plan."""
+    nodes = plan_nodes(rows._jdf.queryExecution().executedPlan().initialPlan())
+    return [node.child().schema().catalogString() for node in nodes if node.nodeName() == operator]
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_no_experiment_is_shuffled_with_its_features(spark, small_data):
+    prepared = prepare_folds(load_screen(spark, small_data), Settings(seed=3))
+    shuffled = inputs_of(prepared.feature_matrix(), "Exchange")
+    assert sum("synergy" in schema for schema in shuffled) == 1
+    assert not any("synergy" in schema and "block_0" in schema for schema in shuffled)
+
+
+def test_profiling_a_text_feature_sorts_no_arrays(spark):
+    table = FeatureTable(frame(spark, [("k", 1.0, "lung")], "id string, x double, t string"), "id")
+    profile = table.packing.aggregate(
+        table.entities().frame, [], lambda value, _: {"varies": F.min(value) != F.max(value)}
+    )
+    sorted_rows = inputs_of(profile, "Sort")
+    assert sorted_rows and not any("array" in schema for schema in sorted_rows)
+
+
+def test_feature_vectors_are_not_packed_again_for_every_element(spark, small_data):
+    plan = physical_plan(drop_constant_features(spark, small_data))
+    assert not re.search(r"lambdafunction\(.*array\(", plan)

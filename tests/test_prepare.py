@@ -51,7 +51,7 @@ FEATURE_HEADER = [
 def matched_records(spark, path):
     """Each fold's metadata records in order, after checking them against the feature records."""
     folder, folds = FoldFolder(spark, path), {}
-    for fold in folder.manifest()["folds"]:
+    for fold in folder.published()["folds"]:
         for feature_file, meta_file in folder.files(fold):
             features, meta = read_csv_file(feature_file), read_csv_file(meta_file)
             assert (features[0], meta[0]) == (FEATURE_HEADER, META_HEADER)
@@ -227,10 +227,29 @@ def test_another_applications_folds_are_superseded_but_not_removed(
     run_preparation(small_screen(spark), PAIR_FOLDS, Output(str(tmp_path)))
     first_files = data_files(tmp_path)
     monkeypatch.setattr(storage, "_own_folders", set())
-    run_preparation(small_screen(spark), RANDOM_FOLDS, Output(str(tmp_path), "replace"))
+    prepared = run_preparation(small_screen(spark), RANDOM_FOLDS, Output(str(tmp_path), "replace"))
     assert matched_records(spark, tmp_path) == random_folds
     (leftover,) = FoldFolder(spark, tmp_path).leftovers()
-    assert data_files(leftover.path) == first_files
+    assert data_files(leftover.path) == first_files and prepared.leftovers == (leftover.path,)
+
+
+def test_the_old_folds_stay_readable_until_a_stepped_replace_is_done(
+    spark, tmp_path, pair_folds, random_folds
+):
+    run_preparation(small_screen(spark), PAIR_FOLDS, Output(str(tmp_path)))
+    first_half = Output(str(tmp_path), "replace", folds_per_step=1, max_steps=2)
+    run_preparation(small_screen(spark), RANDOM_FOLDS, first_half)
+    folder = FoldFolder(spark, tmp_path)
+    assert not folder.is_finished() and not folder.leftovers()
+    assert matched_records(spark, tmp_path) == pair_folds
+    run_preparation(small_screen(spark), RANDOM_FOLDS, Output(str(tmp_path), "resume"))
+    assert matched_records(spark, tmp_path) == random_folds
+
+
+def test_one_file_per_fold_still_means_one_task_per_fold(spark):
+    prepared = prepare_folds(small_screen(spark), replace(RANDOM_FOLDS, files_per_fold=1))
+    places = prepared.layout.rows.select("fold", F.spark_partition_id()).distinct().collect()
+    assert len(places) == len(dict(places)) == len(set(dict(places).values())) == 4
 
 
 def test_a_job_that_died_while_writing_is_resumed(spark, tmp_path, monkeypatch, random_folds):

@@ -17,6 +17,7 @@ from pairfold.queries import (
     sql_parts,
     streams,
 )
+from tests.result_columns import checked
 from tests.support import bag, database, even_sizes, from_valid, greedy_folds
 
 
@@ -54,7 +55,7 @@ def labels(medium_data):
 def test_random_jobs_return_the_rows_of_the_pair_jobs_in_even_folds(
     spark, small_data, query, same_but_for_folds, n_folds
 ):
-    result = query(spark, small_data)
+    result = checked(query, spark, small_data)
     expected = database(small_data).sql(f"SELECT * EXCLUDE (fold) FROM ({same_but_for_folds})")
     assert bag(result.drop("fold")) == bag(expected.fetchall())
     originals = result.where("NOT mirrored") if "mirrored" in result.columns else result
@@ -63,13 +64,13 @@ def test_random_jobs_return_the_rows_of_the_pair_jobs_in_even_folds(
 
 
 def test_resumed_job_has_the_folds_of_an_uninterrupted_one(spark, small_data):
-    resumed = preparation.resume_stopped_preparation(spark, small_data)
-    whole = preparation.prepare_random_folds(spark, small_data).where("NOT mirrored")
+    resumed = checked(preparation.resume_stopped_preparation, spark, small_data)
+    whole = checked(preparation.prepare_random_folds, spark, small_data).where("NOT mirrored")
     assert bag(resumed) == bag(whole.select(resumed.columns))
 
 
 def test_random_folds_are_even_and_scatter_neighbours(spark, medium_data):
-    folds = splitting.random_kfold(spark, medium_data).toPandas()
+    folds = checked(splitting.random_kfold, spark, medium_data).toPandas()
     assert bag(zip(folds.row_no)) == bag(from_valid(medium_data, "SELECT row_no FROM valid"))
     assert Counter(folds.fold) == even_sizes(len(folds), 10)
     for _, row_numbers in folds.groupby("fold").row_no:
@@ -77,7 +78,7 @@ def test_random_folds_are_even_and_scatter_neighbours(spark, medium_data):
 
 
 def test_repeated_splits_are_independent(spark, medium_data):
-    splits = splitting.repeated_random_kfold(spark, medium_data).toPandas()
+    splits = checked(splitting.repeated_random_kfold, spark, medium_data).toPandas()
     by_seed = splits.pivot(index="row_no", columns="seed", values="fold")
     for one, other in [(3, 4), (4, 5), (5, 3)]:
         assert Counter(by_seed[one]) == even_sizes(len(by_seed), 5)
@@ -85,14 +86,15 @@ def test_repeated_splits_are_independent(spark, medium_data):
 
 
 def test_shuffle_forgets_the_input_order(spark, medium_data):
-    positions = splitting.seeded_shuffle(spark, medium_data).toPandas().sort_values("row_no").pos
+    shuffled = checked(splitting.seeded_shuffle, spark, medium_data)
+    positions = shuffled.toPandas().sort_values("row_no").pos
     assert sorted(positions) == list(range(1, len(positions) + 1))
     assert abs(np.corrcoef(positions, np.arange(len(positions)))[0, 1]) < 0.05
     assert (np.abs(np.diff(positions)) == 1).mean() < 0.01
 
 
 def test_mirrored_copies_mix_with_their_originals(spark, medium_data):
-    rows = splitting.shuffle_within_fold(spark, medium_data).toPandas()
+    rows = checked(splitting.shuffle_within_fold, spark, medium_data).toPandas()
     for _, fold in rows.groupby("fold"):
         assert sorted(fold.pos) == list(range(1, len(fold) + 1))
         assert 0.4 <= fold[fold.pos <= len(fold) / 2].mirrored.mean() <= 0.6
@@ -101,7 +103,7 @@ def test_mirrored_copies_mix_with_their_originals(spark, medium_data):
 
 
 def test_hashed_pair_folds_are_roughly_balanced(spark, medium_data):
-    pairs = splitting.approx_balanced_pair_folds(spark, medium_data).toPandas()
+    pairs = checked(splitting.approx_balanced_pair_folds, spark, medium_data).toPandas()
     assert pairs.set_index(["drug_lo", "drug_hi"]).n_rows.to_dict() == pair_sizes(medium_data)
     sizes = pairs.groupby("fold").n_rows.sum()
     assert list(sizes.index) == list(range(1, 11))
@@ -110,7 +112,8 @@ def test_hashed_pair_folds_are_roughly_balanced(spark, medium_data):
 
 def test_drug_disjoint_folds_share_no_drug(spark, small_data):
     folds = {
-        row.row_no: row.fold for row in splitting.drug_disjoint_folds(spark, small_data).collect()
+        row.row_no: row.fold
+        for row in checked(splitting.drug_disjoint_folds, spark, small_data).collect()
     }
     rows = from_valid(small_data, "SELECT row_no, drug_lo, drug_hi FROM valid")
     placed = {(drug, folds[row_no]) for row_no, *pair in rows for drug in pair}
@@ -124,7 +127,7 @@ def test_distinct_count_estimates_are_close(spark, medium_data):
         """SELECT cell_line_id, count(*), count(DISTINCT (drug_lo, drug_hi)),
                   list_unique(list(drug_lo) || list(drug_hi)) FROM valid GROUP BY ALL""",
     )
-    estimates = screen_reports.approx_distinct_pairs(spark, medium_data).collect()
+    estimates = checked(screen_reports.approx_distinct_pairs, spark, medium_data).collect()
     for estimate, truth in zip(sorted(estimates), sorted(exact), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
@@ -135,7 +138,7 @@ def test_quantiles_have_nearly_the_right_rank(spark, medium_data):
         SELECT fold, {sql_parts.FINITE_SYNERGY} AS y FROM archived_folds)
         WHERE y IS NOT NULL GROUP BY fold"""
     values = dict(database(medium_data).sql(statement).fetchall())
-    quantiles = fold_reports.approx_fold_response_quantiles(spark, medium_data).collect()
+    quantiles = checked(fold_reports.approx_fold_response_quantiles, spark, medium_data).collect()
     assert len(quantiles) == 5 * len(values)
     for fold, pct, n_values, value in quantiles:
         first, last = bisect_left(values[fold], value) + 1, bisect_right(values[fold], value)
@@ -145,7 +148,7 @@ def test_quantiles_have_nearly_the_right_rank(spark, medium_data):
 
 
 def test_only_random_folds_leak_pairs(spark, small_data):
-    report = fold_reports.compare_split_leakage(spark, small_data).toPandas()
+    report = checked(fold_reports.compare_split_leakage, spark, small_data).toPandas()
     totals = report.groupby("strategy").sum()
     assert len(report) == 20
     assert set(totals.n_rows) == {sum(pair_sizes(small_data).values())}
@@ -154,7 +157,7 @@ def test_only_random_folds_leak_pairs(spark, small_data):
 
 def test_routing_keeps_known_folds_and_spreads_new_pairs(spark, medium_data):
     known = greedy_folds(pair_sizes(medium_data), 10)
-    routed = streams.stream_pair_fold_routing(spark, medium_data).collect()
+    routed = checked(streams.stream_pair_fold_routing, spark, medium_data).collect()
     messages = sql_parts.statement(
         sql_parts.valid(sql_parts.MESSAGES), "SELECT message_id, drug_lo, drug_hi FROM valid"
     )
@@ -165,20 +168,20 @@ def test_routing_keeps_known_folds_and_spreads_new_pairs(spark, medium_data):
 
 
 def test_named_matrix_equals_the_feature_vectors(spark, small_data):
-    matrix = features.feature_matrix(spark, small_data)
+    matrix = checked(features.feature_matrix, spark, small_data)
     vectors = database(small_data).sql(
         f"""SELECT row_no, features, synergy
             FROM ({preparation.PREPARE_DRUG_PAIR_FOLDS_ALL_CELL_LINES_SQL})"""
     )
     assert bag(matrix) == bag((no, *values, synergy) for no, values, synergy in vectors.fetchall())
-    projected = features.project_features(spark, small_data).columns
+    projected = checked(features.project_features, spark, small_data).columns
     drug_a = [name.removeprefix("drug_a_") for name in matrix.columns if name.startswith("drug_a_")]
     assert projected == ["smiles", *drug_a]
 
 
 def test_models_predict_held_out_pairs_and_interactions_help(spark, medium_data):
-    linear = modelling.cross_validate_linear_synergy(spark, medium_data).toPandas()
-    nonlinear = modelling.cross_validate_nonlinear_synergy(spark, medium_data).toPandas()
+    linear = checked(modelling.cross_validate_linear_synergy, spark, medium_data).toPandas()
+    nonlinear = checked(modelling.cross_validate_nonlinear_synergy, spark, medium_data).toPandas()
     folds = from_valid(
         medium_data, sql_parts.pair_folded("valid", 5), "SELECT row_no, fold FROM folded"
     )
@@ -189,7 +192,7 @@ def test_models_predict_held_out_pairs_and_interactions_help(spark, medium_data)
 
 
 def test_stored_model_predicts_new_experiments(spark, medium_data):
-    predictions = modelling.predict_feed_synergy(spark, medium_data).toPandas()
+    predictions = checked(modelling.predict_feed_synergy, spark, medium_data).toPandas()
     new_rows = sql_parts.statement(
         sql_parts.LATEST_MESSAGES,
         sql_parts.valid("latest"),
@@ -200,7 +203,7 @@ def test_stored_model_predicts_new_experiments(spark, medium_data):
 
 
 def test_tuning_chooses_the_penalty_with_the_lowest_error(spark, medium_data, labels):
-    report = modelling.tune_synergy_model(spark, medium_data).toPandas()
+    report = checked(modelling.tune_synergy_model, spark, medium_data).toPandas()
     errors = report.groupby("penalty").rmse.mean()
     assert len(report) == 25
     assert list(report[report.chosen].penalty) == [errors.idxmin()] * 5
@@ -209,7 +212,7 @@ def test_tuning_chooses_the_penalty_with_the_lowest_error(spark, medium_data, la
 
 
 def test_random_folds_flatter_the_model(spark, medium_data, labels):
-    report = modelling.split_optimism(spark, medium_data).toPandas().groupby("strategy")
+    report = checked(modelling.split_optimism, spark, medium_data).toPandas().groupby("strategy")
     errors = report.rmse.mean()
     assert set(report.n_test.sum()) == {labels[0]}
     assert errors["random"] < 0.97 * errors["drug_pairs"]
@@ -221,13 +224,25 @@ def test_every_labelled_entity_gets_an_effect(spark, small_data):
     counts = from_valid(
         small_data, labelled, "SELECT kind, entity_id, count(*) FROM mentions GROUP BY ALL"
     )
-    effects = modelling.additive_synergy_effects(spark, small_data).collect()
+    effects = checked(modelling.additive_synergy_effects, spark, small_data).collect()
     assert bag(row[:3] for row in effects) == bag(counts)
     assert np.isfinite([row.effect for row in effects]).all()
 
 
 def test_suggested_pairs_are_untested(spark, small_data):
-    suggestions = modelling.rank_untested_pairs(spark, small_data).collect()
+    suggestions = checked(modelling.rank_untested_pairs, spark, small_data).collect()
     tested = from_valid(small_data, "SELECT cell_line_id, drug_lo, drug_hi FROM kept")
     assert Counter(row.cell_line_id for row in suggestions) == {row[0]: 100 for row in tested}
     assert not {(row.drug_lo, row.drug_hi) for row in suggestions} & {row[1:] for row in tested}
+
+
+def test_with_many_rows_interactions_explain_nearly_half_of_the_variance(spark, large_data):
+    predictions = modelling.cross_validate_nonlinear_synergy(spark, large_data).toPandas()
+    assert predictions.synergy.count() >= 100_000 and relative_error(predictions) <= 0.74
+
+
+def test_each_fold_gets_about_a_tenth_of_many_new_pairs(spark, large_data):
+    new = streams.stream_pair_fold_routing(spark, large_data).where("known_fold IS NULL")
+    folds = Counter(row.fold for row in new.drop("message_id").distinct().collect())
+    assert folds.total() >= 1_000
+    assert all(0.05 <= folds[fold] / folds.total() <= 0.15 for fold in range(1, 11))

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from pairfold.plans.feed import ExperimentStore, PairFoldStore
 from pairfold.runtime.storage import Location
+from pairfold.sources import stored_table
 from pairfold.sources.manifest import commit_manifest, latest_manifest
 from pairfold.sources.stored_table import StoredTable
 from tests.support import (
@@ -50,16 +52,45 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
         table.append(frame(spark, [(2, 0, "c")], VERSIONED).drop("version"))
 
 
-def test_an_upsert_rewrites_only_the_files_it_changes(spark, tmp_path):
+def test_the_latest_of_many_manifests_is_found(spark, tmp_path):
+    folder, manifest = Location(spark, str(tmp_path)), None
+    for _ in range(18):
+        manifest = commit_manifest(folder, manifest, {})
+        assert latest_manifest(folder) == manifest
+
+
+def test_an_upsert_keeps_the_highest_version_of_each_key(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "with space"))
     table.append(frame(spark, [(1, 1, "old"), (2, 1, "beside it")], VERSIONED).coalesce(1))
     table.append(frame(spark, [(3, 5, "elsewhere")], VERSIONED))
     changes = [(1, 3, "new"), (1, 2, "between"), (3, 4, "stale"), (4, 1, "added")]
     table.upsert(frame(spark, changes, VERSIONED), ["key"], ["version"])
-    values = dict(table.read().select("key", "value").collect())
-    assert values == {1: "new", 2: "beside it", 3: "elsewhere", 4: "added"}
-    (replaced,) = table.unused_files()
-    assert Path(replaced).exists()
+    values = table.read().select("key", "value")
+    assert bag(values) == bag([(1, "new"), (2, "beside it"), (3, "elsewhere"), (4, "added")])
+
+
+def test_scattered_upserts_rewrite_no_file_until_they_add_up(spark, tmp_path, monkeypatch):
+    def rows(keys, version):
+        return frame(spark, [(key, version, "value") for key in keys], VERSIONED)
+
+    def upsert(keys, version):
+        table.upsert(rows(keys, version), ["key"], ["version"])
+        expected.update(dict.fromkeys(keys, version))
+        assert bag(table.read().drop("value")) == bag(expected.items())
+        return set(table.read().inputFiles())
+
+    monkeypatch.setattr(stored_table, "_MAX_DELTAS", 2)
+    table, expected = StoredTable(spark, str(tmp_path)), dict.fromkeys(range(1_000), 0)
+    table.replace(rows(expected, 0))
+    base = set(table.read().inputFiles())
+    assert base < upsert(range(0, 1_100, 50), 1) < upsert(range(0, 1_100, 75), 2)
+    assert not table.unused_files()
+    assert base < upsert(range(0, 1_100, 100), 3) and table.unused_files()
+    with pytest.raises(ValueError, match="merged by"):
+        table.upsert(rows([1], 4), ["value"], ["version"])
+    assert not base & upsert(range(0, 1_100, 4), 4)
+    assert base < set(table.unused_files())
+    assert all(Path(urlparse(file).path).exists() for file in base)
 
 
 def test_the_feed_may_come_in_any_order_and_portions(spark, tmp_path):
