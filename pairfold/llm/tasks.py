@@ -25,6 +25,7 @@ Batches = Iterator[pa.RecordBatch]
 
 PORTION_SIZE = 2 << 20
 _ROW_OVERHEAD = 64
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def _sources(folder: Any, path: str) -> Iterator[tuple[str, bytes]]:
@@ -47,6 +48,16 @@ def _ship_library(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile((folder / f"{folder.name}.zip").uri)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and have Spark send texts in small batches unless the user chose a size.
+
+    Each batch is held twice outside the JVM's heap and once more in Python.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, PORTION_SIZE * 7 // 8)
+
+
 def offsets_of(lengths: Iterable[int]) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -70,7 +81,7 @@ def portions_of(values: pa.Array) -> Iterator[slice]:
 
 def batch_column(function: Callable[..., Any], result_type: str, values: Column) -> Column:
     """Apply a function from an Arrow array to an array or list, one portion at a time."""
-    _ship_library(SparkSession.active())
+    _prepare(SparkSession.active())
     spark_type = T.DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
@@ -97,7 +108,7 @@ def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Record]], schema: str
 ) -> DataFrame:
     """Stream each partition through a function that yields records of this schema."""
-    _ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     spark_schema = T.StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
 
