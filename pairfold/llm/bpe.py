@@ -47,7 +47,7 @@ class Chunking:
             raise ValueError("the overlap must be at least 0 and less than the chunk size")
 
     def split(self, text: str) -> list[str]:
-        return regex.findall(self.pattern, text)
+        return regex.findall(self.pattern, text, concurrent=False)
 
     def cut(self, text: str) -> list[str]:
         starts = range(0, max(len(text) - self.overlap, 1), self.size)
@@ -89,34 +89,61 @@ def _each(function, batch: pa.Array) -> list:
     return list(map(function, batch.to_pylist()))
 
 
-def _encode_whole(ranks: bytes, chunking: Chunking, batch: pa.Array) -> pa.Array:
-    return bpe_model(ranks).encode(map(chunking.split, batch.to_pylist()))
-
-
-def _encode_stitched(ranks: bytes, chunking: Chunking, batches: Batches) -> Iterator[Record]:
-    for key, rows in groupby(records(batches), itemgetter("key")):
-        copies = groupby(rows, itemgetter("number"))
-        chunks = (itemgetter("chunk", "boundaries")(next(equal)) for _, equal in copies)
-        runs = [bpe_model(ranks).encode([run]).values.to_numpy() for run in chunking.stitch(chunks)]
-        yield {"key": key, "ids": np.concatenate(runs)}
-
-
-def _encode_in_chunks(rows: DataFrame, ranks: bytes, chunking: Chunking) -> DataFrame:
+@dataclass(frozen=True)
+class _Codec:
+    """Turns pre-tokens into the field `ids` and, if it `decodes`, those into `decoded`."""
+
+    ranks: bytes
+    chunking: Chunking
+    decodes: bool
+
+    @property
+    def fields(self) -> str:
+        return "ids array<int>, decoded binary" if self.decodes else "ids array<int>"
+
+    def _results(self, split_texts: Iterable[list[str]]) -> dict[str, pa.Array]:
+        model = bpe_model(self.ranks)
+        ids = model.encode(split_texts)
+        return {"ids": ids, "decoded": model.decode(ids)} if self.decodes else {"ids": ids}
+
+    def of_single_chunks(self, texts: pa.Array) -> pa.Array:
+        results = self._results(map(self.chunking.split, texts.to_pylist()))
+        return pa.StructArray.from_arrays(results.values(), list(results))
+
+    def of_scanned_chunks(self, batches: Batches) -> Iterator[Record]:
+        for key, rows in groupby(records(batches), itemgetter("key")):
+            copies = groupby(rows, itemgetter("number"))
+            chunks = (itemgetter("chunk", "boundaries")(next(equal)) for _, equal in copies)
+            runs = [self._results([run]) for run in self.chunking.stitch(chunks)]
+            record = {"key": key, "ids": np.concatenate([run["ids"].values for run in runs])}
+            if self.decodes:
+                record["decoded"] = b"".join(run["decoded"][0].as_py() for run in runs)
+            yield record
+
+
+def _encode_in_chunks(rows: DataFrame, codec: _Codec) -> DataFrame:
     # The partition number salts the key, so that no number of copies of a text meets in one task.
     key = F.concat_ws(" ", F.sha2("text", 256), F.spark_partition_id())
     keyed, n_tasks = rows.withColumn("key", key), shuffle_partitions(rows.sparkSession)
-    chunks = batch_column(partial(_each, chunking.cut), "array<string>", F.col("text"))
-    boundaries = batch_column(partial(_each, chunking.boundaries), "array<int>", F.col("chunk"))
+    cut, scan = partial(_each, codec.chunking.cut), partial(_each, codec.chunking.boundaries)
+    chunks = batch_column(cut, "array<string>", F.col("text"))
     scanned = (
         keyed.select("key", F.posexplode(chunks).alias("number", "chunk"))
         .repartition(n_tasks, "key", "number")
-        .withColumn("boundaries", boundaries)
+        .withColumn("boundaries", batch_column(scan, "array<int>", F.col("chunk")))
         .repartition(n_tasks, "key")
         .sortWithinPartitions("key", "number")
     )
-    encode = partial(_encode_stitched, ranks, chunking)
-    encoded = map_partitions(scanned, encode, "key string, ids array<int>")
-    return keyed.join(encoded.hint("merge"), "key").select(ROW, "ids")
+    encoded = map_partitions(scanned, codec.of_scanned_chunks, f"key string, {codec.fields}")
+    return keyed.join(encoded.hint("merge"), "key").drop("key", "text")
+
+
+def _encode(docs: DataFrame, codec: _Codec, text: str) -> DataFrame:
+    rows = packed(docs, text=text_of(text))
+    is_long = F.octet_length("text") > codec.chunking.size + codec.chunking.overlap
+    results = batch_column(codec.of_single_chunks, f"struct<{codec.fields}>", F.col("text"))
+    short = rows.where(~is_long).select(ROW, results.alias("results")).select(ROW, "results.*")
+    return unpacked(short.union(_encode_in_chunks(rows.where(is_long), codec)), *short.columns[1:])
 
 
 def encode(
@@ -128,12 +155,14 @@ def encode(
     one chunk has no seams and is encoded where it lies; only longer ones are shuffled. A null or
     empty text has no ids. Rows need no id and may repeat.
     """
-    ranks = read_vocabulary(rank_file)
-    rows = packed(docs, text=text_of(text))
-    is_long = F.octet_length("text") > chunking.size + chunking.overlap
-    whole = batch_column(partial(_encode_whole, ranks, chunking), "array<int>", F.col("text"))
-    short = rows.where(~is_long).select(ROW, whole.alias("ids"))
-    return unpacked(short.union(_encode_in_chunks(rows.where(is_long), ranks, chunking)), "ids")
+    return _encode(docs, _Codec(read_vocabulary(rank_file), chunking, decodes=False), text)
+
+
+def round_trip(
+    docs: DataFrame, rank_file: str, chunking: Chunking = Chunking(), text: str = "text"
+) -> DataFrame:
+    """Like `encode`, and also add the `decoded` bytes of the ids, in the same Python worker."""
+    return _encode(docs, _Codec(read_vocabulary(rank_file), chunking, decodes=True), text)
 
 
 def _decode(ranks: bytes, ids: pa.ListArray) -> pa.Array:

@@ -1,36 +1,93 @@
-"""Byte-level BPE from a rank file: merging pre-tokens into ids, and ids back into bytes."""
+"""Byte-level BPE from a rank file: merging pre-tokens into ids, and ids back into bytes.
+
+Neighbouring parts of a pre-token are joined, lowest rank and then leftmost first, until no two form
+a token. Short pre-tokens all take these steps together, as the rows of a matrix.
+"""
 
 from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable
-from functools import lru_cache, partial
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from pairfold.llm.tasks import offsets_of
-from pairfold.llm.vocabularies import Memo, parse_ranks
+from pairfold.llm.vocabularies import parse_ranks
+
+_LONGEST_IN_MATRIX = 48
+_NO_TOKEN = np.iinfo(np.int32).max
 
-_REMEMBERED_PIECES = 500_000
+
+def _without(matrix: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The matrix with one element taken out of each row."""
+    stays = np.ones(matrix.shape, bool)
+    stays[np.arange(len(matrix)), columns] = False
+    return matrix[stays].reshape(-1, matrix.shape[1] - 1)
 
 
 class BpeModel:
+    """A vocabulary in which a token's rank is also its id."""
+
     def __init__(self, ranks: dict[bytes, int]):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a rank for every single byte")
-        self._ranks = ranks
-        self._memo = Memo(partial(map, self.merge), _REMEMBERED_PIECES)
         by_id = {rank: token for token, rank in ranks.items()}
-        self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-
-    def merge(self, pre_token: str) -> list[int]:
-        """Join neighbouring parts, lowest rank and then leftmost first, in O(n log n) time."""
-        piece, rank_of = pre_token.encode(), self._ranks.get
-        if (rank := rank_of(piece)) is not None:
-            return [rank]
-        size = len(piece)
+        self.tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+        self._ranks = ranks
+        joins = [
+            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        ]
+        pairs, joined = np.array([*sorted(joins), (np.iinfo(np.int64).max, _NO_TOKEN)]).T
+        self._pairs, self._joined = pairs.copy(), joined.astype(np.int32)
+        # The value 256 stands for the edge of a pre-token, which joins with nothing.
+        self._byte_ids = np.array([*(ranks[bytes([b])] for b in range(256)), _NO_TOKEN], np.int32)
+        self._joined_bytes = self._join(self._byte_ids[:, None], self._byte_ids)
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The token that each two tokens form, or _NO_TOKEN."""
+        pairs = left.astype(np.int64) << 32 | right
+        places = self._pairs.searchsorted(pairs)
+        return np.where(self._pairs[places] == pairs, self._joined[places], _NO_TOKEN)
+
+    def _merge_short(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """An array like `data` in which the ids of each short pre-token lie from its start on.
+
+        Every step joins one pair in each row. Rows without any leave, and the pre-tokens that are
+        as long as the rows have become come in.
+        """
+        ids = np.full(len(data), _NO_TOKEN, np.int32)
+        longest = lengths[lengths <= _LONGEST_IN_MATRIX].max(initial=0)
+        at = starts[:0]
+        parts, joins = (np.empty((0, longest + edges), np.int32) for edges in (2, 1))
+        for width in range(longest, 0, -1):
+            fresh = starts[lengths == width]
+            content = np.full((len(fresh), width + 2), 256)
+            content[:, 1:-1] = data[fresh[:, None] + np.arange(width)]
+            at = np.concatenate([at, fresh])
+            parts = np.concatenate([parts, self._byte_ids[content]])
+            joins = np.concatenate([joins, self._joined_bytes[content[:, :-1], content[:, 1:]]])
+
+            best = joins.argmin(axis=1)
+            token = joins[np.arange(len(at)), best]
+            done = token == _NO_TOKEN
+            ids[at[done, None] + np.arange(width)] = parts[done, 1:-1]
+            at, best, token = at[~done], best[~done], token[~done]
+            parts, joins = _without(parts[~done], best), _without(joins[~done], best)
+            rows = np.arange(len(at))
+            parts[rows, best] = token
+            joins[rows, best - 1] = self._join(parts[rows, best - 1], token)
+            joins[rows, best] = self._join(token, parts[rows, best + 1])
+        return ids
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        """The ids of one pre-token of any length, in O(n log n) time."""
+        size, rank_of = len(piece), self._ranks.get
         # The part that begins at i ends at ends[i]; the one that ends at i begins at starts[i].
         ends, starts = list(range(1, size + 2)), list(range(-1, size))
         pairs = [
@@ -50,21 +107,42 @@ class BpeModel:
                 heapq.heappush(pairs, (rank, start, end, ends[end]))
         return [rank_of(piece[start:end]) for start, end in enumerate(ends[:size]) if end]
 
+    def merge(self, pre_tokens: pa.Array) -> pa.LargeListArray:
+        """The ids of each pre-token. One that is a token as a whole is never taken apart."""
+        pieces = pre_tokens.cast(pa.binary())
+        lengths = pc.binary_length(pieces).to_numpy()
+        offsets = offsets_of(lengths)
+        content = pc.binary_join(pa.ListArray.from_arrays([0, len(pieces)], pieces), b"")[0]
+        whole = pc.index_in(pieces, self.tokens).fill_null(_NO_TOKEN).to_numpy()
+        starts, is_split = offsets[:-1], whole == _NO_TOKEN
+        data = np.frombuffer(content.as_py(), np.uint8)
+        ids = self._merge_short(data, starts[is_split], lengths[is_split])
+        ids[starts[~is_split]] = whole[~is_split]
+        for number in np.flatnonzero(is_split & (lengths > _LONGEST_IN_MATRIX)):
+            own = self._merge_long(pieces[number].as_py())
+            ids[starts[number] : starts[number] + len(own)] = own
+        is_id = ids != _NO_TOKEN
+        return pa.LargeListArray.from_arrays(offsets_of(is_id)[offsets], ids[is_id])
+
     def encode(self, split_texts: Iterable[list[str]]) -> pa.LargeListArray:
-        """The ids of each text, given as its pre-tokens."""
-        pieces = [pa.array(pre_tokens, pa.string()) for pre_tokens in split_texts]
-        offsets = offsets_of(np.fromiter(map(len, pieces), np.int64))
-        return self._memo.encode_texts(pa.concat_arrays(pieces).dictionary_encode(), offsets)
+        """The ids of each text, given as its pre-tokens. Each distinct one is merged once."""
+        pre_tokens, firsts = [], [0]
+        for own in split_texts:
+            pre_tokens += own
+            firsts.append(len(pre_tokens))
+        pieces = pa.array(pre_tokens, pa.string()).dictionary_encode()
+        ids = self.merge(pieces.dictionary).take(pieces.indices)
+        return pa.LargeListArray.from_arrays(ids.offsets.take(np.array(firsts)), ids.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Each list's tokens end to end, or null if it holds anything that is not a token id."""
         flat = ids.flatten()
-        is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
-        tokens = self._tokens.take(pc.if_else(is_known, flat, None))
+        is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
+        tokens = self.tokens.take(pc.if_else(is_known, flat, None))
         offsets = offsets_of(ids.value_lengths().to_numpy())
         return pc.binary_join(pa.LargeListArray.from_arrays(offsets, tokens), b"")
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=2)
 def bpe_model(rank_file: bytes) -> BpeModel:
     return BpeModel(parse_ranks(rank_file))

@@ -158,9 +158,9 @@ def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode each document, and report digests of its ids and of the decoded bytes."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     ids = F.col("ids")
-    return bpe.encode(docs, RANK_FILE).select(
+    return bpe.round_trip(docs, RANK_FILE).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decoded(ids, RANK_FILE), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
