@@ -55,15 +55,14 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no ids. Repeated rows get a position each, and further columns are dropped.
     """
     numbered = mixing.number_as_stored(docs.select("doc_id", "lang", "source", "text"))
-    ids = F.col("ids")
-    return bpe.encode(numbered, RANK_FILE).select(
+    return bpe.round_trip(numbered, RANK_FILE).select(
         "doc_id",
         "lang",
         "source",
         "position",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        (bpe.decoded(ids, RANK_FILE) == text_of("text").cast("binary")).alias("round_trips"),
-        ids,
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        (F.col("decoded") == text_of("text").cast("binary")).alias("round_trips"),
+        "ids",
     )
 
 
