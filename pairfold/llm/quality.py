@@ -18,14 +18,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
-import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column
+from pairfold.llm.bpe_model import bpe_model
 from pairfold.llm.frames import packed, text_of, unpacked
 from pairfold.llm.tasks import batch_column, offsets_of
-from pairfold.llm.vocabularies import SPLIT_PATTERN, Memo, parse_ranks, read_vocabulary
+from pairfold.llm.vocabularies import ID_LISTS, SPLIT_PATTERN, Memo, read_vocabulary
 from pairfold.llm.words import Words, owners, run_totals, tuple_codes
 
 
@@ -67,7 +67,7 @@ MAX_REPEAT_PERCENT = 50
 _SCRIPTS = [OTHER_SCRIPT, *(name for name in BANDS if name.istitle() and name != OTHER_SCRIPT)]
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
-_REMEMBERED_WORDS = 250_000
+_REMEMBERED_BYTES = 3 << 20
 
 _COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _FERTILITY = "chars_per_token", "byte_share", "entropy", "collision_entropy"
@@ -85,22 +85,30 @@ class _Vocabulary:
     is_byte: np.ndarray
 
 
-@lru_cache(maxsize=4)
-def _vocabulary(file: str, content: bytes) -> _Vocabulary:
-    if file.endswith(".model"):
-        model = sentencepiece.SentencePieceProcessor(model_proto=content)
-        is_byte = np.array([model.is_byte(token) for token in range(model.vocab_size())])
-        return _Vocabulary(Memo(partial(model.encode, num_threads=1), _REMEMBERED_WORDS), is_byte)
-    ranks = parse_ranks(content)
-    model = tiktoken.Encoding(file, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    is_byte = np.zeros(model.n_vocab, bool)
-    for token, rank in ranks.items():
-        is_byte[rank] = token.decode(errors="ignore").encode() != token
+def _piece_vocabulary(content: bytes) -> _Vocabulary:
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def encode(words: list[str]) -> pa.LargeListArray:
+        return pa.array(model.encode(words, num_threads=1), ID_LISTS)
+
+    is_byte = [model.is_byte(token) for token in range(model.vocab_size())]
+    return _Vocabulary(Memo(encode, _REMEMBERED_BYTES), np.array(is_byte))
+
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [model.encode_ordinary(f" {word}") for word in words]
+def _rank_vocabulary(content: bytes) -> _Vocabulary:
+    model, split = bpe_model(content), regex.compile(SPLIT_PATTERN).findall
 
-    return _Vocabulary(Memo(encode, _REMEMBERED_WORDS), is_byte)
+    def encode(words: list[str]) -> pa.LargeListArray:
+        return model.encode(split(f" {word}") for word in words)
+
+    tokens = model.tokens.fill_null(b"").to_pylist()
+    is_byte = [token.decode(errors="ignore").encode() != token for token in tokens]
+    return _Vocabulary(Memo(encode, _REMEMBERED_BYTES), np.array(is_byte))
+
+
+@lru_cache(maxsize=4)
+def _vocabulary(file: str, content: bytes) -> _Vocabulary:
+    return _piece_vocabulary(content) if file.endswith(".model") else _rank_vocabulary(content)
 
 
 @cache
@@ -117,7 +125,8 @@ def _script_table() -> np.ndarray:
 
 def _scripts(words: Words, lengths: np.ndarray) -> pa.Array:
     """The script of most of each text's words, by length. Texts without letters count as Latin."""
-    points = np.frombuffer("".join(words.distinct.to_pylist()).encode("utf-32-le"), "<u4")
+    letters = "".join(words.distinct.to_numpy(zero_copy_only=False))
+    points = np.frombuffer(letters.encode("utf-32-le"), "<u4")
     of_word = np.maximum.reduceat(_script_table()[points], offsets_of(lengths)[:-1])
     width, n_texts = len(_SCRIPTS) + 1, len(words.offsets) - 1
     cells = owners(words.offsets) * width + of_word[words.codes]

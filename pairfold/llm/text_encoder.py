@@ -9,7 +9,6 @@ from __future__ import annotations
 import json
 import re
 import string
-from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -17,9 +16,9 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from pairfold.llm.tasks import offsets_of
-from pairfold.llm.vocabularies import Memo
+from pairfold.llm.vocabularies import ID_LISTS, Memo
 
-_REMEMBERED_PIECES = 650_000
+_REMEMBERED_BYTES = 8 << 20
 
 # A pre-token ends wherever ASCII text steps down in this order.
 _DESCENDING = string.ascii_letters + string.digits, string.punctuation, string.whitespace
@@ -34,7 +33,7 @@ _BEGINS_VISIBLE = bytes(byte > 0x20 and byte not in _WHITE_SPACE_LEADS for byte
 # bytes stand for themselves and the others are spelled with the characters from U+0100 on.
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-_SPELLING = {byte: 0x100 + place for place, byte in enumerate(_UNPRINTABLE)}
+_SPELLING = [0x100 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
 
 
 def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -73,25 +72,26 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._may_cut = _may_be_cut(json.loads(definition))
-        self._memo = Memo(self._encode_pieces, _REMEMBERED_PIECES)
+        self._memo = Memo(self._encode_pieces, _REMEMBERED_BYTES)
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def _encode_text(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_pieces(self, pieces: list[str]) -> Iterator[list[int]]:
-        tokenize = self._tokenizer.model.tokenize
-        for piece in pieces:
-            if _PLAIN_WORD.fullmatch(piece):
-                spelled = piece.encode().decode("latin-1").translate(_SPELLING)
-                yield [token.id for token in tokenize(spelled)]
-            else:
-                yield self._encode_text(piece)
+    def _encode_piece(self, piece: str) -> list[int]:
+        if not _PLAIN_WORD.fullmatch(piece):
+            return self._encode_text(piece)
+        spelled = piece.encode().decode("latin-1").translate(_SPELLING)
+        return [token.id for token in self._model.tokenize(spelled)]
+
+    def _encode_pieces(self, pieces: list[str]) -> pa.LargeListArray:
+        return pa.array(map(self._encode_piece, pieces), ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         if not self._may_cut:
-            return pa.array(map(self._encode_text, texts.to_pylist()), pa.large_list(pa.int32()))
+            return pa.array(map(self._encode_text, texts.to_pylist()), ID_LISTS)
         pieces, offsets = _cut(texts)
         return self._memo.encode_texts(pieces.dictionary_encode(), offsets)
 

@@ -4,20 +4,17 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-
-from pairfold.llm.tasks import offsets_of
+import pyarrow.compute as pc
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How text is split into pre-tokens for the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_LONGEST_REMEMBERED = 32
+ID_LISTS = pa.large_list(pa.int32())
 
 
 def read_vocabulary(file: str) -> bytes:
@@ -35,32 +32,41 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 
 
 class Memo:
-    """Encodes pieces of text, and remembers the ids of a bounded number of short ones.
+    """Encodes pieces of text, and remembers the ids of about `max_bytes` of them.
 
-    When it is full, it forgets the latest quarter, since frequent pieces tend to be met early.
+    When it is full, it keeps those that the most batches have asked for.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], capacity: int):
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, pieces: pa.DictionaryArray) -> pa.LargeListArray:
-        """The ids of each piece."""
-        distinct = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(missing, self._encode([distinct[i] for i in missing])):
-            found[i] = array("i", ids).tobytes()
-            if len(distinct[i]) <= _LONGEST_REMEMBERED:
-                self._known[distinct[i]] = found[i]
-        if len(self._known) > self._capacity:
-            for _ in range(len(self._known) - self._capacity * 3 // 4):
-                self._known.popitem()
-        ids = np.frombuffer(b"".join(found), np.int32)
-        offsets = offsets_of(np.fromiter(map(len, found), np.int64, len(found))) // ids.itemsize
-        return pa.LargeListArray.from_arrays(offsets, ids).take(pieces.indices)
+    def __init__(self, encode: Callable[[list[str]], pa.LargeListArray], max_bytes: int):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._pieces, self._ids = pa.array([], pa.large_string()), pa.array([], ID_LISTS)
+        self._uses = np.zeros(0, np.int32)
+
+    def _places(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of these pieces is remembered. New ones are encoded and added."""
+        # Searching the remembered pieces among the given ones needs the smaller hash table.
+        met = pc.index_in(self._pieces, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        new_ids = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+        self._pieces = pa.concat_arrays([self._pieces, new])
+        self._ids = pa.concat_arrays([self._ids, new_ids])
+        self._uses = np.pad(self._uses + (met >= 0), (0, len(new)))
+        return places
+
+    def _forget_rare(self) -> None:
+        sizes = pc.binary_length(self._pieces).to_numpy()
+        if sizes.sum() > self._max_bytes:
+            by_use = np.argsort(-self._uses, kind="stable")
+            kept = by_use[np.cumsum(sizes[by_use]) <= self._max_bytes * 3 // 4]
+            self._pieces, self._ids = self._pieces.take(kept), self._ids.take(kept)
+            self._uses = (self._uses[kept] + 1) // 2
 
     def encode_texts(self, pieces: pa.DictionaryArray, offsets: np.ndarray) -> pa.LargeListArray:
         """The ids of each text, where text i is made of the pieces from `offsets[i]` on."""
-        ids = self.encode(pieces)
+        places = self._places(pieces.dictionary.cast(pa.large_string()))
+        ids = self._ids.take(places[pieces.indices.to_numpy()])
+        self._forget_rare()
         return pa.LargeListArray.from_arrays(ids.offsets.take(offsets), ids.values)

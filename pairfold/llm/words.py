@@ -22,13 +22,19 @@ def run_totals(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def _renumbered(codes: np.ndarray) -> np.ndarray:
+    return np.unique(codes, return_inverse=True)[1]
+
+
 def tuple_codes(places: Iterable[np.ndarray]) -> np.ndarray:
     """Number the distinct tuples of parallel arrays of 32-bit codes, exactly and without gaps."""
     codes, *others = places
     for other in others:
-        pairs = pa.array(codes.astype(np.int64) << 32 | other)
-        codes = pairs.dictionary_encode().indices.to_numpy()
-    return codes
+        radix = int(other.max(initial=0)) + 1
+        if (int(codes.max(initial=0)) + 1) * radix >= 1 << 63:
+            codes = _renumbered(codes)
+        codes = codes.astype(np.int64) * radix + other
+    return _renumbered(codes)
 
 
 @dataclass(frozen=True)
