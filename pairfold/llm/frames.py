@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,8 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column
-from pairfold.operators.lookup import Lookup, look_up
-from pairfold.runtime.workspace import Measured
 
 ROW = "row"
 
@@ -46,15 +43,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """A many-to-one join that spreads hot keys, for tables that grow with the corpus.
-
-    Nothing is broadcast. `rows` is read twice, so it should be stored or cheap.
-    """
-    unbounded = Measured(table, sys.maxsize, sys.maxsize)
-    return look_up(rows, Lookup(unbounded, {key: F.col(key)}, how))
-
-
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each step's shuffle files as soon as the step's result is stored."""

@@ -7,7 +7,8 @@
 4. Within each group, pairs are verified on their signatures and confirmed on their full sets.
 5. Large-star and small-star steps turn the confirmed links into components.
 
-Every step is stored in the shared checkpoint folder, and no table is broadcast or collected.
+Every step is stored in the shared checkpoint folder. Only the totals of a bounded number of hot keys
+are ever broadcast or collected.
 """
 
 from __future__ import annotations
@@ -16,70 +17,75 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column
-from pairfold.llm.frames import (
-    ROW,
-    document_key,
-    packed,
-    salted_join,
-    short_lived_shuffles,
-    text_of,
-    unpacked,
-)
+from pairfold.llm.frames import ROW, document_key, packed, short_lived_shuffles, text_of, unpacked
 from pairfold.llm.minhash import SKETCH_TYPE, MinHash
+from pairfold.llm.skew import salted_join, with_group_totals
 from pairfold.llm.star_components import connected_components
 from pairfold.llm.tasks import batch_column
 from pairfold.llm.tiles import confirmed_edges
-from pairfold.runtime.workspace import materialize_as_table
+from pairfold.runtime.workspace import Measured, materialize_as_table
 
 BLOCK_SHINGLES = 1 << 18
 
 
-def _stored(frame: DataFrame) -> DataFrame:
-    return materialize_as_table(frame).frame
-
-
 def _key(doc_id: str, text: str) -> Column:
     return document_key(column(doc_id), F.xxhash64(text_of(text)))
 
 
 def _with_roots(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
+    """Add the column `name`: the smallest node that the edges connect each `node` to."""
     roots = nodes.join(connected_components(edges).hint("merge"), "node", "left")
-    return _stored(roots.withColumn(name, F.coalesce("root", "node")).drop("root"))
+    return roots.withColumn(name, F.coalesce("root", "node")).drop("root")
+
+
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """The sketch with the smallest key for each set that is not empty, numbered as `node`."""
+    first_copy = F.min(F.struct("key", "n_shingles", "buckets")).alias("copy")
+    sets = sketches.where(F.col("digest").isNotNull()).groupBy("digest").agg(first_copy)
+    return sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copy.*")
 
 
-def _useful_buckets(nodes: DataFrame, scheme: MinHash) -> DataFrame:
+def _useful_buckets(sets: Measured, scheme: MinHash) -> DataFrame:
     """For each node that may have a link: its least crowded `buckets`, and their lowest nodes.
 
     Two linked nodes share at least t buckets. The least crowded of these is among the t - 1 most
     crowded buckets of neither node, so both can drop those.
     """
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("hub"))
-    ranked = F.sort_array(F.collect_list(F.struct("size", "bucket", "hub"))).alias("ranked")
+    members = sets.frame.select("node", F.explode("buckets").alias("bucket"))
+    n_members = sets.n_rows * scheme.n_bands
+    ranked = F.sort_array(F.collect_list(F.struct("size", "bucket", "lowest"))).alias("ranked")
     useful = F.slice("ranked", 1, F.size("ranked") - (scheme.min_shared_bands - 1))
     return (
-        salted_join(members, sizes.where("size > 1"), "bucket")
+        with_group_totals(members, n_members, "bucket", size=F.count("*"), lowest=F.min("node"))
+        .where("size > 1")
         .groupBy("node")
         .agg(ranked)
         .where(F.size("ranked") >= scheme.min_shared_bands)
-        .select("node", useful["bucket"], F.array_distinct(useful["hub"]))
-        .toDF("node", "buckets", "hubs")
+        .select("node", useful["bucket"], F.array_distinct(useful["lowest"]))
+        .toDF("node", "buckets", "lowest")
     )
 
 
 def _candidates(
-    nodes: DataFrame, texts: DataFrame, scheme: MinHash, block_shingles: int
+    sets: Measured, texts: DataFrame, scheme: MinHash, block_shingles: int
 ) -> DataFrame:
-    useful = _stored(_useful_buckets(nodes, scheme))
+    """The texts that may have a link, with their `group`. From here on, a node is a text's key."""
+    useful = materialize_as_table(_useful_buckets(sets, scheme)).frame
     # A text's signature takes about as much memory as that many shingles.
     weight = (F.col("n_shingles") + scheme.n_bands).alias("weight")
-    weighed = useful.drop("hubs").join(nodes.select("node", "key", weight).hint("merge"), "node")
-    grouped = _with_roots(weighed, useful.select("node", F.explode("hubs")), "group")
-    sizes = grouped.groupBy("group").agg(
-        F.count("*").alias("n_members"), F.ceil(F.sum("weight") / block_shingles).alias("n_blocks")
+    weights = sets.frame.select("node", "key", weight).hint("merge")
+    weighed = useful.drop("lowest").join(weights, "node")
+    in_buckets = useful.select("node", F.explode("lowest"))
+    grouped = materialize_as_table(_with_roots(weighed, in_buckets, "group"))
+    totals = {"n_members": F.count("*"), "group_weight": F.sum("weight")}
+    members = (
+        with_group_totals(grouped.frame, grouped.n_rows, "group", **totals)
+        .where("n_members > 1")
+        .withColumn("n_blocks", F.ceil(F.col("group_weight") / block_shingles))
+        .drop("node", "group_weight")
     )
-    members = salted_join(grouped, sizes.where("n_members > 1"), "group")
-    return _one_per_key(texts, F.col("key")).join(members.hint("merge"), "key").drop("key")
+    with_texts = _one_per_key(texts, F.col("key")).join(members.hint("merge"), "key")
+    return with_texts.withColumnRenamed("key", "node")
 
 
 def _one_per_key(rows: DataFrame, order: Column) -> DataFrame:
@@ -90,26 +96,20 @@ def _one_per_key(rows: DataFrame, order: Column) -> DataFrame:
 
 def _components(
     docs: DataFrame, scheme: MinHash, block_shingles: int, text: str, doc_id: str
-) -> DataFrame:
-    """For each row: its `key`, `n_shingles`, and the `first` key of its component."""
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's `key`, `n_shingles` and `digest`, and a table of the digests that are not null.
+
+    In that table, `node` is the smallest key with the digest and `first` that of its component.
+    """
     texts = docs.select(_key(doc_id, text).alias("key"), text_of(text).alias("text"))
-    sketch = batch_column(scheme.sketch, SKETCH_TYPE, F.col("text"))
+    sketch = batch_column(scheme.sketch, SKETCH_TYPE, F.col("text")).alias("sketch")
     with short_lived_shuffles(docs.sparkSession):
-        sketches = _stored(texts.select("key", sketch.alias("sketch")).select("key", "sketch.*"))
-        first_copies = (
-            sketches.where(F.col("digest").isNotNull())
-            .groupBy("digest")
-            .agg(F.min(F.struct("key", "n_shingles", "buckets")).alias("copy"))
-        )
-        node = F.monotonically_increasing_id().alias("node")
-        nodes = _stored(first_copies.select(node, "digest", "copy.*"))
-        candidates = _candidates(nodes, texts, scheme, block_shingles)
+        sketches = materialize_as_table(texts.select("key", sketch).select("key", "sketch.*")).frame
+        sets = materialize_as_table(_distinct_sets(sketches))
+        candidates = _candidates(sets, texts, scheme, block_shingles)
         edges = confirmed_edges(candidates, scheme, block_shingles)
-        sets = _with_roots(nodes.select("node", "digest", "key"), edges, "component")
-    firsts = sets.groupBy("component").agg(F.min("key").alias("first"))
-    by_digest = salted_join(sets, firsts, "component").select("digest", "first")
-    rows = salted_join(sketches.drop("buckets"), by_digest, "digest", "left")
-    return rows.select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+        nodes = sets.frame.select(F.col("key").alias("node"), "digest")
+        return sketches.drop("buckets"), _with_roots(nodes, edges, "first")
 
 
 def near_duplicate_groups(
@@ -127,8 +127,9 @@ def near_duplicate_groups(
     A text without words, or a null one, is linked with nothing. Rows with the same id are judged
     each by its own text. A null id counts as larger than all others. Other columns are ignored.
     """
-    own, first = F.col("key.id"), F.col("first.id")
-    return _components(docs, scheme, block_shingles, text, doc_id).select(
+    rows, sets = _components(docs, scheme, block_shingles, text, doc_id)
+    own, first = F.col("key.id"), F.coalesce("first", "key")["id"]
+    return salted_join(rows, sets.drop("node"), "digest", "left").select(
         own.alias("doc_id"),
         "n_shingles",
         first.alias("component_id"),
@@ -148,7 +149,8 @@ def drop_near_duplicates(
     It is the row with the smallest id; a hash of the row decides among several. Rows without words
     all stay, except that those with the same id and text count as one.
     """
-    rows = _components(docs, scheme, block_shingles, text, doc_id)
-    winners = rows.where(F.col("key") == F.col("first")).select("key").distinct()
+    rows, sets = _components(docs, scheme, block_shingles, text, doc_id)
+    wordless = rows.where(F.col("digest").isNull()).select("key").distinct()
+    winners = wordless.union(sets.where(F.col("node") == F.col("first")).select("node"))
     distinct = _one_per_key(packed(docs, key=_key(doc_id, text)), F.xxhash64(F.to_json(ROW)))
     return unpacked(distinct.join(winners.hint("merge"), "key", "left_semi"))

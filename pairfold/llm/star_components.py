@@ -2,53 +2,82 @@
 
 After Kiveris, Lattanzi, Mirrokni, Rastogi and Vassilvitskii, "Connected components in MapReduce and
 beyond", 2014. An edge is a row (`node`, `root`) with node > root. Both steps keep the graph's
-components, never add to the number of edges, and end in one star per component. Neighbours are only
-ever aggregated to their minimum and joined with salt, so a node may have any number of them.
+components and move its edges towards smaller nodes, until each component is one star.
+
+A hub is a node with more edges than one task should get. Its lowest neighbour is aggregated
+beforehand and broadcast, so its edges need not meet and are spread over all tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pairfold.llm.frames import salted_join
-from pairfold.runtime.workspace import materialize_as_table
+from pairfold.functions.columns import literal_array
+from pairfold.llm.skew import even_pieces
+from pairfold.runtime.workspace import Measured, materialize_as_table, measure
 
+_LEAST_HUB_EDGES = 32
 
-def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root")).toDF(key, "lowest")
 
+def _from_both_ends(edges: DataFrame) -> DataFrame:
+    def seen_from(centre: str, other: str) -> Column:
+        return F.struct(F.col(centre).alias("centre"), F.col(other).alias("other"))
 
-def large_star(edges: DataFrame) -> DataFrame:
-    """Each node hands its larger neighbours to the lowest of itself and its neighbours."""
-    joined = salted_join(edges, _lowest_neighbours(edges, "root"), "root", "left")
-    return joined.select("node", F.coalesce("lowest", "root").alias("root"))
+    return edges.select(F.inline(F.array(seen_from("node", "root"), seen_from("root", "node"))))
 
 
-def small_star(edges: DataFrame) -> DataFrame:
-    """Each node hands itself and its smaller neighbours to the lowest of them."""
-    joined = salted_join(edges, _lowest_neighbours(edges, "node"), "node")
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return joined.select(moved.alias("node"), F.col("lowest").alias("root")).distinct()
+def _inspect(edges: Measured) -> tuple[bool, DataFrame]:
+    """Whether the edges form stars, and each hub (`centre`) with its lowest neighbour.
+
+    There are fewer than twice as many hubs as even pieces, whatever the size of the graph.
+    """
+    spark = edges.frame.sparkSession
+    most_edges = max(edges.n_rows / even_pieces(spark), _LEAST_HUB_EDGES)
+    lowest, degree = F.min("other").alias("hub_lowest"), F.count("*").alias("degree")
+    nodes = _from_both_ends(edges.frame).groupBy("centre").agg(lowest, degree)
+    hub = F.when(F.col("degree") > most_edges, F.struct("centre", "hub_lowest"))
+    is_unsettled = F.expr("hub_lowest < centre AND degree > 1")
+    summary = nodes.agg(F.count_if(is_unsettled), F.collect_list(hub).alias("hubs"))
+    n_unsettled, hubs = summary.first()
+    hub_type = summary.schema["hubs"].dataType.elementType.simpleString()
+    listed = literal_array([row.asDict(recursive=True) for row in hubs], hub_type)
+    return not n_unsettled, F.broadcast(spark.range(1, numPartitions=1).select(F.inline(listed)))
+
 
+def _with_lowest(neighbours: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add `lowest`: the smallest of each row's `centre` and that centre's neighbours."""
+    salt = F.when(F.col("hub_lowest").isNotNull(), F.xxhash64("other", F.spark_partition_id()))
+    nearby = F.min("other").over(Window.partitionBy("centre", "salt"))
+    salted = neighbours.join(hubs, "centre", "left").withColumn("salt", salt)
+    return salted.withColumn("lowest", F.least("centre", "hub_lowest", nearby))
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_larger", "end"))
-    nodes = ends.groupBy("end").agg(F.max("is_larger").alias("is_larger"), F.count("*").alias("n"))
-    return not nodes.where("is_larger = 1 AND n > 1").count()
+
+def _large_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each node hands its larger neighbours to the lowest of itself and its neighbours."""
+    larger = _with_lowest(_from_both_ends(edges), hubs).where("other > centre")
+    return larger.select("other", "lowest").toDF("node", "root")
+
+
+def _small_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each node hands itself and its smaller neighbours to the lowest of them."""
+    smaller = _with_lowest(edges.toDF("centre", "other"), hubs)
+    handed = smaller.select(F.explode(F.array("centre", "other")), "lowest").toDF("node", "root")
+    return handed.where("node != root").distinct()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each `node` to `root`, the smallest node it reaches. Roots themselves get no row.
 
-    `edges` has two columns. Their order, repeated edges, loops and edges with a null do not matter.
-    Every step is stored in the shared checkpoint folder, so a lost executor costs only that step.
+    `edges` has two columns and is read more than once. The order of the columns, repeated edges,
+    loops and edges with a null do not matter. Every pair of steps is stored in the shared
+    checkpoint folder, so a lost executor costs only those two.
     """
     ends = edges.toDF("one", "other").where("one != other")
-    ordered = ends.select(F.greatest("one", "other"), F.least("one", "other")).toDF("node", "root")
-    edges = materialize_as_table(ordered.distinct()).frame
-    while not _are_stars(edges):
-        for step in (large_star, small_star):
-            edges = materialize_as_table(step(edges)).frame
-    return edges
+    ordered = ends.select(F.greatest("one", "other"), F.least("one", "other"))
+    current = measure(ordered.toDF("node", "root"))
+    while True:
+        are_stars, hubs = _inspect(current)
+        if are_stars:
+            return current.frame
+        current = materialize_as_table(_small_star(_large_star(current.frame, hubs), hubs))

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pairfold.llm.frames import salted_join
 from pairfold.llm.minhash import MinHash
+from pairfold.llm.skew import salted_join
 from pairfold.llm.tasks import Batches, Record, map_partitions, records
 from pairfold.runtime.session import shuffle_partitions
 from pairfold.runtime.workspace import materialize_as_table
@@ -31,10 +31,12 @@ _ANCHORS = 16
 def _connect_tiles(scheme: MinHash, batches: Batches) -> Iterator[Record]:
     for _, rows in groupby(records(batches), itemgetter(*_TILE)):
         labels, texts = zip(*map(itemgetter("label", "text"), rows))
-        merged = scheme.connect(pa.array(texts, pa.large_string()), np.array(labels))
-        for node, label in dict(zip(labels, merged.tolist())).items():
-            if node != label:
-                yield {"node": node, "label": label}
+        firsts = {}
+        groups = [firsts.setdefault(tuple(label.values()), i) for i, label in enumerate(labels)]
+        merged = scheme.connect(pa.array(texts, pa.large_string()), np.array(groups))
+        for first in firsts.values():
+            if merged[first] != first:
+                yield {"node": labels[first], "label": labels[merged[first]]}
 
 
 def _connect(tiled: DataFrame, scheme: MinHash, *first: Column) -> DataFrame:
@@ -44,7 +46,8 @@ def _connect(tiled: DataFrame, scheme: MinHash, *first: Column) -> DataFrame:
         .sortWithinPartitions(*_TILE, *first, "label")
         .select(*_TILE, "label", "text")
     )
-    edges = map_partitions(ordered, partial(_connect_tiles, scheme), "node bigint, label bigint")
+    key = tiled.schema["label"].dataType.simpleString()
+    edges = map_partitions(ordered, partial(_connect_tiles, scheme), f"node {key}, label {key}")
     return materialize_as_table(edges).frame
 
 
@@ -98,8 +101,8 @@ def _across_blocks(members: DataFrame, plans: DataFrame, scheme: MinHash) -> Dat
 def confirmed_edges(candidates: DataFrame, scheme: MinHash, block_shingles: int) -> DataFrame:
     """Edges that connect exactly the texts that links connect within their `group`.
 
-    A candidate has a `node`, its `text`, `weight` and `buckets`, and its group's `n_members` and
-    `n_blocks`. A group whose rest fills more blocks than there are bands is a sprawl of loosely
+    A candidate has a struct `node`, its `text`, `weight` and `buckets`, and its group's `n_members`
+    and `n_blocks`. A group whose rest fills more blocks than there are bands is a sprawl of loosely
     related texts, for which tiling each bucket moves less data than tiling the group.
     """
     stored = materialize_as_table(candidates, n_in_large=F.count_if(F.col("n_blocks") > 1))

@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column
-from pairfold.llm.frames import document_key, salted_join, text_of
+from pairfold.llm.frames import document_key, text_of
 from pairfold.llm.ranges import Ranges
 from pairfold.llm.shards import MAX_FILE_BYTES, Shards, open_file, rolled, write_file
+from pairfold.llm.skew import salted_join
 from pairfold.llm.tasks import Batches, Record, map_partitions, records
 from pairfold.llm.warc_records import Capture, info_record, page_record, read_pages
 from pairfold.runtime.workspace import materialize_as_table
