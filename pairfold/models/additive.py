@@ -156,6 +156,7 @@ def _advance(state: DataFrame, step: float, carry: float) -> DataFrame:
     direction_image = f"(image + {carry:.17e} * direction_image)"
     return state.selectExpr(
         "node",
+        "n_salts",
         "diagonal",
         f"residual - {step:.17e} * {direction_image} AS residual",
         f"effect + {step:.17e} * {direction} AS effect",
