@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pairfold.roles import ENTITY, FOLD, MIRRORED, Roles
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import scratch_folder
 from pairfold.screen import CELL_LINE_KEY, DRUG_KEY
-from pairfold.sources.csv_input import read_combinations_csv, read_features_csv
+from pairfold.sources.csv_input import infer_csv_kinds, read_combinations_csv, read_features_csv
 from pairfold.sources.line_tables import restore_csv_files
 from pairfold.sources.tables import read_table
 
@@ -23,6 +23,7 @@ from pairfold.sources.tables import read_table
 FILE_ROLES = Roles("drug a smiles", "drug b smiles", "cell line name", SYNERGY)
 FILE_DOSES = {"dose.a": "dose_a", "dose.b": "dose_b"}
 RESULT_NAMES = dict(zip(FILE_ROLES.ids, IDS)) | FILE_DOSES
+LINE_TABLES = "combination_lines", "drug_feature_lines", "cell_line_feature_lines"
 
 
 def _restore(spark: SparkSession, data_dir: str, folder: str, table: str) -> str:
@@ -113,11 +114,55 @@ SCAN_CELL_LINE_FEATURES_SQL = sql.statement(
 )
 
 
+def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kind of data in each column of the three CSV inputs, and its values counted by kind."""
+    folder = scratch_folder(spark)
+
+    def kinds(table: str) -> DataFrame:
+        found = infer_csv_kinds(spark, _restore(spark, data_dir, folder, table))
+        return found.select(F.lit(table).alias("source"), "*")
+
+    return reduce(DataFrame.union, in_parallel(spark, *(partial(kinds, t) for t in LINE_TABLES)))
+
+
+_CELLS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS source, pos, column_name, fields IS NOT NULL AS found, fields[pos] AS v
+        FROM (SELECT DISTINCT generate_subscripts(raw, 1)::INT AS pos, unnest(raw) AS column_name
+              FROM {table}_split WHERE line_no = 1)
+        LEFT JOIN {table}_accepted ON true"""
+    for table in LINE_TABLES
+)
+INFER_CSV_TYPES_SQL = sql.statement(
+    *(_accepted_sql(table, "IS NULL") for table in LINE_TABLES),
+    rf"""kinds AS (
+        SELECT source, pos, column_name, CASE
+            WHEN NOT found THEN 'none' WHEN v IS NULL THEN 'null'
+            WHEN lower(v) IN ('true', 'false') THEN 'boolean'
+            WHEN regexp_full_match(v, ' *[+-]?\d+ *') AND try_cast(v AS BIGINT) IS NOT NULL
+                THEN 'integer'
+            WHEN regexp_full_match(v, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') THEN 'decimal'
+            ELSE 'text' END AS k
+        FROM ({_CELLS}))""",
+    """counts AS (
+        SELECT source, pos, column_name, count(*) FILTER (k = 'null') AS n_null,
+            count(*) FILTER (k = 'boolean') AS n_boolean,
+            count(*) FILTER (k = 'integer') AS n_integer,
+            count(*) FILTER (k = 'decimal') AS n_decimal, count(*) FILTER (k = 'text') AS n_text
+        FROM kinds GROUP BY ALL)""",
+    """SELECT source, pos, column_name, CASE
+            WHEN n_boolean + n_integer + n_decimal + n_text = 0 THEN 'decimal'
+            WHEN n_integer + n_decimal + n_text = 0 THEN 'boolean'
+            WHEN n_boolean + n_decimal + n_text = 0 THEN 'integer'
+            WHEN n_boolean + n_text = 0 THEN 'decimal' ELSE 'text' END AS kind,
+        n_null, n_boolean, n_integer, n_decimal, n_text
+       FROM counts""",
+)
+
+
 def _run_command_line(spark: SparkSession, data_dir: str, *arguments: str) -> DataFrame:
     folder = scratch_folder(spark)
-    tables = "combination_lines", "drug_feature_lines", "cell_line_feature_lines"
     combinations, drugs, cell_lines = in_parallel(
-        spark, *(partial(_restore, spark, data_dir, folder, table) for table in tables)
+        spark, *(partial(_restore, spark, data_dir, folder, table) for table in LINE_TABLES)
     )
     prepared = cli.run(
         spark,
@@ -139,8 +184,8 @@ def _run_command_line(spark: SparkSession, data_dir: str, *arguments: str) -> Da
             *FILE_DOSES,
         ],
     )
-    rows = prepared.matrix.attach_vector(prepared.rows()).withColumnsRenamed(RESULT_NAMES)
-    return rows.select(FOLD, MIRRORED, *IDS, SYNERGY, *FILE_DOSES.values(), "features")
+    rows = prepared.feature_vectors([FOLD, MIRRORED, *FILE_ROLES.names, *FILE_DOSES])
+    return rows.withColumnsRenamed(RESULT_NAMES)
 
 
 def prepare_folds_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

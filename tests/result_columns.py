@@ -62,6 +62,10 @@ RESULT_COLUMNS = {
         "source string, pos int, column_name string, kind string, n_null bigint, "
         "n_boolean bigint, n_integer bigint, n_decimal bigint, n_text bigint"
     ),
+    "infer_csv_types": (
+        "source string, pos int, column_name string, kind string, n_null bigint, n_boolean bigint, "
+        "n_integer bigint, n_decimal bigint, n_text bigint"
+    ),
     "keep_known_entities": (
         "row_no bigint, drug_a_id string, drug_b_id string, cell_line_id string, synergy double, "
         "dose_a double, dose_b double, batch_id bigint, measured_at timestamp_ntz, note string"
@@ -131,6 +135,7 @@ RESULT_COLUMNS = {
         "n_archived bigint"
     ),
     "repair_archived_folds": "row_no bigint, fold int, action string",
+    "repair_archived_folds": "row_no bigint, fold int, action string",
     "repeated_random_kfold": "seed int, row_no bigint, fold int",
     "rerun_into_used_folder": (
         "row_no bigint, fold int, drug_a_id string, drug_b_id string, cell_line_id string, "

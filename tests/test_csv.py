@@ -19,8 +19,9 @@ from pairfold import (
     cli,
     prepare_from_files,
 )
+from pairfold.plans.from_files import read_screen
 from pairfold.runtime import storage
-from pairfold.sources.csv_input import read_combinations_csv, read_features_csv
+from pairfold.sources.csv_input import infer_csv_kinds, read_combinations_csv, read_features_csv
 from pairfold.sources.fold_csv import read_fold_csv, read_numbered_csv, write_fold_csv
 from pairfold.sources.line_tables import restore_csv_files
 from tests.support import INF, NAN, bag, frame, read_csv_file, session_setting
@@ -108,7 +109,7 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, multi_line
         scan = read_combinations_csv(spark, str(tmp_path), ROLES, multi_line=multi_line)
     assert bag(scan.records) == {("p", "q", "r", 1.0, "n"): 80}
     assert bag(scan.rejected.select("line", "reason")) == {
-        (HEADER, "not a number"): 78,
+        (HEADER, "not a number"): 2 * (lines.count(HEADER) - 1),
         (lines[4], "extra fields"): 80,
         (lines[5], "unbalanced quotes"): 80,
         (lines[6], "unbalanced quotes"): 80,
@@ -123,8 +124,8 @@ def test_a_record_of_several_lines_is_read_or_rejected_as_a_whole(spark, tmp_pat
     others = ['p,q,r,2,5" plate', 'p,"never closed', "p,q,r,3,n"]
     path = write_lines(tmp_path / "in.csv", HEADER, *note, *others, end="\r\n")
     with session_setting(spark, "spark.sql.files.maxPartitionBytes", 100):
-        strict = read_combinations_csv(spark, path, ROLES)
-        joined = read_combinations_csv(spark, path, ROLES, multi_line=True)
+        strict = read_combinations_csv(spark, path, ROLES, multi_line=False)
+        joined = read_combinations_csv(spark, path, ROLES)
     plain = [("p", "q", "r", 2.0, '5" plate'), ("p", "q", "r", 3.0, "n")]
     assert bag(strict.records) == bag(plain)
     assert bag(strict.rejected.select("line")) == bag(zip([*filter(None, note), others[1]]))
@@ -289,3 +290,36 @@ def test_a_schema_gives_integer_ids_and_boolean_features(spark, tmp_path):
     assert bag(rejected) == bag(
         [("1,2.5,9,4.5", "not a number"), ("3,perhaps", "not of the declared type")]
     )
+
+
+def test_one_value_anywhere_decides_the_kind_of_a_column(spark, tmp_path):
+    header, largest = "flag,whole,huge,padded,mixed,unfilled", 2**63 - 1
+    write_lines(tmp_path / "1.csv", header, *[f'TRUE,{largest},1,true,"1",NA'] * 3)
+    write_lines(tmp_path / "2.csv", header, f"false, -7 ,{largest + 1}, true,True", ",", "x,,,,,,x")
+    assert bag(infer_csv_kinds(spark, str(tmp_path))) == bag(
+        [
+            (1, "flag", "boolean", 1, 4, 0, 0, 0),
+            (2, "whole", "integer", 1, 0, 4, 0, 0),
+            (3, "huge", "decimal", 1, 0, 3, 1, 0),
+            (4, "padded", "text", 1, 3, 0, 0, 1),
+            (5, "mixed", "text", 1, 1, 3, 0, 0),
+            (6, "unfilled", "decimal", 5, 0, 0, 0, 0),
+        ]
+    )
+    only_header = infer_csv_kinds(spark, write_lines(tmp_path / "3.csv", "x"))
+    assert bag(only_header) == bag([(1, "x", "decimal", 0, 0, 0, 0, 0)])
+
+
+def test_inferred_ids_get_one_type_and_a_schema_overrides(spark, tmp_path):
+    inputs = CsvInputs(
+        write_lines(tmp_path / "x.csv", HEADER, '1,2,786,0.5,"two', 'lines"'),
+        write_lines(tmp_path / "d.csv", "smiles,salt,x,code", f"1,True,{2**53 + 1},007"),
+        write_lines(tmp_path / "c.csv", "name,x", "786,lung", "A-1,skin"),
+        ROLES,
+        schema="code string",
+        infer_types=True,
+    )
+    screen, _ = read_screen(spark, inputs)
+    assert bag(screen.combinations) == bag([(1, 2, "786", 0.5, "two\nlines")])
+    assert bag(screen.drugs.frame) == bag([(1, True, 2**53 + 1, "007")])
+    assert bag(screen.cell_lines.frame) == bag([("786", "lung"), ("A-1", "skin")])
