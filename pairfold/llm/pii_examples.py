@@ -69,6 +69,7 @@ _FIELDS = {
         "(9999)",
         'w = "9w9w9w9w9w9w9w9w9w9w"',
         "w_w-w9",
+        "AAAAA9AAAAA9AAA9AAAA",
     ],
     "clutter": [
         "W W W W W W",
@@ -103,7 +104,9 @@ _TEMPLATES = [
     "{papers}: {identity cued}",
     "{account}",
     "{account}",
-    "{account}",
+    "{account} {thing}",
+    "{account} {contact}",
+    "{contact} {thing}",
     "{bank}: {account cued}",
     "{bank} {account cued}",
     "{contact}",
@@ -128,6 +131,8 @@ _TEMPLATES = [
     "{any cue} {word}",
     "{at} {at} {at} {thing}",
     "{any cue} {word} {thing}",
+    "{echo}",
+    "{echo}",
     "{copula} {thing}",
     "{greeting}. {thing}",
     "{naming}. {thing}",
@@ -164,7 +169,15 @@ def _symbol(draw: random.Random, symbol: str) -> str:
     return draw.choice(choices.get(symbol, symbol))
 
 
+def _echo(draw: random.Random) -> str:
+    """One word over and over. A tagger that never saw such runs takes them for long spans."""
+    word = draw.choice([_word(draw), _word(draw).title(), _field(draw, "any cue")])
+    return " ".join([word + draw.choice(["", "", ".", ","])] * draw.randint(3, 30))
+
+
 def _field(draw: random.Random, name: str) -> str:
+    if name == "echo":
+        return _echo(draw)
     if name in _CUE_FIELDS:
         cue = draw.choice(_CUE_FIELDS[name].split())
         return draw.choice([cue, cue, cue.title(), cue.upper()])

@@ -124,6 +124,11 @@ def test_sentences_unlike_the_templates_are_masked(spark):
     assert masked == [*cases.values(), *clean]
 
 
+def test_long_runs_of_one_word_are_no_personal_data(spark):
+    runs = [f"{word} " * 300 for word in ("Home.", "home.", "Buy", "now,", "cher", "Sale,", "est")]
+    assert not any(default_tagger(spark).tag(runs))
+
+
 def test_a_tagger_learns_the_kinds_of_any_labelled_table(spark):
     def example(i):
         before, badge = f"{prose(4, i)} ".replace("\n", " "), f"ZX#{1000 + i}"
@@ -159,4 +164,4 @@ def test_the_query_reports_pattern_spans_and_leaves_clean_documents_alone(spark,
         assert list(row[1:5]) == [sum(s[0] == kind for s in spans) for kind in PATTERN_KINDS]
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert set(listed) <= set(row.spans.split(","))
-        assert bool(row.spans) == bool(spans or re.search("[0-9]{4}", texts[row.doc_id]))
+        assert bool(row.spans) == bool(spans or re.search(r"\b[0-9]{16}\b", texts[row.doc_id]))
