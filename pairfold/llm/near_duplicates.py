@@ -28,8 +28,10 @@ from pairfold.runtime.workspace import Measured, materialize_as_table
 BLOCK_SHINGLES = 1 << 18
 
 
-def _key(doc_id: str, text: str) -> Column:
-    return document_key(column(doc_id), F.xxhash64(text_of(text)))
+def _key(docs: DataFrame, doc_id: str, text: str) -> Column:
+    """A row's key, in the type of a stored one. Otherwise a join would cast and shuffle it anew."""
+    key = document_key(column(doc_id), F.xxhash64(text_of(text)))
+    return key.cast(docs.select(key).schema.toNullable()[0].dataType)
 
 
 def _with_roots(nodes: DataFrame, edges: DataFrame, name: str) -> DataFrame:
@@ -101,7 +103,7 @@ def _components(
 
     In that table, `node` is the smallest key with the digest and `first` that of its component.
     """
-    texts = docs.select(_key(doc_id, text).alias("key"), text_of(text).alias("text"))
+    texts = docs.select(_key(docs, doc_id, text).alias("key"), text_of(text).alias("text"))
     sketch = batch_column(scheme.sketch, SKETCH_TYPE, F.col("text")).alias("sketch")
     with short_lived_shuffles(docs.sparkSession):
         sketches = materialize_as_table(texts.select("key", sketch).select("key", "sketch.*")).frame
@@ -152,5 +154,5 @@ def drop_near_duplicates(
     rows, sets = _components(docs, scheme, block_shingles, text, doc_id)
     wordless = rows.where(F.col("digest").isNull()).select("key").distinct()
     winners = wordless.union(sets.where(F.col("node") == F.col("first")).select("node"))
-    distinct = _one_per_key(packed(docs, key=_key(doc_id, text)), F.xxhash64(F.to_json(ROW)))
+    distinct = _one_per_key(packed(docs, key=_key(docs, doc_id, text)), F.xxhash64(F.to_json(ROW)))
     return unpacked(distinct.join(winners.hint("merge"), "key", "left_semi"))

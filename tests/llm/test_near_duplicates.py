@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support import bag, database, frame
+from tests.support import bag, database, frame, physical_plan
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -112,6 +112,12 @@ def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
 
+def test_documents_are_not_shuffled_again_to_meet_their_verdicts(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "a b"), (2, "A  B")]))
+    assert "hashpartitioning(cast(" not in physical_plan(kept)
+    assert bag(kept.select("doc_id")) == bag([(1,)])
+
+
 def test_bands_agree_as_often_as_the_theory_says():
     scheme = MinHash()
     texts = [" ".join(f"{s}-{i}" for i in range(n)) for s in range(300) for n in (84, 104)]
