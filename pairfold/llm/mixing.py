@@ -13,15 +13,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column, literal_array
+from pairfold.functions.hashing import hash_range, seeded_hash
 from pairfold.llm.frames import ROW, let, packed, unpacked
 from pairfold.operators.lookup import Lookup, look_up
-from pairfold.operators.ordering import seeded_shuffle
-from pairfold.runtime.workspace import materialize
+from pairfold.runtime.session import shuffle_partitions
+from pairfold.runtime.workspace import Measured, materialize
 
 # The weight of each source. The key None stands for all sources not named, and for null.
 Weights = Mapping[str | None, float]
@@ -29,6 +31,9 @@ Weights = Mapping[str | None, float]
 RESOLUTION = 10_000
 BLOCK_SIZE = 4
 
+_SLICE = "stream", "slice"
+_SLICES_PER_TASK = 16
+
 
 def slots_per_period(weights: Weights) -> dict[str | None, int]:
     """The positive weights as the smallest integers in the same ratio, in a fixed order.
@@ -86,54 +91,103 @@ def one_period(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(in_order).withColumn("turn", turn)
 
 
-def _with_slots(blocks: DataFrame, table: DataFrame, slots: Sequence[int]) -> DataFrame:
-    """Add `release`, `deadline` and `slot` to rows that name a `stream` and a `block` of it."""
-    block, period = F.col("block"), sum(slots)
-    share = F.get(literal_array(slots, "bigint"), "stream")
-    turns = blocks.withColumn("turn", block % share)
-    # The table has one row per slot of a period, which is at most 2 * RESOLUTION.
-    placed = turns.join(F.broadcast(table), ["stream", "turn"], "left")
-    times = {
-        "release": _release(block, share, period),
-        "deadline": _deadline(block, share, period),
-        "slot": F.call_function("div", block, share) * period + F.col("offset"),
-    }
-    return placed.withColumns(times)
-
-
-def _scheduled(
-    docs: DataFrame, weights: Weights, block_size: int, seed: int, source: str
-) -> DataFrame:
-    if block_size < 1:
-        raise ValueError("block_size must be positive")
+def _stream(source: Column, weights: Weights) -> Column:
+    """The place of a source in `slots_per_period`, or null if it has none."""
     by_name = slots_per_period(weights)
-    names, slots = [name for name in by_name if name is not None], list(by_name.values())
+    names = [name for name in by_name if name is not None]
     muted = [name for name in weights if name not in by_name]
-    named = F.array_position(literal_array(names + muted, "string"), column(source).cast("string"))
+    named = F.array_position(literal_array(names + muted, "string"), source.cast("string"))
     stream = F.when(named.between(1, len(names)), named - 1)
     if None in by_name:
         stream = stream.when(named.isNull() | (named == 0), len(names))
-    identity = F.xxhash64(F.to_json(ROW))
-    rows = packed(docs, stream=stream.cast("int")).withColumn("identity", identity)
-    table = materialize(one_period(docs.sparkSession, slots)).frame
-
-    first_missing = F.ceil(F.count("*") / block_size).alias("block")
-    ends = _with_slots(rows.groupBy("stream").agg(first_missing), table, slots)
-    n_present, horizon = ends.agg(F.count("slot"), F.min("slot")).first()
-    if 0 < n_present < len(slots):
-        present = {row.stream for row in ends.select("stream").collect()}
-        absent = {name: 0 for number, name in enumerate(by_name) if number not in present}
-        return _scheduled(docs, {**weights, **absent}, block_size, seed, source)
-
-    place = F.when(F.col("stream").isNotNull(), F.col("pos") - 1)
-    blocks = seeded_shuffle(rows, ["identity"], seed, within=["stream"]).withColumn(
-        "block", F.call_function("div", place, F.lit(block_size))
-    )
-    outcome = {
-        "position": F.col("slot") * block_size + place % block_size,
-        "in_mix": F.coalesce(F.col("slot") < F.lit(horizon), F.lit(False)),
-    }
-    return _with_slots(blocks, table, slots).withColumns(outcome)
+    return stream.cast("int")
+
+
+@dataclass(frozen=True)
+class _Schedule:
+    """Sources in a random order, cut into slices that can be ranked each on its own.
+
+    `rows` have a `stream`, a random `order` and the `slice` of it. `slices` has the `count` of each
+    slice's rows and of those `before` it. `horizon` is the first slot whose source has run out.
+    """
+
+    rows: DataFrame
+    slices: Measured
+    slots: list[int]
+    period: DataFrame
+    block_size: int
+    horizon: int = 0
+
+    @classmethod
+    def of(
+        cls, docs: DataFrame, weights: Weights, block_size: int, seed: int, source: str
+    ) -> _Schedule:
+        if block_size < 1:
+            raise ValueError("block_size must be positive")
+        spark, by_name = docs.sparkSession, slots_per_period(weights)
+        n_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
+        rows = (
+            packed(docs, stream=_stream(column(source), weights))
+            .withColumn("order", seeded_hash(seed, "order", [F.xxhash64(F.to_json(ROW))]))
+            .withColumn("slice", hash_range(F.col("order"), n_slices))
+        )
+        before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
+        slices = materialize(rows.groupBy(*_SLICE).count().withColumn("before", before))
+        slots = list(by_name.values())
+        schedule = cls(rows, slices, slots, materialize(one_period(spark, slots)).frame, block_size)
+
+        sizes = slices.frame.groupBy("stream").agg(F.sum("count").alias("size"))
+        ends = schedule.timed(sizes, F.col("size") + block_size - 1)
+        present, horizon = ends.agg(F.collect_set("stream"), F.min("slot")).first()
+        if 0 < len(present) < len(slots):
+            absent = {name: 0 for number, name in enumerate(by_name) if number not in present}
+            return cls.of(docs, {**weights, **absent}, block_size, seed, source)
+        return replace(schedule, horizon=horizon or 0)
+
+    def timed(self, rows: DataFrame, place: Column) -> DataFrame:
+        """Add the `block` that holds this place of each row's `stream`, and that block's times."""
+        block, period = F.call_function("div", place, F.lit(self.block_size)), sum(self.slots)
+        share = F.get(literal_array(self.slots, "bigint"), "stream")
+        slot = F.call_function("div", block, share) * period + F.col("offset")
+        times = {
+            "target_share": share / max(period, 1),
+            "block": F.when(share.isNotNull(), block),
+            "release": _release(block, share, period),
+            "deadline": _deadline(block, share, period),
+            "slot": slot,
+            "position": slot * self.block_size + place % self.block_size,
+            "in_mix": F.coalesce(slot < self.horizon, F.lit(False)),
+        }
+        # A period has at most 2 * RESOLUTION slots.
+        turns = rows.withColumn("turn", block % share)
+        placed = turns.join(F.broadcast(self.period), ["stream", "turn"], "left")
+        return placed.withColumns(times).drop("turn", "offset")
+
+    def _with_slices(self, slices: Measured) -> DataFrame:
+        return look_up(self.rows, Lookup(slices, {name: F.col(name) for name in _SLICE}))
+
+    def _ranked(self, rows: DataFrame, *within: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*within, *_SLICE).orderBy("order"))
+        return self.timed(rows.withColumn("place", F.col("before") + rank - 1), F.col("place"))
+
+    def all_rows(self) -> DataFrame:
+        return self._ranked(self._with_slices(self.slices))
+
+    def mix(self) -> DataFrame:
+        """The rows before the horizon in their order, by a single shuffle.
+
+        Each task gets an equal run of slots. A slice that reaches into two runs goes to both tasks,
+        which each keep their own part of it. Slices beyond the horizon are not shuffled at all.
+        """
+        n_tasks, columns = shuffle_partitions(self.rows.sparkSession), self.slices.frame.columns
+        task = F.call_function("div", F.col("slot") * n_tasks, F.lit(max(self.horizon, 1)))
+        firsts = self.timed(self.slices.frame, F.col("before")).where("in_mix")
+        lasts = self.timed(firsts.withColumn("first", task), F.col("before") + F.col("count") - 1)
+        spans = lasts.select(*columns, "first", F.least(task, F.lit(n_tasks - 1)).alias("last"))
+        tasks = F.explode(F.sequence("first", "last").cast("array<int>"))
+        dealt = self._with_slices(self.slices.derive(spans)).withColumn("task", tasks)
+        ranked = self._ranked(dealt.repartitionById(n_tasks, "task"), "task")
+        return ranked.where(task == F.col("task")).sortWithinPartitions("position")
 
 
 def schedule_sources(
@@ -146,17 +200,17 @@ def schedule_sources(
     """Give every document its place in the mix.
 
     Each source is shuffled by `seed` and cut into blocks of `block_size` documents, of which the
-    last may be short. However large a source is, it is ranked in many tasks. Adds the document's
-    `block`, that block's `release`, `deadline` and `slot`, a `position` that orders all documents,
-    and `in_mix`. That is true up to the first slot whose source has run out; later slots keep the
-    remaining sources in proportion.
+    last may be short. However large a source is, it is ranked in many tasks. Adds the source's
+    `target_share`, the document's `block`, that block's `release`, `deadline` and `slot`, a
+    `position` that orders all documents, and `in_mix`. That is true up to the first slot whose
+    source has run out; later slots keep the remaining sources in proportion.
 
     Weights of sources without documents are ignored. Documents whose source has no positive
     weight get nulls and are not in the mix; the weight under None covers null and unnamed sources.
     Repeated rows each get a place of their own, and the text plays no part but to tell rows apart.
     """
-    scheduled = _scheduled(docs, weights, block_size, seed, source)
-    return unpacked(scheduled, "block", "release", "deadline", "slot", "position", "in_mix")
+    added = "target_share", "block", "release", "deadline", "slot", "position", "in_mix"
+    return unpacked(_Schedule.of(docs, weights, block_size, seed, source).all_rows(), *added)
 
 
 def mix_sources(
@@ -167,8 +221,7 @@ def mix_sources(
     source: str = "source",
 ) -> DataFrame:
     """The rows that `schedule_sources` puts in the mix, in its order and with their own columns."""
-    scheduled = _scheduled(docs, weights, block_size, seed, source)
-    return unpacked(scheduled.where("in_mix").orderBy("position"))
+    return unpacked(_Schedule.of(docs, weights, block_size, seed, source).mix())
 
 
 def capped_weights(
