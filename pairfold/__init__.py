@@ -3,6 +3,7 @@
 from pairfold.plans.from_files import CsvInputs, prepare_from_files
 from pairfold.plans.prepare import PreparedFolds, Settings, prepare_folds
 from pairfold.plans.publish import Output, run_preparation
+from pairfold.plans.repair import FoldRepair
 from pairfold.plans.rules import (
     SplitContext,
     at_random,
@@ -20,6 +21,7 @@ __all__ = [
     "CsvInputs",
     "FeatureTable",
     "FoldFolder",
+    "FoldRepair",
     "Output",
     "PreparedFolds",
     "Roles",
