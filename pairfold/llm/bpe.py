@@ -4,6 +4,8 @@ A chunk starts at an arbitrary character, so its first pre-tokens may be wrong.
 pattern never looks back: once two scans share a boundary, they agree from there on. Each chunk
 therefore runs on into the next, and the two are stitched at the first boundary that both found. If
 they share none, as inside one huge word, the scan is simply continued through the next chunk.
+
+A scan returns one bit per character. Only those bits travel back to the text, and no ids are moved.
 """
 
 from __future__ import annotations
@@ -11,8 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, groupby, pairwise
-from operator import itemgetter
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,13 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.llm.bpe_model import bpe_model
-from pairfold.llm.frames import ROW, packed, text_of, unpacked
-from pairfold.llm.tasks import Batches, Record, batch_column, map_partitions, records
+from pairfold.llm.frames import ROW, packed, unpacked, valid_text
+from pairfold.llm.tasks import batch_column
 from pairfold.llm.vocabularies import SPLIT_PATTERN, read_vocabulary
 from pairfold.runtime.session import shuffle_partitions
 
 # The end of a chunk can change this many of the pre-tokens before it, as in "they'r" of "they're".
 _UNSURE_PIECES = 2
+_RUNS_PER_MERGE = 768
 
 
 @dataclass(frozen=True)
@@ -85,65 +87,75 @@ def _pieces(text: str, cuts: list[int]) -> list[str]:
     return [text[start:end] for start, end in pairwise(cuts)]
 
 
-def _each(function, batch: pa.Array) -> list:
-    return list(map(function, batch.to_pylist()))
+def _cut(chunking: Chunking, texts: pa.Array) -> list[list[str]]:
+    return list(map(chunking.cut, texts.to_pylist()))
+
+
+def _scan(chunking: Chunking, chunks: pa.Array) -> Iterator[bytes]:
+    """The boundaries of each chunk, as the set bits of a bitmap."""
+    for chunk in chunks.to_pylist():
+        yield np.packbits(np.bincount(chunking.boundaries(chunk)) > 0).tobytes()
+
+
+def _set_bits(scan: bytes) -> list[int]:
+    return np.flatnonzero(np.unpackbits(np.frombuffer(scan, np.uint8))).tolist()
 
 
 @dataclass(frozen=True)
 class _Codec:
-    """Turns pre-tokens into the field `ids` and, if it `decodes`, those into `decoded`."""
+    """Turns each `text` and its `scans` into `ids` and, if it `decodes`, those into `decoded`."""
 
     ranks: bytes
     chunking: Chunking
     decodes: bool
 
-    @property
-    def fields(self) -> str:
-        return "ids array<int>, decoded binary" if self.decodes else "ids array<int>"
-
-    def _results(self, split_texts: Iterable[list[str]]) -> dict[str, pa.Array]:
-        model = bpe_model(self.ranks)
-        ids = model.encode(split_texts)
-        return {"ids": ids, "decoded": model.decode(ids)} if self.decodes else {"ids": ids}
-
-    def of_single_chunks(self, texts: pa.Array) -> pa.Array:
-        results = self._results(map(self.chunking.split, texts.to_pylist()))
-        return pa.StructArray.from_arrays(results.values(), list(results))
-
-    def of_scanned_chunks(self, batches: Batches) -> Iterator[Record]:
-        for key, rows in groupby(records(batches), itemgetter("key")):
-            copies = groupby(rows, itemgetter("number"))
-            chunks = (itemgetter("chunk", "boundaries")(next(equal)) for _, equal in copies)
-            runs = [self._results([run]) for run in self.chunking.stitch(chunks)]
-            record = {"key": key, "ids": np.concatenate([run["ids"].values for run in runs])}
-            if self.decodes:
-                record["decoded"] = b"".join(run["decoded"][0].as_py() for run in runs)
-            yield record
-
-
-def _encode_in_chunks(rows: DataFrame, codec: _Codec) -> DataFrame:
-    # The partition number salts the key, so that no number of copies of a text meets in one task.
-    key = F.concat_ws(" ", F.sha2("text", 256), F.spark_partition_id())
-    keyed, n_tasks = rows.withColumn("key", key), shuffle_partitions(rows.sparkSession)
-    cut, scan = partial(_each, codec.chunking.cut), partial(_each, codec.chunking.boundaries)
-    chunks = batch_column(cut, "array<string>", F.col("text"))
-    scanned = (
+    def _runs(self, text: str, scans: list[bytes] | None) -> Iterable[list[str]]:
+        if scans is None:
+            return [self.chunking.split(text)]
+        chunks = zip(self.chunking.cut(text), map(_set_bits, scans), strict=True)
+        return self.chunking.stitch(chunks)
+
+    def _ids(self, batch: pa.StructArray) -> pa.LargeListArray:
+        """Runs are merged a few at a time, so a long text's pre-tokens are never all in memory."""
+        texts, scans = batch.field("text").to_pylist(), batch.field("scans").to_pylist()
+        runs = ((i, run) for i, own in enumerate(map(self._runs, texts, scans)) for run in own)
+        owners, parts = [], []
+        while some := list(islice(runs, _RUNS_PER_MERGE)):
+            owners += (owner for owner, _ in some)
+            parts.append(bpe_model(self.ranks).encode(run for _, run in some))
+        by_run, firsts = pa.concat_arrays(parts), np.searchsorted(owners, range(len(texts) + 1))
+        return pa.LargeListArray.from_arrays(by_run.offsets.take(firsts), by_run.values)
+
+    def __call__(self, batch: pa.StructArray) -> pa.StructArray:
+        ids = self._ids(batch)
+        content = bpe_model(self.ranks).decode(ids) if self.decodes else pa.nulls(len(ids))
+        return pa.StructArray.from_arrays([ids, content], ["ids", "decoded"])
+
+
+def _with_scans(rows: DataFrame, text: Column, chunking: Chunking) -> DataFrame:
+    """Add `scans`, one for each chunk of the text, made by as many tasks as there are chunks."""
+    # The rest of the row salts the key, so that the copies of a text do not meet in one task.
+    key = F.concat_ws(" ", F.sha2(text, 256), F.xxhash64(F.to_json(ROW)))
+    keyed = rows.withColumn("key", key)
+    chunks = batch_column(partial(_cut, chunking), "array<string>", text)
+    scans = (
         keyed.select("key", F.posexplode(chunks).alias("number", "chunk"))
-        .repartition(n_tasks, "key", "number")
-        .withColumn("boundaries", batch_column(scan, "array<int>", F.col("chunk")))
-        .repartition(n_tasks, "key")
-        .sortWithinPartitions("key", "number")
+        .repartition(shuffle_partitions(rows.sparkSession), "key", "number")
+        .withColumn("scan", batch_column(partial(_scan, chunking), "binary", F.col("chunk")))
+        .groupBy("key")
+        .agg(F.sort_array(F.collect_set(F.struct("number", "scan")))["scan"].alias("scans"))
     )
-    encoded = map_partitions(scanned, codec.of_scanned_chunks, f"key string, {codec.fields}")
-    return keyed.join(encoded.hint("merge"), "key").drop("key", "text")
+    return keyed.join(scans.hint("merge"), "key").drop("key")
 
 
-def _encode(docs: DataFrame, codec: _Codec, text: str) -> DataFrame:
-    rows = packed(docs, text=text_of(text))
-    is_long = F.octet_length("text") > codec.chunking.size + codec.chunking.overlap
-    results = batch_column(codec.of_single_chunks, f"struct<{codec.fields}>", F.col("text"))
-    short = rows.where(~is_long).select(ROW, results.alias("results")).select(ROW, "results.*")
-    return unpacked(short.union(_encode_in_chunks(rows.where(is_long), codec)), *short.columns[1:])
+def _encode(docs: DataFrame, codec: _Codec, name: str) -> DataFrame:
+    rows, text, chunking = packed(docs), valid_text(F.col(ROW)[name]), codec.chunking
+    is_long = F.octet_length(text) > chunking.size + chunking.overlap
+    long = _with_scans(rows.where(is_long), text, chunking)
+    scanned = long.unionByName(rows.where(~is_long), allowMissingColumns=True)
+    given = F.struct(text.alias("text"), "scans")
+    results = batch_column(codec, "struct<ids array<int>, decoded binary>", given)
+    return scanned.select(ROW, results.alias("results")).select(ROW, "results.*")
 
 
 def encode(
@@ -155,14 +167,16 @@ def encode(
     one chunk has no seams and is encoded where it lies; only longer ones are shuffled. A null or
     empty text has no ids. Rows need no id and may repeat.
     """
-    return _encode(docs, _Codec(read_vocabulary(rank_file), chunking, decodes=False), text)
+    codec = _Codec(read_vocabulary(rank_file), chunking, decodes=False)
+    return unpacked(_encode(docs, codec, text), "ids")
 
 
 def round_trip(
     docs: DataFrame, rank_file: str, chunking: Chunking = Chunking(), text: str = "text"
 ) -> DataFrame:
     """Like `encode`, and also add the `decoded` bytes of the ids, in the same Python worker."""
-    return _encode(docs, _Codec(read_vocabulary(rank_file), chunking, decodes=True), text)
+    codec = _Codec(read_vocabulary(rank_file), chunking, decodes=True)
+    return unpacked(_encode(docs, codec, text), "ids", "decoded")
 
 
 def _decode(ranks: bytes, ids: pa.ListArray) -> pa.Array:

@@ -15,9 +15,14 @@ ROW = "row"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def valid_text(value: Column) -> Column:
+    """A value as valid UTF-8, with null as the empty text."""
+    return F.coalesce(F.make_valid_utf8(value.cast("string")), F.lit(""))
+
+
 def text_of(name: str) -> Column:
-    """A text column as valid UTF-8, with null as the empty text."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
+    """The `valid_text` of the column with this name."""
+    return valid_text(column(name))
 
 
 def document_key(identifier: Column, content: Column) -> Column:

@@ -73,7 +73,9 @@ def portions(sizes: np.ndarray, limit: int = PORTION_SIZE) -> Iterator[slice]:
 
 
 def portions_of(values: pa.Array) -> Iterator[slice]:
-    """`portions` of an array of texts or lists without nulls."""
+    """`portions` of an array of texts or lists without nulls, or of structs that begin with one."""
+    if pa.types.is_struct(values.type):
+        values = values.field(0)
     is_list = pa.types.is_list(values.type)
     sizes = pc.list_value_length(values) if is_list else pc.binary_length(values)
     return portions(sizes.to_numpy().astype(np.int64) + _ROW_OVERHEAD)
