@@ -7,8 +7,8 @@
 4. Within each group, pairs are verified on their signatures and confirmed on their full sets.
 5. Large-star and small-star steps turn the confirmed links into components.
 
-Every step is stored in the shared checkpoint folder. Only the totals of a bounded number of hot keys
-are ever broadcast or collected.
+Every step is stored in the shared checkpoint folder. Only the totals of a bounded number of hot
+keys are ever broadcast or collected.
 """
 
 from __future__ import annotations
