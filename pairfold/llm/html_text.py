@@ -90,7 +90,7 @@ class _ScoredPage:
                 meetings = (i for i, (a, b) in enumerate(zip(near, _ancestry(rival))) if a is b)
                 height = max(height, next(meetings, 0))
         best = near[height if height > 1 else 0]
-        while best.parent and self.chars[best.parent] == self.chars[best]:
+        while best.parent and best.tag != "main" and self.chars[best.parent] == self.chars[best]:
             best = best.parent
         return best
 
@@ -133,12 +133,25 @@ def _is_stray_paragraph(block: Block, best: Element) -> bool:
     return not block.link_chars and block.text.endswith(".")
 
 
+def _kept_blocks(outline: Outline) -> tuple[list[Block], bool]:
+    """The blocks that score best, and whether an `article` or a long paragraph vouches for them."""
+    blocks = list(_ScoredPage(outline).kept_blocks()) if outline.blocks else []
+    has_prose = any(len(block.text) - block.link_chars >= _LONG_PARAGRAPH_CHARS for block in blocks)
+    return blocks, has_prose or any(element.tag == "article" for element in outline.elements)
+
+
 def main_text(html: str) -> str:
-    """The article of one page, one block per line."""
+    """The article of one page, one block per line.
+
+    If it seems to lie within something that was taken for furniture, the page is read once more
+    with just those wrappers let in.
+    """
     outline = Outline(html)
-    if outline.skipped_article and not outline.blocks:
-        outline = Outline(html, lenient=True)
-    blocks = _ScoredPage(outline).kept_blocks() if outline.blocks else []
+    blocks, is_article = _kept_blocks(outline)
+    if outline.wrappers and (outline.skipped_main or not is_article):
+        unwrapped, is_article = _kept_blocks(Outline(html, excused=outline.wrappers))
+        if is_article or outline.skipped_main:
+            blocks = unwrapped
     return "\n".join(block.text for block in blocks)
 
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -33,13 +34,13 @@ _IMPLIED_ENDS = {
     "th": (["td", "th"], ["table"]),
     "a": (["a"], []),
 }
-# Words in a class, id or role that mark page furniture, and words that mark the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies dialog disqus footer gdpr masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo related replies "
-    "reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar "
-    "widget".split()
+# Words in a class, id or role that mark reader comments, other page furniture, and the article.
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related search share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 # A class that starts with one of these describes the layout, as in "has-sidebar".
@@ -86,17 +87,23 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 class Outline(HTMLParser):
     """`elements` and `blocks` of a page, both in page order.
 
-    With `lenient`, forms and elements that only their names mark as furniture are read too.
+    Forms, and elements that only their names mark as furniture, are suspects. They are left out
+    too, but one like "content-sidebar-wrap" may hold the article. So `wrappers` has the numbers of
+    those around a `main`, an `article` or an `h1`, and a second reading can have them `excused`.
     """
 
-    def __init__(self, html: str, lenient: bool = False):
+    def __init__(self, html: str, excused: Container[int] = ()):
         super().__init__()
         self.elements, self.blocks = [Element("", None)], []
-        self.skipped_article = False
-        self._lenient = lenient
+        self.wrappers: set[int] = set()
+        self.skipped_main = False
+        self._excused, self._n_opened = excused, 0
+        self._suspects: list[tuple[int, int]] = []
         self._open: list[tuple[str, Element]] = [("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
+        # The depths from which nothing is read, and from which no article is looked for either.
         self._skipping_from: int | None = None
+        self._barred_from: int | None = None
         self._parts: list[str] = []
         self._link_chars, self._after_break = 0, False
         # Python refuses to convert numbers of thousands of digits; eight are already out of range.
@@ -124,42 +131,66 @@ class Outline(HTMLParser):
             self._depths[self._open.pop()[0]].pop()
         if self._skipping_from and self._skipping_from >= depth:
             self._skipping_from = None
+        if self._barred_from and self._barred_from >= depth:
+            self._barred_from = None
+        while self._suspects and self._suspects[-1][0] >= depth:
+            self._suspects.pop()
 
     def _is_furniture(self, tag: str, attributes: dict[str, str | None], words: set[str]) -> bool:
-        if tag in ("html", "body", "main"):
-            return False
         if tag in _NEVER_CONTENT or _is_hidden(attributes):
             return True
-        in_article = self._depth(["article"]) or not _CONTENT_WORDS.isdisjoint(words)
-        if (tag == "header" or "header" in words) and tag not in HEADINGS and not in_article:
-            return True
-        is_suspect = tag == "form" or not _FURNITURE_WORDS.isdisjoint(words)
-        is_excused = self._lenient and not self._depth(["article", "main"])
-        return is_suspect and not (is_excused or tag in HEADINGS or self._depth(["pre", "code"]))
+        is_header = (tag == "header" or "header" in words) and tag not in HEADINGS
+        return is_header and _CONTENT_WORDS.isdisjoint(words) and not self._depth(["article"])
+
+    def _is_suspect(self, tag: str, words: set[str]) -> bool:
+        if tag != "form" and _FURNITURE_WORDS.isdisjoint(words):
+            return False
+        is_excused = self._n_opened in self._excused
+        return not (is_excused or tag in HEADINGS or self._depth(["pre", "code"]))
+
+    def _judge(self, tag: str, attributes: dict[str, str | None], words: set[str]) -> None:
+        """Start skipping if the opening element calls for it, and note what wraps an article."""
+        depth = len(self._open)
+        if tag in ("html", "body", "main"):
+            self.skipped_main |= tag == "main" and bool(self._skipping_from)
+        elif self._is_furniture(tag, attributes, words):
+            self._skipping_from, self._barred_from = self._skipping_from or depth, depth
+        elif self._is_suspect(tag, words):
+            self._skipping_from = self._skipping_from or depth
+            self._suspects.append((depth, self._n_opened))
+            # A post may carry a class such as "comments-open"; each comment may be an `article`.
+            is_post = tag == "article" and "comment" not in words
+            if not (is_post or _COMMENT_WORDS.isdisjoint(words)):
+                self._barred_from = depth
+        if tag in ("main", "article", "h1") and not self._barred_from:
+            if not self._depth(["article"]):
+                self.wrappers.update(number for _, number in self._suspects)
+                self._suspects.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
             self._close(["p"], ["button", "object", "template", "noscript", "svg"])
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
-        if self._skipping_from:
-            self.skipped_article |= tag in ("article", "main", "h1")
-        elif tag in _BLOCKS or (tag == "br" and self._after_break):
-            self._end_block()
-        elif tag == "br":
-            self._parts.append(" ")
-            self._after_break = True
+        if not self._skipping_from:
+            if tag in _BLOCKS or (tag == "br" and self._after_break):
+                self._end_block()
+            elif tag == "br":
+                self._parts.append(" ")
+                self._after_break = True
         if tag not in _VOID:
             self._enter(tag, dict(attrs))
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        element, words = self._open[-1][1], _name_words(attributes)
-        if not self._skipping_from and self._is_furniture(tag, attributes, words):
-            self._skipping_from = len(self._open)
-        if not self._skipping_from and tag in _BLOCKS:
-            is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
-            element = Element(tag, element, attributes.get("class") or "", is_content)
-            self.elements.append(element)
+        element = self._open[-1][1]
+        self._n_opened += 1
+        if not self._barred_from:
+            words = _name_words(attributes)
+            self._judge(tag, attributes, words)
+            if not self._skipping_from and tag in _BLOCKS:
+                is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
+                element = Element(tag, element, attributes.get("class") or "", is_content)
+                self.elements.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append((tag, element))
 

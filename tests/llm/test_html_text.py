@@ -79,7 +79,42 @@ def test_a_page_wrapped_in_a_form_is_still_read():
     assert main_text(f"<form><nav>Menu</nav><article><p>{A}</p></article></form>") == A
 
 
+@pytest.mark.parametrize(
+    "wrapped",
+    [
+        "<form id='page'>{furniture}<div>{story}</div></form>",
+        "<div class='content-sidebar-wrap'><main>{story}</main>{furniture}</div>",
+        "<div class='layout sidebar-right'><div class='post'>{story}</div>{furniture}</div>",
+        "<main><article class='post tag-social comments-open'>{story}</article>{furniture}</main>",
+    ],
+)
+def test_a_wrapper_that_looks_like_furniture_gives_up_the_article_and_nothing_else(wrapped):
+    story = f"<h1>Title</h1><p>{A}</p><div class='ad'>{NOISE}</div><p>{B}</p>"
+    page = "<a href='#top'>Skip to content</a>" + wrapped.format(story=story, furniture=FURNITURE)
+    assert main_text(page).split("\n") == ["Title", A, B]
+
+
+def test_a_wrapped_main_element_beats_prose_outside_it():
+    page = f"<div class='nav-open'><main><p>{A}</p><p>{B}</p></main></div><div>{NOISE}</div>"
+    assert main_text(page).split("\n") == [A, B]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        FURNITURE,
+        f"<article></article>{FURNITURE}",
+        f"<article></article><div class='related'><article><p>{NOISE}</p></article></div>",
+        "<div class='masthead'><h1>The Daily Site</h1></div>",
+    ],
+    ids=["no article", "empty article", "teasers", "site name"],
+)
+def test_furniture_never_stands_in_for_a_missing_article(page):
+    assert main_text(page) == ""
+
+
 def test_deep_and_broken_markup_takes_linear_time():
+    assert main_text("<div class='menu'><h1></h1>" * 30_000 + A) == A
     assert main_text("<div><span>" * 30_000 + A + "</b>" * 30_000) == A
     assert main_text(f"<![bogus]><p>&#{'9' * 5_000};{A}</p><a href='") == f"�{A}"
 
