@@ -7,6 +7,9 @@ w * t (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
 With integer weights the schedule repeats after their sum. Only that one period is worked out slot
 by slot; every document finds its place from it by arithmetic.
+
+Shares and blocks are measured in documents, or in the units of a `size` column such as a token
+count. A source's documents are laid end to end, and each belongs to the block in which it begins.
 """
 
 from __future__ import annotations
@@ -103,12 +106,18 @@ def _stream(source: Column, weights: Weights) -> Column:
     return stream.cast("int")
 
 
+def _units(size: str | None) -> Column:
+    """How much of its source's share a packed row takes up: its `size`, and at least 1."""
+    one = F.lit(1).cast("bigint")
+    return F.greatest(F.col(ROW)[size].try_cast("bigint"), one) if size else one
+
+
 @dataclass(frozen=True)
 class _Schedule:
     """Sources in a random order, cut into slices that can be ranked each on its own.
 
     `rows` have a `stream`, a random `order` and the `slice` of it. `slices` has the `count` of each
-    slice's rows and of those `before` it. `horizon` is the first slot whose source has run out.
+    slice's `units` and of those `before` it. `horizon` is the first slot whose source has run out.
     """
 
     rows: DataFrame
@@ -116,15 +125,22 @@ class _Schedule:
     slots: list[int]
     period: DataFrame
     block_size: int
+    units: Column
     horizon: int = 0
 
     @classmethod
     def of(
-        cls, docs: DataFrame, weights: Weights, block_size: int, seed: int, source: str
+        cls,
+        docs: DataFrame,
+        weights: Weights,
+        block_size: int,
+        seed: int,
+        source: str,
+        size: str | None,
     ) -> _Schedule:
         if block_size < 1:
             raise ValueError("block_size must be positive")
-        spark, by_name = docs.sparkSession, slots_per_period(weights)
+        spark, by_name, units = docs.sparkSession, slots_per_period(weights), _units(size)
         n_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
         rows = (
             packed(docs, stream=_stream(column(source), weights))
@@ -132,16 +148,17 @@ class _Schedule:
             .withColumn("slice", hash_range(F.col("order"), n_slices))
         )
         before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
-        slices = materialize(rows.groupBy(*_SLICE).count().withColumn("before", before))
-        slots = list(by_name.values())
-        schedule = cls(rows, slices, slots, materialize(one_period(spark, slots)).frame, block_size)
+        counts = rows.groupBy(*_SLICE).agg(F.sum(units).alias("count"))
+        slices, slots = materialize(counts.withColumn("before", before)), list(by_name.values())
+        period = materialize(one_period(spark, slots)).frame
+        schedule = cls(rows, slices, slots, period, block_size, units)
 
         sizes = slices.frame.groupBy("stream").agg(F.sum("count").alias("size"))
         ends = schedule.timed(sizes, F.col("size") + block_size - 1)
         present, horizon = ends.agg(F.collect_set("stream"), F.min("slot")).first()
         if 0 < len(present) < len(slots):
             absent = {name: 0 for number, name in enumerate(by_name) if number not in present}
-            return cls.of(docs, {**weights, **absent}, block_size, seed, source)
+            return cls.of(docs, {**weights, **absent}, block_size, seed, source, size)
         return replace(schedule, horizon=horizon or 0)
 
     def timed(self, rows: DataFrame, place: Column) -> DataFrame:
@@ -167,8 +184,10 @@ class _Schedule:
         return look_up(self.rows, Lookup(slices, {name: F.col(name) for name in _SLICE}))
 
     def _ranked(self, rows: DataFrame, *within: str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*within, *_SLICE).orderBy("order"))
-        return self.timed(rows.withColumn("place", F.col("before") + rank - 1), F.col("place"))
+        in_slice = Window.partitionBy(*within, *_SLICE).orderBy("order")
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        place = F.col("before") + F.sum(self.units).over(so_far) - self.units
+        return self.timed(rows.withColumn("place", place), F.col("place"))
 
     def all_rows(self) -> DataFrame:
         return self._ranked(self._with_slices(self.slices))
@@ -196,6 +215,7 @@ def schedule_sources(
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
     source: str = "source",
+    size: str | None = None,
 ) -> DataFrame:
     """Give every document its place in the mix.
 
@@ -205,12 +225,17 @@ def schedule_sources(
     `position` that orders all documents, and `in_mix`. That is true up to the first slot whose
     source has run out; later slots keep the remaining sources in proportion.
 
+    With `size`, the weights, `block_size` and `position` count that column's units, such as tokens,
+    instead of documents. Documents are never cut, so a source can be ahead of its blocks by less
+    than one document. A size that is null, no number or below 1 counts as 1.
+
     Weights of sources without documents are ignored. Documents whose source has no positive
     weight get nulls and are not in the mix; the weight under None covers null and unnamed sources.
     Repeated rows each get a place of their own, and the text plays no part but to tell rows apart.
     """
     added = "target_share", "block", "release", "deadline", "slot", "position", "in_mix"
-    return unpacked(_Schedule.of(docs, weights, block_size, seed, source).all_rows(), *added)
+    schedule = _Schedule.of(docs, weights, block_size, seed, source, size)
+    return unpacked(schedule.all_rows(), *added)
 
 
 def mix_sources(
@@ -219,23 +244,30 @@ def mix_sources(
     block_size: int = BLOCK_SIZE,
     seed: int = 0,
     source: str = "source",
+    size: str | None = None,
 ) -> DataFrame:
     """The rows that `schedule_sources` puts in the mix, in its order and with their own columns."""
-    return unpacked(_Schedule.of(docs, weights, block_size, seed, source).mix())
+    return unpacked(_Schedule.of(docs, weights, block_size, seed, source, size).mix())
 
 
 def capped_weights(
-    docs: DataFrame, cap: float = 1.0, block_size: int = BLOCK_SIZE, source: str = "source"
+    docs: DataFrame,
+    cap: float = 1.0,
+    block_size: int = BLOCK_SIZE,
+    source: str = "source",
+    size: str | None = None,
 ) -> dict[str | None, int]:
     """Weights that use up the small sources and hold the others to `cap` times an even share.
 
     Sources too small for one slot per period are weighted together with null under None, so at
     most RESOLUTION counts are collected. If even together they are too small, they get no weight.
-    An empty table has no weights.
+    An empty table has no weights. Pass the `block_size` and `size` of the mix that they are for.
     """
-    total, name = docs.count(), F.col("name")
+    rows = packed(docs, name=column(source).cast("string"))
+    name, amount = F.col("name"), F.sum(_units(size)).alias("count")
+    total = rows.agg(amount).first()[0] or 0
     n_periods = max(math.ceil(2 * total / (block_size * RESOLUTION)), 1)
-    sizes = docs.groupBy(column(source).cast("string").alias("name")).count()
+    sizes = rows.groupBy(name).agg(amount)
     stream = F.when(F.col("count") >= n_periods * block_size, name)
     counts = dict(sizes.groupBy(stream).agg(F.sum("count")).collect())
     most = cap * total / max(len(counts), 1)
