@@ -12,6 +12,7 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import groupby
 from typing import TypeVar
@@ -55,17 +56,25 @@ def rolled(
 
 
 def write_file(folder_uri: str, name: str, content: Iterable[bytes]) -> Record:
-    """Write a file so that it appears whole or not at all, and return its manifest entry."""
+    """Write a file so that it appears whole or not at all, and return its manifest entry.
+
+    An attempt that fails takes its draft away. One that is killed leaves it, under a hidden name.
+    """
     file_system, folder = FileSystem.from_uri(folder_uri)
     file_system.create_dir(folder)
     draft = f"{folder}/.{name}.{uuid.uuid4().hex}.open"
     digest, n_bytes = hashlib.sha256(), 0
-    with file_system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
-        for part in content:
-            stream.write(part)
-            digest.update(part)
-            n_bytes += len(part)
-    file_system.move(draft, f"{folder}/{name}")
+    try:
+        with file_system.open_output_stream(draft, None, _BUFFER_BYTES) as stream:
+            for part in content:
+                stream.write(part)
+                digest.update(part)
+                n_bytes += len(part)
+        file_system.move(draft, f"{folder}/{name}")
+    except Exception:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
     return {"file": name, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
