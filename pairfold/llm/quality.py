@@ -31,7 +31,7 @@ from pairfold.llm.words import Words, owners, run_totals, tuple_codes
 
 @dataclass(frozen=True)
 class Band:
-    """The limits within which every vocabulary must find a text. Entropies are in bits.
+    """The limits within which a vocabulary must find a text. Entropies are in bits.
 
     The collision entropy is that of two tokens of the text being equal. Unlike the Shannon entropy
     it does not depend on the text's length, so its limit can lie close to real prose.
@@ -44,6 +44,9 @@ class Band:
     min_collision_entropy: float
 
 
+# By language or script: one band for all vocabularies, or one for each of them in turn.
+Bands = Mapping[str, Band | Sequence[Band]]
+
 OTHER_SCRIPT = "Other"
 VOCABULARIES = ("piece_bpe_32k.model", "byte_bpe_multi_50k.tiktoken")
 # Bands by language or script. Those of scripts that the vocabularies cover poorly are wide.
@@ -68,6 +71,8 @@ _SCRIPTS = [OTHER_SCRIPT, *(name for name in BANDS if name.istitle() and name !=
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 _REMEMBERED_BYTES = 3 << 20
+# How far at least a fitted limit lies beyond its quartile, however alike the texts are.
+_LEAST_MARGINS = Band(0.3, 1.0, 0.05, 0.5, 0.5)
 
 _COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 _FERTILITY = "chars_per_token", "byte_share", "entropy", "collision_entropy"
@@ -191,10 +196,17 @@ def _measure(vocabularies: Mapping[str, bytes], texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields, [*_COUNTS, "script", *_FERTILITY])
 
 
-def _band(bands: Mapping[str, Band]) -> Column:
-    limits = ", ".join(f"{name} double" for name in asdict(bands[OTHER_SCRIPT]))
-    content = json.dumps({name: asdict(band) for name, band in bands.items()})
-    by_name = F.from_json(F.lit(content), f"map<string, struct<{limits}>>")
+def _band(bands: Bands, n_vocabularies: int) -> Column:
+    """The limits for a row, once per vocabulary."""
+    listed = {
+        name: [own] * n_vocabularies if isinstance(own, Band) else list(own)
+        for name, own in bands.items()
+    }
+    if any(len(own) != n_vocabularies for own in listed.values()):
+        raise ValueError("give one band for all vocabularies, or one for each")
+    limits = ", ".join(f"{name} double" for name in asdict(BANDS[OTHER_SCRIPT]))
+    content = json.dumps(listed, default=asdict)
+    by_name = F.from_json(F.lit(content), f"map<string, array<struct<{limits}>>>")
     return F.coalesce(by_name[F.col("language")], by_name[F.col("script")], by_name[OTHER_SCRIPT])
 
 
@@ -203,7 +215,8 @@ def _outside(band: Column) -> Column:
     names = []
     for limit in asdict(BANDS[OTHER_SCRIPT]):
         side, _, measure = limit.partition("_")
-        too_low, too_high = F.array_min(measure) < band[limit], F.array_max(measure) > band[limit]
+        gaps = F.zip_with(measure, band[limit], lambda value, bound: value - bound)
+        too_low, too_high = F.array_min(gaps) < 0, F.array_max(gaps) > 0
         names.append(F.when(too_low if side == "min" else too_high, limit))
     return F.array_compact(F.array(*names))
 
@@ -211,7 +224,7 @@ def _outside(band: Column) -> Column:
 def _judged(
     docs: DataFrame,
     vocabularies: Sequence[str],
-    bands: Mapping[str, Band],
+    bands: Bands,
     text: str,
     language: str | None,
 ) -> DataFrame:
@@ -229,7 +242,7 @@ def _judged(
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * n_words
     verdicts = {
         "base_failed": (n_words < MIN_WORDS) | repetitive,
-        "outside": _outside(_band({**BANDS, **bands})),
+        "outside": _outside(_band({**BANDS, **bands}, len(vocabularies))),
     }
     is_kept = ~F.col("base_failed") & (F.size("outside") == 0)
     return rows.select("*", measures).withColumns(verdicts).withColumn("kept", is_kept)
@@ -238,7 +251,7 @@ def _judged(
 def judge_quality(
     docs: DataFrame,
     vocabularies: Sequence[str] = VOCABULARIES,
-    bands: Mapping[str, Band] = BANDS,
+    bands: Bands = BANDS,
     text: str = "text",
     language: str | None = "lang",
 ) -> DataFrame:
@@ -265,9 +278,53 @@ def judge_quality(
 def keep_good_quality(
     docs: DataFrame,
     vocabularies: Sequence[str] = VOCABULARIES,
-    bands: Mapping[str, Band] = BANDS,
+    bands: Bands = BANDS,
     text: str = "text",
     language: str | None = "lang",
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, with their own columns whatever these are named."""
     return unpacked(_judged(docs, vocabularies, bands, text, language).where("kept"))
+
+
+def _fences(vocabulary: int, spread: float) -> Column:
+    """An aggregate: the limits of a band for one vocabulary, as Tukey's fences."""
+    fences = []
+    for limit, least_margin in asdict(_LEAST_MARGINS).items():
+        side, _, measure = limit.partition("_")
+        quartiles = F.percentile_approx(F.col(measure)[vocabulary], [0.25, 0.75])
+        margin = F.greatest(spread * (quartiles[1] - quartiles[0]), F.lit(least_margin))
+        fences.append(quartiles[0] - margin if side == "min" else quartiles[1] + margin)
+    return F.array(*fences)
+
+
+def fit_bands(
+    docs: DataFrame,
+    vocabularies: Sequence[str] = VOCABULARIES,
+    spread: float = 3.0,
+    min_documents: int = 100,
+    max_bands: int = 1_000,
+    text: str = "text",
+    language: str | None = "lang",
+) -> dict[str, list[Band]]:
+    """Bands for a corpus's own languages and scripts, one for each vocabulary.
+
+    Each limit lies `spread` interquartile ranges beyond the quartile of all texts that pass the
+    word rules. That needs no labels, and holds while under a quarter of them is junk. The texts are
+    read once, and only quantile sketches are shuffled, however large a language is.
+
+    The `max_bands` most frequent languages and scripts with at least `min_documents` such texts get
+    a band; `judge_quality` falls back on its own for the others. A text without a language counts
+    for its script alone, repeated rows count each time, and an empty table gives no bands.
+    """
+    measured = _judged(docs, vocabularies, BANDS, text, language).where(~F.col("base_failed"))
+    names = F.explode(F.array_distinct(F.array_compact(F.array("language", "script"))))
+    fences = [_fences(number, spread) for number in range(len(vocabularies))]
+    fitted = (
+        measured.select(names.alias("name"), *_FERTILITY)
+        .groupBy("name")
+        .agg(F.count("*").alias("n"), *fences)
+        .where(F.col("n") >= min_documents)
+        .orderBy(F.desc("n"), "name")
+        .limit(max_bands)
+    )
+    return {name: [Band(*limits) for limits in own] for name, _, *own in fitted.collect()}

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 import sentencepiece
 
-from pairfold.llm.quality import BANDS, VOCABULARIES, judge_quality, keep_good_quality
+from pairfold.llm.quality import BANDS, VOCABULARIES, fit_bands, judge_quality, keep_good_quality
 from pairfold.llm.queries import WORD_COUNTS_SQL, fertility_verdicts
 from pairfold.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import (
@@ -17,6 +17,7 @@ from tests.llm.corpus import (
     cluttered,
     documents,
     odd_rows,
+    prose,
     tiktoken_encoding,
     words_of,
 )
@@ -95,6 +96,21 @@ def test_a_languages_band_goes_before_that_of_its_script(spark):
     assert (judged[1].outside, judged[2].outside) == (["min_chars_per_token"], [])
 
 
+def test_fitted_bands_catch_junk_that_the_wide_band_of_a_rare_script_lets_through(spark):
+    # Made up for the test: prose respelled in Armenian letters, and copies corrupted on purpose.
+    armenian = {ord("a") + i: ord("ա") + i for i in range(26)}
+    texts = [prose(80 + 3 * i, seed=i).lower().translate(armenian) for i in range(110)]
+    junk = [text.replace("ա", "ա" * 7) for text in texts[100:]]
+    rows = [(i, text, "hy", None) for i, text in enumerate(texts[:100] + junk)]
+    docs = documents(spark, [*rows, (200, ENGLISH, None, None), (201, None), (202, "")])
+    bands = fit_bands(cluttered(docs, "name", "n"))
+    assert set(bands) == {"hy", "Other"}
+    assert {row.doc_id for row in keep_good_quality(docs).collect()} == {*range(110), 200}
+    kept = keep_good_quality(docs, bands=bands)
+    assert {row.doc_id for row in kept.collect()} == {*range(100), 200}
+    assert fit_bands(documents(spark, [])) == {}
+
+
 def test_texts_without_words_measure_zero_and_go(spark):
     for row in verdicts(spark, [(1, None), (2, ""), (3, " \n")]).values():
         assert row.chars_per_token == row.entropy == row.collision_entropy == [0.0, 0.0]
