@@ -18,7 +18,7 @@ from pairfold.functions.hashing import content_digest, hash_range
 from pairfold.operators.lookup import Lookup, look_up
 from pairfold.operators.ordering import shuffle_key
 from pairfold.roles import FOLD, N_ROWS, Roles
-from pairfold.runtime.workspace import materialize
+from pairfold.runtime.workspace import materialize, materialize_partitioned
 
 _ORDER = "__order"
 _TASK = "__task"
@@ -28,7 +28,8 @@ _TASK = "__task"
 class FoldLayout:
     """Stored rows with their `fold` and shuffle key. Each partition is written by one task.
 
-    `digest` changes with any row or its fold, but not with the number of shards.
+    `digest` changes with any row or its fold, but not with the number of shards. `for_joins` says
+    that Spark knows the rows' partitioning, so that joining a large table does not move them.
     """
 
     rows: DataFrame
@@ -36,6 +37,7 @@ class FoldLayout:
     n_tasks: int
     folds: list[int]
     digest: str
+    for_joins: bool
 
     def only(self, folds: Sequence[int]) -> FoldLayout:
         """The same layout, restricted to these folds."""
@@ -71,8 +73,7 @@ class FoldLayout:
         """
         large = [lookup for lookup in lookups if not lookup.table.fits_broadcast()]
         rows = self.rows.select(*wanted, _TASK)
-        if large:
-            # The rows are in place already, but Spark forgets that when it stores them.
+        if large and not self.for_joins:
             rows = rows.repartitionById(self.n_tasks, _TASK)
         for lookup in large:
             key = [F.col(_TASK), *lookup.on.values()]
@@ -91,7 +92,13 @@ def _counted(rows: DataFrame, tally: Observation | str) -> DataFrame:
 
 
 def lay_out(
-    rows: DataFrame, roles: Roles, identity: Sequence[str], seed: int, n_shards: int, n_lanes: int
+    rows: DataFrame,
+    roles: Roles,
+    identity: Sequence[str],
+    seed: int,
+    n_shards: int,
+    n_lanes: int,
+    for_joins: bool = False,
 ) -> FoldLayout:
     """Shuffle each fold by the hash of the `identity` columns and store the result.
 
@@ -99,10 +106,11 @@ def lay_out(
     a task writes its shard of every fold, so all tasks are equally busy however uneven the folds.
     """
     lane, n_tasks = F.pmod(F.col(FOLD), F.lit(n_lanes)), n_shards * n_lanes
-    placed = rows.withColumn(_ORDER, shuffle_key(seed, identity)).withColumn(
-        _TASK, hash_range(F.col(_ORDER), n_shards) * n_lanes + lane
-    )
-    by_task = placed.repartitionById(n_tasks, _TASK)
-    stored = materialize(by_task, folds=F.collect_set(FOLD), digest=content_digest(rows))
+    order = shuffle_key(seed, identity)
+    placed = rows.withColumn(_TASK, hash_range(order, n_shards) * n_lanes + lane)
+    # Hashes do not compress, so computing them again is cheaper than shuffling them.
+    dealt = placed.repartitionById(n_tasks, _TASK).withColumn(_ORDER, order)
+    store = materialize_partitioned if for_joins else materialize
+    stored = store(dealt, folds=F.collect_set(FOLD), digest=content_digest(rows))
     folds, digest = sorted(stored.metrics["folds"]), stored.metrics["digest"]
-    return FoldLayout(stored.frame, roles, n_tasks, folds, digest)
+    return FoldLayout(stored.frame, roles, n_tasks, folds, digest, for_joins)

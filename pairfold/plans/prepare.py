@@ -114,11 +114,13 @@ def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:
     )
     kept_screen = screen.with_rows(kept.frame)
     n_shards = settings.files_per_fold or _shard_count(screen, kept, settings.mirror)
-    matrix, layout = in_parallel(
-        screen.spark,
+    for_joins = not all(own.table.entities().fits_broadcast() for own in screen.dimensions)
+    steps = (
         lambda: _varying_features(kept_screen),
-        lambda: _split_and_shuffle(kept_screen, settings, n_shards),
+        lambda: _split_and_shuffle(kept_screen, settings, n_shards, for_joins),
     )
+    # Storing rows for joins changes a session setting, so nothing runs beside it.
+    matrix, layout = [step() for step in steps] if for_joins else in_parallel(screen.spark, *steps)
     return PreparedFolds(layout, matrix, screen.combinations.columns, settings)
 
 
@@ -141,7 +143,9 @@ def _varying_features(kept: Screen) -> FeatureMatrix:
     return matrix
 
 
-def _split_and_shuffle(kept: Screen, settings: Settings, n_shards: int) -> FoldLayout:
+def _split_and_shuffle(
+    kept: Screen, settings: Settings, n_shards: int, for_joins: bool
+) -> FoldLayout:
     identity = (kept.row_key,) if kept.row_key else tuple(kept.combinations.columns)
     context = SplitContext(kept.roles, settings.n_folds, settings.seed, identity)
     split = settings.rule(kept.combinations, context)
@@ -152,7 +156,7 @@ def _split_and_shuffle(kept: Screen, settings: Settings, n_shards: int) -> FoldL
     if settings.mirror:
         rows, identity = augment_reversed_pairs(rows, kept.roles), (*identity, MIRRORED)
     n_lanes = settings.n_folds if settings.files_per_fold else 1
-    layout = lay_out(rows, kept.roles, identity, settings.seed, n_shards, n_lanes)
+    layout = lay_out(rows, kept.roles, identity, settings.seed, n_shards, n_lanes, for_joins)
     if not layout.folds:
         raise ValueError("the fold rule gave no row a fold")
     return layout

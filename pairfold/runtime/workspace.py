@@ -21,7 +21,10 @@ from pairfold.runtime.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 _setup_lock = threading.Lock()
+_adaptive_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -121,6 +124,22 @@ def materialize(frame: DataFrame, **metrics: Column) -> Measured:
     return _store(frame, lambda observed: observed.checkpoint(), metrics)
 
 
+def materialize_partitioned(frame: DataFrame, **metrics: Column) -> Measured:
+    """Like `materialize`, but later joins know how the rows are partitioned and leave them there.
+
+    The checkpoint of an adaptive plan does not record that, so the session's adaptive execution is
+    off during this one step.
+    """
+    conf = frame.sparkSession.conf
+    with _adaptive_lock:
+        before = conf.get(_ADAPTIVE_SETTING)
+        conf.set(_ADAPTIVE_SETTING, "false")
+        try:
+            return materialize(frame, **metrics)
+        finally:
+            conf.set(_ADAPTIVE_SETTING, before)
+
+
 def materialize_as_table(frame: DataFrame, **metrics: Column) -> Measured:
     """Like `materialize`, but by way of Parquet files. Use it for the state of a loop.
 

@@ -1,6 +1,7 @@
 """The shape of the main job's plans, which decides whether it still works on a large screen."""
 
 import re
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pairfold.queries.features import drop_constant_features
 from pairfold.runtime import workspace
 from pairfold.sources import fold_csv
 from pairfold.sources.tables import load_screen
-from tests.support import frame, physical_plan
+from tests.support import frame, physical_plan, session_setting
 
 
 @pytest.fixture
@@ -83,9 +84,18 @@ def inputs_of(rows, operator):
 
 
 @pytest.mark.usefixtures("no_broadcasts")
+def test_large_feature_tables_are_joined_without_moving_an_experiment(spark, small_data):
+    prepared = prepare_folds(load_screen(spark, small_data), Settings(seed=3))
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    for layout in (prepared.layout, prepared.layout.only([1, 2])):
+        shuffled = inputs_of(replace(prepared, layout=layout).feature_matrix(), "Exchange")
+        assert shuffled and not any("synergy" in schema for schema in shuffled)
+
+
 def test_no_experiment_is_shuffled_with_its_features(spark, small_data):
     prepared = prepare_folds(load_screen(spark, small_data), Settings(seed=3))
-    shuffled = inputs_of(prepared.feature_matrix(), "Exchange")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        shuffled = inputs_of(prepared.feature_matrix(), "Exchange")
     assert sum("synergy" in schema for schema in shuffled) == 1
     assert not any("synergy" in schema and "block_0" in schema for schema in shuffled)
 
