@@ -25,6 +25,8 @@ _CONTEXT = range(-PADDING, PADDING + 1)
 _TOKENS_PER_BATCH = 1 << 16
 _FORBIDDEN = -1e4
 _LEARNING_RATE = 0.3
+_LENGTH_ALLOWANCE = 3
+_FIRST_TOLL = 0.125
 
 
 class Chains:
@@ -89,13 +91,26 @@ def _scores(tables: np.ndarray, shapes: np.ndarray, tokens: np.ndarray) -> np.nd
     return scores
 
 
+def _span_ends(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last token of each span."""
+    marked = np.flatnonzero(labels)
+    begins = labels[marked] % 2 == 1
+    return marked[begins], marked[np.roll(begins, -1)]
+
+
 @dataclass(frozen=True, eq=False)
 class Tagger:
-    """A trained model: `weights[distance, feature, label]` and `transitions[label, next]`."""
+    """A trained model: `weights[distance, feature, label]` and `transitions[label, next]`.
+
+    A chain cannot count, so the slightest preference for going on makes one span of a whole line
+    of unfamiliar text. A line with a span of over `max_tokens` is therefore decoded again, with a
+    rising toll on every continuing token, until only spans of a plausible length are left.
+    """
 
     kinds: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
+    max_tokens: int
 
     def _labels(self, tokens: Tokens) -> np.ndarray:
         occurs = np.bincount(tokens.shapes) > 0
@@ -103,19 +118,25 @@ class Tagger:
         shapes = (np.cumsum(occurs) - 1)[tokens.shapes]
         labels = np.zeros(len(shapes), np.intp)
         firsts, lengths = tokens.lines()
-        for part in portions(lengths, _TOKENS_PER_BATCH):
-            chains = Chains(firsts[part], lengths[part])
-            scores = _scores(tables, shapes, chains.tokens)
-            labels[chains.tokens] = viterbi(chains, scores, self.transitions)
+        transitions, toll = self.transitions.copy(), _FIRST_TOLL
+        while len(firsts):
+            for part in portions(lengths, _TOKENS_PER_BATCH):
+                chains = Chains(firsts[part], lengths[part])
+                scores = _scores(tables, shapes, chains.tokens)
+                labels[chains.tokens] = viterbi(chains, scores, transitions)
+            begins, ends = _span_ends(labels)
+            overlong = begins[ends - begins >= self.max_tokens]
+            again = np.unique(np.searchsorted(firsts, overlong, "right") - 1)
+            firsts, lengths = firsts[again], lengths[again]
+            transitions[:, 2::2] -= toll
+            toll *= 2
         return labels
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text."""
         tokens = tokenize(texts)
         labels = self._labels(tokens)
-        marked = np.flatnonzero(labels)
-        begins = labels[marked] % 2 == 1
-        firsts, lasts = marked[begins], marked[np.roll(begins, -1)]
+        firsts, lasts = _span_ends(labels)
         owner = np.searchsorted(tokens.text_offsets, tokens.starts[firsts], "right") - 1
         shift = tokens.text_offsets[owner]
         starts, ends = tokens.starts[firsts] - shift, tokens.ends[lasts] - shift
@@ -178,7 +199,9 @@ def fit_tagger(
             square += 0.1 * (slope**2 - square)
             values -= _LEARNING_RATE * (1 - step / (n_steps + 1)) * mean / (np.sqrt(square) + 1e-8)
     transitions += _FORBIDDEN * is_forbidden
-    return Tagger(kinds, weights.astype(np.float32), transitions.astype(np.float32))
+    firsts, lasts = _span_ends(labels)
+    max_tokens = _LENGTH_ALLOWANCE * (int((lasts - firsts).max(initial=0)) + 1)
+    return Tagger(kinds, weights.astype(np.float32), transitions.astype(np.float32), max_tokens)
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
