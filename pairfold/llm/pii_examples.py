@@ -71,6 +71,23 @@ _FIELDS = {
         "w_w-w9",
         "AAAAA9AAAAA9AAA9AAAA",
     ],
+    "term": [
+        "W-W W",
+        "W W W-W",
+        "W W W W",
+        "99-w w 99-w",
+        "AAA-9999",
+        "w-w-w.w",
+        "w-9999-999.w",
+        "w9_w.w9",
+        "w://w.w/w-w/w9.w#w-9",
+        "W.w.W",
+        "w_w.w_w",
+        "+9",
+        "-9.99",
+        "9999-99-99 99:99:99",
+        "9.999999 9.999999",
+    ],
     "clutter": [
         "W W W W W W",
         "A A A A A A A",
@@ -126,6 +143,15 @@ _TEMPLATES = [
     "{code}",
     "{code}",
     "{code}",
+    "{term}",
+    "{term}",
+    "{program}",
+    "{program}",
+    "{program}",
+    "{word}\n{program}\n{program}\n{word}",
+    "{word}\n@{program}\n{word}",
+    "{rule}",
+    "{word}\n{rule}\n{word}",
     "{clutter}",
     "{clutter}",
     "{any cue} {word}",
@@ -133,6 +159,8 @@ _TEMPLATES = [
     "{any cue} {word} {thing}",
     "{echo}",
     "{echo}",
+    "{echo of a cue}",
+    "{echo of a cue}",
     "{copula} {thing}",
     "{greeting}. {thing}",
     "{naming}. {thing}",
@@ -149,6 +177,12 @@ _CUE_FIELDS = {
     "at": CUES["at"],
     "any cue": " ".join(CUES.values()),
 }
+# The parts of made-up source code. In a form, each X is an operand or another form.
+_OPERANDS = "w w w W w_w __w__ w9 AAA 9 99 999 9.9".split()
+_FORMS = (
+    "X.X;X(X);X();X(X, X);X[X];X[X:X];[X, X];[X] [X];(X);(X, X);{X: X};<X>;'X';\"X\";*X;-X; @X;"
+    "X = X;X=X;X += X;X + X;X - X;X/X;X | X;X -> X;X: X;X X;# X;>>> X"
+).split(";")
 
 
 def _word(draw: random.Random) -> str:
@@ -169,15 +203,39 @@ def _symbol(draw: random.Random, symbol: str) -> str:
     return draw.choice(choices.get(symbol, symbol))
 
 
-def _echo(draw: random.Random) -> str:
+def _repeated(draw: random.Random, word: str) -> str:
     """One word over and over. A tagger that never saw such runs takes them for long spans."""
-    word = draw.choice([_word(draw), _word(draw).title(), _field(draw, "any cue")])
     return " ".join([word + draw.choice(["", "", ".", ","])] * draw.randint(3, 30))
 
 
+def _echo(draw: random.Random) -> str:
+    return _repeated(draw, draw.choice([_word(draw), _word(draw).title(), _field(draw, "any cue")]))
+
+
+def _cue_echo(draw: random.Random) -> str:
+    return _repeated(draw, _field(draw, "any cue").title())
+
+
+def _rule(draw: random.Random) -> str:
+    """An underline or the border of a table."""
+    line, corner = draw.choice("----=_.*#"), draw.choice(["", "", "+", "+", "|", " "])
+    cells = [line * draw.randint(1, 12) for _ in range(draw.randint(1, 4))]
+    return corner.join(["", *cells, ""]).strip()
+
+
+def _program(draw: random.Random, depth: int = 3) -> str:
+    """A bit of source code, whose marks and short words otherwise pass for contact details."""
+    if not depth:
+        operand = "".join(_symbol(draw, symbol) for symbol in draw.choice(_OPERANDS))
+        return operand if draw.random() < 0.9 else _field(draw, "any cue").lower()
+    first, *rest = draw.choice(_FORMS).split("X")
+    return first + "".join(_program(draw, draw.randrange(depth)) + part for part in rest)
+
+
 def _field(draw: random.Random, name: str) -> str:
-    if name == "echo":
-        return _echo(draw)
+    makers = {"echo": _echo, "echo of a cue": _cue_echo, "rule": _rule, "program": _program}
+    if name in makers:
+        return makers[name](draw)
     if name in _CUE_FIELDS:
         cue = draw.choice(_CUE_FIELDS[name].split())
         return draw.choice([cue, cue, cue.title(), cue.upper()])
@@ -210,11 +268,11 @@ def _example(draw: random.Random, template: str) -> tuple[str, list[Span]]:
     return text, spans
 
 
-def example_rows(n_examples: int = 4_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def example_rows(n_examples: int = 5_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     draw = random.Random(seed)
     return [_example(draw, _TEMPLATES[i % len(_TEMPLATES)]) for i in range(n_examples)]
 
 
-def example_table(spark: SparkSession, n_examples: int = 4_000, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, n_examples: int = 5_000, seed: int = 0) -> DataFrame:
     """Labelled sentences, as `text` and `spans`. Add your own rows to it and train on both."""
     return spark.createDataFrame(example_rows(n_examples, seed), f"text string, spans {SPANS_TYPE}")

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -129,6 +130,28 @@ def test_long_runs_of_one_word_are_no_personal_data(spark):
     assert not any(default_tagger(spark).tag(runs))
 
 
+def test_a_span_that_runs_away_is_cut_back_to_its_real_part():
+    fitted = crf.fit_tagger([("we take ZX#1000 on to the gate with us", [("badge", 8, 15)])] * 20)
+    texts = ["we take QK#7731" + " on" * 5_000, "we take QK#7731 on"]
+    for lure in np.arange(0, 30, 0.25):
+        lured = replace(fitted, transitions=fitted.transitions + np.diag([0, 0, lure]))
+        if replace(lured, max_tokens=10_000).tag([texts[0][:1_000]])[0][-1].end > 900:
+            break
+    else:
+        pytest.fail("the span never ran away")
+    assert lured.tag(texts) == [[("badge", 8, 15)]] * 2
+
+
+def test_tables_and_source_code_are_no_personal_data(spark):
+    technical = [
+        "+" + "-" * 60 + "+" + "-" * 25 + "+\n| Option | Meaning |\n" + "=" * 87,
+        "Installation\n------------------",
+        "@cached(size)\ndef total(rows):\n    count += 1\n    return f1(rows[0])(g2(rows[1:]))",
+        "It runs on 32-bit and 64-bit systems; see https://example.org/notes/fix-2011-003.html",
+    ]
+    assert default_tagger(spark).tag(technical) == [[]] * len(technical)
+
+
 def test_a_tagger_learns_the_kinds_of_any_labelled_table(spark):
     def example(i):
         before, badge = f"{prose(4, i)} ".replace("\n", " "), f"ZX#{1000 + i}"
