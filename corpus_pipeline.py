@@ -44,7 +44,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources, and leave out what any of them has beyond an even share.
 
-    Documents without a source count as one source, together with those of very small ones.
+    Documents without a source count as one source. A source within its share stays whole.
     """
     return mixing.mix_sources(docs, mixing.capped_weights(docs))
 

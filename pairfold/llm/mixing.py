@@ -6,7 +6,7 @@ No deadline is ever missed, so in the first t slots every source has within less
 w * t (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
 
 With integer weights the schedule repeats after their sum. Only that one period is worked out slot
-by slot; every document finds its place from it by arithmetic.
+by slot, in segments that run side by side; every document finds its place from it by arithmetic.
 
 Shares and blocks are measured in documents, or in the units of a `size` column such as a token
 count. A source's documents are laid end to end, and each belongs to the block in which it begins.
@@ -15,8 +15,9 @@ count. A source's documents are laid end to end, and each belongs to the block i
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -34,8 +35,33 @@ Weights = Mapping[str | None, float]
 RESOLUTION = 10_000
 BLOCK_SIZE = 4
 
-_SLICE = "stream", "slice"
+_SOURCE = "stream", "member"
+_SLICE = *_SOURCE, "slice"
 _SLICES_PER_TASK = 16
+_SEGMENT = 512
+
+
+class BlockCounts(Mapping[str | None, int]):
+    """Weights that are scheduled exactly, however large and however many they are.
+
+    They stay in a `table` of `name` and `weight`, which is collected only if read as a mapping.
+    """
+
+    def __init__(self, table: Measured):
+        self.table = table
+
+    @cached_property
+    def _collected(self) -> dict[str | None, int]:
+        return dict(self.table.frame.collect())
+
+    def __getitem__(self, name: str | None) -> int:
+        return self._collected[name]
+
+    def __iter__(self) -> Iterator[str | None]:
+        return iter(self._collected)
+
+    def __len__(self) -> int:
+        return self.table.n_rows
 
 
 def slots_per_period(weights: Weights) -> dict[str | None, int]:
@@ -64,12 +90,79 @@ def _deadline(block: Column, share: Column, period: int) -> Column:
     return F.call_function("div", (block.cast("bigint") + 1) * period + share - 1, share)
 
 
+def _n_released(slot: Column, share: Column, period: int) -> Column:
+    return F.call_function("div", slot * share + period - 1, F.lit(period))
+
+
+def _latest_blocks(starts: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """The last `block` that each `stream` releases before each segment's `start`.
+
+    The backlog, the number of blocks released but not placed, does not depend on their order.
+    A block's `room` is the smallest backlog between its release and `start`.
+    """
+    shares, period, start = literal_array(slots, "bigint"), sum(slots), F.col("start")
+
+    def backlog(slot: Column) -> Column:
+        return F.aggregate(shares, -slot, lambda n, share: n + _n_released(slot, share, period))
+
+    def blocks(backlogs: Column) -> Column:
+        def latest(share: Column, stream: Column) -> Column:
+            block = _n_released(start, share, period) - 1
+            age = F.least(start - _release(block, share, period), F.lit(_SEGMENT)).cast("int")
+            return F.struct(
+                stream.alias("stream"),
+                block.alias("block"),
+                _deadline(block, share, period).alias("deadline"),
+                F.array_min(F.slice(backlogs, 1, age)).alias("room"),
+            )
+
+        return F.transform(shares, latest)
+
+    backwards = F.sequence(start, F.greatest(start - _SEGMENT + 1, F.lit(0)), F.lit(-1))
+    latest = starts.select("start", F.inline(let(F.transform(backwards, backlog), blocks)))
+    since_release = Window.partitionBy("stream", "block").orderBy("start")
+    return latest.withColumn("room", F.min("room").over(since_release))
+
+
+def _segments(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
+    """Each segment's `start`, and how many blocks each stream has `placed` before it.
+
+    Only a stream's latest block can still be waiting, and to wait it needs a seat in the backlog,
+    numbered up to its `room`. Earliest deadline first leaves the least urgent blocks waiting, so
+    these choose first, and each takes the highest seat that it can. The others have been placed.
+    """
+    n_tasks = min(sum(slots) // _SEGMENT + 1, shuffle_partitions(spark))
+    starts = spark.range(0, sum(slots), _SEGMENT, n_tasks).toDF("start")
+
+    def take_seat(seats: Column, block: Column) -> Column:
+        def sit(seat: Column) -> Column:
+            return F.transform(seats, lambda old, i: F.when(i == seat, block.stream).otherwise(old))
+
+        free = F.transform(seats, lambda stream, i: F.when((stream < 0) & (i < block.room), i))
+        return let(F.array_max(free), sit)
+
+    def placed(waiting: Column) -> Column:
+        def count(latest: Column) -> Column:
+            return latest.block + 1 - F.array_contains(waiting, latest.stream).cast("int")
+
+        return F.transform("by_stream", count)
+
+    urgency = F.struct("deadline", "stream", "room")
+    by_start = _latest_blocks(starts, slots).repartition(n_tasks, "start").groupBy("start")
+    listed = by_start.agg(
+        F.sort_array(F.collect_list(urgency), asc=False).alias("by_patience"),
+        F.sort_array(F.collect_list(F.struct("stream", "block"))).alias("by_stream"),
+    )
+    waiting = F.aggregate("by_patience", literal_array([-1] * len(slots), "int"), take_seat)
+    return listed.select("start", let(waiting, placed).alias("placed"))
+
+
 def one_period(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
     """Earliest deadline first: each `offset` of a period goes to the `turn`-th block of a `stream`.
 
     Ties go to the stream that comes first.
     """
-    shares, period = literal_array(slots, "bigint"), sum(slots)
+    shares, period, start = literal_array(slots, "bigint"), sum(slots), F.col("start")
 
     def progress(placed: Column, order: Column) -> Column:
         return F.struct(placed.alias("placed"), order.alias("order"))
@@ -80,18 +173,19 @@ def one_period(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
 
         def place(stream: Column) -> Column:
             placed = F.transform(state.placed, lambda count, i: count + (i == stream).cast("int"))
-            return progress(placed, F.array_append(state.order, stream))
+            turn = F.get(state.placed, stream)
+            filled = F.struct(slot.alias("offset"), stream.alias("stream"), turn.alias("turn"))
+            return progress(placed, F.array_append(state.order, filled))
 
         def earliest(deadlines: Column) -> Column:
             return F.array_position(deadlines, F.array_min(deadlines)).cast("int") - 1
 
         return let(let(F.zip_with(state.placed, shares, urgency), earliest), place)
 
-    nothing_placed = progress(literal_array([0] * len(slots), "int"), literal_array([], "int"))
-    order = F.aggregate(literal_array(range(period), "int"), nothing_placed, fill_slot)["order"]
-    in_order = F.posexplode(order).alias("offset", "stream")
-    turn = F.row_number().over(Window.partitionBy("stream").orderBy("offset")) - 1
-    return spark.range(1, numPartitions=1).select(in_order).withColumn("turn", turn)
+    nothing = literal_array([], "struct<offset bigint, stream int, turn bigint>")
+    segment = F.sequence(start, F.least(start + _SEGMENT, F.lit(period)) - 1)
+    order = F.aggregate(segment, progress(F.col("placed"), nothing), fill_slot)["order"]
+    return _segments(spark, slots).select(F.inline(order))
 
 
 def _stream(source: Column, weights: Weights) -> Column:
@@ -106,6 +200,29 @@ def _stream(source: Column, weights: Weights) -> Column:
     return stream.cast("int")
 
 
+def _shared_streams(
+    docs: DataFrame, weights: BlockCounts, source: str
+) -> tuple[DataFrame, list[int], list[int]]:
+    """Packed rows with their `stream` and `member`, and each stream's weight and member count.
+
+    Sources of equal weight take turns in one stream. Its blocks' times lie within those of the
+    members' own blocks, so each stays less than one block from its target. A period of n slots has
+    at most sqrt(2 * n) different weights, and only these are collected.
+    """
+    rows = packed(docs, name=column(source).cast("string"))
+    table = weights.table.frame.withColumn("key", F.col("name"))
+    rest = table.where(F.col("name").isNull()).agg(F.max("weight")).first()[0] or 0
+    present = rows.select("name").distinct().join(table.hint("merge"), "name", "left")
+    weighted = present.fillna(rest, "weight").where(F.col("weight") > 0)
+    member = F.dense_rank().over(Window.partitionBy("weight").orderBy("key")) - 1
+    members = materialize(weighted.select("name", "weight", member.alias("member")))
+    widths = dict(sorted(members.frame.groupBy("weight").agg(F.max("member") + 1).collect()))
+    stream = F.array_position(literal_array(widths, "bigint"), F.col("weight")).cast("int") - 1
+    streams = members.derive(members.frame.select("name", stream.alias("stream"), "member"))
+    rows = look_up(rows, Lookup(streams, {"name": F.col("name")}, "left")).drop("name")
+    return rows, list(widths), list(widths.values())
+
+
 def _units(size: str | None) -> Column:
     """How much of its source's share a packed row takes up: its `size`, and at least 1."""
     one = F.lit(1).cast("bigint")
@@ -116,14 +233,17 @@ def _units(size: str | None) -> Column:
 class _Schedule:
     """Sources in a random order, cut into slices that can be ranked each on its own.
 
-    `rows` have a `stream`, a random `order` and the `slice` of it. `slices` has the `count` of each
-    slice's `units` and of those `before` it. `horizon` is the first slot whose source has run out.
+    `rows` have a `stream`, their source's number as its `member`, a random `order` and the `slice`
+    of it. Stream i has `widths[i]` members, each with `slots[i]` slots per period. `slices` has the
+    `count` of each slice's `units` and of those `before` it. `horizon` is the first slot whose
+    source has run out.
     """
 
     rows: DataFrame
     slices: Measured
     slots: list[int]
-    period: DataFrame
+    widths: list[int]
+    period: Measured
     block_size: int
     units: Column
     horizon: int = 0
@@ -140,31 +260,36 @@ class _Schedule:
     ) -> _Schedule:
         if block_size < 1:
             raise ValueError("block_size must be positive")
-        spark, by_name, units = docs.sparkSession, slots_per_period(weights), _units(size)
+        spark, units = docs.sparkSession, _units(size)
+        if isinstance(weights, BlockCounts):
+            rows, slots, widths = _shared_streams(docs, weights, source)
+        else:
+            rows = packed(docs, stream=_stream(column(source), weights), member=F.lit(0))
+            slots = list(slots_per_period(weights).values())
+            widths = [1] * len(slots)
         n_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
-        rows = (
-            packed(docs, stream=_stream(column(source), weights))
-            .withColumn("order", seeded_hash(seed, "order", [F.xxhash64(F.to_json(ROW))]))
-            .withColumn("slice", hash_range(F.col("order"), n_slices))
-        )
-        before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
+        rows = rows.withColumn("order", seeded_hash(seed, "order", [F.xxhash64(F.to_json(ROW))]))
+        rows = rows.withColumn("slice", hash_range(F.col("order"), n_slices))
+        before = F.sum("count").over(Window.partitionBy(*_SOURCE).orderBy("slice")) - F.col("count")
         counts = rows.groupBy(*_SLICE).agg(F.sum(units).alias("count"))
-        slices, slots = materialize(counts.withColumn("before", before)), list(by_name.values())
-        period = materialize(one_period(spark, slots)).frame
-        schedule = cls(rows, slices, slots, period, block_size, units)
+        slices = materialize(counts.withColumn("before", before))
+        period = materialize(one_period(spark, [n * width for n, width in zip(slots, widths)]))
+        schedule = cls(rows, slices, slots, widths, period, block_size, units)
 
-        sizes = slices.frame.groupBy("stream").agg(F.sum("count").alias("size"))
+        sizes = slices.frame.groupBy(*_SOURCE).agg(F.sum("count").alias("size"))
         ends = schedule.timed(sizes, F.col("size") + block_size - 1)
         present, horizon = ends.agg(F.collect_set("stream"), F.min("slot")).first()
         if 0 < len(present) < len(slots):
+            by_name = slots_per_period(weights)
             absent = {name: 0 for number, name in enumerate(by_name) if number not in present}
             return cls.of(docs, {**weights, **absent}, block_size, seed, source, size)
         return replace(schedule, horizon=horizon or 0)
 
     def timed(self, rows: DataFrame, place: Column) -> DataFrame:
         """Add the `block` that holds this place of each row's `stream`, and that block's times."""
-        block, period = F.call_function("div", place, F.lit(self.block_size)), sum(self.slots)
+        block, period = F.call_function("div", place, F.lit(self.block_size)), self.period.n_rows
         share = F.get(literal_array(self.slots, "bigint"), "stream")
+        width = F.get(literal_array(self.widths, "bigint"), "stream")
         slot = F.call_function("div", block, share) * period + F.col("offset")
         times = {
             "target_share": share / max(period, 1),
@@ -175,10 +300,8 @@ class _Schedule:
             "position": slot * self.block_size + place % self.block_size,
             "in_mix": F.coalesce(slot < self.horizon, F.lit(False)),
         }
-        # A period has at most 2 * RESOLUTION slots.
-        turns = rows.withColumn("turn", block % share)
-        placed = turns.join(F.broadcast(self.period), ["stream", "turn"], "left")
-        return placed.withColumns(times).drop("turn", "offset")
+        turn = {"stream": F.col("stream"), "turn": block % share * width + F.col("member")}
+        return look_up(rows, Lookup(self.period, turn, "left")).withColumns(times).drop("offset")
 
     def _with_slices(self, slices: Measured) -> DataFrame:
         return look_up(self.rows, Lookup(slices, {name: F.col(name) for name in _SLICE}))
@@ -197,6 +320,7 @@ class _Schedule:
 
         Each task gets an equal run of slots. A slice that reaches into two runs goes to both tasks,
         which each keep their own part of it. Slices beyond the horizon are not shuffled at all.
+        A period too long to broadcast takes two more shuffles: to join it, and back to the tasks.
         """
         n_tasks, columns = shuffle_partitions(self.rows.sparkSession), self.slices.frame.columns
         task = F.call_function("div", F.col("slot") * n_tasks, F.lit(max(self.horizon, 1)))
@@ -206,7 +330,10 @@ class _Schedule:
         tasks = F.explode(F.sequence("first", "last").cast("array<int>"))
         dealt = self._with_slices(self.slices.derive(spans)).withColumn("task", tasks)
         ranked = self._ranked(dealt.repartitionById(n_tasks, "task"), "task")
-        return ranked.where(task == F.col("task")).sortWithinPartitions("position")
+        own = ranked.where(task == F.col("task"))
+        if not self.period.fits_broadcast():
+            own = own.repartitionById(n_tasks, "task")
+        return own.sortWithinPartitions("position")
 
 
 def schedule_sources(
@@ -256,22 +383,23 @@ def capped_weights(
     block_size: int = BLOCK_SIZE,
     source: str = "source",
     size: str | None = None,
-) -> dict[str | None, int]:
+) -> BlockCounts:
     """Weights that use up the small sources and hold the others to `cap` times an even share.
 
-    Sources too small for one slot per period are weighted together with null under None, so at
-    most RESOLUTION counts are collected. If even together they are too small, they get no weight.
+    A source's weight is its exact number of blocks up to the cap, and null is a source of its own.
+    Only in working out the even share do null and the sources below one block count as one.
     An empty table has no weights. Pass the `block_size` and `size` of the mix that they are for.
     """
+    if not cap >= 0:
+        raise ValueError("cap must not be negative")
     rows = packed(docs, name=column(source).cast("string"))
-    name, amount = F.col("name"), F.sum(_units(size)).alias("count")
-    total = rows.agg(amount).first()[0] or 0
-    n_periods = max(math.ceil(2 * total / (block_size * RESOLUTION)), 1)
-    sizes = rows.groupBy(name).agg(amount)
-    stream = F.when(F.col("count") >= n_periods * block_size, name)
-    counts = dict(sizes.groupBy(stream).agg(F.sum("count")).collect())
-    most = cap * total / max(len(counts), 1)
-    return {name: math.ceil(min(n, most) / block_size) // n_periods for name, n in counts.items()}
+    count = F.col("count")
+    sizes = materialize(rows.groupBy("name").agg(F.sum(_units(size)).alias("count")))
+    has_share = F.col("name").isNotNull() & (count >= block_size)
+    total, n_shares = sizes.frame.agg(F.sum(count), F.count_if(has_share)).first()
+    most = cap * (total or 0) / max(n_shares + (n_shares < sizes.n_rows), 1)
+    weight = F.ceil(F.least(count, F.lit(most)) / block_size)
+    return BlockCounts(sizes.derive(sizes.frame.select("name", weight.alias("weight"))))
 
 
 def number_as_stored(docs: DataFrame) -> DataFrame:
