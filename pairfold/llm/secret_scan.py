@@ -1,8 +1,10 @@
 """Finding credentials, with patterns and by the entropy of sliding windows.
 
 A candidate is a long run of the characters that keys are written in. Within it, each character
-class (hex, base32, base64) has its own window and its own limit, because a random string's entropy
-depends on its alphabet. A window finds a key even if a long regular part surrounds it.
+class (hex, lower case, base32, base36, base64) has its own window and its own limit, because a
+random string's entropy depends on its alphabet. Words can reach these limits too, so each window
+that does is told from words by its own spelling. A window finds a key even if a long regular part
+surrounds it.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -37,7 +39,9 @@ PATTERN_KINDS = "assign", "access", "hex"
 # does. The widest class comes first.
 CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", 20, 3.75),
+    CharacterClass("entropy_base36", "a-z0-9", 20, 3.5),
     CharacterClass("entropy_base32", "A-Z2-7", 16, 3.2),
+    CharacterClass("entropy_lower", "a-z", 20, 3.35),
     CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
 )
 # Candidates that match one of these in full are harmless.
@@ -62,6 +66,19 @@ _MIN_ASSIGNED = 12
 _PREFIX_REACH = 32
 _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _MIN_MEAN_WORD = 3.5
+# Each letter with those that commonly follow it in words. Three in five random pairs are not here.
+_FOLLOWERS = (
+    "a:bcdefghiklmnprstuvwxyz b:abeijlorsuy c:acehiklorstuy d:adegilorsuy "
+    "e:abcdefghiklmnopqrstuvwxy f:aefilorstuy g:aeghilmnorsuy h:aeilmnortuy i:abcdefgklmnoprstvxz "
+    "j:aeiou k:aeilnosu l:adefilostuy m:abeimopsuy n:acdefgiklnostuvyz o:abcdefgiklmnoprstuvwx "
+    "p:aehiloprstuy q:u r:abcdefgiklmnorstuvy s:acehiklmopstuwy t:acehilorstuwyz "
+    "u:abcdefgiklmnprst v:aeiou w:aehinors x:ceipt y:aeimnopst z:aeiou"
+)
+_COMMON_PAIRS = {entry[0] + follower for entry in _FOLLOWERS.split() for follower in entry[2:]}
+_CAPITALISED = re.compile(r"[A-Z][a-z]{2}")
+_CONSONANTS = re.compile(r"[b-df-hj-np-tv-xz]{4}")
+_RARE_LETTER = re.compile(r"[jqxz]")
+_MIN_MEAN_ODDNESS = 0.4
 
 
 def window_entropies(value: str, window: int) -> Iterator[float]:
@@ -90,6 +107,38 @@ def _reads_as_words(value: str) -> bool:
     return sum(map(len, parts)) >= _MIN_MEAN_WORD * len(parts) and not is_shouted_mix
 
 
+def _odd_pairs(value: str) -> Iterator[bool]:
+    """For each two neighbouring characters, whether words and numbers rarely have them."""
+    for place, (first, second) in enumerate(pairwise(value), 1):
+        pair = first + second
+        if not pair.isalpha():
+            yield pair.isalnum() and not pair.isdigit()
+        elif first.islower() and second.isupper():
+            word = _CAPITALISED.match(value, place)
+            yield not word or word[0][:2].lower() not in _COMMON_PAIRS
+        else:
+            yield pair.lower() not in _COMMON_PAIRS
+
+
+def _oddness(value: str) -> Iterator[int]:
+    """Points per pair: 1 if it is odd or ends four consonants, 2 if odd with a rare letter."""
+    for end, is_odd in enumerate(_odd_pairs(value), 2):
+        if is_odd:
+            yield 2 if _RARE_LETTER.search(value, end - 2, end) else 1
+        else:
+            yield 1 if end >= 4 and _CONSONANTS.match(value, end - 4) else 0
+
+
+def _holds_key(run: str, own: CharacterClass) -> bool:
+    """Whether a window reaches the limit and, if the run reads as words, is not spelt like them."""
+    entropies = window_entropies(run, own.window)
+    starts = [start for start, bits in enumerate(entropies) if bits >= own.min_bits]
+    if not starts or not _reads_as_words(run):
+        return bool(starts)
+    points, n_pairs = [0, *accumulate(_oddness(run))], own.window - 1
+    return any(points[i + n_pairs] - points[i] >= _MIN_MEAN_ODDNESS * n_pairs for i in starts)
+
+
 def pattern_spans(text: str) -> Iterator[Span]:
     for match in _ASSIGN.finditer(text):
         if len(match[1]) >= _MIN_ASSIGNED:
@@ -124,17 +173,19 @@ class Scanner:
         )
 
     def _random_runs(self, candidate: re.Match) -> list[Span]:
-        """The random-looking runs of the first class that has any."""
+        """The random-looking runs of each class, but for those within one of an earlier class."""
+        spans = []
         for own, runs in self._runs.items():
-            spans = [
+            found = [
                 Span(own.kind, *run.span())
                 for run in runs.finditer(candidate.string, *candidate.span())
-                if not _reads_as_words(run[0])
-                and any(bits >= own.min_bits for bits in window_entropies(run[0], own.window))
+                if _holds_key(run[0], own)
             ]
-            if spans:
-                return spans
-        return []
+            if found:
+                spans = extended(spans, found, self._kinds)
+                if found[0][1:] == candidate.span():
+                    break
+        return spans
 
     def scan(self, text: str) -> list[Span]:
         candidates = (c for c in self._candidate.finditer(text) if not self._is_allowed(c))
@@ -150,8 +201,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner | None = None, text: str = "t
 
     Patterns find assignments to names such as `password` (the span includes the name), cloud access
     key ids and long hex strings; their spans always stay. A high-entropy run is added unless it
-    lies within one of them, reads as words, or is on the scanner's allow-lists. Spans are sorted by
-    start and then by kind. A null or empty text has none. Time is linear in the length of a text,
-    and there is no shuffle.
+    lies within one of them, has only words in its high-entropy windows, or is on the scanner's
+    allow-lists. Spans are sorted by start and then by kind. A null or empty text has none. Time is
+    linear in the length of a text, and there is no shuffle.
     """
     return docs.withColumn("spans", batch_column(scanner or Scanner(), SPANS_TYPE, text_of(text)))

@@ -75,6 +75,40 @@ def test_a_window_finds_a_key_within_a_long_regular_run():
     assert Scanner().scan("z9" * 400) == []
 
 
+@pytest.mark.parametrize("length", [24, 32])
+@pytest.mark.parametrize(
+    "alphabet",
+    [
+        string.ascii_letters + string.digits,
+        string.ascii_lowercase + string.digits,
+        string.ascii_lowercase,
+    ],
+)
+@pytest.mark.parametrize(
+    "before, after",
+    [
+        ("use ", " here"),
+        ("https://example.com/services/integrations/notifications/incoming/webhooks/", ""),
+        ("https://example.com/account/password/reset/confirm/", "/continue"),
+        ("production_database_connection_", "_readonly_replica"),
+        ("defaultNotificationServiceCredential", "ConfigurationProvider"),
+    ],
+)
+def test_keys_are_found_within_urls_and_long_identifiers(before, after, alphabet, length):
+    # The keys and addresses are made up for the test.
+    draw, scanner = random.Random(3), Scanner()
+    keys = ["".join(draw.choices(alphabet, k=length)) for _ in range(300)]
+    found = [scanner.scan(before + key + after) for key in keys]
+    start, end = len(before), len(before) + length
+    assert sum(any(s.start <= start and end <= s.end for s in spans) for spans in found) >= 285
+
+
+def test_keys_of_different_classes_in_one_path_are_both_found():
+    # Both keys are made up for the test, with too few different characters for base64.
+    text = "qzkxwjvbfgmhqzkxwjvb" + "/" * 20 + "9F0E8D1C9B0A8F1E9D0C"
+    assert Scanner().scan(text) == [("entropy_base36", 0, 20), ("entropy_hex", 40, 60)]
+
+
 @pytest.mark.parametrize(
     "harmless",
     [
@@ -82,6 +116,8 @@ def test_a_window_finds_a_key_within_a_long_regular_run():
         "AbstractSingletonProxyFactoryBean",
         "/usr/local/share/python3/site-packages/widget_factory",
         "MAXIMUM_NUMBER_OF_QUICK_RETRIES",
+        "https://example.com/services/integrations/notifications/incoming/webhooks/",
+        "thequickbrownfoxjumpsoverthelazydog",
         "3F2504E0-4F89-41D3-9A0C-0305E82C3301",
         "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
         string.ascii_uppercase + string.digits,
