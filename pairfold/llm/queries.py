@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairfold.llm import bpe, mixing, pii, secret_scan
+from pairfold.llm import bpe, mixing, pieces, pii, secret_scan
 from pairfold.llm.html_text import extract_main_text
 from pairfold.llm.minhash import MinHash
 from pairfold.llm.near_duplicates import near_duplicate_groups
@@ -22,6 +22,7 @@ from pairfold.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 RANK_FILE = "byte_bpe_50k.tiktoken"
+PIECE_FILE = "piece_bpe_32k.model"
 END_ID = 2
 
 
@@ -164,3 +165,15 @@ def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode and decode each document by SentencePiece, and report digests of both results."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    ids = F.col("ids")
+    return pieces.round_trip(docs, PIECE_FILE).select(
+        "doc_id",
+        F.size(ids).cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
