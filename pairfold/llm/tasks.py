@@ -106,13 +106,31 @@ def records(batches: Batches) -> Iterator[Record]:
             yield from batch.slice(start, step).to_pylist()
 
 
+def rebatched(batches: Batches, n_rows: int) -> Batches:
+    """The same rows in batches of `n_rows`, of which the last may be shorter."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= n_rows:
+            rows = pa.concat_batches(held)
+            n_whole = len(rows) - len(rows) % n_rows
+            yield from (rows.slice(start, n_rows) for start in range(0, n_whole, n_rows))
+            held = [rows.slice(n_whole)]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """Stream each partition through a function that yields Arrow batches of this schema."""
+    _prepare(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def map_partitions(
     rows: DataFrame, function: Callable[[Batches], Iterable[Record]], schema: str
 ) -> DataFrame:
     """Stream each partition through a function that yields records of this schema."""
-    _prepare(rows.sparkSession)
-    spark_schema = T.StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
+    arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema))
 
     def in_portions(batches: Batches) -> Batches:
         held, size = [], 0
@@ -126,4 +144,4 @@ def map_partitions(
         if held:
             yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
-    return rows.mapInArrow(in_portions, spark_schema)
+    return map_batches(rows, in_portions, schema)
