@@ -3,6 +3,7 @@
 import csv
 import math
 import random
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
@@ -58,6 +59,23 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def measured_work(spark):
+    """Count the rows that the jobs within write to shuffles, and the bytes of those rows."""
+    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    for stage in map(scala.statusStore().lastStageAttempt, {i for j in jobs for i in j.stageIds}):
+        totals["shuffled_rows"] += stage.shuffleWriteRecords()
+        totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+
+
 @cache
 def database(data_dir):
     connection = duckdb.connect()
