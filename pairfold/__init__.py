@@ -7,6 +7,7 @@ from pairfold.plans.repair import FoldRepair
 from pairfold.plans.rules import (
     SplitContext,
     at_random,
+    by_analogue_families,
     by_connected_drugs,
     by_drug_pair,
     by_group,
@@ -16,6 +17,7 @@ from pairfold.roles import Roles
 from pairfold.runtime.session import build_session
 from pairfold.screen import FeatureTable, Screen
 from pairfold.sources.fold_folder import FoldFolder, UnfinishedOutput
+from pairfold.sources.value_kinds import Spellings
 
 __all__ = [
     "CsvInputs",
@@ -27,10 +29,12 @@ __all__ = [
     "Roles",
     "Screen",
     "Settings",
+    "Spellings",
     "SplitContext",
     "UnfinishedOutput",
     "at_random",
     "build_session",
+    "by_analogue_families",
     "by_connected_drugs",
     "by_drug_pair",
     "by_group",

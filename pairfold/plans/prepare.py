@@ -115,12 +115,11 @@ def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:
     kept_screen = screen.with_rows(kept.frame)
     n_shards = settings.files_per_fold or _shard_count(screen, kept, settings.mirror)
     for_joins = not all(own.table.entities().fits_broadcast() for own in screen.dimensions)
-    steps = (
+    matrix, layout = in_parallel(
+        screen.spark,
         lambda: _varying_features(kept_screen),
         lambda: _split_and_shuffle(kept_screen, settings, n_shards, for_joins),
     )
-    # Storing rows for joins changes a session setting, so nothing runs beside it.
-    matrix, layout = [step() for step in steps] if for_joins else in_parallel(screen.spark, *steps)
     return PreparedFolds(layout, matrix, screen.combinations.columns, settings)
 
 
@@ -147,7 +146,7 @@ def _split_and_shuffle(
     kept: Screen, settings: Settings, n_shards: int, for_joins: bool
 ) -> FoldLayout:
     identity = (kept.row_key,) if kept.row_key else tuple(kept.combinations.columns)
-    context = SplitContext(kept.roles, settings.n_folds, settings.seed, identity)
+    context = SplitContext(kept.roles, settings.n_folds, settings.seed, identity, kept.drugs)
     split = settings.rule(kept.combinations, context)
     needed = [*kept.combinations.columns, FOLD]
     require_columns(split.columns, needed, "the result of the fold rule")

@@ -12,11 +12,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairfold.operators.analogues import FAMILIES, Analogy, family_pair_kfold
 from pairfold.operators.components import COMPONENT, drug_disjoint_kfold
 from pairfold.operators.group_folds import attach_folds, drug_pair_kfold, group_kfold
 from pairfold.operators.ordering import number_rows
 from pairfold.operators.random_folds import random_kfold
 from pairfold.roles import FOLD, Roles
+from pairfold.screen import FeatureTable
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,7 @@ class SplitContext:
     n_folds: int
     seed: int
     identity: tuple[str, ...]
+    drugs: FeatureTable | None = None
 
 
 FoldRule = Callable[[DataFrame, SplitContext], DataFrame]
@@ -47,6 +50,23 @@ def by_connected_drugs(rows: DataFrame, context: SplitContext) -> DataFrame:
     return drug_disjoint_kfold(rows, context.n_folds, context.roles).drop(COMPONENT)
 
 
+def by_analogue_families(
+    min_similarity: float = Analogy.min_similarity, fingerprints: FeatureTable | None = None
+) -> FoldRule:
+    """Balanced folds that test a model on pairs whose close analogues it has not seen either.
+
+    Drugs are compared by their `fingerprints`, or else by the screen's own drug features.
+    """
+    analogy = Analogy(min_similarity)
+
+    def rule(rows: DataFrame, context: SplitContext) -> DataFrame:
+        bits = fingerprints or context.drugs
+        folded = family_pair_kfold(rows, bits, context.n_folds, analogy, context.roles)
+        return folded.drop(*FAMILIES)
+
+    return rule
+
+
 def by_group(*group: Column | str) -> FoldRule:
     """Balanced folds that keep together the rows that agree on these columns or expressions."""
 

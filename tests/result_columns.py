@@ -92,6 +92,10 @@ RESULT_COLUMNS = {
     "pair_kfold_per_cell_line": "row_no bigint, cell_line_id string, fold int",
     "pair_leakage": "drug_lo string, drug_hi string, n_folds int, folds array<int>, n_rows bigint",
     "predict_feed_synergy": "row_no bigint, synergy double, predicted double",
+    "prepare_analogue_family_folds": (
+        "row_no bigint, drug_a_id string, drug_b_id string, family_a string, family_b string, "
+        "fold int"
+    ),
     "prepare_drug_pair_folds": (
         "row_no bigint, mirrored boolean, fold int, drug_a_id string, drug_b_id string, "
         "cell_line_id string, synergy double, features array<double>"
