@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -24,7 +25,6 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
 
 _setup_lock = threading.Lock()
-_adaptive_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -124,20 +124,28 @@ def materialize(frame: DataFrame, **metrics: Column) -> Measured:
     return _store(frame, lambda observed: observed.checkpoint(), metrics)
 
 
+def _handed_to(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same plan in another session of this application."""
+    view = f"pairfold_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def materialize_partitioned(frame: DataFrame, **metrics: Column) -> Measured:
     """Like `materialize`, but later joins know how the rows are partitioned and leave them there.
 
-    The checkpoint of an adaptive plan does not record that, so the session's adaptive execution is
-    off during this one step.
+    The checkpoint of an adaptive plan does not record that. So this one step runs in a session of
+    its own, without adaptive execution, and the caller's other queries keep their settings.
     """
-    conf = frame.sparkSession.conf
-    with _adaptive_lock:
-        before = conf.get(_ADAPTIVE_SETTING)
-        conf.set(_ADAPTIVE_SETTING, "false")
-        try:
-            return materialize(frame, **metrics)
-        finally:
-            conf.set(_ADAPTIVE_SETTING, before)
+    spark, own = frame.sparkSession, frame.sparkSession.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(_ADAPTIVE_SETTING, "false")
+    stored = materialize(_handed_to(own, frame), **metrics)
+    return replace(stored, frame=_handed_to(spark, stored.frame))
 
 
 def materialize_as_table(frame: DataFrame, **metrics: Column) -> Measured:

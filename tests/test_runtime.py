@@ -2,10 +2,13 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
+from pairfold.runtime import workspace
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.storage import Location
 from pairfold.runtime.workspace import scratch_folder, shared_folder
+from tests.support import physical_plan, session_setting
 
 
 def session_without_checkpoint_folder(master, chosen):
@@ -35,6 +38,22 @@ def test_only_own_folders_are_removed(spark, tmp_path):
     assert own.remove_if_own() and list(tmp_path.iterdir()) == []
 
 
+def test_storing_a_partitioning_changes_no_setting_of_the_session(spark, monkeypatch):
+    def recording(rows, *arguments):
+        sessions = spark, rows.sparkSession
+        adaptive.extend(own.conf.get("spark.sql.adaptive.enabled") for own in sessions)
+        return store(rows, *arguments)
+
+    adaptive, store = [], workspace._store
+    monkeypatch.setattr(workspace, "_store", recording)
+    with session_setting(spark, "spark.sql.shuffle.partitions", 3):
+        stored = workspace.materialize_partitioned(spark.range(10).repartition("id")).frame
+    assert adaptive == ["true", "false"]
+    assert stored.sparkSession is spark and SparkSession.active() is spark
+    assert stored.rdd.getNumPartitions() == 3
+    assert "Exchange" not in physical_plan(stored.groupBy("id").count())
+
+
 def test_parallel_steps_keep_their_order(spark):
     assert in_parallel(spark, spark.range(5).count, lambda: "second") == [5, "second"]
 
