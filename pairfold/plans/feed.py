@@ -68,7 +68,7 @@ class PairFoldStore:
     def __init__(self, spark: SparkSession, path: str, row_key: str, roles: Roles = Roles()):
         self.spark = spark
         self.pairs = StoredTable(spark, f"{path}/pairs")
-        self.rows = StoredTable(spark, f"{path}/rows", partition_by=[FOLD])
+        self.rows = StoredTable(spark, f"{path}/rows", partition_by=[FOLD], key=row_key)
         self.row_key = row_key
         self.roles = roles
 
@@ -92,7 +92,7 @@ class PairFoldStore:
         dies between the two comes to the same result when it is run again.
         """
         extension = self.rows.version
-        fresh = self.rows.unseen(usable, self.row_key)
+        fresh = self.rows.unseen(usable)
         sizes = materialize(group_sizes(fresh, pair_key(self.roles)))
         if not sizes.n_rows:
             return

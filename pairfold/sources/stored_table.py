@@ -2,6 +2,9 @@
 
 The table is the list of writes in its latest manifest: `base` writes, and `deltas` that hold the
 changed rows of upserts and overrule them. There is one writer at a time.
+
+For a table with a key, the manifest also has each write's lowest and highest key. Looking for keys
+then opens only the writes that can hold one, however many a stream has appended.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pairfold.functions.columns import column, columns, select_named
+from pairfold.functions.columns import column, columns, literal_array, select_named
 from pairfold.operators.lookup import absent_from, matching_part
 from pairfold.runtime.storage import Location
 from pairfold.runtime.workspace import Measured, materialize
@@ -28,6 +31,8 @@ _WRITE = "write_id"
 # of its rows.
 _MAX_DELTAS = 32
 _MAX_DELTA_SHARE = 0.25
+# Values of these types keep their order in a manifest. Writes with other keys have no range.
+_RANGED_TYPES = T.ByteType(), T.ShortType(), T.IntegerType(), T.LongType(), T.StringType()
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -40,12 +45,23 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
 
 
 class StoredTable:
-    """The table in the folder `path`, with a subfolder per value of each `partition_by` column."""
+    """The table in the folder `path`, with a subfolder per value of each `partition_by` column.
+
+    `key` is the column by which `unseen` knows the rows.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Sequence[str] = (),
+        key: str | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.partition_by = list(partition_by)
+        self.key = key
+        self._uncommitted_ranges: dict[str, dict[str, list]] = {}
 
     def exists(self) -> bool:
         return latest_manifest(self.folder) is not None
@@ -84,18 +100,21 @@ class StoredTable:
         earlier = manifest["base"] if manifest else {}
         self._commit(manifest, rows, batch_id, base=earlier | self._write(rows))
 
-    def unseen(self, rows: DataFrame, key: str) -> DataFrame:
-        """One row for each value of `key` that the table does not hold yet.
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """One row for each value of the table's `key` that it does not hold yet.
 
-        Only the key column is read, and only where its range overlaps that of `rows`.
+        Only the key column is read, and only from the writes whose range has a key of `rows`.
         """
-        unique = materialize(
-            latest_per_key(rows, [key], [key]), low=F.min(column(key)), high=F.max(column(key))
-        )
-        if not self.exists():
+        manifest, key = latest_manifest(self.folder), column(self.key)
+        distinct = latest_per_key(rows, [self.key], [self.key])
+        unique = materialize(distinct, low=F.min(key), high=F.max(key))
+        if manifest is None or unique.metrics["low"] is None:
+            return unique.frame
+        if not (writes := self._writes_that_may_hold(manifest, unique)):
             return unique.frame
-        in_range = column(key).between(unique.metrics["low"], unique.metrics["high"])
-        return materialize(absent_from(self.read().where(in_range), unique, key)).frame
+        in_range = key.between(unique.metrics["low"], unique.metrics["high"])
+        held = self._read_writes(manifest, writes).where(in_range)
+        return materialize(absent_from(held, unique, self.key)).frame
 
     def upsert(
         self,
@@ -143,6 +162,26 @@ class StoredTable:
         files = reader.load(pattern.path).inputFiles() if pattern.matches() else []
         return sorted(unquote(file) for file in files if file.split("/")[-2] not in current)
 
+    def _writes_that_may_hold(self, manifest: Manifest, wanted: Measured) -> Writes:
+        writes, recorded = manifest["base"] | manifest["deltas"], manifest.get("ranges", {})
+        ranges = {write: own[self.key] for write, own in recorded.items() if self.key in own}
+        low, high = wanted.metrics["low"], wanted.metrics["high"]
+        near = [
+            {"write": write, "low": own[0], "high": own[1]}
+            for write, own in ranges.items()
+            if None not in own and own[0] <= high and low <= own[1]
+        ]
+        needed = {own["write"] for own in near}
+        if len(near) > 1:
+            # One late key stretches a batch's range over all writes, so the keys are asked too.
+            key, kind = column(self.key), wanted.frame.schema[self.key].dataType
+            bound = "string" if kind == T.StringType() else "bigint"
+            listed = literal_array(near, f"struct<write string, low {bound}, high {bound}>")
+            around = F.filter(listed, lambda own: key.between(own["low"], own["high"]))
+            hit = wanted.frame.select(F.explode(around["write"])).distinct()
+            needed = {write for (write,) in hit.collect()}
+        return {write: n for write, n in writes.items() if write in needed or write not in ranges}
+
     def _compacted(self, manifest: Manifest) -> Manifest:
         """Rewrite whatever is due, and return the entries of the manifest that this changes."""
         if sum(manifest["deltas"].values()) > _MAX_DELTA_SHARE * sum(manifest["base"].values()):
@@ -185,8 +224,13 @@ class StoredTable:
 
     def _write(self, rows: DataFrame) -> Writes:
         write_id, tally = f"w{uuid.uuid4().hex[:12]}", Observation()
-        counted = rows.observe(tally, F.count("*").alias("n")).withColumn(_WRITE, F.lit(write_id))
+        has_range = self.key and rows.schema[self.key].dataType in _RANGED_TYPES
+        key = column(self.key) if has_range else F.lit(0)
+        totals = F.count("*").alias("n"), F.min(key).alias("low"), F.max(key).alias("high")
+        counted = rows.observe(tally, *totals).withColumn(_WRITE, F.lit(write_id))
         counted.write.parquet(self.folder.path, "append", [*self.partition_by, _WRITE])
+        if has_range:
+            self._uncommitted_ranges[write_id] = {self.key: [tally.get["low"], tally.get["high"]]}
         return {write_id: tally.get["n"]} if tally.get["n"] else {}
 
     def _commit(
@@ -198,6 +242,9 @@ class StoredTable:
             **({} if batch_id is None else {"batch_id": batch_id}),
             "schema": rows.schema.toNullable().jsonValue(),
         }
+        ranges, self._uncommitted_ranges = content.get("ranges", {}) | self._uncommitted_ranges, {}
+        current = content["base"] | content["deltas"]
+        content["ranges"] = {write: ranges[write] for write in current if write in ranges}
         commit_manifest(self.folder, manifest, content)
 
 

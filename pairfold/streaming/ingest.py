@@ -50,7 +50,7 @@ def sort_arrivals(arriving: Screen, path: str, every: str | None = None) -> Stre
 
 def _new_usable_messages(screen: Screen, batch: DataFrame, stored: StoredTable) -> DataFrame:
     """The output table itself is the record of what was seen, so a redelivery is never too late."""
-    return stored.unseen(usable_rows(screen.with_rows(batch)), MESSAGE_ID)
+    return stored.unseen(usable_rows(screen.with_rows(batch)))
 
 
 def featurize_feed(
@@ -66,7 +66,7 @@ def featurize_feed(
     if stored is None:
         columns_by_role = select_varying_features(reusable_screen(screen.narrowed()))
         stored = commit_manifest(selected, None, {"columns": columns_by_role})
-    model_rows = StoredTable(screen.spark, path)
+    model_rows = StoredTable(screen.spark, path, key=MESSAGE_ID)
 
     def store(batch: DataFrame, _: int) -> None:
         arrived = _new_usable_messages(screen, batch, model_rows)
@@ -79,7 +79,7 @@ def featurize_feed(
 
 def routed_rows(spark: SparkSession, path: str) -> StoredTable:
     """The messages that `route_feed` keeps in `path`, in one folder per fold."""
-    return StoredTable(spark, f"{path}/rows", partition_by=[FOLD])
+    return StoredTable(spark, f"{path}/rows", partition_by=[FOLD], key=MESSAGE_ID)
 
 
 def route_feed(

@@ -52,6 +52,38 @@ def test_a_replayed_batch_is_appended_once(spark, tmp_path):
         table.append(frame(spark, [(2, 0, "c")], VERSIONED).drop("version"))
 
 
+@pytest.mark.parametrize("key", ["id", "format_string('é%05d', id)"])
+def test_a_batch_opens_only_the_writes_that_can_hold_its_keys(spark, tmp_path, monkeypatch, key):
+    def recording(table, manifest, writes):
+        opened.extend(writes)
+        return read_writes(table, manifest, writes)
+
+    def deliver(*ids):
+        opened.clear()
+        table = StoredTable(spark, str(tmp_path), key="key")
+        batch = frame(spark, zip(ids), "id bigint").coalesce(1).selectExpr("id", f"{key} AS key")
+        table.append(table.unseen(batch))
+        return len(opened)
+
+    opened, read_writes = [], StoredTable._read_writes
+    monkeypatch.setattr(StoredTable, "_read_writes", recording)
+    assert [deliver(*range(10 * i, 10 * i + 12)) for i in range(8)] == [0] + [1] * 7
+    assert deliver(3, 3, 81, 82) == 2
+    assert deliver(-1, 83) == deliver() == 0
+    assert bag(StoredTable(spark, str(tmp_path)).read().select("id")) == bag(zip(range(-1, 84)))
+
+
+def test_writes_without_a_key_range_are_always_searched(spark, tmp_path):
+    def rows(*keys):
+        return frame(spark, [(key, 1, "value") for key in keys], VERSIONED)
+
+    StoredTable(spark, str(tmp_path)).append(rows(*range(20)))
+    table = StoredTable(spark, str(tmp_path), key="key")
+    table.upsert(rows(30), ["key"], ["version"])
+    table.append(rows(None))
+    assert bag(table.unseen(rows(1, 25, 30, None))) == bag(rows(25, None))
+
+
 def test_the_latest_of_many_manifests_is_found(spark, tmp_path):
     folder, manifest = Location(spark, str(tmp_path)), None
     for _ in range(18):
