@@ -43,6 +43,11 @@ def unpacked(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(F.col(ROW)[name].alias(name) for name in own), *added)
 
 
+def div(dividend: Column, divisor: Column | int) -> Column:
+    """Exact division of integers, rounded towards zero."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with the value computed once per row, even where a lambda refers to it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -1,12 +1,10 @@
 """Interleaving sources in target proportions by Pfair scheduling, in Spark expressions alone.
 
-A source with the share w releases its block j (from 0) at slot floor(j / w), and must have placed
-it before slot ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline.
-No deadline is ever missed, so in the first t slots every source has within less than one block of
-w * t (Baruah, Cohen, Plaxton and Varvel, "Proportionate progress", 1996).
+A mix has a length in slots, and each source's quota is its exact share of that. In every prefix of
+the slots, each source is less than one block from its share.
 
-With integer weights the schedule repeats after their sum. Only that one period is worked out slot
-by slot, in segments that run side by side; every document finds its place from it by arithmetic.
+Places are worked out on narrow rows: a source's name, two hashes of the document, and its size.
+They meet their slots in a join of such rows, and only then are the documents themselves moved.
 
 Shares and blocks are measured in documents, or in the units of a `size` column such as a token
 count. A source's documents are laid end to end, and each belongs to the block in which it begins.
@@ -15,391 +13,311 @@ count. A source's documents are laid end to end, and each belongs to the block i
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property
+from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column, literal_array
 from pairfold.functions.hashing import hash_range, seeded_hash
-from pairfold.llm.frames import ROW, let, packed, unpacked
+from pairfold.llm.frames import ROW, div, packed, unpacked
+from pairfold.llm.mix_weights import (
+    BLOCK_SIZE,
+    BlockCounts,
+    Weights,
+    WeightTable,
+    units_of,
+    weight_rows,
+)
+from pairfold.llm.pfair import WIDE_INTEGER, Pfair
+from pairfold.llm.skew import salted_join
 from pairfold.operators.lookup import Lookup, look_up
-from pairfold.runtime.session import shuffle_partitions
-from pairfold.runtime.workspace import Measured, materialize
+from pairfold.operators.ordering import number_rows
+from pairfold.runtime.session import DEFAULT_BROADCAST_BYTES, shuffle_partitions
+from pairfold.runtime.workspace import materialize, materialize_as_table
 
-# The weight of each source. The key None stands for all sources not named, and for null.
-Weights = Mapping[str | None, float]
+# What to do about a source that cannot fill its quota.
+REFUSE, STOP, SKIP, REPEAT = WHEN_DRY = "refuse", "stop", "skip", "repeat"
 
-RESOLUTION = 10_000
-BLOCK_SIZE = 4
-
-_SOURCE = "stream", "member"
-_SLICE = *_SOURCE, "slice"
+_IDENTITY = ["order", "check"]
+_SLICE = ["stream", "member", "slice"]
 _SLICES_PER_TASK = 16
-_SEGMENT = 512
-
-
-class BlockCounts(Mapping[str | None, int]):
-    """Weights that are scheduled exactly, however large and however many they are.
-
-    They stay in a `table` of `name` and `weight`, which is collected only if read as a mapping.
-    """
-
-    def __init__(self, table: Measured):
-        self.table = table
-
-    @cached_property
-    def _collected(self) -> dict[str | None, int]:
-        return dict(self.table.frame.collect())
-
-    def __getitem__(self, name: str | None) -> int:
-        return self._collected[name]
-
-    def __iter__(self) -> Iterator[str | None]:
-        return iter(self._collected)
-
-    def __len__(self) -> int:
-        return self.table.n_rows
-
-
-def slots_per_period(weights: Weights) -> dict[str | None, int]:
-    """The positive weights as the smallest integers in the same ratio, in a fixed order.
-
-    Integers that add up to RESOLUTION or less are exact. Others are rounded to that many parts,
-    and to one part at least.
-    """
-    if not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("weights must be finite and not negative")
-    names = sorted((name for name in weights if weights[name]), key=lambda n: (n is None, n))
-    if len(names) > RESOLUTION:
-        raise ValueError(f"name at most {RESOLUTION} sources, and weight the rest under None")
-    total = sum(weights.values())
-    is_exact = total <= RESOLUTION and all(weight == int(weight) for weight in weights.values())
-    scale = 1 if is_exact else RESOLUTION / total
-    slots = [max(round(weights[name] * scale), 1) for name in names]
-    return {name: count // math.gcd(*slots) for name, count in zip(names, slots)}
-
-
-def _release(block: Column, share: Column, period: int) -> Column:
-    return F.call_function("div", block.cast("bigint") * period, share)
-
+_TASKS_PER_CELL = 8
+_EPOCHS_PER_STEP = 4_096
 
-def _deadline(block: Column, share: Column, period: int) -> Column:
-    return F.call_function("div", (block.cast("bigint") + 1) * period + share - 1, share)
 
+@dataclass(frozen=True)
+class Mix:
+    """How to mix. Each source is shuffled by `seed` and cut into blocks of `block_size`.
 
-def _n_released(slot: Column, share: Column, period: int) -> Column:
-    return F.call_function("div", slot * share + period - 1, F.lit(period))
+    `weights` are held exactly, whatever their ratio. Those of sources without documents are
+    ignored, and the one under None covers null and all unnamed sources together. Of blocks with
+    the same deadline, that of the lighter source goes first, and then that of the smaller name.
 
+    `when_dry` says what becomes of a source that cannot fill its share of the `n_slots`. It also
+    sets the length if `n_slots` is not given:
 
-def _latest_blocks(starts: DataFrame, slots: Sequence[int]) -> DataFrame:
-    """The last `block` that each `stream` releases before each segment's `start`.
+    - REFUSE raises an error. The mix is as long as its sources together, or as `BlockCounts` say.
+    - STOP ends the mix at the first slot whose source has run out.
+    - SKIP leaves its slots empty, so the others keep their quotas. All documents get a place.
+    - REPEAT goes through it again, until every source has been through once.
 
-    The backlog, the number of blocks released but not placed, does not depend on their order.
-    A block's `room` is the smallest backlog between its release and `start`.
+    With `size`, the weights, `block_size` and positions count that column's units, such as tokens.
+    Documents are never cut, so a source can be ahead of its blocks by less than one document. A
+    size that is null, no number or below 1 counts as 1.
     """
-    shares, period, start = literal_array(slots, "bigint"), sum(slots), F.col("start")
-
-    def backlog(slot: Column) -> Column:
-        return F.aggregate(shares, -slot, lambda n, share: n + _n_released(slot, share, period))
-
-    def blocks(backlogs: Column) -> Column:
-        def latest(share: Column, stream: Column) -> Column:
-            block = _n_released(start, share, period) - 1
-            age = F.least(start - _release(block, share, period), F.lit(_SEGMENT)).cast("int")
-            return F.struct(
-                stream.alias("stream"),
-                block.alias("block"),
-                _deadline(block, share, period).alias("deadline"),
-                F.array_min(F.slice(backlogs, 1, age)).alias("room"),
-            )
-
-        return F.transform(shares, latest)
 
-    backwards = F.sequence(start, F.greatest(start - _SEGMENT + 1, F.lit(0)), F.lit(-1))
-    latest = starts.select("start", F.inline(let(F.transform(backwards, backlog), blocks)))
-    since_release = Window.partitionBy("stream", "block").orderBy("start")
-    return latest.withColumn("room", F.min("room").over(since_release))
-
-
-def _segments(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
-    """Each segment's `start`, and how many blocks each stream has `placed` before it.
-
-    Only a stream's latest block can still be waiting, and to wait it needs a seat in the backlog,
-    numbered up to its `room`. Earliest deadline first leaves the least urgent blocks waiting, so
-    these choose first, and each takes the highest seat that it can. The others have been placed.
+    weights: Weights
+    when_dry: str = REFUSE
+    n_slots: int | None = None
+    block_size: int = BLOCK_SIZE
+    seed: int = 0
+    source: str = "source"
+    size: str | None = None
+
+    def __post_init__(self):
+        if self.block_size < 1 or (self.n_slots or 0) < 0:
+            raise ValueError("block_size must be positive, and n_slots must not be negative")
+        if self.when_dry not in WHEN_DRY:
+            raise ValueError(f"when_dry must be one of {WHEN_DRY}")
+
+
+def _keyed(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Packed rows with their source's `name`, their `units`, and the two hashes of _IDENTITY."""
+    name = column(mix.source).cast("string")
+    if not isinstance(mix.weights, WeightTable):
+        name = F.when(F.array_contains(literal_array(mix.weights, "string"), name), name)
+    content = F.to_json(ROW)
+    hashes = seeded_hash(mix.seed, "order", [F.xxhash64(content)]), F.hash(content)
+    rows = packed(docs, name=name, units=units_of(mix.size))
+    return rows.withColumns(dict(zip(_IDENTITY, hashes)))
+
+
+class _Sources:
+    """The sources that have documents and a weight. Those of equal weight form a stream.
+
+    `by_name` has each name's `stream`, and the number, as `member`, and `size` of its source.
+    Only one row per stream is collected: n blocks make at most sqrt(2 * n) different block counts.
     """
-    n_tasks = min(sum(slots) // _SEGMENT + 1, shuffle_partitions(spark))
-    starts = spark.range(0, sum(slots), _SEGMENT, n_tasks).toDF("start")
-
-    def take_seat(seats: Column, block: Column) -> Column:
-        def sit(seat: Column) -> Column:
-            return F.transform(seats, lambda old, i: F.when(i == seat, block.stream).otherwise(old))
-
-        free = F.transform(seats, lambda stream, i: F.when((stream < 0) & (i < block.room), i))
-        return let(F.array_max(free), sit)
-
-    def placed(waiting: Column) -> Column:
-        def count(latest: Column) -> Column:
-            return latest.block + 1 - F.array_contains(waiting, latest.stream).cast("int")
 
-        return F.transform("by_stream", count)
-
-    urgency = F.struct("deadline", "stream", "room")
-    by_start = _latest_blocks(starts, slots).repartition(n_tasks, "start").groupBy("start")
-    listed = by_start.agg(
-        F.sort_array(F.collect_list(urgency), asc=False).alias("by_patience"),
-        F.sort_array(F.collect_list(F.struct("stream", "block"))).alias("by_stream"),
-    )
-    waiting = F.aggregate("by_patience", literal_array([-1] * len(slots), "int"), take_seat)
-    return listed.select("start", let(waiting, placed).alias("placed"))
-
-
-def one_period(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
-    """Earliest deadline first: each `offset` of a period goes to the `turn`-th block of a `stream`.
-
-    Ties go to the stream that comes first.
-    """
-    shares, period, start = literal_array(slots, "bigint"), sum(slots), F.col("start")
-
-    def progress(placed: Column, order: Column) -> Column:
-        return F.struct(placed.alias("placed"), order.alias("order"))
+    def __init__(self, keys: DataFrame, mix: Mix):
+        given = weight_rows(keys.sparkSession, mix.weights).withColumn("source", F.col("name"))
+        rest = given.where(F.col("name").isNull()).agg(F.max("weight")).first()[0]
+        sizes = keys.groupBy("name").agg(F.sum("units").alias("size"))
+        weighted = sizes.join(given.hint("merge"), "name", "left").withColumn(
+            "weight", F.coalesce("weight", F.lit(rest).cast(WIDE_INTEGER))
+        )
+        names = materialize(weighted.where("weight > 0")).frame
+        pooled = names.groupBy("weight", "source").agg(F.sum("size").alias("size"))
+        sources = number_rows(pooled, [F.col("weight"), F.col("source")], "number")
+
+        blocks = div(F.col("size") + mix.block_size - 1, mix.block_size)
+        smallest = F.min(F.struct(blocks.alias("blocks"), "source"))
+        totals = F.count("*"), smallest, F.max(blocks), F.sum(blocks)
+        streams = sorted(sources.frame.groupBy("weight").agg(*totals).collect())
+        weights, self.widths, self.smallest, self.most, n_blocks = [*zip(*streams)] or [()] * 5
+        self.weights, self.n_blocks = list(map(int, weights)), sum(n_blocks)
+
+        stream = F.array_position(literal_array(self.weights, WIDE_INTEGER), F.col("weight")) - 1
+        first = F.get(literal_array(accumulate(self.widths, initial=0), "bigint"), "stream")
+        by_source = Lookup(sources, {"source": F.col("source")})
+        numbered = look_up(names.select("name", "source"), by_source)
+        self.by_name = materialize(
+            numbered.withColumn("stream", stream.cast("int")).select(
+                "name", "stream", (F.col("number") - first).alias("member"), "size"
+            )
+        )
 
-    def fill_slot(state: Column, slot: Column) -> Column:
-        def urgency(placed: Column, share: Column) -> Column:
-            return F.when(_release(placed, share, period) <= slot, _deadline(placed, share, period))
+    @property
+    def total_weight(self) -> int:
+        return sum(weight * width for weight, width in zip(self.weights, self.widths))
 
-        def place(stream: Column) -> Column:
-            placed = F.transform(state.placed, lambda count, i: count + (i == stream).cast("int"))
-            turn = F.get(state.placed, stream)
-            filled = F.struct(slot.alias("offset"), stream.alias("stream"), turn.alias("turn"))
-            return progress(placed, F.array_append(state.order, filled))
+    def deadlines(self, counts: list[int]) -> list[int]:
+        """Per stream, the slot before which each of its sources has placed that many blocks."""
+        total = self.total_weight
+        return [-(-count * total // weight) for count, weight in zip(counts, self.weights)]
 
-        def earliest(deadlines: Column) -> Column:
-            return F.array_position(deadlines, F.array_min(deadlines)).cast("int") - 1
+    def refuse_if_short(self, n_slots: int) -> None:
+        total = self.total_weight
+        for weight, (blocks, source) in zip(self.weights, self.smallest):
+            if blocks < (quota := weight * n_slots // total):
+                raise ValueError(
+                    f"the source {source!r} has {blocks} block(s) for a quota of {quota}; "
+                    f"lower n_slots, or set when_dry to {STOP!r}, {SKIP!r} or {REPEAT!r}"
+                )
 
-        return let(let(F.zip_with(state.placed, shares, urgency), earliest), place)
 
-    nothing = literal_array([], "struct<offset bigint, stream int, turn bigint>")
-    segment = F.sequence(start, F.least(start + _SEGMENT, F.lit(period)) - 1)
-    order = F.aggregate(segment, progress(F.col("placed"), nothing), fill_slot)["order"]
-    return _segments(spark, slots).select(F.inline(order))
+class _Schedule:
+    """The `rows` with their keys, and the place of every key in a mix of `n_slots`."""
+
+    def __init__(self, docs: DataFrame, mix: Mix):
+        self.mix, self.spark, self.rows = mix, docs.sparkSession, _keyed(docs, mix)
+        self.keys = materialize_as_table(self.rows.drop(ROW)).frame
+        self.sources = sources = _Sources(self.keys, mix)
+        until_all_placed = max(sources.deadlines(sources.most), default=0)
+        self.n_slots = self._longest(until_all_placed)
+        reach = max(sources.deadlines([1] * len(sources.most)), default=0) + self.n_slots
+        if max(until_all_placed, reach) * mix.block_size >= 1 << 63:
+            raise ValueError("a weight is too small for its source's positions to fit 64 bits")
+        divisor = math.gcd(*sources.weights)
+        weights = [weight // divisor for weight in sources.weights]
+        self.pfair = Pfair(weights, sources.widths, max([self.n_slots, *sources.most]))
+        if mix.when_dry == REFUSE:
+            sources.refuse_if_short(self.n_slots)
+        elif mix.when_dry == STOP:
+            ends = sources.by_name.frame.withColumn("place", F.col("size") + mix.block_size - 1)
+            first_dry = self._timed(ends).agg(F.min("slot")).first()[0]
+            self.n_slots = self.n_slots if first_dry is None else first_dry
+
+    def _longest(self, until_all_placed: int) -> int:
+        """The length of the mix; for STOP, one within which a source is sure to run dry."""
+        mix, sources = self.mix, self.sources
+        if mix.when_dry == STOP:
+            ends = sources.deadlines([own.blocks + 1 for own in sources.smallest])
+            return min([*ends, *([] if mix.n_slots is None else [mix.n_slots])], default=0)
+        if mix.n_slots is not None:
+            return mix.n_slots
+        if mix.when_dry != REFUSE:
+            return until_all_placed
+        return sources.total_weight if isinstance(mix.weights, BlockCounts) else sources.n_blocks
+
+    def _ranked(self) -> DataFrame:
+        """Each key's `place` in its source, which is cut into slices that are ranked apart."""
+        n_slices, units = _SLICES_PER_TASK * shuffle_partitions(self.spark), F.col("units")
+        known = look_up(self.keys, Lookup(self.sources.by_name, {"name": F.col("name")}, "left"))
+        keys = known.withColumn("slice", hash_range(F.col("order"), n_slices))
+        before = F.sum(units).over(Window.partitionBy(*_SLICE[:2]).orderBy("slice")) - units
+        counts = keys.groupBy(*_SLICE).agg(F.sum(units).alias("units"))
+        slices = counts.select(F.struct(*_SLICE).alias("own"), before.alias("before"))
+        sliced = keys.withColumn("own", F.struct(*_SLICE)).join(slices.hint("merge"), "own")
+        in_slice = Window.partitionBy("own").orderBy(*_IDENTITY)
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        place = F.col("before") + F.sum(units).over(so_far) - units
+        return sliced.withColumn("place", place).drop("own", "slice", "before")
+
+    def _repeated(self, ranked: DataFrame) -> DataFrame:
+        """Each key again, a source's size further on, for as long as its source releases blocks."""
+        stream, place, size = F.get(self.pfair.streams, "stream"), F.col("place"), F.col("size")
+        released = self.pfair.n_released(F.lit(self.n_slots), stream) * self.mix.block_size
+        last, step = F.greatest(released - 1, place), F.coalesce(size, F.lit(1))
+        stride = step * _EPOCHS_PER_STEP
+        coarse = ranked.withColumn("place", F.explode(F.sequence(place, last, stride)))
+        fine = F.sequence(place, F.least(place + stride - 1, last), step)
+        return coarse.withColumn("place", F.explode(fine))
+
+    def _timed(self, placed: DataFrame) -> DataFrame:
+        """Add the `block` that holds each row's `place`, and that block's times."""
+        pfair, block_size = self.pfair, self.mix.block_size
+        stream, block, place = F.get(pfair.streams, "stream"), F.col("block"), F.col("place")
+        is_due = F.col("release") < self.n_slots
+        turn = (block % stream["weight"]).cast("bigint") * stream["width"] + F.col("member")
+        # A row that cannot get a slot has a key that matches none, and that few others share.
+        key = F.struct("stream", F.when(is_due, turn).otherwise(-1 - place).alias("turn"))
+        blocks = (
+            placed.withColumn("block", F.when(stream.isNotNull(), div(place, block_size)))
+            .withColumn("release", pfair.release(block, stream))
+            .withColumns({"deadline": pfair.deadline(block, stream), "key": key})
+        )
+        slots = pfair.first_slots(self.spark, min(self.n_slots, pfair.period))
+        offsets = slots.select(F.struct("stream", "turn").alias("key"), "offset")
+        slot = div(block, stream["weight"]) * pfair.slots_per_period + F.col("offset")
+        return (
+            salted_join(blocks, offsets, "key", "left")
+            .withColumn("slot", F.when(slot < self.n_slots, slot).cast("bigint"))
+            .withColumn("target_share", stream["weight"].cast("double") / float(pfair.period))
+            .withColumn("position", F.col("slot") * block_size + place % block_size)
+            .withColumn("in_mix", F.col("slot").isNotNull())
+        )
+
+    def places(self) -> DataFrame:
+        """Every key with its times, and again for each later `epoch` in which the mix has it."""
+        ranked = self._ranked()
+        placed = self._repeated(ranked) if self.mix.when_dry == REPEAT else ranked
+        timed = self._timed(materialize_as_table(placed).frame)
+        numbered = timed.withColumn("epoch", div(F.col("place"), F.col("size")))
+        return numbered.where("in_mix OR coalesce(epoch, 0) = 0")
+
+    def mixed_rows(self) -> DataFrame:
+        """The rows of the mix in its order, by a single shuffle.
+
+        Each task gets an equal run of slots, and so a range of each source's hashes. These ranges
+        route the rows as range bounds route a sort: there is one per source and task, however large
+        the corpus. The places go to the same tasks, and each takes the row that has its identity.
+        """
+        n_tasks, order = shuffle_partitions(self.spark), F.col("order")
+        task = div(F.col("slot").cast(WIDE_INTEGER) * n_tasks, max(self.n_slots, 1)).cast("int")
+        cell = F.xxhash64("name", hash_range(order, math.ceil(n_tasks / _TASKS_PER_CELL)))
+        chosen = self.places().where("in_mix").withColumns({"task": task, "cell": cell})
+        places = materialize_as_table(chosen.select("cell", "task", *_IDENTITY, "position")).frame
+
+        bounds = F.min(order).alias("low"), F.max(order).alias("high")
+        ranges = places.groupBy("cell", "task").agg(*bounds)
+        listed = F.collect_list(F.struct("task", "low", "high")).alias("ranges")
+        routes, rows = materialize(ranges.groupBy("cell").agg(listed)), self.rows
+        if routes.n_bytes <= DEFAULT_BROADCAST_BYTES:
+            routed = rows.join(F.broadcast(routes.frame), cell == F.col("cell"))
+        else:
+            routed = look_up(rows, Lookup(routes, {"cell": cell}))
+        tasks = F.filter("ranges", lambda own: order.between(own.low, own.high))["task"]
+        dealt = routed.select(F.explode(tasks).alias("task"), *_IDENTITY, ROW)
 
+        both = dealt.unionByName(places.drop("cell"), allowMissingColumns=True)
+        row_first = Window.partitionBy("task", *_IDENTITY).orderBy("position")
+        met = both.repartitionById(n_tasks, "task").withColumn(ROW, F.first(ROW).over(row_first))
+        return met.dropna(subset="position").sortWithinPartitions("position")
 
-def _stream(source: Column, weights: Weights) -> Column:
-    """The place of a source in `slots_per_period`, or null if it has none."""
-    by_name = slots_per_period(weights)
-    names = [name for name in by_name if name is not None]
-    muted = [name for name in weights if name not in by_name]
-    named = F.array_position(literal_array(names + muted, "string"), source.cast("string"))
-    stream = F.when(named.between(1, len(names)), named - 1)
-    if None in by_name:
-        stream = stream.when(named.isNull() | (named == 0), len(names))
-    return stream.cast("int")
 
+def schedule_sources(docs: DataFrame, mix: Mix) -> DataFrame:
+    """Give every document its place in the mix.
 
-def _shared_streams(
-    docs: DataFrame, weights: BlockCounts, source: str
-) -> tuple[DataFrame, list[int], list[int]]:
-    """Packed rows with their `stream` and `member`, and each stream's weight and member count.
+    Adds the source's `target_share`, the document's `block`, that block's `release`, `deadline` and
+    `slot`, a `position` that orders the mix, `in_mix`, and the `epoch` from 0. A document beyond
+    its source's quota has no slot or position, and one that REPEAT takes again has a row per epoch.
+    If its source has no positive weight, all but `in_mix` are null.
 
-    Sources of equal weight take turns in one stream. Its blocks' times lie within those of the
-    members' own blocks, so each stays less than one block from its target. A period of n slots has
-    at most sqrt(2 * n) different weights, and only these are collected.
+    Repeated rows each get a place of their own, and the text, null or not, only tells rows apart.
+    Columns with the names of the added ones are replaced, and an empty table stays empty.
     """
-    rows = packed(docs, name=column(source).cast("string"))
-    table = weights.table.frame.withColumn("key", F.col("name"))
-    rest = table.where(F.col("name").isNull()).agg(F.max("weight")).first()[0] or 0
-    present = rows.select("name").distinct().join(table.hint("merge"), "name", "left")
-    weighted = present.fillna(rest, "weight").where(F.col("weight") > 0)
-    member = F.dense_rank().over(Window.partitionBy("weight").orderBy("key")) - 1
-    members = materialize(weighted.select("name", "weight", member.alias("member")))
-    widths = dict(sorted(members.frame.groupBy("weight").agg(F.max("member") + 1).collect()))
-    stream = F.array_position(literal_array(widths, "bigint"), F.col("weight")).cast("int") - 1
-    streams = members.derive(members.frame.select("name", stream.alias("stream"), "member"))
-    rows = look_up(rows, Lookup(streams, {"name": F.col("name")}, "left")).drop("name")
-    return rows, list(widths), list(widths.values())
-
-
-def _units(size: str | None) -> Column:
-    """How much of its source's share a packed row takes up: its `size`, and at least 1."""
-    one = F.lit(1).cast("bigint")
-    return F.greatest(F.col(ROW)[size].try_cast("bigint"), one) if size else one
+    added = "target_share", "block", "release", "deadline", "slot", "position", "in_mix", "epoch"
+    schedule = _Schedule(docs, mix)
+    distinct = schedule.rows.groupBy(*_IDENTITY).agg(F.first(ROW).alias(ROW))
+    return unpacked(distinct.join(schedule.places().hint("merge"), _IDENTITY), *added)
 
 
-@dataclass(frozen=True)
-class _Schedule:
-    """Sources in a random order, cut into slices that can be ranked each on its own.
+def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
+    """The rows that `schedule_sources` puts in the mix, in its order and with their own columns.
 
-    `rows` have a `stream`, their source's number as its `member`, a random `order` and the `slice`
-    of it. Stream i has `widths[i]` members, each with `slots[i]` slots per period. `slices` has the
-    `count` of each slice's `units` and of those `before` it. `horizon` is the first slot whose
-    source has run out.
+    They are shuffled once, and the others not at all. Only if there are about a million pairs of a
+    source and a task or more may it take a second shuffle to route them.
     """
+    return unpacked(_Schedule(docs, mix).mixed_rows())
 
-    rows: DataFrame
-    slices: Measured
-    slots: list[int]
-    widths: list[int]
-    period: Measured
-    block_size: int
-    units: Column
-    horizon: int = 0
-
-    @classmethod
-    def of(
-        cls,
-        docs: DataFrame,
-        weights: Weights,
-        block_size: int,
-        seed: int,
-        source: str,
-        size: str | None,
-    ) -> _Schedule:
-        if block_size < 1:
-            raise ValueError("block_size must be positive")
-        spark, units = docs.sparkSession, _units(size)
-        if isinstance(weights, BlockCounts):
-            rows, slots, widths = _shared_streams(docs, weights, source)
-        else:
-            rows = packed(docs, stream=_stream(column(source), weights), member=F.lit(0))
-            slots = list(slots_per_period(weights).values())
-            widths = [1] * len(slots)
-        n_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
-        rows = rows.withColumn("order", seeded_hash(seed, "order", [F.xxhash64(F.to_json(ROW))]))
-        rows = rows.withColumn("slice", hash_range(F.col("order"), n_slices))
-        before = F.sum("count").over(Window.partitionBy(*_SOURCE).orderBy("slice")) - F.col("count")
-        counts = rows.groupBy(*_SLICE).agg(F.sum(units).alias("count"))
-        slices = materialize(counts.withColumn("before", before))
-        period = materialize(one_period(spark, [n * width for n, width in zip(slots, widths)]))
-        schedule = cls(rows, slices, slots, widths, period, block_size, units)
-
-        sizes = slices.frame.groupBy(*_SOURCE).agg(F.sum("count").alias("size"))
-        ends = schedule.timed(sizes, F.col("size") + block_size - 1)
-        present, horizon = ends.agg(F.collect_set("stream"), F.min("slot")).first()
-        if 0 < len(present) < len(slots):
-            by_name = slots_per_period(weights)
-            absent = {name: 0 for number, name in enumerate(by_name) if number not in present}
-            return cls.of(docs, {**weights, **absent}, block_size, seed, source, size)
-        return replace(schedule, horizon=horizon or 0)
-
-    def timed(self, rows: DataFrame, place: Column) -> DataFrame:
-        """Add the `block` that holds this place of each row's `stream`, and that block's times."""
-        block, period = F.call_function("div", place, F.lit(self.block_size)), self.period.n_rows
-        share = F.get(literal_array(self.slots, "bigint"), "stream")
-        width = F.get(literal_array(self.widths, "bigint"), "stream")
-        slot = F.call_function("div", block, share) * period + F.col("offset")
-        times = {
-            "target_share": share / max(period, 1),
-            "block": F.when(share.isNotNull(), block),
-            "release": _release(block, share, period),
-            "deadline": _deadline(block, share, period),
-            "slot": slot,
-            "position": slot * self.block_size + place % self.block_size,
-            "in_mix": F.coalesce(slot < self.horizon, F.lit(False)),
-        }
-        turn = {"stream": F.col("stream"), "turn": block % share * width + F.col("member")}
-        return look_up(rows, Lookup(self.period, turn, "left")).withColumns(times).drop("offset")
-
-    def _with_slices(self, slices: Measured) -> DataFrame:
-        return look_up(self.rows, Lookup(slices, {name: F.col(name) for name in _SLICE}))
-
-    def _ranked(self, rows: DataFrame, *within: str) -> DataFrame:
-        in_slice = Window.partitionBy(*within, *_SLICE).orderBy("order")
-        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        place = F.col("before") + F.sum(self.units).over(so_far) - self.units
-        return self.timed(rows.withColumn("place", place), F.col("place"))
-
-    def all_rows(self) -> DataFrame:
-        return self._ranked(self._with_slices(self.slices))
-
-    def mix(self) -> DataFrame:
-        """The rows before the horizon in their order, by a single shuffle.
 
-        Each task gets an equal run of slots. A slice that reaches into two runs goes to both tasks,
-        which each keep their own part of it. Slices beyond the horizon are not shuffled at all.
-        A period too long to broadcast takes two more shuffles: to join it, and back to the tasks.
-        """
-        n_tasks, columns = shuffle_partitions(self.rows.sparkSession), self.slices.frame.columns
-        task = F.call_function("div", F.col("slot") * n_tasks, F.lit(max(self.horizon, 1)))
-        firsts = self.timed(self.slices.frame, F.col("before")).where("in_mix")
-        lasts = self.timed(firsts.withColumn("first", task), F.col("before") + F.col("count") - 1)
-        spans = lasts.select(*columns, "first", F.least(task, F.lit(n_tasks - 1)).alias("last"))
-        tasks = F.explode(F.sequence("first", "last").cast("array<int>"))
-        dealt = self._with_slices(self.slices.derive(spans)).withColumn("task", tasks)
-        ranked = self._ranked(dealt.repartitionById(n_tasks, "task"), "task")
-        own = ranked.where(task == F.col("task"))
-        if not self.period.fits_broadcast():
-            own = own.repartitionById(n_tasks, "task")
-        return own.sortWithinPartitions("position")
-
-
-def schedule_sources(
-    docs: DataFrame,
-    weights: Weights,
-    block_size: int = BLOCK_SIZE,
-    seed: int = 0,
-    source: str = "source",
-    size: str | None = None,
-) -> DataFrame:
-    """Give every document its place in the mix.
-
-    Each source is shuffled by `seed` and cut into blocks of `block_size` documents, of which the
-    last may be short. However large a source is, it is ranked in many tasks. Adds the source's
-    `target_share`, the document's `block`, that block's `release`, `deadline` and `slot`, a
-    `position` that orders all documents, and `in_mix`. That is true up to the first slot whose
-    source has run out; later slots keep the remaining sources in proportion.
+def mix_report(docs: DataFrame, mix: Mix) -> DataFrame:
+    """What the mix does to each `source`, in documents or in the units of its size.
 
-    With `size`, the weights, `block_size` and `position` count that column's units, such as tokens,
-    instead of documents. Documents are never cut, so a source can be ahead of its blocks by less
-    than one document. A size that is null, no number or below 1 counts as 1.
-
-    Weights of sources without documents are ignored. Documents whose source has no positive
-    weight get nulls and are not in the mix; the weight under None covers null and unnamed sources.
-    Repeated rows each get a place of their own, and the text plays no part but to tell rows apart.
-    """
-    added = "target_share", "block", "release", "deadline", "slot", "position", "in_mix"
-    schedule = _Schedule.of(docs, weights, block_size, seed, source, size)
-    return unpacked(schedule.all_rows(), *added)
-
-
-def mix_sources(
-    docs: DataFrame,
-    weights: Weights,
-    block_size: int = BLOCK_SIZE,
-    seed: int = 0,
-    source: str = "source",
-    size: str | None = None,
-) -> DataFrame:
-    """The rows that `schedule_sources` puts in the mix, in its order and with their own columns."""
-    return unpacked(_Schedule.of(docs, weights, block_size, seed, source, size).mix())
-
-
-def capped_weights(
-    docs: DataFrame,
-    cap: float = 1.0,
-    block_size: int = BLOCK_SIZE,
-    source: str = "source",
-    size: str | None = None,
-) -> BlockCounts:
-    """Weights that use up the small sources and hold the others to `cap` times an even share.
-
-    A source's weight is its exact number of blocks up to the cap, and null is a source of its own.
-    Only in working out the even share do null and the sources below one block count as one.
-    An empty table has no weights. Pass the `block_size` and `size` of the mix that they are for.
+    Of what is `available`, so much is `taken` and so much `lost`; `repeated` comes on top. `quota`
+    is the source's `target_share` of the whole length. Sources not named by hand count as null.
     """
-    if not cap >= 0:
-        raise ValueError("cap must not be negative")
-    rows = packed(docs, name=column(source).cast("string"))
-    count = F.col("count")
-    sizes = materialize(rows.groupBy("name").agg(F.sum(_units(size)).alias("count")))
-    has_share = F.col("name").isNotNull() & (count >= block_size)
-    total, n_shares = sizes.frame.agg(F.sum(count), F.count_if(has_share)).first()
-    most = cap * (total or 0) / max(n_shares + (n_shares < sizes.n_rows), 1)
-    weight = F.ceil(F.least(count, F.lit(most)) / block_size)
-    return BlockCounts(sizes.derive(sizes.frame.select("name", weight.alias("weight"))))
+    schedule, units = _Schedule(docs, mix), F.col("units")
+
+    def total(condition: str) -> Column:
+        return F.sum(F.when(F.expr(condition), units).otherwise(0))
+
+    share = F.coalesce(F.max("target_share"), F.lit(0.0))
+    return (
+        schedule.places()
+        .groupBy(F.col("name").alias("source"))
+        .agg(
+            share.alias("target_share"),
+            (share * schedule.n_slots * mix.block_size).alias("quota"),
+            total("coalesce(epoch, 0) = 0").alias("available"),
+            total("in_mix AND epoch = 0").alias("taken"),
+            total("NOT in_mix").alias("lost"),
+            total("epoch > 0").alias("repeated"),
+        )
+    )
 
 
 def number_as_stored(docs: DataFrame) -> DataFrame:

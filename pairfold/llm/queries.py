@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairfold.llm import bpe, mixing, pieces, pii, secret_scan
 from pairfold.llm.html_text import extract_main_text
 from pairfold.llm.minhash import MinHash
+from pairfold.llm.mix_weights import tempered_weights
 from pairfold.llm.near_duplicates import near_duplicate_groups
 from pairfold.llm.quality import judge_quality
 from pairfold.llm.spans import span_report
@@ -150,9 +151,13 @@ FROM sizes JOIN reach USING (doc_id) GROUP BY doc_id, n
 
 
 def source_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's place in a mix to which no source gives more than an even share."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source")
-    return mixing.schedule_sources(docs, mixing.capped_weights(docs))
+    """Each document's place in a mix that weights a source by the square root of its characters.
+
+    The mix goes on without the sources that have run out, so every document gets a slot.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    mix = mixing.Mix(tempered_weights(docs, size="n_chars"), mixing.SKIP)
+    return mixing.schedule_sources(docs.select("doc_id", "source"), mix).drop("in_mix", "epoch")
 
 
 def bpe_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
