@@ -1,8 +1,9 @@
 """The main text of web pages, found by scoring the tree of elements.
 
 Every paragraph earns points for its length and its commas, and passes them to its ancestors in
-falling shares. Its points, and each container's total, are discounted by the share of text that is
-links. The best container is kept, along with those of its siblings that also look like the article.
+falling shares, though not out of page furniture. Its points, and each container's total, are
+discounted by the share of text that is links. Names only raise or lower a container's score. The
+best container is kept, along with those of its siblings that also look like the article.
 """
 
 from __future__ import annotations
@@ -15,18 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pairfold.llm.frames import text_of
-from pairfold.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, Outline
+from pairfold.llm.html_furniture import FEW_LINKS, MIN_PARAGRAPH_CHARS, Layout, is_content
+from pairfold.llm.html_tree import PARAGRAPHS, Block, Element, Outline
 from pairfold.llm.tasks import batch_column
 
 _COMMAS = ",،、，"
-_MIN_PARAGRAPH_CHARS = 25
 _CHARS_PER_POINT = 100
 _ANCESTOR_SHARES = 1, 1 / 2, 1 / 6, 1 / 9, 1 / 12
 _CONTENT_BONUS = 25
+_HEADLINE_BONUS = 10
+_FURNITURE_WEIGHT = 0.05
 _SIBLING_SHARE = 0.2
 _RIVAL_SHARE = 0.75
 _LONG_PARAGRAPH_CHARS = 80
-_FEW_LINKS = 0.25
 _MOSTLY_LINKS = 0.5
 # These belong to the text around them, so their points go straight to that text's container.
 _INSETS = PARAGRAPHS | {"blockquote", "dl", "figure", "header", "hgroup", "ol", "ul"}
@@ -38,121 +40,141 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
-class _ScoredPage:
+class ScoredPage:
+    """The `points` of a page's containers, and the blocks that are kept on their account."""
+
     def __init__(self, outline: Outline):
-        self.outline = outline
-        self.chars, self.link_chars, self.heading_chars = Counter(), Counter(), Counter()
-        for block in outline.blocks:
-            self.chars[block.element] += len(block.text)
-            self.link_chars[block.element] += block.link_chars
-            self.heading_chars[block.element] += len(block.text) * (block.element.tag in HEADINGS)
-        for element in reversed(outline.elements):
-            for totals in (self.chars, self.link_chars, self.heading_chars):
-                totals[element.parent] += totals[element]
+        self.layout = layout = Layout(outline)
+        self._containers, self._weights = {}, {None: 1.0}
+        for element in outline.elements:
+            is_furniture, parent = element in layout.furniture, element.parent
+            is_inset = element.tag in _INSETS and not is_furniture
+            self._containers[element] = self._containers[parent] if is_inset else element
+            own = 0 if element in layout.comments else _FURNITURE_WEIGHT if is_furniture else 1
+            self._weights[element] = self._weights[parent] * own
+        headlines = (block.element for block in layout.blocks if block.element.tag == "h1")
+        self._headlined = set(map(self._containers.get, headlines))
         self.points = self._pass_points()
 
     def _pass_points(self) -> Counter:
-        containers = {}
-        for element in self.outline.elements:
-            containers[element] = containers[element.parent] if element.tag in _INSETS else element
         points = Counter()
-        for block in self.outline.blocks:
+        for block in self.layout.blocks:
             length = len(block.text)
             earned = length / _CHARS_PER_POINT
-            if length >= _MIN_PARAGRAPH_CHARS:
+            if length >= MIN_PARAGRAPH_CHARS:
                 earned += 1 + sum(map(block.text.count, _COMMAS))
             earned *= 1 - block.link_chars / length
-            for ancestor, share in zip(_ancestry(containers[block.element]), _ANCESTOR_SHARES):
+            ancestors = _ancestry(self._containers[block.element])
+            for ancestor, share in zip(ancestors, _ANCESTOR_SHARES):
                 points[ancestor] += earned * share
+                if ancestor in self.layout.furniture:
+                    break
         return points
 
-    def link_density(self, element: Element) -> float:
-        return self.link_chars[element] / max(self.chars[element], 1)
-
-    def merit(self, element: Element) -> float:
-        return self.points[element] * (1 - self.link_density(element))
+    def merit(self, element: Element, bonus: float = 0) -> float:
+        unlinked = 1 - self.layout.tally[element].link_density
+        return (self.points[element] + bonus) * unlinked * self._weights[element]
 
     def score(self, element: Element) -> float:
-        bonus = _CONTENT_BONUS * element.is_content
-        return (self.points[element] + bonus) * (1 - self.link_density(element))
+        tally = self.layout.tally[element]
+        heads_text = element in self._headlined and tally.chars > tally.heading_chars
+        bonus = _CONTENT_BONUS if is_content(element) else _HEADLINE_BONUS * heads_text
+        return self.merit(element, bonus)
+
+    def _candidates(self) -> list[Element]:
+        """In page order. Within furniture, only what calls itself the article and has a title."""
 
-    def best_container(self) -> Element:
+        def qualifies(element: Element) -> bool:
+            weight, tally = self._weights[element], self.layout.tally[element]
+            return weight == 1 or (weight > 0 and is_content(element) and tally.is_titled_prose)
+
+        return [own for own in self.layout.elements if own in self.points and qualifies(own)]
+
+    def best_container(self) -> Element | None:
         """The top scorer, widened to its article, or else to alike cousins and bare wrappers."""
-        best = max(self.points, key=self.score)
-        near = list(islice(_ancestry(best), len(_ANCESTOR_SHARES)))
+        candidates, tally = self._candidates(), self.layout.tally
+        if not candidates:
+            return None
+        best = max(candidates, key=self.score)
+        near = islice(_ancestry(best), len(_ANCESTOR_SHARES))
+        near = [element for element in near if self._weights[element] == self._weights[best]]
         if article := next((element for element in near if element.tag == "article"), None):
             return article
-        height = 0
-        for rival in self.points:
-            is_alike = (rival.tag, rival.classes) == (best.tag, best.classes)
-            share = _SIBLING_SHARE if best.classes else _RIVAL_SHARE
-            if is_alike and self.merit(rival) >= share * self.merit(best):
+        height, least = 0, (_SIBLING_SHARE if best.names else _RIVAL_SHARE) * self.merit(best)
+        for rival in candidates:
+            if (rival.tag, rival.names) == (best.tag, best.names) and self.merit(rival) >= least:
                 meetings = (i for i, (a, b) in enumerate(zip(near, _ancestry(rival))) if a is b)
                 height = max(height, next(meetings, 0))
         best = near[height if height > 1 else 0]
-        while best.parent and best.tag != "main" and self.chars[best.parent] == self.chars[best]:
+        while best.parent and best.tag != "main" and best not in self.layout.furniture:
+            if tally[best.parent].chars != tally[best].chars:
+                break
             best = best.parent
         return best
 
     def _joins(self, sibling: Element, best: Element, least_merit: float) -> bool:
-        if self.link_density(sibling) >= _FEW_LINKS:
+        tally = self.layout.tally[sibling]
+        if tally.link_density >= FEW_LINKS:
             return False
-        if sibling.classes == best.classes and sibling.tag == best.tag:
-            if best.classes or best.tag == "section":
+        if sibling.first_block < best.first_block and tally.heading_chars == tally.chars:
+            return True
+        if sibling.names == best.names and sibling.tag == best.tag:
+            if best.names or best.tag == "section":
                 return True
         return best.tag not in ("article", "main") and self.merit(sibling) >= least_merit
 
-    def kept_blocks(self) -> Iterator[Block]:
-        best = self.best_container()
-        least_merit = max(_SIBLING_SHARE * max(map(self.merit, self.points)), 3)
-        kept, is_before = set(), True
-        for element in self.outline.elements:
-            if element is best:
-                is_kept, is_before = True, False
-            elif element.parent is best.parent:
-                is_headline = is_before and self.heading_chars[element] == self.chars[element]
-                is_plain = self.link_density(element) < _FEW_LINKS
-                is_kept = (is_headline and is_plain) or self._joins(element, best, least_merit)
+    def _is_menu(self, element: Element, best: Element) -> bool:
+        """Links are part of the article if they are laid out as text and belong to its flow."""
+        layout, tally = self.layout, self.layout.tally[element]
+        if element.tag in PARAGRAPHS or tally.link_density <= _MOSTLY_LINKS:
+            return False
+        if element.tag == "div" and not element.children:
+            return True
+        is_nested = layout.tally[element.parent].link_density > _MOSTLY_LINKS
+        is_announced = layout.blocks[element.first_block - 1].text.endswith(":")
+        is_followed = layout.tally[best].last_paragraph > tally.last_block
+        is_in_flow = is_announced or is_followed or (is_nested and element.parent is not best)
+        return not (is_in_flow or element.tag == "ol" or element in layout.in_article)
+
+    def kept_blocks(self) -> list[Block]:
+        layout, best = self.layout, self.best_container()
+        if not best:
+            return []
+        least_merit, kept = max(_SIBLING_SHARE * max(map(self.merit, self.points)), 3), {best}
+        for element in layout.elements:
+            if element is best or element in layout.furniture:
+                continue
+            if element.parent is best.parent:
+                is_kept = self._joins(element, best, least_merit)
             else:
-                is_prose = element.tag in PARAGRAPHS or self.link_density(element) <= _MOSTLY_LINKS
-                is_kept = element.parent in kept and is_prose
+                is_kept = element.parent in kept and not self._is_menu(element, best)
             if is_kept:
                 kept.add(element)
-        for block in self.outline.blocks:
-            if block.element in kept or _is_stray_paragraph(block, best):
-                yield block
-
-
-def _is_stray_paragraph(block: Block, best: Element) -> bool:
-    """Prose right beside a container that does not claim to be the whole article."""
-    holder = block.element.parent if block.element.tag == "p" else block.element
-    if holder is not best.parent or best.tag in ("article", "main"):
-        return False
-    if len(block.text) >= _LONG_PARAGRAPH_CHARS:
-        return block.link_chars < _FEW_LINKS * len(block.text)
-    return not block.link_chars and block.text.endswith(".")
+        blocks = [b for b in layout.blocks if b.element in kept or self._is_stray_prose(b, best)]
+        return blocks if best in layout.in_article else self._from_the_headline(blocks)
 
+    def _is_stray_prose(self, block: Block, best: Element) -> bool:
+        """Prose right beside a container that does not claim to be the whole article."""
+        holder = block.element.parent if block.element.tag == "p" else block.element
+        if holder is not best.parent or best.tag in ("article", "main"):
+            return False
+        if block.element in self.layout.furniture:
+            return False
+        if len(block.text) >= _LONG_PARAGRAPH_CHARS:
+            return block.link_chars < FEW_LINKS * len(block.text)
+        return not block.link_chars and block.text.endswith(".")
 
-def _kept_blocks(outline: Outline) -> tuple[list[Block], bool]:
-    """The blocks that score best, and whether an `article` or a long paragraph vouches for them."""
-    blocks = list(_ScoredPage(outline).kept_blocks()) if outline.blocks else []
-    has_prose = any(len(block.text) - block.link_chars >= _LONG_PARAGRAPH_CHARS for block in blocks)
-    return blocks, has_prose or any(element.tag == "article" for element in outline.elements)
+    def _from_the_headline(self, blocks: list[Block]) -> list[Block]:
+        """Without the loose text that stands in boxes of its own above the headline."""
+        for first, block in enumerate(blocks[:-1]):
+            if block.element.tag != "div" or block.element.children:
+                return blocks[first:] if block.element.tag == "h1" else blocks
+        return blocks
 
 
 def main_text(html: str) -> str:
-    """The article of one page, one block per line.
-
-    If it seems to lie within something that was taken for furniture, the page is read once more
-    with just those wrappers let in.
-    """
-    outline = Outline(html)
-    blocks, is_article = _kept_blocks(outline)
-    if outline.wrappers and (outline.skipped_main or not is_article):
-        unwrapped, is_article = _kept_blocks(Outline(html, excused=outline.wrappers))
-        if is_article or outline.skipped_main:
-            blocks = unwrapped
-    return "\n".join(block.text for block in blocks)
+    """The article of one page, one block per line."""
+    return "\n".join(block.text for block in ScoredPage(Outline(html)).kept_blocks())
 
 
 def _extract(batch: pa.Array) -> list[str]:
@@ -164,7 +186,8 @@ def extract_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts, hidden elements and
     reader comments are left out. Character references are decoded, white space within a block
-    becomes one space, and blocks are joined by line ends. Null or empty html, or a page without an
-    article, gives the empty text. Broken markup is read as far as it goes, at any depth of nesting.
+    becomes one space, and blocks are joined by line ends. Of containers with equal scores, the
+    first on the page wins. Null or empty html, or a page without an article, gives the empty text.
+    Broken markup is read as far as it goes, at any depth of nesting.
     """
     return pages.withColumn("text", batch_column(_extract, "string", text_of(html)))

@@ -1,14 +1,13 @@
 """A forgiving outline of a page: its block elements, and the blocks of text that they hold.
 
-Elements that are never part of an article are left out while reading, with all their content.
+Only what is hidden, or by its very tag never part of an article, is left out while reading.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Container
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # HTML elements by the part they play.
@@ -23,6 +22,7 @@ _NEVER_CONTENT = frozenset(
     "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
     "svg template textarea title video".split()
 )
+_LEAD_INS = frozenset("a b cite em i small span strong time".split())
 # Opening one of these closes an open element of the first group, unless one of the second lies
 # between the two.
 _IMPLIED_ENDS = {
@@ -34,46 +34,38 @@ _IMPLIED_ENDS = {
     "th": (["td", "th"], ["table"]),
     "a": (["a"], []),
 }
-# Words in a class, id or role that mark reader comments, other page furniture, and the article.
-_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent "
-    "contentinfo cookie cookies dialog footer gdpr masthead menu modal nav navbar navigation "
-    "newsletter notice pager pagination popup promo related search share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
-)
-_CONTENT_WORDS = frozenset("article body content entry main post story text".split())
-# A class that starts with one of these describes the layout, as in "has-sidebar".
-_LAYOUT_WORDS = frozenset("has no with without".split())
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `is_content` means that its tag or names call it the article."""
+    """A block element. `names` holds its classes and roles, and `anchor` its id.
+
+    `first_block` is the number of blocks that come before it on the page.
+    """
 
     tag: str
     parent: Element | None
-    classes: str = ""
-    is_content: bool = False
+    first_block: int = 0
+    names: str = ""
+    anchor: str = ""
+    children: list[Element] = field(default_factory=list)
 
 
 @dataclass(frozen=True, slots=True)
 class Block:
-    """A stretch of text that no block element interrupts, and the element directly around it."""
+    """A stretch of text that no block element interrupts, and the element directly around it.
+
+    It `has_lead_in` if it opens with a link or emphasis, as a signed comment does.
+    """
 
     text: str
     link_chars: int
     element: Element
-
-
-def _name_words(attributes: dict[str, str | None]) -> set[str]:
-    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-    split = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names.split())
-    return {word for words in split if _LAYOUT_WORDS.isdisjoint(words) for word in words}
+    has_lead_in: bool
+    has_time: bool
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
@@ -85,27 +77,15 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 class Outline(HTMLParser):
-    """`elements` and `blocks` of a page, both in page order.
+    """`elements` and `blocks` of a page, both in page order."""
 
-    Forms, and elements that only their names mark as furniture, are suspects. They are left out
-    too, but one like "content-sidebar-wrap" may hold the article. So `wrappers` has the numbers of
-    those around a `main`, an `article` or an `h1`, and a second reading can have them `excused`.
-    """
-
-    def __init__(self, html: str, excused: Container[int] = ()):
+    def __init__(self, html: str):
         super().__init__()
         self.elements, self.blocks = [Element("", None)], []
-        self.wrappers: set[int] = set()
-        self.skipped_main = False
-        self._excused, self._n_opened = excused, 0
-        self._suspects: list[tuple[int, int]] = []
         self._open: list[tuple[str, Element]] = [("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
-        # The depths from which nothing is read, and from which no article is looked for either.
         self._skipping_from: int | None = None
-        self._barred_from: int | None = None
-        self._parts: list[str] = []
-        self._link_chars, self._after_break = 0, False
+        self._begin_block()
         # Python refuses to convert numbers of thousands of digits; eight are already out of range.
         self.feed(_LONG_REFERENCE.sub(r"&#\1", html).replace("<![", "<! ["))
         # This flushes the last text. Closing would also turn a tag that was cut off into text.
@@ -116,14 +96,20 @@ class Outline(HTMLParser):
         """The depth of the innermost open element with one of these tags, or 0."""
         return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
+    def _begin_block(self) -> None:
+        self._parts: list[str] = []
+        self._link_chars = 0
+        self._after_break = self._has_lead_in = self._has_time = False
+
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, min(self._link_chars, len(text)), self._open[-1][1]))
-        self._parts, self._link_chars, self._after_break = [], 0, False
+            link_chars, element = min(self._link_chars, len(text)), self._open[-1][1]
+            self.blocks.append(Block(text, link_chars, element, self._has_lead_in, self._has_time))
+        self._begin_block()
 
     def _close(self, tags: list[str], fences: list[str]) -> None:
         depth = self._depth(tags)
-        if depth <= self._depth(fences):
+        if not depth or depth <= self._depth(fences):
             return
         if self._open[depth - 1][1] is not self._open[-1][1]:
             self._end_block()
@@ -131,41 +117,6 @@ class Outline(HTMLParser):
             self._depths[self._open.pop()[0]].pop()
         if self._skipping_from and self._skipping_from >= depth:
             self._skipping_from = None
-        if self._barred_from and self._barred_from >= depth:
-            self._barred_from = None
-        while self._suspects and self._suspects[-1][0] >= depth:
-            self._suspects.pop()
-
-    def _is_furniture(self, tag: str, attributes: dict[str, str | None], words: set[str]) -> bool:
-        if tag in _NEVER_CONTENT or _is_hidden(attributes):
-            return True
-        is_header = (tag == "header" or "header" in words) and tag not in HEADINGS
-        return is_header and _CONTENT_WORDS.isdisjoint(words) and not self._depth(["article"])
-
-    def _is_suspect(self, tag: str, words: set[str]) -> bool:
-        if tag != "form" and _FURNITURE_WORDS.isdisjoint(words):
-            return False
-        is_excused = self._n_opened in self._excused
-        return not (is_excused or tag in HEADINGS or self._depth(["pre", "code"]))
-
-    def _judge(self, tag: str, attributes: dict[str, str | None], words: set[str]) -> None:
-        """Start skipping if the opening element calls for it, and note what wraps an article."""
-        depth = len(self._open)
-        if tag in ("html", "body", "main"):
-            self.skipped_main |= tag == "main" and bool(self._skipping_from)
-        elif self._is_furniture(tag, attributes, words):
-            self._skipping_from, self._barred_from = self._skipping_from or depth, depth
-        elif self._is_suspect(tag, words):
-            self._skipping_from = self._skipping_from or depth
-            self._suspects.append((depth, self._n_opened))
-            # A post may carry a class such as "comments-open"; each comment may be an `article`.
-            is_post = tag == "article" and "comment" not in words
-            if not (is_post or _COMMENT_WORDS.isdisjoint(words)):
-                self._barred_from = depth
-        if tag in ("main", "article", "h1") and not self._barred_from:
-            if not self._depth(["article"]):
-                self.wrappers.update(number for _, number in self._suspects)
-                self._suspects.clear()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -176,30 +127,32 @@ class Outline(HTMLParser):
             if tag in _BLOCKS or (tag == "br" and self._after_break):
                 self._end_block()
             elif tag == "br":
-                self._parts.append(" ")
+                self.handle_data(" ")
                 self._after_break = True
         if tag not in _VOID:
             self._enter(tag, dict(attrs))
 
     def _enter(self, tag: str, attributes: dict[str, str | None]) -> None:
-        element = self._open[-1][1]
-        self._n_opened += 1
-        if not self._barred_from:
-            words = _name_words(attributes)
-            self._judge(tag, attributes, words)
-            if not self._skipping_from and tag in _BLOCKS:
-                is_content = tag in ("article", "main") or not _CONTENT_WORDS.isdisjoint(words)
-                element = Element(tag, element, attributes.get("class") or "", is_content)
-                self.elements.append(element)
-        self._depths[tag].append(len(self._open))
+        element, depth = self._open[-1][1], len(self._open)
+        is_hidden = attributes and tag not in ("html", "body", "main") and _is_hidden(attributes)
+        if tag in _NEVER_CONTENT or is_hidden:
+            self._skipping_from = self._skipping_from or depth
+        elif tag in _BLOCKS and not self._skipping_from:
+            names = " ".join(filter(None, map(attributes.get, ("class", "role", "itemprop"))))
+            element = Element(tag, element, len(self.blocks), names, attributes.get("id") or "")
+            element.parent.children.append(element)
+            self.elements.append(element)
+        self._depths[tag].append(depth)
         self._open.append((tag, element))
 
     def handle_endtag(self, tag: str) -> None:
         self._close([tag], [])
 
     def handle_data(self, data: str) -> None:
-        if self._skipping_from:
+        if self._skipping_from or (not self._parts and data.isspace()):
             return
+        self._has_lead_in |= not self._parts and self._open[-1][0] in _LEAD_INS
+        self._has_time |= bool(self._depths["time"])
         self._parts.append(data)
         self._after_break &= data.isspace()
         if self._depths["a"]:

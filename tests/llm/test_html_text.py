@@ -5,7 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pairfold.llm.html_text import extract_main_text, main_text
+from pairfold.llm.html_text import ScoredPage, extract_main_text, main_text
+from pairfold.llm.html_tree import Outline
 from pairfold.llm.queries import page_texts
 from tests.llm.corpus import LONG_TEXT, assert_clutter_survives, cluttered, prose
 from tests.support import bag, database, frame
@@ -64,6 +65,128 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(page + FURNITURE).split("\n") == blocks
 
 
+def comments(entry, n=20):
+    return "".join(entry.format(i=i, text=" ".join(prose(60, 50 + i).split())) for i in range(n))
+
+
+POST = "The bridge will be closed on Monday, the council has said."
+NAMED_LIKE_FURNITURE = {
+    "sections": (
+        f"<article><h1>Title</h1><section id='binary-search'><h2>One</h2><p>{A}</p></section>"
+        f"<section id='cookies'><h2>Two</h2><p>{B}</p></section>"
+        f"<section id='related-work'><p>{C}</p></section>"
+        f"<section id='comments'><h2>Comments</h2><p>{NOISE}</p></section></article>",
+        ["Title", "One", A, "Two", B, C],
+    ),
+    "inline text": (
+        f"<article><p>{A}</p><p>The <a class='share-price'>share price</a> rose by "
+        "<span class='social'>ten</span> percent.</p>"
+        "<pre><span class='comment'># why</span></pre></article>",
+        [A, "The share price rose by ten percent.", "# why"],
+    ),
+    "a heading": (
+        f"<div><p>{A}</p><h2><span id='Social_life'>Social life</span></h2><p>{B}</p></div>",
+        [A, "Social life", B],
+    ),
+    "a post's category": (
+        f"<div class='post category-social-media'><h2>Title</h2><p>{A}</p></div>",
+        ["Title", A],
+    ),
+    "a layout": (
+        f"<div class='sidebar-right'><div class='post'><h2>Title</h2><p>{A}</p></div></div>",
+        ["Title", A],
+    ),
+    "linked steps": (
+        f"<article><h1>Title</h1><p>{A}</p><ol><li><a>Step one</a><li><a>Step two</a></ol>"
+        "<ul><li><a>Last step</a></ul><div><a>Print</a> <a>Mail</a></div></article>",
+        ["Title", A, "Step one", "Step two", "Last step"],
+    ),
+}
+
+
+@pytest.mark.parametrize("case", NAMED_LIKE_FURNITURE)
+@pytest.mark.parametrize("around", ["", FURNITURE], ids=["alone", "among furniture"])
+def test_no_part_of_an_article_is_lost_to_its_name(case, around):
+    body, blocks = NAMED_LIKE_FURNITURE[case]
+    assert main_text(f"<body>{around}{body}{around}").split("\n") == blocks
+
+
+@pytest.mark.parametrize("post", ["div", "div class='post'", "article"])
+@pytest.mark.parametrize(
+    "thread, entry",
+    [
+        ("div id='discussion'", "<p>{text}</p>"),
+        ("div id='discussion'", "<div><p>{text}</p></div>"),
+        ("div", "<div><p>{text}</p></div>"),
+        ("section", "<div class='c c{i}'><div>reader{i} wrote</div><p>{text}</p></div>"),
+        ("ol", "<li><b>reader{i}</b>: {text}</li>"),
+        ("div", "<article><h4>reader{i}</h4><div class='text'><p>{text}</p></div></article>"),
+    ],
+)
+def test_a_short_post_beats_the_comments_beside_it(post, thread, entry):
+    page = f"<{post}><h1>Title</h1><p>{POST}</p></{post.split()[0]}><{thread}>{comments(entry)}"
+    assert main_text(page).split("\n") == ["Title", POST]
+
+
+def test_alike_parts_of_an_article_stay_and_dated_entries_after_it_go():
+    steps = "".join(f"<div><h3>Step</h3><p>{text}</p></div>" for text in (A, B, C))
+    terms = "".join(f"<li><b>Term</b> {text}</li>" for text in (A, B, C))
+    dated = comments("<div><p>reader{i} <time>today</time></p><p>{text}</p></div>")
+    page = f"<article><h1>Title</h1><p>{POST}</p><div>{steps}</div><ul>{terms}</ul><div>{dated}"
+    expected = ["Title", POST, "Step", A, "Step", B, "Step", C, *(f"Term {t}" for t in (A, B, C))]
+    assert main_text(page).split("\n") == expected
+
+
+def test_of_equal_containers_the_first_wins():
+    one, other = "Monday was warm", "Friday was cold"
+    assert main_text(f"<div>{one}</div><div><a>{NOISE}</a></div><div>{other}</div>") == one
+
+
+TREES = st.recursive(
+    st.tuples(st.text("ab,", min_size=1, max_size=60), st.text("c", max_size=20)),
+    lambda children: st.lists(children, min_size=1, max_size=4),
+    max_leaves=25,
+)
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(TREES, min_size=1, max_size=4))
+def test_scores_equal_those_of_a_recursive_scorer(tree):
+    """A list is a division, and a pair is a paragraph's plain text and its linked text."""
+
+    def markup(node):
+        if isinstance(node, tuple):
+            return "<p>{}<a>{}</a></p>".format(*node)
+        return f"<div>{''.join(map(markup, node))}</div>"
+
+    def paragraphs(node, depth=-1):
+        if isinstance(node, tuple):
+            return [(depth, "".join(node), len(node[1]))]
+        return [found for child in node for found in paragraphs(child, depth + 1)]
+
+    def scores(node):
+        if isinstance(node, list):
+            points, inside = 0, paragraphs(node)
+            for depth, text, linked in inside:
+                earned = len(text) / 100 + (1 + text.count(",")) * (len(text) >= 25)
+                share = [1, 1 / 2, 1 / 6, 1 / 9, 1 / 12, 0][min(depth, 5)]
+                points += earned * (1 - linked / len(text)) * share
+            yield points * (1 - sum(p[2] for p in inside) / sum(len(p[1]) for p in inside))
+            for child in node:
+                yield from scores(child)
+
+    outline = Outline(markup(tree))
+    actual = map(ScoredPage(outline).score, (e for e in outline.elements if e.tag == "div"))
+    assert list(actual) == pytest.approx(list(scores(tree)))
+
+
+@pytest.mark.parametrize("stand_in", [r"<\1div>", ""])
+def test_the_sample_pages_need_neither_their_article_tag_nor_any_name(medium_data, stand_in):
+    for (page,) in database(medium_data).sql("SELECT html FROM pages").fetchall():
+        nameless = re.sub(r' (?:class|id)="[^"]*"', "", re.sub("<(/?)article>", stand_in, page))
+        assert main_text(nameless) == main_text(page)
+
+
 def test_commas_win_points_and_links_lose_them():
     plain, with_commas = "word " * 8, "word, " * 30
     assert main_text(f"<div>{plain}</div><div>{with_commas}</div>") == with_commas.strip()
