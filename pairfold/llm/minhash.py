@@ -93,6 +93,11 @@ class MinHash:
             hashes = _mixed(hashes + of_word[codes])
         return list(_sets(hashes, windows.offsets))
 
+    def shingle_sets(self, texts: pa.Array) -> pa.Array:
+        """Each text's set, as the 64-bit hashes of its shingles."""
+        sets = self._hashed_sets(Words.split(pc.ascii_lower(texts)))
+        return pa.array([hashes.view(np.int64) for hashes in sets], pa.large_list(pa.int64()))
+
     def _signatures(self, sets: list[np.ndarray]) -> np.ndarray:
         """The minimum of each hash function over each set, as [set, band, place in the band]."""
         factors, addends = self._hash_family

@@ -5,10 +5,11 @@
    ignore its few most crowded ones. That removes the buckets that boilerplate fills.
 3. Nodes that buckets connect form a group of candidates. Buckets are counted, never paired up.
 4. Within each group, pairs are verified on their signatures and confirmed on their full sets.
+   Before that, an exact prefix filter takes apart large groups that only a template holds together.
 5. Large-star and small-star steps turn the confirmed links into components.
 
 Every step is stored in the shared checkpoint folder. Only the totals of a bounded number of hot
-keys are ever broadcast or collected.
+keys are collected, and whatever is broadcast has a bounded or a checked size.
 """
 
 from __future__ import annotations
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 from pairfold.functions.columns import column
 from pairfold.llm.frames import ROW, document_key, packed, short_lived_shuffles, text_of, unpacked
 from pairfold.llm.minhash import SKETCH_TYPE, MinHash
-from pairfold.llm.skew import salted_join, with_group_totals
+from pairfold.llm.skew import only_those_in, salted_join, with_group_totals
 from pairfold.llm.star_components import connected_components
 from pairfold.llm.tasks import batch_column
-from pairfold.llm.tiles import confirmed_edges
+from pairfold.llm.tiles import confirmed_edges, in_blocks
 from pairfold.runtime.workspace import Measured, materialize_as_table
 
 BLOCK_SHINGLES = 1 << 18
@@ -79,14 +80,9 @@ def _candidates(
     weighed = useful.drop("lowest").join(weights, "node")
     in_buckets = useful.select("node", F.explode("lowest"))
     grouped = materialize_as_table(_with_roots(weighed, in_buckets, "group"))
-    totals = {"n_members": F.count("*"), "group_weight": F.sum("weight")}
-    members = (
-        with_group_totals(grouped.frame, grouped.n_rows, "group", **totals)
-        .where("n_members > 1")
-        .withColumn("n_blocks", F.ceil(F.col("group_weight") / block_shingles))
-        .drop("node", "group_weight")
-    )
-    with_texts = _one_per_key(texts, F.col("key")).join(members.hint("merge"), "key")
+    members = in_blocks(grouped, block_shingles).drop("node")
+    wanted = only_those_in(texts, grouped, "key")
+    with_texts = _one_per_key(wanted, F.col("key")).join(members.hint("merge"), "key")
     return with_texts.withColumnRenamed("key", "node")
 
 

@@ -13,6 +13,8 @@ from pairfold.runtime.workspace import Measured
 
 _PIECES_PER_TASK = 4
 _SAMPLES_PER_PIECE = 32
+_FILTER_WORDS = 1 << 20
+_KEYS_PER_WORD = 4
 
 
 def even_pieces(spark: SparkSession) -> int:
@@ -29,6 +31,22 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return look_up(rows, Lookup(unbounded, {key: F.col(key)}, how))
 
 
+def only_those_in(rows: DataFrame, wanted: Measured, key: str) -> DataFrame:
+    """The rows whose `key` is `wanted`, and a few more. Use it to spare a later join the others.
+
+    The keys are broadcast as a Bloom filter of bounded size, in which each sets three bits of one
+    word. If they are too many for that to help, all rows stay.
+    """
+    if wanted.n_rows > _FILTER_WORDS * 64:
+        return rows
+    n_words = min(wanted.n_rows // _KEYS_PER_WORD + 1, _FILTER_WORDS)
+    word = F.pmod(F.xxhash64(key), F.lit(n_words))
+    bits = F.expr(" | ".join(f"shiftleft(1L, hash({i}, {key}) & 63)" for i in range(3)))
+    bloom = wanted.frame.groupBy(word.alias("__word")).agg(F.bit_or(bits).alias("__bits"))
+    is_set = (word == F.col("__word")) & (F.col("__bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
+
+
 def with_group_totals(rows: DataFrame, n_rows: int, key: str, **totals: Column) -> DataFrame:
     """Add exact aggregates over each row's group, shuffling the `n_rows` distinct rows only once.
 

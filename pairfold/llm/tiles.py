@@ -1,9 +1,12 @@
 """Confirming links within groups of candidate texts, in tasks of bounded size.
 
 A group that fits one block is one tile. A larger one is dealt into blocks that all get the same few
-anchor texts, so a crowd of near copies is tied together in linear time. What the anchors leave
-outside the group's main component is then tiled against every other block. No link is lost, and no
-tile returns pairs: only one `label` per text, the text that it was found to be connected to.
+anchor texts, so a crowd of near copies is tied together in linear time. If more than a block stays
+outside its main component, as with pages of one template, the prefix filter takes the group apart,
+and the parts begin anew. What is left after that is tiled against every other block.
+
+No link is lost, and no tile returns pairs: only one `label` per text, the text that it was found to
+be connected to.
 """
 
 from __future__ import annotations
@@ -19,10 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.llm.minhash import MinHash
-from pairfold.llm.skew import salted_join
+from pairfold.llm.prefix_filter import finer_groups
+from pairfold.llm.skew import only_those_in, salted_join, with_group_totals
 from pairfold.llm.tasks import Batches, Record, map_partitions, records
+from pairfold.operators.lookup import Lookup, look_up
 from pairfold.runtime.session import shuffle_partitions
-from pairfold.runtime.workspace import materialize_as_table
+from pairfold.runtime.workspace import Measured, materialize_as_table
 
 _TILE = "group", "block", "other_block"
 _ANCHORS = 16
@@ -59,7 +64,8 @@ def _within_blocks(members: DataFrame, scheme: MinHash) -> DataFrame:
     n_blocks, n_members = F.col("n_blocks"), F.col("n_members")
     # Anchors take up about half a block at most, however long the texts are.
     n_anchors = F.least(F.lit(_ANCHORS), F.ceil(n_members / n_blocks / 2))
-    is_anchor = (n_blocks > 1) & (_one_of(n_members, "anchor") < n_anchors)
+    # Of texts that add to one template, the shortest is linked with the most.
+    is_anchor = (n_blocks > 1) & ((_one_of(n_members, "anchor") < n_anchors) | F.col("is_shortest"))
     blocks = F.when(is_anchor, F.sequence(F.lit(0), n_blocks - 1))
     tiled = members.select(
         "group",
@@ -98,11 +104,34 @@ def _across_blocks(members: DataFrame, plans: DataFrame, scheme: MinHash) -> Dat
     return _connect(tiled, scheme)
 
 
-def confirmed_edges(candidates: DataFrame, scheme: MinHash, block_shingles: int) -> DataFrame:
+def in_blocks(grouped: Measured, block_shingles: int) -> DataFrame:
+    """The `node`s that are not alone in their `group`, and how to deal them into blocks."""
+    own = F.struct("weight", "node")
+    totals = {"n_members": F.count("*"), "group_weight": F.sum("weight"), "shortest": F.min(own)}
+    return (
+        with_group_totals(grouped.frame, grouped.n_rows, "group", **totals)
+        .where("n_members > 1")
+        .withColumn("n_blocks", F.ceil(F.col("group_weight") / block_shingles))
+        .withColumn("is_shortest", own == F.col("shortest"))
+        .drop("group_weight", "shortest")
+    )
+
+
+def _regrouped(members: DataFrame, scheme: MinHash, block_shingles: int) -> DataFrame:
+    """The candidates that pass the prefix filter, in its finer groups."""
+    weights = members.select("node", "weight").hint("merge")
+    grouped = materialize_as_table(finer_groups(members, scheme).join(weights, "node"))
+    texts = only_those_in(members.select("node", "text", "buckets"), grouped, "node")
+    return texts.join(in_blocks(grouped, block_shingles).hint("merge"), "node")
+
+
+def confirmed_edges(
+    candidates: DataFrame, scheme: MinHash, block_shingles: int, regrouped: bool = False
+) -> DataFrame:
     """Edges that connect exactly the texts that links connect within their `group`.
 
-    A candidate has a struct `node`, its `text`, `weight` and `buckets`, and its group's `n_members`
-    and `n_blocks`. A group whose rest fills more blocks than there are bands is a sprawl of loosely
+    A candidate has a struct `node`, its `text`, `weight` and `buckets`, and what `in_blocks` adds.
+    A regrouped group whose rest fills more blocks than there are bands is a sprawl of loosely
     related texts, for which tiling each bucket moves less data than tiling the group.
     """
     stored = materialize_as_table(candidates, n_in_large=F.count_if(F.col("n_blocks") > 1))
@@ -113,13 +142,19 @@ def confirmed_edges(candidates: DataFrame, scheme: MinHash, block_shingles: int)
     labels = edges.groupBy("node").agg(F.min("label").alias("label"))
     large = stored.frame.where("n_blocks > 1").join(labels.hint("merge"), "node", "left")
     members = materialize_as_table(large.withColumn("label", F.coalesce("label", "node"))).frame
-    is_sprawl = F.col("n_rest") > scheme.n_bands
-    plans = materialize_as_table(_open_groups(members, block_shingles), n=F.count_if(is_sprawl))
+    is_loose = F.col("n_rest") > (scheme.n_bands if regrouped else 1)
+    plans = materialize_as_table(_open_groups(members, block_shingles), n=F.count_if(is_loose))
     if plans.n_rows > plans.metrics["n"]:
-        edges = edges.union(_across_blocks(members, plans.frame.where(~is_sprawl), scheme))
-    if plans.metrics["n"]:
-        sprawling = salted_join(members, plans.frame.where(is_sprawl), "group", "left_semi")
-        in_buckets = sprawling.withColumn("group", F.explode("buckets"))
-        bucket_plans = _open_groups(in_buckets, block_shingles)
-        edges = edges.union(_across_blocks(in_buckets, bucket_plans, scheme))
-    return edges
+        edges = edges.union(_across_blocks(members, plans.frame.where(~is_loose), scheme))
+    if not plans.metrics["n"]:
+        return edges
+
+    loose_groups = Lookup(plans.where(is_loose).select("group"), {"group": F.col("group")})
+    loose = materialize_as_table(look_up(members, loose_groups)).frame
+    if regrouped:
+        in_buckets = loose.withColumn("group", F.explode("buckets"))
+        more = _across_blocks(in_buckets, _open_groups(in_buckets, block_shingles), scheme)
+    else:
+        finer = _regrouped(loose, scheme, block_shingles)
+        more = confirmed_edges(finer, scheme, block_shingles, regrouped=True)
+    return edges.union(more)

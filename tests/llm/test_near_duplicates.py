@@ -9,6 +9,7 @@ import pytest
 from pairfold.llm import tiles
 from pairfold.llm.minhash import MinHash
 from pairfold.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from pairfold.llm.prefix_filter import finer_groups
 from pairfold.llm.queries import NEAR_DUPLICATES_SQL, near_duplicates
 from pairfold.llm.star_components import connected_components
 from tests.llm.corpus import (
@@ -20,7 +21,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support import bag, database, frame, physical_plan
+from tests.support import bag, database, frame, measured_work, physical_plan
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -86,7 +87,45 @@ def test_groups_far_larger_than_a_block_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(tiles, "_across_blocks", recording)
     groups = near_duplicate_groups(documents(spark, rows), block_shingles=200)
     assert bag(groups) == bag(compare_all_pairs(rows))
-    assert len(tiled) == 2 and all(tiled)
+    # Groups as they were, groups after the prefix filter, and the buckets of a sprawl.
+    assert len(tiled) == 3 and all(tiled)
+
+
+def templated(n_texts, own_words):
+    template = " ".join(f"common{i}" for i in range(320))
+    own = (" ".join(f"w{n}x{i}" for i in range(own_words(n))) for n in range(n_texts))
+    return [(n, f"{template} {words}") for n, words in enumerate(own)]
+
+
+@pytest.mark.parametrize("n_own", [80, 45])
+def test_twice_the_pages_of_one_template_move_twice_the_bytes(spark, n_own):
+    def moved(n_texts):
+        docs = documents(spark, templated(n_texts, lambda _: n_own))
+        with measured_work(spark) as work:
+            assert near_duplicate_groups(docs, block_shingles=4_000).where("NOT kept").isEmpty()
+        return work["shuffled_bytes"]
+
+    assert moved(600) < 2.3 * moved(300)
+
+
+def test_the_prefix_filter_keeps_linked_texts_together_and_drops_the_others(spark):
+    pages = templated(120, lambda n: 10 + n)
+    twins = [(1_000 + n, edited(text, 2, n)) for n, text in pages[100:]]
+    rows = [*pages, *twins, *((2_000 + doc_id, text) for doc_id, text in hard_rows())]
+    members = frame(spark, rows, "node bigint, text string")
+    groups = dict(finer_groups(members, MinHash()).select("node", "group").collect())
+    for doc_id, _, first, is_first in compare_all_pairs(rows):
+        assert is_first or groups[doc_id] == groups[first]
+    assert not groups.keys() & set(range(65, 100))
+    assert len({groups[n] for n in range(100, 120)}) == 20
+
+
+def test_only_candidate_texts_are_shuffled(spark):
+    rows = [(i, prose(3_000, i)) for i in range(200)]
+    docs = documents(spark, [*rows, (200, edited(rows[0][1], 3, 0))])
+    with measured_work(spark) as work:
+        assert near_duplicate_groups(docs).where("NOT kept").count() == 1
+    assert work["shuffled_bytes"] < sum(len(text) for _, text in rows) / 4
 
 
 def test_odd_rows_are_judged_each_by_its_own_text(spark):

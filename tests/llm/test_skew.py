@@ -1,7 +1,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pairfold.llm.skew import with_group_totals
+from pairfold.llm.skew import only_those_in, with_group_totals
+from pairfold.runtime.workspace import measure
 from tests.support import bag
 
 
@@ -15,3 +16,9 @@ def test_group_totals_are_exact_and_a_hot_group_is_spread(spark):
     others = [(i, i % 1_000, 3, 6_000 + i % 1_000) for i in range(6_000, 9_000)]
     assert bag(row[:4] for row in placed) == bag(hot + others)
     assert len({row.task for row in placed if row.key == -1}) == 8
+
+
+def test_a_bloom_filter_keeps_all_wanted_rows_and_few_others(spark):
+    kept = only_those_in(spark.range(50_000), measure(spark.range(0, 50_000, 100)), "id")
+    ids = {row.id for row in kept.collect()}
+    assert ids >= set(range(0, 50_000, 100)) and len(ids) < 1_500
