@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,10 +45,12 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_lower", "a-z", 20, 3.35),
     CharacterClass("entropy_hex", "0-9A-Fa-f", 20, 3.0),
 )
-# Candidates that match one of these in full are harmless.
+# A high-entropy stretch is harmless if its own path segments match one of these in full.
 ALLOWED_VALUES = (
-    # Placeholders.
-    r"(?i:.*(?:example|sample|placeholder|changeme|dummy|your[_-]|xxxxxx).*)",
+    # Placeholders, as words of their own: in lower case, capitalised, or in capitals.
+    r".*(?<![A-Za-z])(?i:example|sample|placeholder|changeme|dummy)(?!(?!key|token)[a-z]).*",
+    r".*(?:Example|Sample|Placeholder|Change[Mm]e|Dummy)(?![a-z]).*",
+    r".*(?:EXAMPLE|PLACEHOLDER|CHANGEME|(?i:your[_-]|xxxxxx)).*",
     # Alphabets.
     r"(?i:.*(?:abcdefgh|01234567|12345678|qwertyui).*)",
     # UUIDs.
@@ -63,9 +66,10 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _MIN_ASSIGNED = 12
-_PREFIX_REACH = 32
 _WORD_OR_NUMBER = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 _MIN_MEAN_WORD = 3.5
+_LONGEST_WORD = 15
+_PLAIN_WORD = re.compile(r"(?:[A-Z]*|[a-z]*(?:[A-Z][a-z]{2,})*)[0-9]*")
 # Each letter with those that commonly follow it in words. Three in five random pairs are not here.
 _FOLLOWERS = (
     "a:bcdefghiklmnprstuvwxyz b:abeijlorsuy c:acehiklorstuy d:adegilorsuy "
@@ -129,14 +133,47 @@ def _oddness(value: str) -> Iterator[int]:
             yield 1 if end >= 4 and _CONSONANTS.match(value, end - 4) else 0
 
 
-def _holds_key(run: str, own: CharacterClass) -> bool:
-    """Whether a window reaches the limit and, if the run reads as words, is not spelt like them."""
+def _key_windows(run: str, own: CharacterClass) -> list[int]:
+    """Where windows reach the limit and, if the run reads as words, are not spelt like them."""
     entropies = window_entropies(run, own.window)
     starts = [start for start, bits in enumerate(entropies) if bits >= own.min_bits]
     if not starts or not _reads_as_words(run):
-        return bool(starts)
+        return starts
     points, n_pairs = [0, *accumulate(_oddness(run))], own.window - 1
-    return any(points[i + n_pairs] - points[i] >= _MIN_MEAN_ODDNESS * n_pairs for i in starts)
+    return [i for i in starts if points[i + n_pairs] - points[i] >= _MIN_MEAN_ODDNESS * n_pairs]
+
+
+class _Segments:
+    """A candidate, cut at its slashes."""
+
+    def __init__(self, candidate: re.Match, allowed_values: Sequence[re.Pattern]):
+        self._parts, self._allowed_values = candidate[0].split("/"), allowed_values
+        widths = (len(part) + 1 for part in self._parts[:-1])
+        self._starts = list(accumulate(widths, initial=candidate.start()))
+        self._verdicts: dict[tuple[int, int], bool] = {}
+
+    def _is_allowed(self, first: int, stop: int) -> bool:
+        """A window that is mostly a key also reaches into the folder names at its two ends."""
+        if (first, stop) not in self._verdicts:
+            own = [i for i in range(first, stop) if not _is_folder_name(self._parts[i])]
+            text = "/".join(self._parts[own[0] : own[-1] + 1] if own else self._parts[first:stop])
+            self._verdicts[first, stop] = any(v.fullmatch(text) for v in self._allowed_values)
+        return self._verdicts[first, stop]
+
+    def allow(self, starts: Iterable[int], width: int) -> bool:
+        """Whether each stretch of segments that these windows cover is on the allow-list."""
+        stretches = []
+        for start in starts:
+            first = bisect_right(self._starts, start) - 1
+            if not stretches or first >= stretches[-1][1]:
+                stretches.append([first, None])
+            stretches[-1][1] = bisect_left(self._starts, start + width)
+        return all(self._is_allowed(*stretch) for stretch in stretches)
+
+
+def _is_folder_name(segment: str) -> bool:
+    words = re.split("[_-]", segment)
+    return all(len(word) <= _LONGEST_WORD and _PLAIN_WORD.fullmatch(word) for word in words)
 
 
 def pattern_spans(text: str) -> Iterator[Span]:
@@ -162,35 +199,38 @@ class Scanner:
         shortest = min(c.window for c in classes)
         self._candidate = re.compile(f"[{re.escape(alphabet)}]{{{shortest},}}")
         self._allowed_values = [re.compile(pattern) for pattern in allowed_values]
-        self._allowed_prefixes = [re.compile(rf"(?:{pattern})\Z") for pattern in allowed_prefixes]
-        self._kinds = *PATTERN_KINDS, *(c.kind for c in classes)
-
-    def _is_allowed(self, candidate: re.Match) -> bool:
-        text, start = candidate.string, candidate.start()
-        return any(value.fullmatch(candidate[0]) for value in self._allowed_values) or any(
-            prefix.search(text, max(start - _PREFIX_REACH, 0), start)
-            for prefix in self._allowed_prefixes
-        )
+        self._allowed_prefixes = [re.compile(pattern) for pattern in allowed_prefixes]
+        self.kinds = *PATTERN_KINDS, *(c.kind for c in classes)
 
     def _random_runs(self, candidate: re.Match) -> list[Span]:
         """The random-looking runs of each class, but for those within one of an earlier class."""
-        spans = []
+        spans, segments = [], _Segments(candidate, self._allowed_values)
         for own, runs in self._runs.items():
+            width = own.window
             found = [
                 Span(own.kind, *run.span())
                 for run in runs.finditer(candidate.string, *candidate.span())
-                if _holds_key(run[0], own)
+                if not segments.allow((run.start() + i for i in _key_windows(run[0], own)), width)
             ]
             if found:
-                spans = extended(spans, found, self._kinds)
+                spans = extended(spans, found, self.kinds)
                 if found[0][1:] == candidate.span():
                     break
         return spans
 
+    def _unannounced(self, text: str, by_start: dict[int, list[Span]]) -> Iterator[Span]:
+        """The spans of candidates that begin neither within nor right after an allowed prefix."""
+        starts = list(by_start)
+        for prefix in self._allowed_prefixes if starts else []:
+            for match in prefix.finditer(text):
+                first, stop = (bisect_right(starts, place) for place in match.span())
+                by_start.update(dict.fromkeys(starts[first:stop], []))
+        return chain.from_iterable(by_start.values())
+
     def scan(self, text: str) -> list[Span]:
-        candidates = (c for c in self._candidate.finditer(text) if not self._is_allowed(c))
-        random_runs = (span for candidate in candidates for span in self._random_runs(candidate))
-        return extended(pattern_spans(text), random_runs, self._kinds)
+        candidates = self._candidate.finditer(text)
+        by_start = {c.start(): spans for c in candidates if (spans := self._random_runs(c))}
+        return extended(pattern_spans(text), self._unannounced(text, by_start), self.kinds)
 
     def __call__(self, batch: pa.Array) -> list[list[Span]]:
         return list(map(self.scan, batch.to_pylist()))
@@ -202,7 +242,8 @@ def find_secrets(docs: DataFrame, scanner: Scanner | None = None, text: str = "t
     Patterns find assignments to names such as `password` (the span includes the name), cloud access
     key ids and long hex strings; their spans always stay. A high-entropy run is added unless it
     lies within one of them, has only words in its high-entropy windows, or is on the scanner's
-    allow-lists. Spans are sorted by start and then by kind. A null or empty text has none. Time is
-    linear in the length of a text, and there is no shuffle.
+    allow-lists. These judge the path segments of those windows, so a folder named "sample" hides no
+    key. Spans are sorted by start and then by kind. A null or empty text has none. Time is linear
+    in the length of a text, and there is no shuffle.
     """
     return docs.withColumn("spans", batch_column(scanner or Scanner(), SPANS_TYPE, text_of(text)))

@@ -6,11 +6,13 @@ import random
 import re
 import string
 from collections import Counter
+from statistics import fmean
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pairfold.llm import secret_scan
 from pairfold.llm.queries import secret_spans
 from pairfold.llm.secret_scan import (
     ALLOWED_VALUES,
@@ -25,6 +27,7 @@ from tests.support import bag, database
 
 KEY = "q7Zr2LmX9vB4tKe8WcY1nHs6JdP0gUf3"
 FRAGMENTS = [*" =:\"'\n.ſK", "ToKen", "passwd", "api_key", "ecret", "AKIA", "0a1b2c3d", "QWE12RT"]
+PATH_FRAGMENTS = [*"///_ ", *"sample re hooks ;base64, qzkxwjvbfgmh 9F0E8D1C".split(), KEY, KEY[:9]]
 
 
 def plain_spans(text):
@@ -90,6 +93,10 @@ def test_a_window_finds_a_key_within_a_long_regular_run():
         ("use ", " here"),
         ("https://example.com/services/integrations/notifications/incoming/webhooks/", ""),
         ("https://example.com/account/password/reset/confirm/", "/continue"),
+        ("https://example.com/api/resample/", ""),
+        ("https://example.com/sample/webhooks/", ""),
+        ("https://example.com/v2/sample/", "/dummy-events"),
+        ("resample_", "_examples"),
         ("production_database_connection_", "_readonly_replica"),
         ("defaultNotificationServiceCredential", "ConfigurationProvider"),
     ],
@@ -121,6 +128,9 @@ def test_keys_of_different_classes_in_one_path_are_both_found():
         "3F2504E0-4F89-41D3-9A0C-0305E82C3301",
         "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
         string.ascii_uppercase + string.digits,
+        f"https://example.com/hooks/sample_{KEY}",
+        f"{KEY}DummyValue",
+        "https://example.com/users/3F2504E0-4F89-41D3-9A0C-0305E82C3301/profile",
         f"data:image/png;base64,{KEY}",
         f'integrity="sha384-{KEY}"',
     ],
@@ -135,6 +145,57 @@ def test_an_own_allow_list_suppresses_entropy_spans_but_no_pattern_spans():
     assert scanner.scan(f"Token: {KEY}") == [("assign", 0, 39)]
 
 
+def test_an_allowed_prefix_may_have_any_length():
+    prefix = "This public identifier is printed on every invoice, and so anybody may know it: "
+    assert Scanner(allowed_prefixes=[prefix]).scan(f"{prefix}{KEY} {KEY}") == [
+        ("entropy_base64", len(prefix) + 33, len(prefix) + 65)
+    ]
+
+
+def naive_spans(text):
+    """Every window is counted and judged on its own, and every position looked at."""
+
+    def is_key(run, start, own):
+        counts = Counter(run[start : start + own.window]).values()
+        bits = -sum(n / own.window * math.log2(n / own.window) for n in counts)
+        oddness = fmean(list(secret_scan._oddness(run))[start : start + own.window - 1])
+        return bits >= own.min_bits and (oddness >= 0.4 or not secret_scan._reads_as_words(run))
+
+    def is_allowed(segments):
+        for end in 0, -1:
+            while not all(map(secret_scan._is_folder_name, segments)):
+                if not secret_scan._is_folder_name(segments[end]):
+                    break
+                del segments[end]
+        return any(re.fullmatch(value, "/".join(segments)) for value in ALLOWED_VALUES)
+
+    spans = plain_spans(text)
+    for candidate in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+        if text[: candidate.start()].endswith(";base64,"):
+            continue
+        for own in secret_scan.CHARACTER_CLASSES:
+            for run in re.finditer(f"[{own.characters}]+", candidate[0]):
+                stretches = []
+                for start in range(len(run[0]) - own.window + 1):
+                    if is_key(run[0], start, own):
+                        places = range(run.start() + start, run.start() + start + own.window)
+                        touched = {candidate[0].count("/", 0, place) for place in places}
+                        joins = stretches and touched & stretches[-1]
+                        stretches.append(touched | (stretches.pop() if joins else set()))
+                parts = candidate[0].split("/")
+                if not all(is_allowed(parts[min(own) : max(own) + 1]) for own in stretches):
+                    start, end = (candidate.start() + place for place in run.span())
+                    if not any(low <= start and end <= high for _, low, high in spans):
+                        spans.append((own.kind, start, end))
+    return spans
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(PATH_FRAGMENTS), max_size=9).map("".join))
+def test_all_spans_equal_those_of_a_naive_scanner(text):
+    assert bag(Scanner().scan(text)) == bag(naive_spans(text))
+
+
 def test_odd_rows_other_columns_and_empty_tables(spark):
     long_text = f"🙂 {LONG_TEXT} {KEY}"
     found = find_secrets(cluttered(documents(spark, [*odd_rows(), (99, long_text)]), "SPANS"))
