@@ -2,31 +2,58 @@
 
 Each line is one chain. Label 0 is "outside"; labels 2k + 1 and 2k + 2 begin and continue a span of
 the k-th kind. A token's score for a label adds up the weights of its own features and those of its
-three neighbours on each side. All lines of a batch advance together, one position per step.
+three neighbours on each side. All lines of a batch advance together, one position per step, and so
+do the blocks of a long line.
 """
 
 from __future__ import annotations
 
+import io
+import math
+import random
+import re
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairfold.llm.runs import spread
 from pairfold.llm.spans import Span
 from pairfold.llm.tasks import offsets_of, portions
-from pairfold.llm.word_shapes import PADDING, Tokens, shape_features, tokenize
+from pairfold.llm.word_shapes import (
+    ENDINGS,
+    N_SHAPE_FEATURES,
+    N_SHAPES,
+    N_SPACED_FORMS,
+    PADDING,
+    Tokens,
+    shape_features,
+    tokenize,
+)
 from pairfold.llm.words import owners
+from pairfold.runtime.storage import Location
 
-MAX_EXAMPLES = 5_000
+Examples = Sequence[tuple[str, Sequence[Span]]]
+
+MAX_EXAMPLES = 10_000
 
 _CONTEXT = range(-PADDING, PADDING + 1)
 _TOKENS_PER_BATCH = 1 << 16
+_BLOCK_TOKENS = 256
 _FORBIDDEN = -1e4
 _LEARNING_RATE = 0.3
-_LENGTH_ALLOWANCE = 3
-_FIRST_TOLL = 0.125
+_DAMPING = 0.1
+_EXAMPLES_PER_BATCH = 300
+# A word gets a feature of its own if at least this many examples have it.
+_MIN_WORD_EXAMPLES = 12
+_WORD = re.compile(r"\b[^\W\d_]{2,}\b")
+# Weights are multiples of this, so that their sums over a block are exact in single precision.
+_WEIGHT_STEP = 1 / 128
 
 
 class Chains:
@@ -34,34 +61,64 @@ class Chains:
 
     `tokens` lists the tokens in that order. Each of the `steps` is a pair of equally long slices
     of it: tokens at one position, and the tokens that follow them.
+
+    With a `block` size, longer lines are cut into several chains. The tokens at `cut_after` are
+    then followed by the heads at `resumed`.
     """
 
-    def __init__(self, firsts: np.ndarray, lengths: np.ndarray):
-        widths = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
+    def __init__(self, firsts: np.ndarray, lengths: np.ndarray, block: int | None = None):
+        block = block or lengths.max()
+        line, number = spread(np.zeros_like(firsts), -(-lengths // block))
+        firsts, lengths = firsts[line] + number * block, lengths[line] - number * block
+        by_length = np.argsort(-np.minimum(lengths, block), kind="stable")
+        widths = len(lengths) - np.cumsum(np.bincount(np.minimum(lengths, block)))[:-1]
         offsets = offsets_of(widths)
         position = owners(offsets)
-        lane = np.arange(offsets[-1]) - offsets[position]
-        self.tokens = firsts[np.argsort(-lengths, kind="stable")][lane] + position
+        self.tokens = firsts[by_length][np.arange(offsets[-1]) - offsets[position]] + position
         bounds = offsets.tolist()
         self.heads = slice(0, bounds[1])
         self.steps = [
             (slice(before, before + stop - start), slice(start, stop))
             for before, start, stop in zip(bounds, bounds[1:], bounds[2:])
         ]
+        lanes, cut = np.argsort(by_length), np.flatnonzero(lengths > block)
+        self.cut_after, self.resumed = bounds[-2] + lanes[cut], lanes[cut + 1]
+
+
+def _best_totals(chains: Chains, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """Per label and token, the score of the best path up to it, but for a constant per chain."""
+    moves, entering = transitions[:, :, None], np.tile(transitions[0][:, None], chains.heads.stop)
+    while True:
+        best = np.array(scores.T, order="C")
+        best[:, chains.heads] += entering
+        for before, here in chains.steps:
+            best[:, here] += (best[:, None, before] + moves).max(axis=0)
+        leaving = best[:, chains.cut_after]
+        arriving = ((leaving - leaving.max(axis=0))[:, None] + moves).max(axis=0)
+        if np.array_equal(arriving, entering[:, chains.resumed]):
+            return best
+        entering[:, chains.resumed] = arriving
 
 
 def viterbi(chains: Chains, scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The best labels for `chains.tokens`. Every line starts as if after an outside token."""
-    best = np.array(scores.T, order="C")
-    best[:, chains.heads] += transitions[0][:, None]
-    for before, here in chains.steps:
-        best[:, here] += (best[:, None, before] + transitions[:, :, None]).max(axis=0)
-    labels = np.empty(len(scores), np.intp)
-    for before, here in reversed(chains.steps):
-        labels[here] = best[:, here].argmax(axis=0)
-        best[:, before] += transitions[:, labels[here]]
-    labels[chains.heads] = best[:, chains.heads].argmax(axis=0)
-    return labels
+    """The best labels for `chains.tokens`. Every line starts as if after an outside token.
+
+    Of equally good labellings, that with the lower label at the last token where they differ wins.
+
+    The blocks of a line start from a guess about their neighbours, and are gone through again until
+    every guess holds. Best paths soon forget their beginning, so that nearly always takes two
+    passes, and it is exact (Maleki, Musuvathi and Mytkowicz, on rank convergence, 2014).
+    """
+    best, labels = _best_totals(chains, scores, transitions), np.zeros(len(scores), np.intp)
+    while True:
+        totals, onward = best.copy(), labels[chains.resumed]
+        totals[:, chains.cut_after] += transitions[:, onward]
+        for before, here in reversed(chains.steps):
+            labels[here] = totals[:, here].argmax(axis=0)
+            totals[:, before] += transitions[:, labels[here]]
+        labels[chains.heads] = totals[:, chains.heads].argmax(axis=0)
+        if np.array_equal(onward, labels[chains.resumed]):
+            return labels
 
 
 def marginals(
@@ -84,10 +141,18 @@ def marginals(
     return beliefs, counts
 
 
-def _scores(tables: np.ndarray, shapes: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+def _token_types(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct pairs of shape and word: each token's type, and each type's features."""
+    coded = pa.array(tokens.words * N_SHAPES + tokens.shapes).dictionary_encode()
+    words, shapes = np.divmod(coded.dictionary.to_numpy(), N_SHAPES)
+    features = np.column_stack([shape_features(shapes), N_SHAPE_FEATURES + words])
+    return coded.indices.to_numpy().astype(np.intp), features
+
+
+def _scores(tables: np.ndarray, types: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     scores = np.zeros((len(tokens), tables.shape[-1]), tables.dtype)
     for table, distance in zip(tables, _CONTEXT):
-        scores += table.take(shapes[tokens + distance], axis=0)
+        scores += table.take(types[tokens + distance], axis=0)
     return scores
 
 
@@ -100,41 +165,40 @@ def _span_ends(labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True, eq=False)
 class Tagger:
-    """A trained model: `weights[distance, feature, label]` and `transitions[label, next]`.
-
-    A chain cannot count, so the slightest preference for going on makes one span of a whole line
-    of unfamiliar text. A line with a span of over `max_tokens` is therefore decoded again, with a
-    rising toll on every continuing token, until only spans of a plausible length are left.
-    """
+    """A trained model: `weights[distance, feature, label]` and `transitions[label, next]`."""
 
     kinds: tuple[str, ...]
+    vocabulary: tuple[str, ...]
     weights: np.ndarray
     transitions: np.ndarray
-    max_tokens: int
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file, on any file system that Spark can reach."""
+        content, (folder, _, name) = io.BytesIO(), path.rpartition("/")
+        np.savez_compressed(content, **vars(self))
+        Location(spark, folder or ".").publish_bytes(name, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Tagger:
+        stored = np.load(io.BytesIO(Location(spark, path).read_bytes()))
+        kinds, vocabulary = (tuple(stored[name].tolist()) for name in ("kinds", "vocabulary"))
+        return cls(kinds, vocabulary, stored["weights"], stored["transitions"])
 
     def _labels(self, tokens: Tokens) -> np.ndarray:
-        occurs = np.bincount(tokens.shapes) > 0
-        tables = self.weights[:, shape_features()[np.flatnonzero(occurs)]].sum(axis=2)
-        shapes = (np.cumsum(occurs) - 1)[tokens.shapes]
-        labels = np.zeros(len(shapes), np.intp)
+        types, features = _token_types(tokens)
+        tables, labels = self.weights[:, features].sum(axis=2), np.zeros(len(types), np.intp)
         firsts, lengths = tokens.lines()
-        transitions, toll = self.transitions.copy(), _FIRST_TOLL
-        while len(firsts):
-            for part in portions(lengths, _TOKENS_PER_BATCH):
-                chains = Chains(firsts[part], lengths[part])
-                scores = _scores(tables, shapes, chains.tokens)
-                labels[chains.tokens] = viterbi(chains, scores, transitions)
-            begins, ends = _span_ends(labels)
-            overlong = begins[ends - begins >= self.max_tokens]
-            again = np.unique(np.searchsorted(firsts, overlong, "right") - 1)
-            firsts, lengths = firsts[again], lengths[again]
-            transitions[:, 2::2] -= toll
-            toll *= 2
+        # Lines of one block need one pass, so they do not share a batch with longer ones.
+        for some in (lengths <= _BLOCK_TOKENS, lengths > _BLOCK_TOKENS):
+            for part in portions(lengths[some], _TOKENS_PER_BATCH):
+                chains = Chains(firsts[some][part], lengths[some][part], _BLOCK_TOKENS)
+                scores = _scores(tables, types, chains.tokens)
+                labels[chains.tokens] = viterbi(chains, scores, self.transitions)
         return labels
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text."""
-        tokens = tokenize(texts)
+        tokens = tokenize(texts, self.vocabulary)
         labels = self._labels(tokens)
         firsts, lasts = _span_ends(labels)
         owner = np.searchsorted(tokens.text_offsets, tokens.starts[firsts], "right") - 1
@@ -162,46 +226,73 @@ def _true_labels(
     return labels - is_cut_off
 
 
-def fit_tagger(
-    examples: Sequence[tuple[str, Sequence[Span]]], penalty: float = 0.1, n_steps: int = 80
-) -> Tagger:
-    """Maximise the likelihood of the examples' spans under an L2 penalty, with Adam."""
-    kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
-    if not kinds:
-        raise ValueError("a tagger needs at least one labelled span")
-    texts, spans = zip(*examples)
-    tokens, n_labels = tokenize(texts), 2 * len(kinds) + 1
-    chains, labels = Chains(*tokens.lines()), _true_labels(tokens, spans, kinds)
-    truth = np.eye(n_labels)[labels[chains.tokens]]
-    true_counts = np.eye(n_labels)[labels[chains.tokens - 1]].T @ truth
-
-    used, shapes = np.unique(tokens.shapes, return_inverse=True)
-    has_feature = np.eye(shape_features().max() + 1)[shape_features()[used]].sum(axis=1)
-    cells = [
-        (shapes[chains.tokens + distance, None] * n_labels + np.arange(n_labels)).ravel()
-        for distance in _CONTEXT
-    ]
+class _Batch:
+    """Some examples, prepared for working out the gradient of their likelihood."""
+
+    def __init__(self, examples: Examples, kinds: tuple[str, ...], vocabulary: tuple[str, ...]):
+        texts, spans = zip(*examples)
+        tokens, one_hot = tokenize(texts, vocabulary), np.eye(2 * len(kinds) + 1)
+        self._chains, labels = Chains(*tokens.lines()), _true_labels(tokens, spans, kinds)
+        self._types, self._features = _token_types(tokens)
+        own = self._chains.tokens
+        self._truth = one_hot[labels[own]]
+        self._true_counts = one_hot[labels[own - 1]].T @ self._truth
+        self.forms_and_labels = self._features[self._types[own], 0], labels[own]
+
+    def slopes(self, weights: np.ndarray, transitions: np.ndarray) -> list[np.ndarray]:
+        chains, features = self._chains, self._features
+        scores = _scores(weights[:, features].sum(axis=2), self._types, chains.tokens)
+        beliefs, counts = marginals(chains, scores, transitions)
+        errors, by_feature = beliefs - self._truth, []
+        for distance in _CONTEXT:
+            by_type = _row_sums(self._types[chains.tokens + distance], errors, len(features))
+            for_each = by_type.repeat(features.shape[1], axis=0)
+            by_feature.append(_row_sums(features.ravel(), for_each, weights.shape[1]))
+        return [np.array(by_feature), counts - self._true_counts]
+
+
+def _row_sums(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    width = rows.shape[1]
+    cells = groups[:, None] * width + np.arange(width)
+    return np.bincount(cells.ravel(), rows.ravel(), n_groups * width).reshape(-1, width)
+
+
+def _barriers(batches: Sequence[_Batch], n_features: int, n_labels: int) -> list[np.ndarray]:
+    """A span cannot go on without having begun, or hold a form of token that it never had."""
+    weights = np.zeros((len(_CONTEXT), n_features, n_labels))
+    weights[PADDING, :N_SPACED_FORMS, 1:] = _FORBIDDEN
+    for batch in batches:
+        weights[PADDING][batch.forms_and_labels] = 0
     label, following = np.indices((n_labels, n_labels))
     is_forbidden = (following > 0) & (following % 2 == 0) & ((label + 1) // 2 != following // 2)
+    return [weights, _FORBIDDEN * is_forbidden]
+
 
-    weights = np.zeros((len(_CONTEXT), has_feature.shape[1], n_labels))
-    transitions = np.zeros((n_labels, n_labels))
-    moments = [np.zeros((2, *values.shape)) for values in (weights, transitions)]
-    for step in range(1, n_steps + 1):
-        scores = _scores(has_feature @ weights, shapes, chains.tokens)
-        beliefs, counts = marginals(chains, scores, transitions + _FORBIDDEN * is_forbidden)
-        errors = (beliefs - truth).ravel()
-        by_shape = np.array([np.bincount(own, errors, len(used) * n_labels) for own in cells])
-        slopes = has_feature.T @ by_shape.reshape(-1, len(used), n_labels), counts - true_counts
-        for values, slope, (mean, square) in zip((weights, transitions), slopes, moments):
-            slope += penalty * values
-            mean += 0.1 * (slope - mean)
-            square += 0.1 * (slope**2 - square)
-            values -= _LEARNING_RATE * (1 - step / (n_steps + 1)) * mean / (np.sqrt(square) + 1e-8)
-    transitions += _FORBIDDEN * is_forbidden
-    firsts, lasts = _span_ends(labels)
-    max_tokens = _LENGTH_ALLOWANCE * (int((lasts - firsts).max(initial=0)) + 1)
-    return Tagger(kinds, weights.astype(np.float32), transitions.astype(np.float32), max_tokens)
+def fit_tagger(examples: Examples, penalty: float = 0.1, n_steps: int = 300) -> Tagger:
+    """Maximise the likelihood of the examples' spans under an L2 penalty, by mini-batch Adam."""
+    examples = [example for example in examples if example[0].strip()]
+    kinds = tuple(sorted({kind for _, spans in examples for kind, _, _ in spans}))
+    if not kinds:
+        raise ValueError("a tagger needs at least one labelled span")
+    counts = Counter(word for text, _ in examples for word in set(_WORD.findall(text.lower())))
+    vocabulary = tuple(sorted(word for word in counts if counts[word] >= _MIN_WORD_EXAMPLES))
+    shuffled = random.Random(0).sample(sorted(examples), len(examples))
+    n_batches = math.ceil(len(examples) / _EXAMPLES_PER_BATCH)
+    batches = [_Batch(shuffled[i::n_batches], kinds, vocabulary) for i in range(n_batches)]
+
+    n_features = N_SHAPE_FEATURES + 1 + len(ENDINGS) + len(vocabulary)
+    barriers = _barriers(batches, n_features, 2 * len(kinds) + 1)
+    learnt = list(map(np.zeros_like, barriers))
+    moments = [np.zeros((2, *values.shape)) for values in learnt]
+    for step, batch in zip(range(n_steps), cycle(batches)):
+        slopes = batch.slopes(*map(np.add, learnt, barriers))
+        for values, slope, (mean, square) in zip(learnt, slopes, moments):
+            slope += penalty / n_batches * values
+            mean += 0.2 * (slope - mean)
+            square += max(0.02, 1 / (step + 1)) * (slope**2 - square)
+            values -= _LEARNING_RATE * (1 - step / n_steps) * mean / (np.sqrt(square) + _DAMPING)
+    rounded = (np.round(own / _WEIGHT_STEP) * _WEIGHT_STEP for own in map(np.add, learnt, barriers))
+    return Tagger(kinds, vocabulary, *(values.astype(np.float32) for values in rounded))
 
 
 def train_tagger(labelled: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from pairfold.functions.columns import column
 from pairfold.llm.crf import Tagger, train_tagger
 from pairfold.llm.frames import text_of
 from pairfold.llm.pii_examples import example_table
+from pairfold.llm.secret_scan import Scanner
 from pairfold.llm.spans import SPANS_TYPE, Span, extended, redacted
 from pairfold.llm.tasks import batch_column
 
@@ -73,7 +75,7 @@ def pattern_spans(text: str) -> Iterator[Span]:
 
 @lru_cache(maxsize=1)
 def default_tagger(spark: SparkSession) -> Tagger:
-    """A tagger trained on the built-in table of made-up sentences."""
+    """A tagger trained on the built-in table of made-up sentences. `save` it to train only once."""
     return train_tagger(example_table(spark))
 
 
@@ -83,28 +85,36 @@ def _find(tagger: Tagger, batch: pa.Array) -> list[list[Span]]:
     return [extended(pattern_spans(text), spans, kinds) for text, spans in tagged]
 
 
-def _mask(tagger: Tagger, batch: pa.Array) -> list[str | None]:
-    found = zip(batch, _find(tagger, batch))
-    return [redacted(text.as_py(), spans) if spans else None for text, spans in found]
+def _mask(tagger: Tagger, secrets: Scanner | None, batch: pa.Array) -> list[str | None]:
+    found = _find(tagger, batch)
+    if secrets:
+        found = [sorted(a + b, key=attrgetter("start")) for a, b in zip(found, secrets(batch))]
+    return [redacted(text.as_py(), spans) if spans else None for text, spans in zip(batch, found)]
 
 
 def find_pii(docs: DataFrame, tagger: Tagger | None = None, text: str = "text") -> DataFrame:
     """Add `spans`: the `kind`, `start` and `end` of all personal data, in code points.
 
     Spans are sorted by start and then by kind. Pattern spans always stay, also where they overlap;
-    a span of the tagger is added unless it lies within one of them. A null or empty text has no
+    a span of the tagger is added unless it lies within one of them. Where the tagger's scores
+    tie, no span is preferred, and then the kind that sorts first. A null or empty text has no
     spans, and a text's spans do not depend on any other row. There is no shuffle.
     """
     find = partial(_find, tagger or default_tagger(docs.sparkSession))
     return docs.withColumn("spans", batch_column(find, SPANS_TYPE, text_of(text)))
 
 
-def mask_pii(docs: DataFrame, tagger: Tagger | None = None, text: str = "text") -> DataFrame:
+def mask_pii(
+    docs: DataFrame,
+    tagger: Tagger | None = None,
+    text: str = "text",
+    secrets: Scanner | None = None,
+) -> DataFrame:
     """Replace what `find_pii` finds by `[EMAIL]`, `[NAME]` and so on.
 
-    Overlapping spans become one mark. Texts without personal data, null ones included, and all
-    other columns stay as they are.
+    With a scanner for `secrets`, its spans are masked in the same pass. Overlapping spans become
+    one mark. Texts without any span, null ones included, and all other columns stay as they are.
     """
-    mask = partial(_mask, tagger or default_tagger(docs.sparkSession))
+    mask = partial(_mask, tagger or default_tagger(docs.sparkSession), secrets)
     masked = batch_column(mask, "string", text_of(text))
     return docs.withColumn(text, F.coalesce(masked, column(text)))

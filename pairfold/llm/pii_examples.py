@@ -9,19 +9,33 @@ from __future__ import annotations
 import random
 import string
 from collections.abc import Iterator
+from itertools import cycle, islice
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairfold.llm.name_examples import sentence
 from pairfold.llm.spans import SPANS_TYPE, Span
-from pairfold.llm.word_shapes import CUES
+from pairfold.llm.word_shapes import CONTEXT_WORDS, CUES
 
 KINDS = "name", "address", "birth", "identity", "account", "contact"
+N_EXAMPLES = 9_000
 
 # In a field's patterns, 9 is a digit, A a capital, w a random word and W a capitalised one.
 # G is a given name, M a month, and S and R are the words for a street after and before its name.
+# D is an article, and P a word that is common in the names of places and things.
+_SYMBOLS = {
+    "9": string.digits,
+    "A": string.ascii_uppercase,
+    "G": CUES["given name"].title().split(),
+    "M": CUES["month"].title().split(),
+    "S": CUES["street"].title().split(),
+    "R": f"{CUES['street first']} {CUES['street first'].title()}".split(),
+    "D": f"{CONTEXT_WORDS['article']} {CONTEXT_WORDS['foreign article']}".split(),
+    "P": CONTEXT_WORDS["proper"].title().split(),
+}
 _FIELDS = {
     "name": ["W W", "W W", "G W", "G A. W", "W W-W"],
-    "name given": ["G W", "G W", "G A. W", "G W-W"],
+    "name given": ["G W", "G W", "G A. W", "G W-W", "W A. W"],
     "name last": ["W", "W", "W W", "G W"],
     "address": ["9 W S", "99 W S", "999 W W S", "9999 W S", "W S 99", "99 R W", "R W 99"],
     "birth": ["99/99/9999", "99.99.9999", "9999-99-99", "9 M 9999", "99 M 9999", "M 99, 9999"],
@@ -51,7 +65,7 @@ _FIELDS = {
     ],
     "contact cued": ["999-9999", "9999 999999", "99 99 99 99 99", "999 999 999", "9999999999"],
     "word": ["w"],
-    "thing": ["W", "W W", "W W W", "AAA", "AAA W W W", "AA AA-AA 9.9", "W 9.9", "W W, W 9.9", "A"],
+    "thing": ["W", "D W W", "W W W", "AAA", "AA W W W", "AA AA-AA 9.9", "W 9.9", "W P, W 9.9", "A"],
     "number": ["9", "99", "999", "9999", "99999", "9999999", "9.9", "9,999.99", "99 %", "$999"],
     "date": ["99/99/9999", "99.99.9999", "9999-99-99", "99 M 9999", "M 99, 9999", "9999-9999"],
     "code": [
@@ -76,6 +90,15 @@ _FIELDS = {
         "W W W-W",
         "W W W W",
         "99-w w 99-w",
+        "999-w",
+        "w.w-999-w99-w-w.w",
+        "w-9.99-w9-w_99.w.w",
+        "(w)w",
+        "w (w.w w",
+        "w-w (w",
+        "w+9-w",
+        "(w+w).w",
+        "9.9999999999999999",
         "AAA-9999",
         "w-w-w.w",
         "w-9999-999.w",
@@ -92,6 +115,9 @@ _FIELDS = {
         "W W W W W W",
         "A A A A A A A",
         "A. A. A. A.",
+        "A. W w",
+        "w. W W of w",
+        "w. W W in w",
         "AAAA!! AA,!! AAAAAAA!!",
         "w | W | w. | w",
         "w ## W, w",
@@ -106,11 +132,14 @@ _FIELDS = {
 _TEMPLATES = [
     "{title} {name last}",
     "{title}. {name last}",
+    "{title}. {name last}",
     "{naming}: {name}",
     "{naming} {copula} {name}",
     "{naming} {name}",
     "{greeting} {name},",
     "{name given}",
+    "{word} {name}",
+    "{word} {name}",
     "{address}",
     "{address}",
     "{born} {word} {birth}",
@@ -145,6 +174,8 @@ _TEMPLATES = [
     "{code}",
     "{term}",
     "{term}",
+    "{term}",
+    "{term}",
     "{program}",
     "{program}",
     "{program}",
@@ -154,11 +185,13 @@ _TEMPLATES = [
     "{word}\n{rule}\n{word}",
     "{clutter}",
     "{clutter}",
+    "{clutter}",
     "{any cue} {word}",
     "{at} {at} {at} {thing}",
     "{any cue} {word} {thing}",
     "{echo}",
     "{echo}",
+    "{long run}",
     "{echo of a cue}",
     "{echo of a cue}",
     "{copula} {thing}",
@@ -190,17 +223,9 @@ def _word(draw: random.Random) -> str:
 
 
 def _symbol(draw: random.Random, symbol: str) -> str:
-    choices = {
-        "9": string.digits,
-        "A": string.ascii_uppercase,
-        "w": [_word(draw)],
-        "W": [(_word(draw) + _word(draw)).title()],
-        "G": CUES["given name"].title().split(),
-        "M": CUES["month"].title().split(),
-        "S": CUES["street"].title().split(),
-        "R": f"{CUES['street first']} {CUES['street first'].title()}".split(),
-    }
-    return draw.choice(choices.get(symbol, symbol))
+    if symbol in "wW":
+        return _word(draw) if symbol == "w" else (_word(draw) + _word(draw)).title()
+    return draw.choice(_SYMBOLS.get(symbol, symbol))
 
 
 def _repeated(draw: random.Random, word: str) -> str:
@@ -223,6 +248,14 @@ def _rule(draw: random.Random) -> str:
     return corner.join(["", *cells, ""]).strip()
 
 
+def _long_run(draw: random.Random) -> str:
+    """Far more of one harmless thing than any span holds, which teaches where spans end."""
+    if draw.random() < 0.4:
+        return draw.choice("+|(9") + draw.choice([*"---..=_/@", "- ", ". ", "-+", "(a) "]) * 40
+    name, separator = draw.choice(["thing", "number", "program", "term"]), draw.choice("   ,-./")
+    return separator.join(_field(draw, name) for _ in range(15))
+
+
 def _program(draw: random.Random, depth: int = 3) -> str:
     """A bit of source code, whose marks and short words otherwise pass for contact details."""
     if not depth:
@@ -233,7 +266,13 @@ def _program(draw: random.Random, depth: int = 3) -> str:
 
 
 def _field(draw: random.Random, name: str) -> str:
-    makers = {"echo": _echo, "echo of a cue": _cue_echo, "rule": _rule, "program": _program}
+    makers = {
+        "echo": _echo,
+        "echo of a cue": _cue_echo,
+        "rule": _rule,
+        "long run": _long_run,
+        "program": _program,
+    }
     if name in makers:
         return makers[name](draw)
     if name in _CUE_FIELDS:
@@ -268,11 +307,13 @@ def _example(draw: random.Random, template: str) -> tuple[str, list[Span]]:
     return text, spans
 
 
-def example_rows(n_examples: int = 5_000, seed: int = 0) -> list[tuple[str, list[Span]]]:
-    draw = random.Random(seed)
-    return [_example(draw, _TEMPLATES[i % len(_TEMPLATES)]) for i in range(n_examples)]
+def example_rows(n_examples: int = N_EXAMPLES, seed: int = 0) -> list[tuple[str, list[Span]]]:
+    """Two thirds come from the templates in turn, and one third are sentences about people."""
+    draw, n_sentences = random.Random(seed), n_examples // 3
+    templates = islice(cycle(_TEMPLATES), n_examples - n_sentences)
+    return [_example(draw, own) for own in templates] + [sentence(draw) for _ in range(n_sentences)]
 
 
-def example_table(spark: SparkSession, n_examples: int = 5_000, seed: int = 0) -> DataFrame:
+def example_table(spark: SparkSession, n_examples: int = N_EXAMPLES, seed: int = 0) -> DataFrame:
     """Labelled sentences, as `text` and `spans`. Add your own rows to it and train on both."""
     return spark.createDataFrame(example_rows(n_examples, seed), f"text string, spans {SPANS_TYPE}")

@@ -2,7 +2,11 @@
 
 A token is a run of letters and digits, any other visible character, or a line end. Its shape says
 which kinds of character it has, how long it is, whether it touches the token before it, and to
-which class of cue words it belongs. There are few shapes, so a model can score them by table.
+which class of cue words it belongs; a word that stands twice in a row has a class of its own. There
+are few shapes, so a model can score them by table.
+
+Beside its shape, a token has a number for its word if a given vocabulary has it, and otherwise one
+for its ending.
 """
 
 from __future__ import annotations
@@ -11,12 +15,13 @@ import math
 import unicodedata
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from pairfold.llm.runs import cut_bytes
 from pairfold.llm.tasks import offsets_of
 
 # Words that often stand next to personal data in English, German, French and Spanish.
@@ -43,6 +48,39 @@ CUES = {
     "dot": "dot",
     "copula": "is ist est es",
 }
+# Classes of words that tell the names of people from those of places and things.
+CONTEXT_WORDS = {
+    "article": "the a an this our my your his her their its",
+    "foreign article": "der die das dem den eine le la les du un une el del una",
+    "particle": (
+        "after also always and as before but never not off often once only out over since so still "
+        "than that then too until up when where who"
+    ),
+    "pronoun": "i we you he she they",
+    "auxiliary": "has had have will would can could did does was must should",
+    "place word": "in on near into across around inside through",
+    "saying": "said says wrote writes added explained replied noted thinks argued spoke agreed",
+    "meeting": (
+        "met meet ask asked tell told thank thanked contact contacted invite invited saw married "
+        "hired interviewed emailed phoned helped know introduced joined"
+    ),
+    "role": (
+        "author colleague friend neighbour neighbor manager director editor teacher student lawyer "
+        "doctor nurse engineer actor singer coach chair spokesperson sister brother daughter son"
+    ),
+    "proper": (
+        "new united north south east west san santa los saint great national international "
+        "american european british federal royal general public free open world city county state "
+        "states kingdom river lake island mount park valley university college school institute "
+        "museum library hospital church bank court council committee company group inc ltd "
+        "corporation foundation society union party office department centre center house press "
+        "times news license licence act award prize software data system systems service server "
+        "web network studio manual guide error type version monday tuesday wednesday thursday "
+        "friday saturday sunday"
+    ),
+}
+# The endings of many English verbs, adverbs and abstract nouns.
+ENDINGS = "ed ly ing ion ent ity nce ics are".split()
 # Each of these marks has a form of its own; all others share one.
 MARKS = "\n.,:-+@/()[]_#'"
 # The shortest length in each class of lengths.
@@ -52,9 +90,17 @@ PADDING = 3
 
 _UPPER, _LOWER, _DIGIT, _MARK = 1, 2, 4, 8
 _N_WORD_FORMS = 16
-_DIMENSIONS = _N_WORD_FORMS + len(MARKS) + 1, len(LENGTHS), 2, len(CUES) + 1
-
+# A token follows a mark after a space, touches what is before it, or follows a word after a space.
+_N_SPACINGS = 3
+_WORD_CLASSES = [*CUES.values(), *CONTEXT_WORDS.values()]
+_REPEATED = len(_WORD_CLASSES) + 1
+_DIMENSIONS = _N_WORD_FORMS + len(MARKS) + 1, len(LENGTHS), _N_SPACINGS, _REPEATED + 1
+_PER_FORM = _N_SPACINGS, 1, len(LENGTHS)
+_FEATURE_OFFSETS = offsets_of([*(_DIMENSIONS[0] * n for n in _PER_FORM), _DIMENSIONS[-1]])
+
+N_SPACED_FORMS = int(_FEATURE_OFFSETS[1])
 N_SHAPES = math.prod(_DIMENSIONS)
+N_SHAPE_FEATURES = int(_FEATURE_OFFSETS[-1])
 
 
 @dataclass(frozen=True)
@@ -62,6 +108,7 @@ class Tokens:
     """Tokens of texts laid end to end. Text i begins at the position `text_offsets[i]`."""
 
     shapes: np.ndarray
+    words: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     line_ends: np.ndarray
@@ -73,11 +120,12 @@ class Tokens:
         return self.line_ends[:-1][lengths > 0] + 1, lengths[lengths > 0]
 
 
-def shape_features() -> np.ndarray:
-    """Four feature numbers per shape: its form, that with length, that with spacing, its cue."""
-    form, length, touches, cue = np.unravel_index(np.arange(N_SHAPES), _DIMENSIONS)
-    groups = np.column_stack([form, form * len(LENGTHS) + length, form * 2 + touches, cue])
-    return groups + offsets_of(groups.max(axis=0) + 1)[:-1]
+def shape_features(shapes: np.ndarray) -> np.ndarray:
+    """Four feature numbers per shape: its form with spacing, alone and with length; its cue."""
+    form, length, spacing, cue = np.unravel_index(shapes, _DIMENSIONS)
+    spaced = form * _N_SPACINGS + spacing
+    groups = np.column_stack([spaced, form, form * len(LENGTHS) + length, cue])
+    return groups + _FEATURE_OFFSETS[:-1]
 
 
 def _character_class(char: str) -> int:
@@ -94,26 +142,46 @@ def _character_classes() -> np.ndarray:
     return np.fromiter(map(_character_class, map(chr, range(0x110000))), np.uint8)
 
 
-@cache
-def _cue_spellings() -> tuple[pa.Array, np.ndarray]:
-    classes = {
-        spelling.encode("utf-32-le"): number
-        for number, words in enumerate(CUES.values(), 1)
-        for word in words.split()
+@lru_cache(maxsize=2)
+def _spellings(vocabulary: tuple[str, ...]) -> tuple[pa.Array, np.ndarray]:
+    """All known spellings, and the cue and word number of each; then those of an unknown one."""
+    cues = {word: number for number, own in enumerate(_WORD_CLASSES, 1) for word in own.split()}
+    words = {word: number for number, word in enumerate(vocabulary, len(ENDINGS) + 1)}
+    numbers = {
+        spelling.encode("utf-32-le"): (cues.get(word, 0), words.get(word, 0))
+        for word in cues | words
         for spelling in (word, word.title(), word.upper())
     }
-    return pa.array(classes, pa.large_binary()), np.array([*classes.values(), 0])
+    return pa.array(numbers, pa.large_binary()), np.array([*numbers.values(), (0, 0)]).T.copy()
+
+
+@cache
+def _ending_numbers() -> np.ndarray:
+    numbers = np.zeros((128, 128, 128), np.uint8)
+    for number, ending in enumerate(ENDINGS, 1):
+        numbers[(..., *ending.encode())] = number
+    return numbers
+
+
+def _cues_and_words(
+    points: np.ndarray, starts: np.ndarray, ends: np.ndarray, vocabulary: tuple[str, ...]
+) -> tuple[np.ndarray, np.ndarray]:
+    tokens_and_gaps = cut_bytes(points, np.column_stack([starts, ends]).ravel() * points.itemsize)
+    spellings, numbers = _spellings(vocabulary)
+    known = pc.index_in(tokens_and_gaps, spellings).fill_null(-1).to_numpy()[::2]
+    cues, words = numbers.take(known, axis=1)
+    last_three = tuple(np.minimum(points[ends - back], 127) for back in (3, 2, 1))
+    return cues, np.where((known < 0) & (ends - starts > 4), _ending_numbers()[last_three], words)
 
 
-def _cues(content: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    offsets = np.column_stack([starts, ends]).ravel() * 4
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-    tokens_and_gaps = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
-    spellings, classes = _cue_spellings()
-    return classes[pc.index_in(tokens_and_gaps, spellings).fill_null(-1).to_numpy()[::2]]
+def _equals_a_neighbour(points: np.ndarray, visible: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Whether a token has the first letter and the checksum of the one before or after it."""
+    marks = np.add.reduceat(points * points * visible, starts, dtype=np.uint32) * points[starts]
+    is_same = marks[1:] == marks[:-1]
+    return np.append(is_same, False) | np.append(False, is_same)
 
 
-def tokenize(texts: Sequence[str]) -> Tokens:
+def tokenize(texts: Sequence[str], vocabulary: tuple[str, ...] = ()) -> Tokens:
     content = ("\n" * PADDING).join(["", *texts, ""]).encode("utf-32-le")
     points = np.frombuffer(content, "<u4")
     classes = _character_classes().take(points)
@@ -128,7 +196,8 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     kinds = np.bitwise_or.reduceat(classes, starts)
     mark_forms = np.full(128, _N_WORD_FORMS + len(MARKS))
     mark_forms[list(MARKS.encode())] = _N_WORD_FORMS + np.arange(len(MARKS))
-    word_forms = kinds + (first == _UPPER) * _MARK
+    is_hump = np.append(False, (classes[1:] == _UPPER) & (classes[:-1] == _LOWER))
+    word_forms = kinds + ((first == _UPPER) & ~np.logical_or.reduceat(is_hump, starts)) * _MARK
     forms = np.where(first == _MARK, mark_forms.take(points[starts], mode="clip"), word_forms)
     # The length of an ordinary word says nothing, apart from its being a single letter.
     is_ordinary = kinds & (_LOWER | _DIGIT) == _LOWER
@@ -136,12 +205,11 @@ def tokenize(texts: Sequence[str]) -> Tokens:
     length_classes = np.searchsorted(LENGTHS, np.arange(LENGTHS[-1] + 1), "right") - 1
     touches = np.concatenate([[True], starts[1:] == ends[:-1]])
     is_line_end = forms == _N_WORD_FORMS
-    parts = (
-        forms,
-        length_classes.take(lengths, mode="clip"),
-        touches | is_line_end,
-        _cues(content, starts, ends),
-    )
+    cues, words = _cues_and_words(points, starts, ends, vocabulary)
+    is_echo = (kinds & (_DIGIT | _MARK) == 0) & _equals_a_neighbour(points, visible, starts)
+    cues[is_echo], words[is_echo] = _REPEATED, 0
+    spacing = np.where(touches | is_line_end, 1, 2 * np.roll(first != _MARK, 1))
+    parts = forms, length_classes.take(lengths, mode="clip"), spacing, cues
     text_offsets = PADDING + offsets_of([len(text) + PADDING for text in texts])
     shapes = np.ravel_multi_index(parts, _DIMENSIONS)
-    return Tokens(shapes, starts, ends, np.flatnonzero(is_line_end), text_offsets)
+    return Tokens(shapes, words, starts, ends, np.flatnonzero(is_line_end), text_offsets)

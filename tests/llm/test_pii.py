@@ -2,7 +2,6 @@
 
 import hashlib
 import re
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
@@ -37,6 +36,26 @@ FRAGMENTS = [
     "4111 1111",
     "+1 (555) 010",
 ]
+PEOPLE = (
+    "Priya Raman,Wei Zhang,Kevin Doyle,Rachel Goldberg,Oluwaseun Adeyemi,Fatima Haddad,"
+    "Hiroshi Tanaka,Ingrid Svensson,Dmitri Volkov,Aisha Khan"
+).split(",")
+SENTENCES = [
+    "The photographs in chapter four were supplied by {} free of charge.",
+    "{} resigned from the board in protest.",
+    "Nobody had seen {} since the storm.",
+    "I had lunch with {} and we talked for hours.",
+    "Forward the invoice to {} before noon.",
+    "After a long pause, {} admitted the mistake.",
+    "The prize went to {}, who was not present.",
+    "Police are looking for {} in connection with the fire.",
+    "Our new accountant, {}, starts next month.",
+    "It was {} who first noticed the leak.",
+    "Why did {} leave so early?",
+    "A parcel arrived for {} this morning.",
+    "{} grew up on a farm and still keeps bees.",
+    "The jury believed {} rather than the landlord.",
+]
 
 
 def plain_spans(text):
@@ -130,16 +149,40 @@ def test_long_runs_of_one_word_are_no_personal_data(spark):
     assert not any(default_tagger(spark).tag(runs))
 
 
-def test_a_span_that_runs_away_is_cut_back_to_its_real_part():
-    fitted = crf.fit_tagger([("we take ZX#1000 on to the gate with us", [("badge", 8, 15)])] * 20)
-    texts = ["we take QK#7731" + " on" * 5_000, "we take QK#7731 on"]
-    for lure in np.arange(0, 30, 0.25):
-        lured = replace(fitted, transitions=fitted.transitions + np.diag([0, 0, lure]))
-        if replace(lured, max_tokens=10_000).tag([texts[0][:1_000]])[0][-1].end > 900:
-            break
-    else:
-        pytest.fail("the span never ran away")
-    assert lured.tag(texts) == [[("badge", 8, 15)]] * 2
+def test_no_span_runs_on_through_a_long_line(spark):
+    openings = "Call (212) 555-0142", "We met Sarah Lindqvist", "It is at 42 Juniper Road"
+    fillers = " on", "-", " -", ".", "_", " =", " 7", " 1.5", " Home", " (x)", " a.b", " | Shop"
+    texts = [f"{opening} {filler * 2_000}" for opening in openings for filler in fillers]
+    lengths = [end - start for spans in default_tagger(spark).tag(texts) for _, start, end in spans]
+    assert len(lengths) >= len(fillers) and max(lengths) < 60
+
+
+def test_unlisted_names_are_found_in_sentences_that_no_template_makes(spark):
+    cases = [(text.format(name), text.index("{"), name) for text in SENTENCES for name in PEOPLE]
+    tagged = default_tagger(spark).tag([text for text, _, _ in cases])
+    found = [("name", at, at + len(name)) in own for (_, at, name), own in zip(cases, tagged)]
+    assert sum(found) >= 0.8 * len(cases)
+
+
+@pytest.mark.parametrize("block", [1, 2, 7, 64])
+@pytest.mark.parametrize("stickiness", [0, 3, 1_000])
+def test_a_line_in_blocks_gets_the_labels_of_one_chain_also_in_ties(block, stickiness):
+    draw, lengths = np.random.default_rng(block), np.array([300, 1, 64, 65, 128])
+    firsts = np.cumsum(lengths) - lengths
+    scores = draw.integers(-2, 3, (lengths.sum(), 4)).astype(np.float32)
+    moves = (draw.integers(-2, 3, (4, 4)) + stickiness * np.eye(4)).astype(np.float32)
+    whole, cut = (
+        crf.viterbi(chains, scores[chains.tokens], moves)[np.argsort(chains.tokens)]
+        for chains in (crf.Chains(firsts, lengths), crf.Chains(firsts, lengths, block))
+    )
+    assert cut.tolist() == whole.tolist()
+    assert not crf.viterbi(crf.Chains(firsts, lengths, block), 0 * scores, 0 * moves).any()
+
+
+def test_a_saved_tagger_marks_the_same_spans(spark, tmp_path):
+    texts, path = [text for text, _ in example_rows(100, seed=9)], str(tmp_path / "tagger.npz")
+    default_tagger(spark).save(spark, path)
+    assert crf.Tagger.load(spark, path).tag(texts) == default_tagger(spark).tag(texts)
 
 
 def test_tables_and_source_code_are_no_personal_data(spark):

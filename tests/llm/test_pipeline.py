@@ -12,20 +12,21 @@ from tests.llm.corpus import (
     prose,
     tiktoken_encoding,
 )
-from tests.support import bag
+from tests.llm.test_secret_scan import plain_spans
+from tests.support import bag, database
 
 STAGES = dict(corpus_pipeline.STAGES)
 
 
 def test_every_stages_decisions_reach_the_result(spark, tmp_path):
     clean = [(i, prose(200, i), "en", "hot" if i < 40 else f"small {i % 2}") for i in range(56)]
-    # The junk and the e-mail address are made up for the test.
+    # The junk, the e-mail address and the password are made up for the test.
     planted = [
         (100, " | ".join(prose(200, 100).split()), "en", "small 0"),
         (101, "too short", "en", "small 0"),
         (102, clean[50][1], "en", "small 0"),
         (103, clean[51][1] + " one more", "en", "small 0"),
-        (104, prose(200, 104) + " write to kim@example.org soon", "en", "small 0"),
+        (104, prose(200, 104) + " write to kim@example.org, token=Tr0ub4dor-n-3", "en", "small 0"),
     ]
     documents(spark, clean + planted).write.parquet(str(tmp_path / "documents.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path)).orderBy("position").collect()
@@ -34,7 +35,7 @@ def test_every_stages_decisions_reach_the_result(spark, tmp_path):
     assert [row.position for row in rows] == list(range(len(rows)))
     assert all(row.round_trips and row.n_tokens == len(row.ids) for row in rows)
     assert {doc_id for doc_id in texts if doc_id >= 40} == {*range(40, 56), 104}
-    assert texts.pop(104).endswith(" write to [EMAIL] soon")
+    assert texts.pop(104).endswith(" write to [EMAIL], [ASSIGN]")
     assert all(text == clean[doc_id][1] for doc_id, text in texts.items())
     assert 20 <= Counter(row.source for row in rows)["hot"] <= 24
     assert len({row.source for row in rows[:20]}) == 3
@@ -56,6 +57,13 @@ def test_each_stage_takes_odd_rows_and_other_columns(spark, name, n_rows):
         assert_clutter_survives(result)
 
 
+def test_no_credential_reaches_the_training_ids(spark, medium_data):
+    texts = dict(database(medium_data).sql("SELECT doc_id, text FROM documents").fetchall())
+    rows = corpus_pipeline.run(spark, medium_data).collect()
+    assert sum(bool(plain_spans(texts[row.doc_id])) for row in rows) > 5
+    assert not any(plain_spans(tiktoken_encoding(RANK_FILE).decode(row.ids)) for row in rows)
+
+
 def test_an_empty_table_passes_through(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
