@@ -269,7 +269,8 @@ def judge_quality(
     - `kept`: neither of these two.
 
     A null or empty text has 0 for every measure and is not kept. A null or unknown language is
-    judged by script. Repeated rows are judged alike.
+    judged by script; a tie between scripts goes to one without a band, or else to the first in
+    BANDS. Repeated rows are judged alike.
     """
     judged = _judged(docs, vocabularies, bands, text, language)
     return unpacked(judged, *_COUNTS, "base_failed", "kept", "script", *_FERTILITY, "outside")
@@ -312,9 +313,10 @@ def fit_bands(
     word rules. That needs no labels, and holds while under a quarter of them is junk. The texts are
     read once, and only quantile sketches are shuffled, however large a language is.
 
-    The `max_bands` most frequent languages and scripts with at least `min_documents` such texts get
-    a band; `judge_quality` falls back on its own for the others. A text without a language counts
-    for its script alone, repeated rows count each time, and an empty table gives no bands.
+    Every language and script with at least `min_documents` such texts gets a band; `judge_quality`
+    falls back on its own for the others. More than `max_bands` are refused, as a sign that the
+    column holds something else than languages. A text without a language counts for its script
+    alone, repeated rows count each time, and an empty table gives no bands.
     """
     measured = _judged(docs, vocabularies, BANDS, text, language).where(~F.col("base_failed"))
     names = F.explode(F.array_distinct(F.array_compact(F.array("language", "script"))))
@@ -325,6 +327,8 @@ def fit_bands(
         .agg(F.count("*").alias("n"), *fences)
         .where(F.col("n") >= min_documents)
         .orderBy(F.desc("n"), "name")
-        .limit(max_bands)
+        .take(max_bands + 1)
     )
-    return {name: [Band(*limits) for limits in own] for name, _, *own in fitted.collect()}
+    if len(fitted) > max_bands:
+        raise ValueError(f"more than {max_bands} languages and scripts; raise max_bands to fit all")
+    return {name: [Band(*limits) for limits in own] for name, _, *own in fitted}

@@ -1,6 +1,8 @@
+import struct
 from statistics import fmean
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from pairfold.llm.fingerprints import OnePermutationMinHash, add_fingerprints, as_hex
@@ -23,6 +25,55 @@ def jaccard(one, other):
     return len(sets[0] & sets[1]) / len(sets[0] | sets[1])
 
 
+def chained_xxhash(*parts):
+    """Spark's xxhash64 of several values, each given as its bytes, as a signed number."""
+    value = 42
+    for part in parts:
+        value = xxhash.xxh64_intdigest(part, value)
+    return value - (value >> 63 << 64)
+
+
+def chained_murmur(*integers):
+    """Spark's hash of several 32-bit integers: MurmurHash3, each seeded with the one before."""
+
+    def turned(value, by):
+        return (value % 2**32 << by | value % 2**32 >> 32 - by) % 2**32
+
+    value = 42
+    for integer in integers:
+        value ^= turned(integer * 0xCC9E2D51, 15) * 0x1B873593
+        value = (turned(value, 13) * 5 + 0xE6546B64) % 2**32 ^ 4
+        for shift, factor in (16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1):
+            value = (value ^ value >> shift) * factor % 2**32
+    return value
+
+
+def fingerprint_by_hand(text):
+    """The 256 hex digits of the default scheme, one bin at a time."""
+    as_int, as_long = struct.Struct("<i").pack, struct.Struct("<q").pack
+    words = [as_long(chained_xxhash(word.encode())) for word in words_of((text or "").lower())]
+    minima = {}
+    for first in range(max(len(words) - 4, 1)):
+        value = chained_xxhash(as_int(0), *words[first : first + 5]) % 2**64 >> 2
+        minima[value >> 54] = min(value, minima.get(value >> 54, value))
+
+    def donor(empty):
+        for attempt in range(8):
+            if (probed := chained_murmur(empty, attempt) % 256) in minima:
+                return probed
+        return min(minima, key=lambda filled: chained_xxhash(as_int(empty), as_long(filled)))
+
+    values = (
+        minima[own] if own in minima else chained_xxhash(as_int(own), as_long(minima[donor(own)]))
+        for own in range(256)
+    )
+    return "".join(f"{value % 16:X}" for value in values)
+
+
+def likeness_by_hand(one, other):
+    return max((fmean(a == b for a, b in zip(one, other)) - 1 / 16) / (15 / 16), 0)
+
+
 def likenesses(spark, pairs, scheme=SCHEME):
     rows = frame(spark, pairs, "one string, other string")
     prints = rows.select(*(scheme.fingerprint(F.col(name)).alias(name) for name in rows.columns))
@@ -64,6 +115,16 @@ def test_each_step_equals_plain_arithmetic_on_the_hashes(spark):
     assert text == "".join(f"{value % 16:X}" for value in dense)
 
 
+def test_fingerprints_with_their_donors_and_likenesses_equal_plain_python(spark):
+    texts = [text for _, text in odd_rows()]
+    texts += [text for n_words in (6, 12, 40, 300, 3_000) for text in overlapping(n_words, 0.7, 1)]
+    rows = add_fingerprints(documents(spark, list(enumerate(texts)))).orderBy("doc_id")
+    expected = list(map(fingerprint_by_hand, texts))
+    assert [row[0] for row in rows.select(as_hex(F.col("fingerprint"))).collect()] == expected
+    by_hand = list(map(likeness_by_hand, expected, expected[1:]))
+    assert likenesses(spark, list(zip(texts, texts[1:]))) == pytest.approx(by_hand)
+
+
 def test_empty_short_and_very_long_texts(spark):
     half = LONG_TEXT[: len(LONG_TEXT) // 2]
     same = [(None, ""), ("", " \n"), ("Two  WORDS", "two words"), (LONG_TEXT, LONG_TEXT)]

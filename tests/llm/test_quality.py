@@ -137,3 +137,15 @@ def test_the_query_matches_its_sql_and_the_labels(spark, medium_data):
     labels = dict(database(medium_data).sql("SELECT doc_id, quality FROM labels").fetchall())
     outcomes = Counter((labels.get(row.doc_id), row.kept) for row in rows if row.n_words >= 50)
     assert outcomes[1, False] == 0 and outcomes[0, True] <= 0.05 * outcomes[0, False]
+
+
+def test_a_tie_between_scripts_goes_to_the_first_band_whatever_the_order_of_the_words(spark):
+    docs = documents(spark, [(1, "word мира", None, None), (2, "мира word", None, None)])
+    first = next(name for name in BANDS if name in ("Latin", "Cyrillic"))
+    assert bag(judge_quality(docs).select("script")) == {(first,): 2}
+
+
+def test_more_languages_than_bands_are_refused(spark):
+    docs = documents(spark, [(i, prose(80, i), f"language {i}", "web") for i in range(3)])
+    with pytest.raises(ValueError, match="max_bands"):
+        fit_bands(docs, min_documents=1, max_bands=3)
