@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from pairfold.llm import bpe, mixing
 from pairfold.llm.frames import short_lived_shuffles, text_of
+from pairfold.llm.mix_weights import capped_weights
 from pairfold.llm.near_duplicates import drop_near_duplicates
 from pairfold.llm.pii import mask_pii
 from pairfold.llm.quality import keep_good_quality
 from pairfold.llm.queries import RANK_FILE
+from pairfold.llm.secret_scan import Scanner
 from pairfold.runtime.workspace import materialize_as_table
 from pairfold.sources.tables import read_table
 
@@ -37,8 +39,11 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count `n_chars` anew. Null stays null."""
-    return mask_pii(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Replace personal data and credentials by the name of their kind, and count `n_chars` anew.
+
+    A null text stays null, and repeated rows are masked alike.
+    """
+    return mask_pii(docs, secrets=Scanner()).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +51,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Documents without a source count as one source. A source within its share stays whole.
     """
-    return mixing.mix_sources(docs, mixing.capped_weights(docs))
+    return mixing.mix_sources(docs, mixing.Mix(capped_weights(docs)))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
