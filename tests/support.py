@@ -1,13 +1,14 @@
 """Small screens, plain-Python versions of the rules, and ways to compare tables."""
 
 import csv
+import json
 import math
 import random
-import uuid
 from collections import Counter
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from tempfile import TemporaryDirectory
 
 import duckdb
 import pyarrow as pa
@@ -61,19 +62,28 @@ def physical_plan(rows):
 
 @contextmanager
 def measured_work(spark):
-    """Count the rows that the jobs within write to shuffles, and the bytes of those rows."""
-    context, tag, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.addJobTag(tag)
-    try:
-        yield totals
-    finally:
-        context.removeJobTag(tag)
-    scala = context._jsc.sc()
-    scala.listenerBus().waitUntilEmpty()
-    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
-    for stage in map(scala.statusStore().lastStageAttempt, {i for j in jobs for i in j.stageIds}):
-        totals["shuffled_rows"] += stage.shuffleWriteRecords()
-        totals["shuffled_bytes"] += stage.shuffleWriteBytes()
+    """Count the rows and bytes that the jobs within write to shuffles, from an event log."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    with TemporaryDirectory() as folder:
+        plain = context.getConf().set("spark.eventLog.compress", "false")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "work", jvm.scala.Option.empty(), jvm.java.net.URI(Path(folder).as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield totals
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for file in Path(folder).rglob("events_*"):
+            for event in map(json.loads, file.read_bytes().splitlines()):
+                if written := event.get("Task Metrics", {}).get("Shuffle Write Metrics"):
+                    totals["shuffled_rows"] += written["Shuffle Records Written"]
+                    totals["shuffled_bytes"] += written["Shuffle Bytes Written"]
+    assert totals, "the event log shows no task"
 
 
 @cache

@@ -5,6 +5,7 @@ import json
 import random
 from contextlib import nullcontext
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql.types import StructType
@@ -21,6 +22,8 @@ from pairfold import (
 )
 from pairfold.plans.from_files import read_screen
 from pairfold.runtime import storage
+from pairfold.runtime.workspace import materialize_as_table
+from pairfold.sources import csv_fields
 from pairfold.sources.csv_input import infer_csv_kinds, read_combinations_csv, read_features_csv
 from pairfold.sources.fold_csv import read_fold_csv, read_numbered_csv, write_fold_csv
 from pairfold.sources.line_tables import restore_csv_files
@@ -41,6 +44,16 @@ def write_records(path, records):
     return str(path)
 
 
+def text_splits(spark, n_bytes):
+    """Within this context, CSV files are read in splits of that size."""
+
+    def store(*arguments, **metrics):
+        with session_setting(spark, "spark.sql.files.maxPartitionBytes", n_bytes):
+            return materialize_as_table(*arguments, **metrics)
+
+    return patch.object(csv_fields, "materialize_as_table", store)
+
+
 def random_texts(alphabet, n_texts):
     draw = random.Random(4)
     return ["".join(draw.choices(alphabet, k=draw.randint(1, 5))) for _ in range(n_texts)]
@@ -74,7 +87,7 @@ def test_fields_are_read_as_the_csv_module_wrote_them(spark, tmp_path, alphabet,
     texts = iter(random_texts(alphabet, 4_000))
     records = [(a, b, c, float(i), note) for i, (a, b, c, note) in enumerate(zip(*[texts] * 4))]
     path = write_records(tmp_path / "in.csv", [HEADER.split(","), *records])
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 8_000):
+    with text_splits(spark, 8_000):
         scan = read_combinations_csv(spark, path, ROLES, multi_line=multi_line)
     assert bag(scan.records) == bag(records)
 
@@ -105,7 +118,7 @@ def test_only_the_first_line_of_a_file_is_its_header(spark, tmp_path, multi_line
     lines = [HEADER, "p,q,r,1,n", HEADER, "", "p,q,r,1,x,,LOST", 'p,q,"r"s,1', 'p,"q,r,1'] * 40
     for name in ("1.csv", "2.csv"):
         write_lines(tmp_path / name, *lines)
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 1_000):
+    with text_splits(spark, 1_000):
         scan = read_combinations_csv(spark, str(tmp_path), ROLES, multi_line=multi_line)
     assert bag(scan.records) == {("p", "q", "r", 1.0, "n"): 80}
     assert bag(scan.rejected.select("line", "reason")) == {
@@ -123,7 +136,7 @@ def test_a_record_of_several_lines_is_read_or_rejected_as_a_whole(spark, tmp_pat
     note = ['p,q,r,1,"one', *(f"x,y,z,{i},n" for i in range(60)), "", '""two""', 'three"']
     others = ['p,q,r,2,5" plate', 'p,"never closed', "p,q,r,3,n"]
     path = write_lines(tmp_path / "in.csv", HEADER, *note, *others, end="\r\n")
-    with session_setting(spark, "spark.sql.files.maxPartitionBytes", 100):
+    with text_splits(spark, 100):
         strict = read_combinations_csv(spark, path, ROLES, multi_line=False)
         joined = read_combinations_csv(spark, path, ROLES)
     plain = [("p", "q", "r", 2.0, '5" plate'), ("p", "q", "r", 3.0, "n")]
