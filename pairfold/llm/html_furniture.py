@@ -2,25 +2,27 @@
 
 A name alone never decides that. An element is furniture if its names raise more suspicion than its
 structure answers: text, a heading, being a section, or holding the article. Reader comments are
-also known without any name, as a run of alike entries that follows a finished post.
+also known without any name, as a run of alike entries that ends or follows the post.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pairfold.llm.html_names import naming
+from pairfold.llm.html_names import THREAD_WORDS, naming, words_in
 from pairfold.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, Outline
 
 MIN_PARAGRAPH_CHARS = 25
+LONG_PARAGRAPH_CHARS = 80
 FEW_LINKS = 0.25
 
 _BYLINE_CHARS = 60
 _SENTENCE_ENDS = tuple(".!?。")
 _ENTRY_TAGS = frozenset("article blockquote div li".split())
-_TITLES = frozenset("h1 h2 h3".split())
-_MIN_SIGNED_ENTRIES, _MIN_UNSIGNED_ENTRIES = 3, 5
+_TABLE_PARTS = frozenset("td th thead tr".split())
+_MIN_ENTRIES, _MIN_UNSIGNED_ENTRIES = 3, 5
 _MOST = 0.75
 
 
@@ -44,8 +46,9 @@ class Tally:
         return self.link_chars / max(self.chars, 1)
 
     @property
-    def is_titled_prose(self) -> bool:
-        return bool(self.heading_chars and self.n_paragraphs)
+    def has_prose(self) -> bool:
+        plain_chars = self.chars - self.heading_chars - self.link_chars
+        return self.n_paragraphs > 0 and plain_chars >= LONG_PARAGRAPH_CHARS
 
     def count(self, number: int, block: Block) -> None:
         self.chars += len(block.text)
@@ -76,6 +79,15 @@ def is_content(element: Element) -> bool:
     return element.tag in ("article", "main") or naming(element.names, element.anchor).says_content
 
 
+def is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in naming(element.names, element.anchor).words
+
+
+def _is_prose(block: Block) -> bool:
+    is_long = len(block.text) - block.link_chars >= LONG_PARAGRAPH_CHARS
+    return block.element.tag not in HEADINGS and (is_long or block.text.endswith(_SENTENCE_ENDS))
+
+
 class Layout:
     """The `tally` of each element, the `furniture`, and those of it that are reader `comments`."""
 
@@ -115,10 +127,12 @@ class Layout:
         names = naming(element.names, element.anchor)
         if tally.has_main or element.tag == "body" or element.tag in HEADINGS:
             return False
-        if (element.tag == "header" or names.says_header) and not names.says_content:
-            if not self._heads_a_text(element) and not tally.n_articles:
+        if element.tag in _TABLE_PARTS and not tally.has_prose and not tally.link_chars:
+            return False
+        if is_header(element) and not names.says_content and not tally.n_articles:
+            if not self._heads_a_text(element):
                 return True
-        if tally.has_headline and tally.n_paragraphs and not names.says_comments:
+        if tally.has_headline and tally.has_prose and not names.says_comments:
             return False
         if element.tag == "form":
             return not tally.n_articles
@@ -132,64 +146,79 @@ class Layout:
     def _signs_of_prose(self, element: Element, tally: Tally) -> int:
         if not tally.chars:
             return 0
-        is_titled = self.blocks[element.first_block].element.tag in HEADINGS
-        is_section = is_titled and tally.n_paragraphs > 0
+        opening = self.blocks[element.first_block]
+        is_titled = opening.element.tag in HEADINGS
         if tally.link_density >= FEW_LINKS:
-            return int(element.tag in PARAGRAPHS or is_section)
-        # A chapter may be about cookies or comments, but then it stands between other chapters.
-        last_sibling = element.parent.children[-1]
-        is_followed = self._last_own_paragraph.get(element.parent, -1) > tally.last_block or (
-            last_sibling.tag == "section" and self.tally[element.parent].n_paragraphs > 0
-        )
-        is_chapter = is_section and is_followed and not element.names
-        return 1 + is_titled + (element.tag in ("section", "article")) + is_chapter
-
-    def _is_signed(self, entry: Element) -> bool:
-        first, last = self.blocks[entry.first_block], self.blocks[self.tally[entry].last_block]
-        if first is last:
-            return first.has_lead_in
-        ends = (block.text for block in (first, last) if block.element.tag not in _TITLES)
-        return any(len(text) < _BYLINE_CHARS and not text.endswith(_SENTENCE_ENDS) for text in ends)
+            return int(element.tag in PARAGRAPHS or (is_titled and tally.n_paragraphs > 0))
+        is_chapter = is_titled and bool(element.anchor) and self._is_chapter(element, opening.text)
+        return 1 + is_titled + (element.tag in ("article", "p", "section")) + 2 * is_chapter
+
+    def _is_chapter(self, element: Element, heading: str) -> bool:
+        """A chapter's id repeats its heading. So may that of the comments, but they come last."""
+        repeats_heading = words_in(element.anchor) <= words_in(heading)
+        if self.tally[element.parent].last_paragraph > self.tally[element].last_block:
+            return repeats_heading or element.tag == "section"
+        return repeats_heading and not naming(element.names, element.anchor).says_comments
 
     def _entries(self, parent: Element) -> list[Element]:
-        """The most children with one tag and first class, if they hold most of the text."""
+        """The most children with one tag and first class; headed ones only if they are articles."""
         alike = defaultdict(list)
         for child in parent.children:
-            if child.tag in _ENTRY_TAGS and self.tally[child].chars and child not in self.furniture:
-                alike[child.tag, child.names.partition(" ")[0]].append(child)
-        entries, whole = max(alike.values(), key=len, default=[]), self.tally[parent]
-        n_chars = sum(self.tally[entry].chars for entry in entries)
-        return entries if n_chars >= _MOST * (whole.chars - whole.heading_chars) else []
+            tally = self.tally[child]
+            if child.tag in _ENTRY_TAGS and tally.chars and child not in self.furniture:
+                if not tally.heading_chars or (child.tag == "article" and not tally.has_headline):
+                    alike[child.tag, child.names.partition(" ")[0]].append(child)
+        return max(alike.values(), key=len, default=[])
+
+    def _has_byline(self, entry: Element) -> bool:
+        first, last = self.blocks[entry.first_block], self.blocks[self.tally[entry].last_block]
+        short = [text for text in (first.text, last.text) if len(text) < _BYLINE_CHARS]
+        has_body = first is not last and self.tally[entry].n_paragraphs > 0
+        return has_body and any(not text.endswith(_SENTENCE_ENDS) for text in short)
+
+    def _is_thread(self, parent: Element, entries: list[Element], post_ends: set[int]) -> bool:
+        """The closer a run of entries is to the article, the more signs of a thread it takes."""
+
+        def mostly(test: Callable[[Element], bool]) -> bool:
+            return sum(map(test, entries)) >= _MOST * len(entries)
+
+        start, end = entries[0].first_block, self.tally[entries[-1]].last_block
+        if any(self._last_own_paragraph.get(own, -1) > end for own in (parent, parent.parent)):
+            if parent in self.in_article or start - 1 not in post_ends:
+                return False
+        before, titles = self.blocks[start - 1], naming(parent.names, parent.anchor).words
+        titles |= words_in(before.text) if before.element.tag in HEADINGS else set()
+        has_bylines = mostly(self._has_byline)
+        is_signed = has_bylines or mostly(lambda entry: self.blocks[entry.first_block].has_lead_in)
+        is_boxed = entries[0].tag != "li"
+        if titles & THREAD_WORDS and (has_bylines or is_boxed):
+            return True
+        if is_signed and mostly(lambda entry: self.tally[entry].has_time):
+            return has_bylines or parent not in self.in_article
+        if parent in self.in_article or is_content(parent):
+            return False
+        is_long = is_boxed and len(entries) >= _MIN_UNSIGNED_ENTRIES
+        is_beside = start - 1 in post_ends and (is_signed or is_long)
+        return is_beside or (has_bylines and not (parent.parent and is_content(parent.parent)))
 
     def _threads(self) -> list[Element]:
-        """Runs of entries that follow the post, or that end it and are signed and dated."""
-        parents = [own for own in self.elements if len(own.children) >= _MIN_SIGNED_ENTRIES]
-        runs = [(own, self._entries(own)) for own in parents]
-        runs = [run for run in runs if len(run[1]) >= _MIN_SIGNED_ENTRIES]
+        """The elements that hold nothing but a thread, and the entries of other threads."""
+        parents = (own for own in self.elements if len(own.children) >= _MIN_ENTRIES)
+        runs = {own: run for own in parents if len(run := self._entries(own)) >= _MIN_ENTRIES}
         if not runs:
             return []
-        inside_furniture, post_ends, prose_begins = set(), len(self.blocks), len(self.blocks)
+        hidden, post_ends, found = set(), set(), []
         for element in self.elements:
             tally = self.tally[element]
-            if element in self.furniture or element.parent in inside_furniture:
-                inside_furniture.add(element)
-            elif tally.n_paragraphs:
-                prose_begins = min(prose_begins, tally.last_paragraph)
-                if tally.is_titled_prose and element.tag != "header":
-                    post_ends = min(post_ends, tally.last_block)
-
-        def is_thread(parent: Element, entries: list[Element]) -> bool:
-            most, tallies = _MOST * len(entries), [self.tally[entry] for entry in entries]
-            is_signed = sum(map(self._is_signed, entries)) >= most
-            if is_content(parent) or self.tally[parent].has_headline:
-                return False
-            if parent in self.in_article or parent.first_block <= post_ends:
-                is_dated = sum(tally.has_time for tally in tallies) >= most
-                is_last = self._last_own_paragraph.get(parent.parent, -1) < parent.first_block
-                return is_signed and is_dated and is_last and prose_begins < parent.first_block
-            if is_content(parent.parent) and parent.parent in self._last_own_paragraph:
-                return False
-            is_bare = len(entries) >= _MIN_UNSIGNED_ENTRIES
-            return is_signed or (is_bare and not any(tally.heading_chars for tally in tallies))
-
-        return [parent for parent, entries in runs if is_thread(parent, entries)]
+            if element in self.furniture or element.parent in hidden:
+                hidden.add(element)
+            elif 0 < tally.heading_chars < tally.chars and not is_header(element):
+                post_ends.add(tally.last_block)
+        shown = ((i, block) for i, block in enumerate(self.blocks) if block.element not in hidden)
+        post_begins = next((i for i, block in shown if _is_prose(block)), len(self.blocks))
+        for parent, entries in runs.items():
+            if post_begins < entries[0].first_block and self._is_thread(parent, entries, post_ends):
+                n_inside = sum(self.tally[entry].n_paragraphs for entry in entries)
+                holds_more = self.tally[parent].n_paragraphs > n_inside
+                found += entries if holds_more or post_begins >= parent.first_block else [parent]
+        return found

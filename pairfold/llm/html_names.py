@@ -6,17 +6,18 @@ import re
 from functools import lru_cache
 from typing import NamedTuple
 
-# Words that mark reader comments; that nearly always mark furniture; that often do; that mark the
-# article; and that say nothing either way.
+# Words that mark reader comments; that nearly always mark furniture; that may announce comments;
+# that often mark furniture; that mark the article; and that say nothing either way.
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 _SURE_WORDS = _COMMENT_WORDS | frozenset(
     "ad ads advert advertisement adverts breadcrumb breadcrumbs complementary consent contentinfo "
     "cookie cookies footer gdpr masthead nav navbar newsletter pager pagination popup promo "
     "sidebar signup sponsored subscribe".split()
 )
-_LIKELY_WORDS = _SURE_WORDS | frozenset(
-    "alert banner dialog discussion menu modal navigation notice related responses search share "
-    "sharing social sponsor toolbar widget".split()
+THREAD_WORDS = _COMMENT_WORDS | frozenset("discussion feedback reactions responses talk".split())
+_LIKELY_WORDS = _SURE_WORDS | THREAD_WORDS | frozenset(
+    "alert banner dialog menu modal navigation notice related search share sharing social "
+    "sponsor toolbar widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _NEUTRAL_WORDS = _CONTENT_WORDS | frozenset(
@@ -34,27 +35,38 @@ class Naming(NamedTuple):
     """`suspicion` runs from 0, for no sign of furniture, to 5."""
 
     suspicion: int
-    says_comments: bool
-    says_header: bool
     says_content: bool
+    words: frozenset[str]
+
+    @property
+    def says_comments(self) -> bool:
+        return bool(self.words & _COMMENT_WORDS)
+
+    @property
+    def is_sure(self) -> bool:
+        return bool(self.words & _SURE_WORDS)
+
+
+def words_in(name: str) -> set[str]:
+    return {word.lower() for word in _WORD.findall(name)}
 
 
 def _suspicion(words: set[str], is_class: bool) -> int:
     """Other words weaken a name, as in "binary-search". An id is weaker than a class."""
     if _LIKELY_WORDS.isdisjoint(words):
         return 0
-    says_nothing_else = words <= _LIKELY_WORDS | _NEUTRAL_WORDS
-    return 1 + 2 * bool(words & _SURE_WORDS) + says_nothing_else * (1 + is_class)
+    is_sure, says_nothing_else = bool(words & _SURE_WORDS), words <= _LIKELY_WORDS | _NEUTRAL_WORDS
+    return 2 + 2 * is_sure + is_class if says_nothing_else else 1 + is_sure * (1 + is_class)
 
 
 @lru_cache(maxsize=1_024)
 def naming(names: str, anchor: str) -> Naming:
     suspicion, every, says_content = 0, set(), False
     for name, is_class in [(anchor, False), *((name, True) for name in names.split())]:
-        words = {word.lower() for word in _WORD.findall(name)}
+        words = words_in(name)
         if _DESCRIBING_WORDS.isdisjoint(words):
             own = _suspicion(words, is_class)
             says_content |= not own and bool(words & _CONTENT_WORDS)
             suspicion = max(suspicion, own)
             every |= words
-    return Naming(suspicion, bool(every & _COMMENT_WORDS), "header" in every, says_content)
+    return Naming(suspicion, says_content, frozenset(every))

@@ -16,7 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pairfold.llm.frames import text_of
-from pairfold.llm.html_furniture import FEW_LINKS, MIN_PARAGRAPH_CHARS, Layout, is_content
+from pairfold.llm.html_furniture import (
+    FEW_LINKS,
+    LONG_PARAGRAPH_CHARS,
+    MIN_PARAGRAPH_CHARS,
+    Layout,
+    is_content,
+    is_header,
+)
+from pairfold.llm.html_names import naming
 from pairfold.llm.html_tree import PARAGRAPHS, Block, Element, Outline
 from pairfold.llm.tasks import batch_column
 
@@ -25,10 +33,10 @@ _CHARS_PER_POINT = 100
 _ANCESTOR_SHARES = 1, 1 / 2, 1 / 6, 1 / 9, 1 / 12
 _CONTENT_BONUS = 25
 _HEADLINE_BONUS = 10
-_FURNITURE_WEIGHT = 0.05
+_LIKELY_FURNITURE_WEIGHT = 0.1
+_SURE_FURNITURE_WEIGHT = 0.02
 _SIBLING_SHARE = 0.2
 _RIVAL_SHARE = 0.75
-_LONG_PARAGRAPH_CHARS = 80
 _MOSTLY_LINKS = 0.5
 # These belong to the text around them, so their points go straight to that text's container.
 _INSETS = PARAGRAPHS | {"blockquote", "dl", "figure", "header", "hgroup", "ol", "ul"}
@@ -50,12 +58,18 @@ class ScoredPage:
             is_furniture, parent = element in layout.furniture, element.parent
             is_inset = element.tag in _INSETS and not is_furniture
             self._containers[element] = self._containers[parent] if is_inset else element
-            own = 0 if element in layout.comments else _FURNITURE_WEIGHT if is_furniture else 1
+            own = self._furniture_weight(element) if is_furniture else 1
             self._weights[element] = self._weights[parent] * own
         headlines = (block.element for block in layout.blocks if block.element.tag == "h1")
         self._headlined = set(map(self._containers.get, headlines))
         self.points = self._pass_points()
 
+    def _furniture_weight(self, element: Element) -> float:
+        if element in self.layout.comments:
+            return 0
+        is_sure = is_header(element) or naming(element.names, element.anchor).is_sure
+        return _SURE_FURNITURE_WEIGHT if is_sure else _LIKELY_FURNITURE_WEIGHT
+
     def _pass_points(self) -> Counter:
         points = Counter()
         for block in self.layout.blocks:
@@ -82,11 +96,12 @@ class ScoredPage:
         return self.merit(element, bonus)
 
     def _candidates(self) -> list[Element]:
-        """In page order. Within furniture, only what calls itself the article and has a title."""
+        """In page order. Within furniture, it takes a title and a good reason to doubt the name."""
 
         def qualifies(element: Element) -> bool:
             weight, tally = self._weights[element], self.layout.tally[element]
-            return weight == 1 or (weight > 0 and is_content(element) and tally.is_titled_prose)
+            is_in_doubt = weight >= _LIKELY_FURNITURE_WEIGHT or (weight and is_content(element))
+            return weight == 1 or bool(is_in_doubt and tally.heading_chars and tally.has_prose)
 
         return [own for own in self.layout.elements if own in self.points and qualifies(own)]
 
@@ -116,8 +131,11 @@ class ScoredPage:
         tally = self.layout.tally[sibling]
         if tally.link_density >= FEW_LINKS:
             return False
-        if sibling.first_block < best.first_block and tally.heading_chars == tally.chars:
-            return True
+        if sibling.first_block < best.first_block:
+            lacks_lead = best.tag != "article" and not self.layout.tally[best].has_headline
+            is_lead = lacks_lead and tally.has_headline and tally.has_prose
+            if is_lead or tally.heading_chars == tally.chars:
+                return True
         if sibling.names == best.names and sibling.tag == best.tag:
             if best.names or best.tag == "section":
                 return True
@@ -160,7 +178,7 @@ class ScoredPage:
             return False
         if block.element in self.layout.furniture:
             return False
-        if len(block.text) >= _LONG_PARAGRAPH_CHARS:
+        if len(block.text) >= LONG_PARAGRAPH_CHARS:
             return block.link_chars < FEW_LINKS * len(block.text)
         return not block.link_chars and block.text.endswith(".")
 

@@ -137,6 +137,58 @@ def test_alike_parts_of_an_article_stay_and_dated_entries_after_it_go():
     assert main_text(page).split("\n") == expected
 
 
+TERMS, STEPS = f"<li><b>x</b> {B}" * 3, f"<li>{B}" * 5
+BARE = comments("<div class='x'><p>{text}</p></div>")
+SIGNED = comments("<div><span>reader{i}</span><p>{text}</p></div>", 8)
+LOOK_ALIKES = {
+    "a titled thread after an untitled post": (
+        f"<div><p>{A}</p></div><div id='discussion'><h2>20 replies</h2>{BARE}</div>",
+        [A],
+    ),
+    "a nameless thread after a flat post": (f"<h1>T</h1><p>{A}</p><div>{SIGNED}</div>", ["T", A]),
+    "entries without a box": (f"<div class='post'><h1>T</h1><p>{A}</p></div>{SIGNED}", ["T", A]),
+    "a thread that its heading announces": (
+        f"<article><h1>T</h1><p>{A}</p><section><h2>3 Comments</h2>{BARE}</section></article>",
+        ["T", A],
+    ),
+    "the discussion of a paper": (
+        f"<article><p>{A}</p><section id='discussion'><h2>Discussion</h2><p>{B}<p>{C}<p>{D}",
+        [A, "Discussion", B, C, D],
+    ),
+    "a list of terms": (
+        f"<section><h1>T</h1><p>{A}</p></section><section><h2>S</h2><ul>{TERMS}</ul></section>",
+        ["T", A, "S", *[f"x {B}"] * 3],
+    ),
+    "a list of steps": (
+        f"<main><div><h1>T</h1><p>{A}</p></div><div><h2>S</h2><ol>{STEPS}</ol></div></main>",
+        ["T", A, "S", *[B] * 5],
+    ),
+    "boxed paragraphs": (
+        f"<div><h1>T</h1><p>{A}</p></div><div class='story'>{f'<div><p>{B}</p></div>' * 5}</div>",
+        ["T", A, *[B] * 5],
+    ),
+    "a table": (
+        f"<div class='post'><p>{A}</p><table><tr class='header'><th>k<td class='comment'>fine",
+        [A, "k", "fine"],
+    ),
+    "ids about other things": (
+        f"<article><p id='ad-hoc-networks'>{A}</p><div id='cookies'><h2>Cookies</h2><p>{B}</p>",
+        [A, "Cookies", B],
+    ),
+    "a site's name": (
+        f"<div class='masthead'><h1>Site</h1><p>{POST}</p></div><div><h2>T</h2><p>{A}</p></div>",
+        ["T", A],
+    ),
+    "a story's name": (f"<div class='social-story'><h2>T</h2><p>{A}</p></div>", ["T", A]),
+}
+
+
+@pytest.mark.parametrize("case", LOOK_ALIKES)
+def test_furniture_is_told_from_what_only_looks_like_it(case):
+    body, blocks = LOOK_ALIKES[case]
+    assert main_text(f"<body>{body}").split("\n") == blocks
+
+
 def test_of_equal_containers_the_first_wins():
     one, other = "Monday was warm", "Friday was cold"
     assert main_text(f"<div>{one}</div><div><a>{NOISE}</a></div><div>{other}</div>") == one
