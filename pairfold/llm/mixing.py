@@ -248,13 +248,19 @@ class _Schedule:
         n_tasks, order = shuffle_partitions(self.spark), F.col("order")
         task = div(F.col("slot").cast(WIDE_INTEGER) * n_tasks, max(self.n_slots, 1)).cast("int")
         cell = F.xxhash64("name", hash_range(order, math.ceil(n_tasks / _TASKS_PER_CELL)))
-        chosen = self.places().where("in_mix").withColumns({"task": task, "cell": cell})
-        places = materialize_as_table(chosen.select("cell", "task", *_IDENTITY, "position")).frame
+        added = {"task": task, "cell": cell, "is_new": F.col("epoch") == 0}
+        chosen = self.places().where("in_mix").withColumns(added)
+        places = materialize_as_table(chosen.select(*added, *_IDENTITY, "position")).frame
 
         bounds = F.min(order).alias("low"), F.max(order).alias("high")
-        ranges = places.groupBy("cell", "task").agg(*bounds)
+        ranges = materialize(
+            places.groupBy("cell", "task").agg(*bounds, F.count_if("is_new").alias("n_new")),
+            has_crowd=F.expr("bool_or(low = high AND n_new > 1)"),
+        )
         listed = F.collect_list(F.struct("task", "low", "high")).alias("ranges")
-        routes, rows = materialize(ranges.groupBy("cell").agg(listed)), self.rows
+        routes = materialize(ranges.frame.groupBy("cell").agg(listed))
+        # Copies of one row that fill whole ranges would each be sent to all those tasks.
+        rows = self.rows.dropDuplicates(_IDENTITY) if ranges.metrics["has_crowd"] else self.rows
         if routes.n_bytes <= DEFAULT_BROADCAST_BYTES:
             routed = rows.join(F.broadcast(routes.frame), cell == F.col("cell"))
         else:
@@ -262,7 +268,7 @@ class _Schedule:
         tasks = F.filter("ranges", lambda own: order.between(own.low, own.high))["task"]
         dealt = routed.select(F.explode(tasks).alias("task"), *_IDENTITY, ROW)
 
-        both = dealt.unionByName(places.drop("cell"), allowMissingColumns=True)
+        both = dealt.unionByName(places.drop("cell", "is_new"), allowMissingColumns=True)
         row_first = Window.partitionBy("task", *_IDENTITY).orderBy("position")
         met = both.repartitionById(n_tasks, "task").withColumn(ROW, F.first(ROW).over(row_first))
         return met.dropna(subset="position").sortWithinPartitions("position")
@@ -281,15 +287,15 @@ def schedule_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """
     added = "target_share", "block", "release", "deadline", "slot", "position", "in_mix", "epoch"
     schedule = _Schedule(docs, mix)
-    distinct = schedule.rows.groupBy(*_IDENTITY).agg(F.first(ROW).alias(ROW))
+    distinct = schedule.rows.select(ROW, *_IDENTITY).dropDuplicates(_IDENTITY)
     return unpacked(distinct.join(schedule.places().hint("merge"), _IDENTITY), *added)
 
 
 def mix_sources(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows that `schedule_sources` puts in the mix, in its order and with their own columns.
 
-    They are shuffled once, and the others not at all. Only if there are about a million pairs of a
-    source and a task or more may it take a second shuffle to route them.
+    They are shuffled once, and the others not at all. It takes a second shuffle only with about a
+    million pairs of a source and a task, or with a crowd of rows that are equal in every column.
     """
     return unpacked(_Schedule(docs, mix).mixed_rows())
 
