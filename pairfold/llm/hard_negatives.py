@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column, finite
-from pairfold.llm.frames import short_lived_shuffles
+from pairfold.llm.frames import div, short_lived_shuffles
 from pairfold.llm.rtree import HIGHEST, LOWEST, RTree, Search
 from pairfold.llm.tasks import Batches, map_batches, rebatched
 from pairfold.runtime.session import shuffle_partitions
@@ -104,21 +104,26 @@ def _search_grove(k: int, same_label: bool, batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class _Forest:
-    """The stored trees of all rows, and the number of blocks in which the anchors meet them."""
+    """The stored trees of all rows, and the number of blocks in which the anchors meet them.
+
+    Every grove reports its best rows for every anchor, so none is given less than a tree's worth.
+    """
 
     trees: Measured
     n_blocks: int
+    most_groves: int
 
     @classmethod
     def of(cls, points: Measured, mining: Mining) -> _Forest:
         width = max(points.metrics["width"] or 0, 1)
-        slab = "label", F.get("vector", 0), "id"
-        ordered = points.frame.repartitionByRange(*slab).sortWithinPartitions(*slab)
-        pack = partial(_pack_trees, math.ceil(mining.tree_values / width))
+        tree_rows, slab = math.ceil(mining.tree_values / width), ["label", F.get("vector", 0), "id"]
+        n_slabs = min(points.n_rows // tree_rows + 1, shuffle_partitions(points.frame.sparkSession))
+        ordered = points.frame.repartitionByRange(n_slabs, *slab).sortWithinPartitions(*slab)
+        pack = partial(_pack_trees, tree_rows)
         trees = materialize_as_table(map_batches(ordered, pack, "id bigint, tree binary"))
         per_anchor = width + 2 * mining.n_positives * mining.n_negatives
         n_blocks = math.ceil(points.metrics["n_anchors"] * per_anchor / mining.block_values)
-        return cls(trees, max(n_blocks, 1))
+        return cls(trees, max(n_blocks, 1), n_slabs)
 
     def search(self, anchors: DataFrame, k: int, same_label: bool) -> DataFrame:
         """The best k rows, `found`, with their `score` and `rank`, per anchor `id` and `window`.
@@ -126,7 +131,7 @@ class _Forest:
         Anchors have an `id`, `label` and `vector`, and the `floors` and `ceilings` of windows.
         """
         n_blocks, n_tasks = self.n_blocks, shuffle_partitions(anchors.sparkSession)
-        n_groves = max(min(math.ceil(n_tasks / n_blocks), self.trees.n_rows), 1)
+        n_groves = min(math.ceil(n_tasks / n_blocks), self.most_groves)
 
         def dealt(rows: DataFrame, own: str, n_own: int, met: str, n_met: int) -> DataFrame:
             placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int"))
@@ -159,7 +164,7 @@ def _stored_points(given: DataFrame, scale: int) -> Measured:
 
 def _floor_of_percent(score: Column, percent: int) -> Column:
     product = score.cast("decimal(20, 0)") * percent
-    return F.call_function("div", product - F.pmod(product, F.lit(100)), F.lit(100))
+    return div(product - F.pmod(product, F.lit(100)), 100)
 
 
 def mine_hard_negatives(
