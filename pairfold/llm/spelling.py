@@ -30,8 +30,9 @@ from pairfold.runtime.session import shuffle_partitions
 from pairfold.runtime.workspace import materialize_as_table
 
 LATIN_LETTERS = r"A-Za-zÀ-ÿ"
-PART_LETTERS = 1 << 18
+PART_LETTERS = 1 << 15
 
+_PARTS_PER_ACCEPTOR = 8
 _PAIRS = "word string, n bigint, other string, other_n bigint, place int"
 
 
@@ -107,7 +108,7 @@ def _whole_parts(batches: Batches, part_letters: int) -> Iterator[pa.RecordBatch
         rows = pa.concat_batches(held)
         firsts = np.flatnonzero(_part_begins(rows))
         sizes = np.add.reduceat(rows["high"].to_numpy() - rows["low"].to_numpy(), firsts)
-        for some in portions(sizes[:-1], part_letters):
+        for some in portions(sizes[:-1], _PARTS_PER_ACCEPTOR * part_letters):
             yield rows[firsts[some.start] : firsts[some.stop]]
         held = [rows[firsts[-1] :]]
     if held:
