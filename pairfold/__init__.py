@@ -16,11 +16,13 @@ from pairfold.plans.rules import (
 from pairfold.roles import Roles
 from pairfold.runtime.session import build_session
 from pairfold.screen import FeatureTable, Screen
+from pairfold.sources.csv_dialect import Dialect
 from pairfold.sources.fold_folder import FoldFolder, UnfinishedOutput
 from pairfold.sources.value_kinds import Spellings
 
 __all__ = [
     "CsvInputs",
+    "Dialect",
     "FeatureTable",
     "FoldFolder",
     "FoldRepair",

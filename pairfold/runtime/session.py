@@ -37,6 +37,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that one task reads, if the file can be split."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes to broadcast; negative if the session has turned broadcasts off."""
     if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
