@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -159,18 +160,16 @@ INFER_CSV_TYPES_SQL = sql.statement(
 )
 
 
-def _run_command_line(spark: SparkSession, data_dir: str, *arguments: str) -> DataFrame:
-    folder = scratch_folder(spark)
-    combinations, drugs, cell_lines = in_parallel(
-        spark, *(partial(_restore, spark, data_dir, folder, table) for table in LINE_TABLES)
-    )
+def folds_of_raw_files(spark: SparkSession, paths: Sequence[str], *arguments: str) -> DataFrame:
+    """Ten mirrored folds of the top three cell lines, from the files of the LINE_TABLES."""
+    combinations, drugs, cell_lines = paths
     prepared = cli.run(
         spark,
         [
             f"--combinations={combinations}",
             f"--drug-features={drugs}",
             f"--cell-line-features={cell_lines}",
-            f"--output={folder}/folds",
+            f"--output={scratch_folder(spark)}/folds",
             f"--drug-a={FILE_ROLES.drug_a}",
             f"--drug-b={FILE_ROLES.drug_b}",
             f"--cell-line={FILE_ROLES.cell_line}",
@@ -188,6 +187,12 @@ def _run_command_line(spark: SparkSession, data_dir: str, *arguments: str) -> Da
     return rows.withColumnsRenamed(RESULT_NAMES)
 
 
+def _run_command_line(spark: SparkSession, data_dir: str, *arguments: str) -> DataFrame:
+    folder = scratch_folder(spark)
+    steps = (partial(_restore, spark, data_dir, folder, table) for table in LINE_TABLES)
+    return folds_of_raw_files(spark, in_parallel(spark, *steps), *arguments)
+
+
 def prepare_folds_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command line with drug-pair groups: ten mirrored folds of the top three cell lines."""
     return _run_command_line(spark, data_dir, "--group=drug_pairs")
