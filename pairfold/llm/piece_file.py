@@ -16,6 +16,8 @@ _SPELLING, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _UNKNOWN_SURFACE = 3, 24, 35, 44
 _RULES, _LEADING_SPACE, _SQUEEZE_SPACES, _MARK_SPACES = 2, 3, 4, 5
 _BPE = 2
+# Compiled rules are the size of a trie, the trie, and replacements that each end with a zero byte.
+_TRIE_START = 4
 _VARINT, _FIXED_WIDTHS = 0, {1: 8, 5: 4}
 
 
@@ -43,17 +45,26 @@ def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:
 
 @dataclass(frozen=True)
 class PieceFile:
-    """Each id's spelling (with plain spaces), score and kind."""
+    """Each id's spelling (with plain spaces), score and kind, and how texts are normalised."""
 
     spellings: list[str]
     scores: list[float]
     kinds: list[int]
-    adds_leading_space: bool
     unknown_surface: str
+    has_byte_fallback: bool
+    adds_leading_space: bool
+    squeezes_spaces: bool
+    rule_trie: bytes
+    replacements: list[bytes]
+
+    @property
+    def whole_pieces(self) -> dict[str, int]:
+        """The ids of the user-defined pieces."""
+        return {self.spellings[i]: i for i, kind in enumerate(self.kinds) if kind == USER_DEFINED}
 
     @classmethod
     def parse(cls, content: bytes) -> PieceFile:
-        """Read a BPE model with byte fallback. One that needs anything more is refused."""
+        """Read a BPE model. One whose ids or texts could come out wrong here is refused."""
         fields = list(_fields(content))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECE]
         trainer, normaliser, denormaliser = (
@@ -61,21 +72,28 @@ class PieceFile:
             for number in (_TRAINER, _NORMALISER, _DENORMALISER)
         )
         kinds = [piece.get(_KIND, NORMAL) for piece in pieces]
+        spellings = [piece[_SPELLING].decode() for piece in pieces]
+        rules, squeezes = normaliser.get(_RULES, b""), bool(normaliser.get(_SQUEEZE_SPACES, True))
+        trie_end = _TRIE_START + int.from_bytes(rules[:_TRIE_START], "little")
         obstacles = {
             "is not BPE": trainer.get(_ALGORITHM) != _BPE,
-            "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-            "has normalisation rules": normaliser.get(_RULES) or denormaliser.get(_RULES),
-            "squeezes spaces": normaliser.get(_SQUEEZE_SPACES, True),
+            "has rules for decoding": denormaliser.get(_RULES),
+            "both makes and squeezes runs of spaces": squeezes and b"  " in rules[trie_end:],
+            "has pieces with unmarked spaces": " " in "".join(spellings),
             "does not mark spaces": not normaliser.get(_MARK_SPACES, True),
             "puts spaces after words": trainer.get(_SPACE_AS_SUFFIX),
-            "has user-defined or unused pieces": USER_DEFINED in kinds or UNUSED in kinds,
+            "has unused pieces": UNUSED in kinds,
         }
         if found := [obstacle for obstacle, applies in obstacles.items() if applies]:
             raise ValueError(f"cannot use a SentencePiece model that {' and '.join(found)}")
         return cls(
-            [piece[_SPELLING].decode().replace(SPACE_MARK, " ") for piece in pieces],
+            [spelling.replace(SPACE_MARK, " ") for spelling in spellings],
             [struct.unpack("<f", piece.get(_SCORE, bytes(4)))[0] for piece in pieces],
             kinds,
-            bool(normaliser.get(_LEADING_SPACE, True)),
-            trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
+            unknown_surface=trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode(),
+            has_byte_fallback=bool(trainer.get(_BYTE_FALLBACK)),
+            adds_leading_space=bool(normaliser.get(_LEADING_SPACE, True)),
+            squeezes_spaces=squeezes,
+            rule_trie=rules[_TRIE_START:trie_end],
+            replacements=rules[trie_end:].split(b"\0"),
         )

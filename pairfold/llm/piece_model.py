@@ -21,13 +21,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pairfold.llm.piece_file import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceFile
+from pairfold.llm.piece_file import BYTE, CONTROL, NORMAL, UNKNOWN, PieceFile
+from pairfold.llm.piece_text import Normaliser, WholePieces, leftmost
 from pairfold.llm.runs import (
     code_points,
     cut_bytes,
     differs_from_previous,
     joined_bytes,
     places_in_runs,
+    spread,
 )
 from pairfold.llm.tasks import offsets_of, portions
 from pairfold.llm.words import owners
@@ -78,7 +80,12 @@ class PieceEncoder:
     """Texts to ids. A symbol is a piece's id, or a higher number for a character that is none."""
 
     def __init__(self, file: PieceFile):
-        self._prefix, self._n_ids = " " * file.adds_leading_space, len(file.kinds)
+        self._normalised, self._n_ids = Normaliser(file), len(file.kinds)
+        self._unknown_id = None if file.has_byte_fallback else file.kinds.index(UNKNOWN)
+        whole = file.whole_pieces
+        self._whole_pieces = WholePieces(list(whole))
+        self._whole_words = pa.array([piece.encode() for piece in whole], pa.large_binary())
+        self._whole_ids = pa.array([[i] for i in whole.values()], pa.large_list(pa.int32()))
         self._byte_ids = np.zeros(256, np.int32)
         symbols = {}
         for number, (spelling, kind) in enumerate(zip(file.spellings, file.kinds)):
@@ -185,22 +192,28 @@ class PieceEncoder:
         is_foreign = symbols >= self._n_ids
         foreign = points[is_foreign]
         counts = (symbols != _GONE).astype(np.int64)
-        counts[is_foreign] += np.searchsorted([0x80, 0x800, 0x10000], foreign, "right")
+        stand_ins = self._unknown_id
+        if stand_ins is None:
+            counts[is_foreign] += np.searchsorted([0x80, 0x800, 0x10000], foreign, "right")
+            content = foreign.tobytes().decode("utf-32-le").encode()
+            stand_ins = self._byte_ids[np.frombuffer(content, np.uint8)]
         ids = np.repeat(symbols, counts)
-        content = foreign.tobytes().decode("utf-32-le").encode()
-        ids[ids >= self._n_ids] = self._byte_ids[np.frombuffer(content, np.uint8)]
+        ids[ids >= self._n_ids] = stand_ins
         return pa.LargeListArray.from_arrays(offsets_of(counts)[offsets], ids)
 
     def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """The words, each with the spaces before it, and the number of each text's first word."""
-        plain = pc.replace_substring(texts, SPACE_MARK, " ")
-        led = pc.binary_replace_slice(plain, 0, 0, self._prefix)
-        content, offsets = joined_bytes(pc.if_else(pc.equal(plain, ""), plain, led))
+        """The words, each with the spaces before it, and the number of each text's first word.
+
+        A user-defined piece is a word of its own.
+        """
+        content, offsets = joined_bytes(self._normalised(texts))
         is_space = np.frombuffer(content, np.uint8) == _SPACE
         begins = np.zeros(len(content) + 1, bool)
         if self._cuts_at_spaces:
             begins[1:-1] = is_space[1:] > is_space[:-1]
-        begins[offsets] = True
+        starts, stops, _ = leftmost(self._whole_pieces.matches(content, offsets)).T
+        begins[spread(starts, stops - starts)[1]] = False
+        begins[np.concatenate([offsets, starts, stops])] = True
         cuts = np.flatnonzero(begins)
         return cut_bytes(content, cuts), cuts.searchsorted(offsets)
 
@@ -211,8 +224,18 @@ class PieceEncoder:
         distinct = coded.dictionary.cast(pa.large_string())
         steps = list(portions(pc.binary_length(distinct).to_numpy(), _BYTES_PER_STEP))
         by_word = [self._encode_words(distinct[step]) for step in steps or [slice(0)]]
-        ids = pa.concat_arrays(by_word).take(coded.indices)
-        return pa.LargeListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+        as_merged = pa.array(np.arange(len(distinct), dtype=np.int32) + len(self._whole_ids))
+        entries = pc.coalesce(pc.index_in(coded.dictionary, self._whole_words), as_merged)
+        ids = pa.concat_arrays([self._whole_ids, *by_word]).take(entries.take(coded.indices))
+        by_text = pa.LargeListArray.from_arrays(ids.offsets.take(firsts), ids.values)
+        return by_text if self._unknown_id is None else _without_repeats(by_text, self._unknown_id)
+
+
+def _without_repeats(lists: pa.LargeListArray, value: int) -> pa.LargeListArray:
+    """The lists with each run of `value` cut down to one."""
+    flat, offsets = lists.values.to_numpy(), lists.offsets.to_numpy()
+    stays = (flat != value) | differs_from_previous(flat, owners(offsets))
+    return pa.LargeListArray.from_arrays(offsets_of(stays)[offsets], flat[stays])
 
 
 class PieceDecoder:
@@ -222,7 +245,8 @@ class PieceDecoder:
         def surface(spelling: str, kind: int, is_first: bool) -> bytes:
             if kind == BYTE:
                 return bytes([int(spelling[1:-1], 16)])
-            own = spelling.removeprefix(" " * (is_first and file.adds_leading_space))
+            loses_space = is_first and (file.adds_leading_space or file.squeezes_spaces)
+            own = spelling.removeprefix(" " * loses_space)
             return {CONTROL: "", UNKNOWN: file.unknown_surface}.get(kind, own).encode()
 
         # Each piece within a text, then each piece at the beginning of one.
@@ -230,16 +254,18 @@ class PieceDecoder:
         surfaces = [surface(*piece, is_first) for is_first in (False, True) for piece in pieces]
         self._surfaces = pa.array(surfaces, pa.binary())
         self._is_shown = np.array(file.kinds) != CONTROL
+        is_squeezed = [file.squeezes_spaces and spelling == " " for spelling in file.spellings]
+        self._begins_text = self._is_shown & ~np.array(is_squeezed)
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """Each list's text, or null if it holds anything that is not an id."""
         flat, n_ids = ids.flatten().fill_null(-1).to_numpy(), len(self._is_shown)
         offsets = offsets_of(ids.value_lengths().to_numpy())
         is_shown = self._is_shown.take(flat, mode="clip")
-        shown = np.append(np.flatnonzero(is_shown), len(flat))
-        firsts = shown[shown.searchsorted(offsets[:-1])]
+        solid = np.append(np.flatnonzero(self._begins_text.take(flat, mode="clip")), len(flat))
+        begun = np.minimum(solid[solid.searchsorted(offsets[:-1])] + 1, offsets[1:])
         entries = flat.astype(np.int64)
-        entries[firsts[firsts < offsets[1:]]] += n_ids
+        entries[spread(offsets[:-1], begun - offsets[:-1])[1]] += n_ids
         surfaces = self._surfaces.take(pa.array(entries, mask=(flat < 0) | (flat >= n_ids)))
         by_text = pa.LargeListArray.from_arrays(offsets, surfaces)
         if is_shown.all():

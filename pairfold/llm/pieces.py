@@ -1,7 +1,8 @@
 """SentencePiece encoding and decoding of whole texts, where they lie and without a shuffle.
 
-The ids and texts are those that the sentencepiece library gives for a BPE model with byte fallback
-and without normalisation rules. Other models are refused before any job starts.
+The ids and texts are those that the sentencepiece library gives for a BPE model, with or without
+normalisation rules, squeezed spaces, user-defined pieces and byte fallback. Other models, and the
+rare settings that `PieceFile.parse` lists, are refused before any job starts.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Add `ids`: each whole text's piece ids, without begin or end ids.
 
     Of pairs with equal scores the leftmost merges first. A character that is no piece becomes the
-    ids of its bytes. A null or empty text has no ids. Rows need no id and may repeat, a column
-    named `ids` is replaced, and an empty table stays empty.
+    ids of its bytes; without byte fallback, a run of such characters becomes one unknown id. A null
+    or empty text has no ids. Rows need no id and may repeat, a column named `ids` is replaced, and
+    an empty table stays empty.
     """
     ids = batch_column(partial(_encode, _usable_model(model_file)), "array<int>", text_of(text))
     return unpacked(packed(docs, ids=ids), "ids")
@@ -54,7 +56,7 @@ def encode(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
 def round_trip(docs: DataFrame, model_file: str, text: str = "text") -> DataFrame:
     """Like `encode`, and also add the text `decoded` from the ids, in the same Python worker.
 
-    That is the text itself, except that the model's own mark for a space, U+2581, becomes a space.
+    That is the text as the model normalises it, with a space for the model's own mark, U+2581.
     """
     function = partial(_round_trip, _usable_model(model_file))
     both = batch_column(function, "struct<ids array<int>, decoded string>", text_of(text))

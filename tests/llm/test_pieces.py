@@ -8,9 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from pairfold.llm import piece_model, pieces
+from pairfold.llm.piece_file import PieceFile
+from pairfold.llm.piece_text import Normaliser
 from pairfold.llm.queries import PIECE_FILE, piece_round_trips
 from pairfold.llm.vocabularies import read_vocabulary
 from tests.llm.corpus import LONG_TEXT, assert_clutter_survives, cluttered, documents, odd_rows
@@ -33,17 +35,29 @@ def encoded(texts, content=None):
 
 
 def field(number, content):
-    return bytes([number << 3 | 2, len(content)]) + content
+    size, leading = len(content), [number << 3 | 2]
+    while size > 0x7F:
+        leading.append(size & 0x7F | 0x80)
+        size >>= 7
+    return bytes([*leading, size]) + content
 
 
-def made_up_model(scores, normaliser=b"\x20\x00"):
-    """A BPE model file with byte fallback and the given pieces."""
-    special = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256))]
+def normalising(rules, leading_space, squeezes):
+    """A normaliser's part of a model file, with one of the library's built-in sets of rules."""
+    with_rules = SentencePieceNormalizer(rule_name=rules).serialized_normalizer_spec()
+    return with_rules + bytes([0x18, leading_space, 0x20, squeezes, 0x28, True])
+
+
+def made_up_model(scores, normaliser=b"\x20\x00", whole=(), byte_fallback=True):
+    """A BPE model file with the given pieces, of which those in `whole` are user-defined."""
+    of_bytes = ((f"<0x{byte:02X}>", 0, 6) for byte in range(256 * byte_fallback))
+    special = [("<unk>", 0, 2), ("<s>", 0, 3), *((piece, 0, 4) for piece in whole), *of_bytes]
     listed = (
         field(1, field(1, piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for piece, score, kind in [*special, *((*entry, 1) for entry in scores.items())]
     )
-    return b"".join(listed) + field(2, b"\x18\x02\x98\x02\x01") + field(3, normaliser)
+    trainer = b"\x18\x02\x98\x02" + bytes([byte_fallback])
+    return b"".join(listed) + field(2, trainer) + field(3, normaliser)
 
 
 @settings(max_examples=300, deadline=None)
@@ -73,6 +87,50 @@ def test_tied_scores_and_pieces_that_outrank_their_parts(monkeypatch, seed, n_ro
     assert encoded(texts, content) == SentencePieceProcessor(model_proto=content).encode(texts)
 
 
+@pytest.mark.parametrize("byte_fallback", [False, True])
+@pytest.mark.parametrize("squeezes", [False, True])
+@pytest.mark.parametrize("leading_space", [False, True])
+@pytest.mark.parametrize("rules", ["identity", "nmt_nfkc", "nfkc_cf"])
+def test_models_of_all_settings_match_the_library(rules, leading_space, squeezes, byte_fallback):
+    draw = random.Random(f"{rules} {leading_space} {squeezes} {byte_fallback}")
+    whole = ["<x>", "<x>a", "x>", "b▁b", "▁▁▁", "Ａa", "\u0301b", "\n"]
+    longer = ["".join(draw.choices("aabá▁", k=draw.randint(2, 3))) for _ in range(40)]
+    scores = {piece: -draw.randint(1, 50) for piece in [*"abáf▁", *longer] if piece not in whole}
+    normaliser = normalising(rules, leading_space, squeezes)
+    content = made_up_model(scores, normaliser, whole, byte_fallback)
+    expected = SentencePieceProcessor(model_proto=content)
+
+    bits = [*"aabbA   ▁\t\0\1\u0301\u200b\u3000Ａﬁ¨㍿ｶﾞ\u1100\u1161東", *whole, "<s>"]
+    texts = ["".join(draw.choices(bits, k=draw.choice([0, 1, 2, 3, 30]))) for _ in range(1_500)]
+    assert encoded(texts, content) == expected.encode(texts)
+    assert encoded([], content) == [] and encoded([""], content) == [[]]
+
+    ids = [*range(expected.vocab_size()), *[0, 1, expected.piece_to_id("▁")] * 60]
+    lists = [draw.choices(ids, k=draw.randint(1, 5)) for _ in range(1_500)]
+    _, decoder = piece_model.piece_codec(content)
+    assert decoder.decode(pa.array(lists)).to_pylist() == expected.decode(lists)
+
+
+def test_every_character_and_a_very_long_text_are_normalised_as_by_the_library():
+    content = made_up_model({"a": -1}, normalising("nmt_nfkc_cf", True, True))
+    characters = [chr(point) for point in range(0x30000) if not 0xD800 <= point < 0xE000]
+    texts = [*characters, "".join(characters), "e\u0323\u0302" * 100_000]
+    normalised = Normaliser(PieceFile.parse(content))(pa.array(texts)).to_pylist()
+    expected = SentencePieceProcessor(model_proto=content).normalize(texts)
+    assert [i for i, text in enumerate(expected) if text.replace("▁", " ") != normalised[i]] == []
+
+
+def test_a_model_with_the_trainers_default_settings_runs_on_spark(spark, tmp_path):
+    scores = {piece: -rank for rank, piece in enumerate([*"▁etaonh", "th", "the", "▁the"])}
+    content = made_up_model(scores, normalising("nmt_nfkc", True, True), byte_fallback=False)
+    (tmp_path / "usual.model").write_bytes(content)
+    expected, rows = SentencePieceProcessor(model_proto=content), [*odd_rows(), (0, " ｔhe\t 東京 ")]
+    ids = [(i, expected.encode(text or "")) for i, text in rows]
+    result = pieces.round_trip(documents(spark, rows), str(tmp_path / "usual.model"))
+    with_texts = ((i, own, expected.decode(own) or "") for i, own in ids)
+    assert bag(result.select("doc_id", "ids", "decoded")) == bag(with_texts)
+
+
 def test_very_long_words():
     letters = "".join(random.Random(0).choices("etaoinshr", k=50_000))
     texts = ["a" * 100_001, " " * 50_000, "-=" * 20_000, letters, "東京" * 9_000, LONG_TEXT]
@@ -86,8 +144,8 @@ def test_ordinary_words_and_runs_of_one_letter_are_finished_by_the_rounds(monkey
 
 
 def test_a_model_that_needs_more_is_refused(spark, tmp_path):
-    (tmp_path / "other.model").write_bytes(made_up_model({"a": -1}, normaliser=b"\x20\x01"))
-    with pytest.raises(ValueError, match="squeezes spaces"):
+    (tmp_path / "other.model").write_bytes(made_up_model({"a": -1}, normaliser=b"\x28\x00"))
+    with pytest.raises(ValueError, match="does not mark spaces"):
         pieces.encode(documents(spark, []), str(tmp_path / "other.model"))
 
 
