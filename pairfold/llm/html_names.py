@@ -10,9 +10,9 @@ from typing import NamedTuple
 # that often mark furniture; that mark the article; and that say nothing either way.
 _COMMENT_WORDS = frozenset("comment commentlist comments disqus replies reply respond".split())
 _SURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts breadcrumb breadcrumbs complementary consent contentinfo "
-    "cookie cookies footer gdpr masthead nav navbar newsletter pager pagination popup promo "
-    "sidebar signup sponsored subscribe".split()
+    "ad ads adsbygoogle advert advertisement adverts breadcrumb breadcrumbs complementary consent "
+    "contentinfo cookie cookies footer gdpr masthead nav navbar newsletter pager pagination popup "
+    "promo sidebar signup sponsored subscribe".split()
 )
 THREAD_WORDS = _COMMENT_WORDS | frozenset("discussion feedback reactions responses talk".split())
 _LIKELY_WORDS = _SURE_WORDS | THREAD_WORDS | frozenset(
@@ -28,6 +28,7 @@ _NEUTRAL_WORDS = _CONTENT_WORDS | frozenset(
 # A name with one of these describes a state or a topic, as in "has-sidebar" or "tag-social".
 _DESCRIBING_WORDS = frozenset("category closed has no open tag with without".split())
 
+_HIGHEST_SUSPICION = 5
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
@@ -46,6 +47,11 @@ class Naming(NamedTuple):
     def is_sure(self) -> bool:
         return bool(self.words & _SURE_WORDS)
 
+    @property
+    def is_beyond_doubt(self) -> bool:
+        """A class says furniture and nothing else. "comment" may also mark source code."""
+        return self.suspicion == _HIGHEST_SUSPICION and not self.says_comments
+
 
 def words_in(name: str) -> set[str]:
     return {word.lower() for word in _WORD.findall(name)}

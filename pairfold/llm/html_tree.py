@@ -1,6 +1,7 @@
 """A forgiving outline of a page: its block elements, and the blocks of text that they hold.
 
-Only what is hidden, or by its very tag never part of an article, is left out while reading.
+Only what is hidden, or by its very tag never part of an article, is left out while reading. As in
+a browser, an end tag in the wrong place does not cut short the blocks that are open.
 """
 
 from __future__ import annotations
@@ -10,6 +11,8 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from pairfold.llm.html_names import naming
+
 # HTML elements by the part they play.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PARAGRAPHS = HEADINGS | frozenset("p pre li dt dd figcaption caption address summary".split())
@@ -19,9 +22,12 @@ _BLOCKS = PARAGRAPHS | frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_CONTENT = frozenset(
-    "aside audio button canvas dialog footer iframe menu nav noscript object script select style "
-    "svg template textarea title video".split()
+    "aside audio button canvas datalist dialog footer iframe menu nav noembed noframes noscript "
+    "object script select style svg template textarea title video".split()
 )
+_CELLS = ["td", "th"]
+_TABLE_PARTS = frozenset("caption table tbody td tfoot th thead tr".split())
+_PARAGRAPH_FENCES = ["button", "object", "template", "noscript", "svg"]
 _LEAD_INS = frozenset("a b cite em i small span strong time".split())
 # Opening one of these closes an open element of the first group, unless one of the second lies
 # between the two.
@@ -32,7 +38,7 @@ _IMPLIED_ENDS = {
     "tr": (["tr"], ["table"]),
     "td": (["td", "th"], ["table"]),
     "th": (["td", "th"], ["table"]),
-    "a": (["a"], []),
+    "button": (["button"], []),
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -41,7 +47,7 @@ _LONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block element. `names` holds its classes and roles, and `anchor` its id.
+    """A block element, or an inline box. `names` holds its classes and roles, and `anchor` its id.
 
     `first_block` is the number of blocks that come before it on the page.
     """
@@ -70,12 +76,16 @@ class Block:
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return (
-        "hidden" in attributes
+        ("hidden" in attributes and attributes["hidden"] != "until-found")
         or attributes.get("aria-hidden") == "true"
         or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     )
 
 
+def _is_link_target(tag: str, attributes: dict[str, str | None]) -> bool:
+    return tag == "a" and "href" not in attributes and ("name" in attributes or "id" in attributes)
+
+
 class Outline(HTMLParser):
     """`elements` and `blocks` of a page, both in page order."""
 
@@ -84,6 +94,7 @@ class Outline(HTMLParser):
         self.elements, self.blocks = [Element("", None)], []
         self._open: list[tuple[str, Element]] = [("", self.elements[0])]
         self._depths: dict[str, list[int]] = defaultdict(list)
+        self._block_depths = [0]
         self._skipping_from: int | None = None
         self._begin_block()
         # Python refuses to convert numbers of thousands of digits; eight are already out of range.
@@ -98,12 +109,13 @@ class Outline(HTMLParser):
 
     def _begin_block(self) -> None:
         self._parts: list[str] = []
+        self._holder: Element | None = None
         self._link_chars = 0
         self._after_break = self._has_lead_in = self._has_time = False
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            link_chars, element = min(self._link_chars, len(text)), self._open[-1][1]
+            link_chars, element = min(self._link_chars, len(text)), self._holder
             self.blocks.append(Block(text, link_chars, element, self._has_lead_in, self._has_time))
         self._begin_block()
 
@@ -111,18 +123,45 @@ class Outline(HTMLParser):
         depth = self._depth(tags)
         if not depth or depth <= self._depth(fences):
             return
-        if self._open[depth - 1][1] is not self._open[-1][1]:
+        outer, inner = self._open[depth - 1][1], self._open[-1][1]
+        if inner is not outer and (inner.tag in _BLOCKS or inner.parent is not outer):
             self._end_block()
         while len(self._open) > depth:
             self._depths[self._open.pop()[0]].pop()
+        while self._block_depths[-1] >= depth:
+            self._block_depths.pop()
         if self._skipping_from and self._skipping_from >= depth:
             self._skipping_from = None
 
+    def _close_inline(self, tag: str) -> None:
+        """Blocks that began within a plain inline element go on after it."""
+        if not (depth := self._depth([tag])):
+            return
+        element = self._open[depth][1]
+        is_plain = element is self._open[depth - 1][1] and self._skipping_from != depth
+        if is_plain and self._block_depths[-1] > depth:
+            self._open[depth] = "", element
+            self._depths[""].append(self._depths[tag].pop())
+        else:
+            self._close([tag], [])
+
+    def _is_box(self, tag: str, names: str) -> bool:
+        """Whether an inline element opens a block between paragraphs, and is named as furniture.
+
+        It holds that block only if no other text follows in it, so no sentence loses a word.
+        """
+        around = self._open[-1][1].tag
+        if self._parts or around in PARAGRAPHS or around in _CELLS or tag == "html":
+            return False
+        return naming(names, "").is_beyond_doubt
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
-            self._close(["p"], ["button", "object", "template", "noscript", "svg"])
+            self._close(["p"], _PARAGRAPH_FENCES)
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
+        elif tag == "a":
+            self._close_inline(tag)
         if not self._skipping_from:
             if tag in _BLOCKS or (tag == "br" and self._after_break):
                 self._end_block()
@@ -137,16 +176,33 @@ class Outline(HTMLParser):
         is_hidden = attributes and tag not in ("html", "body", "main") and _is_hidden(attributes)
         if tag in _NEVER_CONTENT or is_hidden:
             self._skipping_from = self._skipping_from or depth
-        elif tag in _BLOCKS and not self._skipping_from:
+        elif _is_link_target(tag, attributes):
+            return
+        elif not self._skipping_from:
             names = " ".join(filter(None, map(attributes.get, ("class", "role", "itemprop"))))
-            element = Element(tag, element, len(self.blocks), names, attributes.get("id") or "")
-            element.parent.children.append(element)
-            self.elements.append(element)
+            if tag in _BLOCKS or self._is_box(tag, names):
+                element = Element(tag, element, len(self.blocks), names, attributes.get("id") or "")
+                element.parent.children.append(element)
+                self.elements.append(element)
+        if tag in _BLOCKS:
+            self._block_depths.append(depth)
         self._depths[tag].append(depth)
         self._open.append((tag, element))
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if tag not in _VOID:
+            self.handle_endtag(tag)
+
     def handle_endtag(self, tag: str) -> None:
-        self._close([tag], [])
+        if tag == "br" or (tag == "p" and not self._depths[tag]):
+            self.handle_startendtag(tag, [])
+        elif tag in _NEVER_CONTENT or tag in _TABLE_PARTS:
+            self._close([tag], [])
+        elif tag not in _BLOCKS:
+            self._close_inline(tag)
+        elif tag != "body" or self._block_depths[-1] == self._depth([tag]):
+            self._close(list(HEADINGS) if tag in HEADINGS else [tag], _CELLS)
 
     def handle_data(self, data: str) -> None:
         if self._skipping_from or (not self._parts and data.isspace()):
@@ -154,6 +210,7 @@ class Outline(HTMLParser):
         self._has_lead_in |= not self._parts and self._open[-1][0] in _LEAD_INS
         self._has_time |= bool(self._depths["time"])
         self._parts.append(data)
-        self._after_break &= data.isspace()
+        if data.strip():
+            self._holder, self._after_break = self._open[-1][1], False
         if self._depths["a"]:
             self._link_chars += len(data.strip())

@@ -189,6 +189,43 @@ def test_furniture_is_told_from_what_only_looks_like_it(case):
     assert main_text(f"<body>{body}").split("\n") == blocks
 
 
+BETWEEN_PARAGRAPHS = {
+    "<div>one.</p>two.</div>": ["one.", "two."],
+    "<p>one</br>two<br/>three.</p>": ["one two three."],
+    "<b><p>one</b> two.</p>": ["one two."],
+    "<a href='/'><p>one <a href='/'>two</a> three.</p>": ["one two three."],
+    "</font>": [],
+    "</body></html>": [],
+    "<h2>Part</h3>Its text.": ["Part", "Its text."],
+    "<table><tr><td>one</article><td>two</table>": ["one", "two"],
+    "<span><aside>Buy</span> this now.</aside>": [],
+    "<span hidden><p>Unseen</span>": [],
+    "<div><button>Yes<button>No</button>The text.</div>": ["The text."],
+    "<div hidden='until-found'>Folded.</div>": ["Folded."],
+    "<noframes>No frames.</noframes><datalist><option>One<option>Two</datalist>": [],
+    "<ins class='adsbygoogle'> <b>Advertisement</b> </ins> ": [],
+    "<a class='sponsored' href='/'>Buy shoes</a>": [],
+    "<span class='ad'><p>Buy shoes</span>": [],
+    "<site-note class='cookie-consent'><p>We use cookies.</p></site-note>": [],
+    "<div><span class='ad'>Ad</span> sales rose.</div>": ["Ad sales rose."],
+    "<div>Sales rose for the <span class='ad'>ad</span></div>": ["Sales rose for the ad"],
+    "<h2><span class='cookies'>Cookies</span></h2>": ["Cookies"],
+    "<div><span class='comment'># why</span></div>": ["# why"],
+}
+
+
+@pytest.mark.parametrize("markup", BETWEEN_PARAGRAPHS)
+def test_misplaced_tags_lose_no_text_and_lone_inline_adverts_go(markup):
+    page = f"<html><body><font><article><h1>Title</h1><p>{A}</p>{markup}<p>{B}</p></article>"
+    assert main_text(page + FURNITURE).split("\n") == ["Title", A, *BETWEEN_PARAGRAPHS[markup], B]
+
+
+@pytest.mark.parametrize("opening", ["<a name='top'><div>", "<a href='/'><div></a>"])
+def test_an_article_is_no_link_after_a_link_target_or_a_misnested_link(opening):
+    page = f"<body>{opening}<h1>Title</h1><p>{A}</p><p>{B}</p></div><ul>{LINKS}</ul>"
+    assert main_text(page).split("\n") == ["Title", A, B]
+
+
 def test_of_equal_containers_the_first_wins():
     one, other = "Monday was warm", "Friday was cold"
     assert main_text(f"<div>{one}</div><div><a>{NOISE}</a></div><div>{other}</div>") == one
