@@ -14,20 +14,24 @@ All states of one depth are expanded together, as arrays.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 
 from pairfold.llm.runs import code_points, cut_bytes, differs_from_previous, spread
-from pairfold.llm.tasks import offsets_of
+from pairfold.llm.tasks import offsets_of, portions
 from pairfold.llm.words import owners
 
 # Letters are code points plus one. Every word ends with END, which leads to the one FINAL state.
 END = FINAL = 0
 BEFORE, AFTER = 0, 1
 
+_EDITS_AT_ONCE = 1 << 19
 _LETTER_BITS = 21
 _NO_ARC = -1
 
@@ -195,3 +199,29 @@ def one_edit_pairs(words: pa.Array, groups: np.ndarray) -> np.ndarray:
         states, sums = layer.targets[arcs], sums[path] + layer.weights[arcs]
         accepted.append(sums[layer.accepts[arcs]])
     return np.concatenate(accepted)
+
+
+def one_edit_pairs_in_portions(
+    words: pa.Array, groups: np.ndarray, max_edits: int = _EDITS_AT_ONCE
+) -> Iterator[np.ndarray]:
+    """All `one_edit_pairs`, from compositions that each try about `max_edits` edits or fewer.
+
+    A state with d arcs has d * d edits, so memory would otherwise grow with the words times the
+    alphabet. A group that is too much alone is composed block by block, and two blocks at a time.
+    """
+
+    def among(members: np.ndarray) -> np.ndarray:
+        pairs = one_edit_pairs(words.take(members), groups[members] - groups[members[0]])
+        pairs[:, :2] = members[pairs[:, :2]]
+        return pairs
+
+    sizes, most_arcs = np.bincount(groups), np.count_nonzero(np.bincount(code_points(words)[0])) + 1
+    firsts, edits = offsets_of(sizes), sizes * np.minimum(sizes, most_arcs)
+    for some in portions(edits, max_edits):
+        members = np.arange(firsts[some.start], firsts[some.stop])
+        step = len(members) if edits[some.start] <= max_edits else math.isqrt(max_edits // 4) or 1
+        blocks = np.split(members, range(step, len(members), step))
+        yield from map(among, blocks)
+        for earlier, later in combinations(blocks, 2):
+            pairs = among(np.concatenate([earlier, later]))
+            yield pairs[(pairs[:, 0] < later[0]) != (pairs[:, 1] < later[0])]

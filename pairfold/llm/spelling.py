@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import column
-from pairfold.llm.automata import one_edit_pairs
+from pairfold.llm.automata import one_edit_pairs_in_portions
 from pairfold.llm.frames import short_lived_shuffles, text_of
 from pairfold.llm.runs import differs_from_previous
 from pairfold.llm.tasks import Batches, map_batches, portions
@@ -115,20 +115,25 @@ def _whole_parts(batches: Batches, part_letters: int) -> Iterator[pa.RecordBatch
         yield pa.concat_batches(held)
 
 
+def _own_pairs(rows: pa.RecordBatch, pairs: np.ndarray) -> pa.RecordBatch:
+    """Two of the longer words, or an edit past the middle, are another part's to report."""
+    one, other, place = pairs.T
+    place = place + rows["low"].to_numpy()[one]
+    is_own = (rows["extra"].to_numpy()[one] == 0) & (place < rows["high"].to_numpy()[one])
+    sides = (rows.select(["word", "n"]).take(side[is_own]).columns for side in (one, other))
+    arrays = [*next(sides), *next(sides), pa.array(place[is_own], pa.int32())]
+    return pa.record_batch(arrays, names=["word", "n", "other", "other_n", "place"])
+
+
 def _enumerate_pairs(part_letters: int, batches: Batches) -> Batches:
     for rows in _whole_parts(batches, part_letters):
         begins = _part_begins(rows)
         has_company = ~(begins & np.append(begins[1:], True))
         if not has_company.any():
             continue
-        rows = rows.filter(has_company)
-        one, other, place = one_edit_pairs(rows["middle"], np.cumsum(begins[has_company]) - 1).T
-        place = place + rows["low"].to_numpy()[one]
-        # Two of the longer words, or an edit past the middle, are another part's to report.
-        is_own = (rows["extra"].to_numpy()[one] == 0) & (place < rows["high"].to_numpy()[one])
-        sides = (rows.select(["word", "n"]).take(side[is_own]).columns for side in (one, other))
-        arrays = [*next(sides), *next(sides), pa.array(place[is_own], pa.int32())]
-        yield pa.record_batch(arrays, names=["word", "n", "other", "other_n", "place"])
+        rows, parts = rows.filter(has_company), np.cumsum(begins[has_company]) - 1
+        for pairs in one_edit_pairs_in_portions(rows["middle"], parts):
+            yield _own_pairs(rows, pairs)
 
 
 def near_words(words: DataFrame, part_letters: int = PART_LETTERS) -> DataFrame:

@@ -1,6 +1,7 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pairfold.llm import spelling
-from pairfold.llm.automata import Acceptor, one_edit_pairs
+from pairfold.llm.automata import Acceptor, one_edit_pairs, one_edit_pairs_in_portions
 from tests.llm.corpus import cluttered, documents, odd_rows
 from tests.support import bag, frame, session_setting
 
@@ -133,3 +134,29 @@ def test_odd_rows_other_columns_and_empty_tables(spark):
     grouped = spelling.group_spellings(cluttered(found, "n"), part_letters=9_000, **settings)
     assert bag(grouped) == bag(grouped_by_hand(Counter(word for _, word in expected), **settings))
     assert spelling.group_spellings(spelling.word_occurrences(documents(spark, []))).isEmpty()
+
+
+@pytest.mark.parametrize("max_edits", [30, 100, 10_000])
+def test_portions_of_any_size_give_each_pair_once(max_edits):
+    draw = random.Random(max_edits)
+    parts = [
+        sorted({"".join(draw.choices("abc", k=draw.randint(0, 3))) for _ in range(size)})
+        for size in (3, 40, 1, 2, 9, 200, 4)
+    ]
+    words = pa.array([word for part in parts for word in part])
+    groups = np.repeat(np.arange(len(parts)), list(map(len, parts)))
+    found = np.concatenate(list(one_edit_pairs_in_portions(words, groups, max_edits)))
+    assert len(found) > 100 and bag(found.tolist()) == bag(one_edit_pairs(words, groups).tolist())
+
+
+@pytest.mark.parametrize("n_groups, n_letters", [(1_000, 60), (1, 2_500)])
+def test_dense_parts_and_large_alphabets_need_little_memory(n_groups, n_letters):
+    words = pa.array([chr(ord("一") + i) for i in range(n_letters)] * n_groups)
+    groups = np.repeat(np.arange(n_groups), n_letters)
+    tracemalloc.start()
+    try:
+        n_pairs = sum(map(len, one_edit_pairs_in_portions(words, groups)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_pairs == n_groups * n_letters * (n_letters - 1) // 2 and peak < 80 << 20
