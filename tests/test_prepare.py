@@ -1,5 +1,6 @@
 """The main job, judged by the files it writes, as a reader outside Spark sees them."""
 
+import gzip
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -21,6 +22,7 @@ from pairfold import (
     run_preparation,
 )
 from pairfold.runtime import storage
+from pairfold.sources import fold_folder
 from pairfold.sources.fold_folder import FoldWriter
 from tests.support import (
     bag,
@@ -276,3 +278,15 @@ def test_a_job_that_died_while_writing_is_resumed(spark, tmp_path, monkeypatch,
     run_preparation(small_screen(spark), replace(RANDOM_FOLDS, seed=None), output)
     assert folder.is_finished() and done < data_files(tmp_path)
     assert matched_records(spark, tmp_path) == random_folds
+
+
+def test_large_csv_folds_are_gzipped_unless_the_caller_declines(spark, tmp_path, monkeypatch):
+    def files(name, compression):
+        path = str(tmp_path / name)
+        run_preparation(small_screen(spark), RANDOM_FOLDS, Output(path, compression=compression))
+        return [Path(file) for pair in FoldFolder(spark, path).files(1) for file in pair]
+
+    monkeypatch.setattr(fold_folder, "MAX_PLAIN_VALUES", len(VALID))
+    for packed, plain in zip(files("packed", None), files("plain", "none"), strict=True):
+        assert (packed.suffix, plain.suffix) == (".gz", ".csv")
+        assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
