@@ -147,7 +147,7 @@ def scores_with_pair_memory(
         squared = F.sum(test * test) - 2 * memory * F.sum(test) + F.count(test) * memory * memory
         return F.struct(F.lit(fold).alias(FOLD), F.count(test).alias("n"), squared.alias("squared"))
 
-    return (
+    scores = (
         predictor.rows.groupBy(*canonical_pair(folded.roles))
         .agg(F.array(*map(held_out, range(1, n_folds + 1))).alias("per_fold"))
         .select(F.inline("per_fold"))
@@ -157,3 +157,5 @@ def scores_with_pair_memory(
             F.sqrt(F.try_divide(F.abs(F.sum("squared")), F.sum("n"))).alias("rmse"),
         )
     )
+    # In a plan that holds the same gathered rows twice, Spark would shuffle them the second time.
+    return materialize(scores).frame
