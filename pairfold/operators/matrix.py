@@ -28,6 +28,8 @@ from pairfold.screen import Dimension, FeatureTable, Screen
 
 # The longest text of a number, with its separator, where that differs much from a double's.
 _TEXT_WIDTHS = {T.ByteType: 5, T.ShortType: 7, T.IntegerType: 12, T.DecimalType: 42}
+# Until a record is written, these marks stand for runs of zeros, which fill most of a fingerprint.
+_ZERO_RUNS = {"\x02": "0," * 16, "\x03": "0," * 4, "\x04": "0,"}
 
 
 def project_features(table: FeatureTable, names: Sequence[str]) -> FeatureTable:
@@ -63,7 +65,16 @@ def _set_bits(packing: Packing, names: Sequence[str]) -> Column:
 
 def _text(packing: Packing, names: Sequence[str]) -> Column:
     texts = packing.values(names, lambda value, _: value.cast("string"))
-    return F.array_join(texts, ",", null_replacement="")
+    text = F.array_join(texts, ",", null_replacement="")
+    for mark, zeros in _ZERO_RUNS.items():
+        text = F.replace(text, F.lit(zeros), F.lit(mark))
+    return text
+
+
+def _with_zeros(text: Column) -> Column:
+    for mark, zeros in reversed(_ZERO_RUNS.items()):
+        text = F.replace(text, F.lit(mark), F.lit(zeros))
+    return text
 
 
 _PACKED = _Form(lambda packing, _: F.struct(*packing.blocks), lambda _: 0)
@@ -179,6 +190,6 @@ class FeatureMatrix:
 
     def text_record(self, joined: DataFrame) -> Column:
         """A row's numeric features and response, separated by commas; missing ones are empty."""
-        parts = [_part(role) for role, names in self.selection.items() if names]
+        parts = [_with_zeros(F.col(_part(role))) for role, names in self.selection.items() if names]
         response = nan_as_null(joined, self.screen.roles.response).cast("string")
         return F.concat_ws(",", *parts, F.coalesce(response, F.lit("")))

@@ -21,6 +21,8 @@ from pairfold import (
     prepare_folds,
     run_preparation,
 )
+from pairfold.operators.lookup import look_up
+from pairfold.operators.matrix import FeatureMatrix
 from pairfold.runtime import storage
 from pairfold.sources import fold_folder
 from pairfold.sources.fold_folder import FoldWriter
@@ -290,3 +292,16 @@ def test_large_csv_folds_are_gzipped_unless_the_caller_declines(spark, tmp_path,
     for packed, plain in zip(files("packed", None), files("plain", "none"), strict=True):
         assert (packed.suffix, plain.suffix) == (".gz", ".csv")
         assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+
+
+def test_sparse_features_travel_short_and_are_written_in_full(spark):
+    values = [{3: 1, 40: 100, 41: None, 90: -10}.get(i, 0) for i in range(150)]
+    names = [f"f{i}" for i in range(len(values))]
+    schema = ", ".join(["smiles string", *(f"{name} int" for name in names)])
+    drugs = FeatureTable(frame(spark, [("CCO", *values)], schema), "smiles")
+    screen = replace(small_screen(spark, [(1, "CCO", "Zn", "D", 2.5)]), drugs=drugs)
+    matrix = FeatureMatrix(screen, {"drug_a": names})
+    joined = look_up(screen.combinations, *matrix.text_lookups())
+    carried, record = joined.select(joined.columns[-1], matrix.text_record(joined)).first()
+    assert record == ",".join("" if value is None else str(value) for value in [*values, 2.5])
+    assert len(carried) < len(record) / 5
