@@ -34,6 +34,7 @@ from tests.support import (
     frame,
     gene_values,
     greedy_folds,
+    measured_work,
     pair_of,
     read_csv_file,
     session_setting,
@@ -305,3 +306,18 @@ def test_sparse_features_travel_short_and_are_written_in_full(spark):
     carried, record = joined.select(joined.columns[-1], matrix.text_record(joined)).first()
     assert record == ",".join("" if value is None else str(value) for value in [*values, 2.5])
     assert len(carried) < len(record) / 5
+
+
+@pytest.mark.usefixtures("no_broadcasts")
+def test_a_drugs_vector_is_not_sent_to_every_shard(spark):
+    n_pairs, ids = 200, "id div 30 * 2"
+    rows = spark.range(30 * n_pairs).selectExpr(
+        "id", f"{ids} drug_a_id", f"{ids} + 1 drug_b_id", "'D' cell_line_id", "0D synergy"
+    )
+    drugs = FeatureTable(spark.range(2 * n_pairs).selectExpr("id", "id / 2 half"), "id")
+    screen = Screen(rows, drugs, small_screen(spark).cell_lines, row_key="id")
+    prepared = prepare_folds(screen, Settings(n_folds=2, seed=1, files_per_fold=5))
+    vectors = prepared.feature_vectors(screen.roles.ids).select("drug_a_id", "features")
+    with measured_work(spark) as work:
+        assert bag(vectors) == bag([(2 * i, (i, i + 0.5)) for i in range(n_pairs)] * 30)
+    assert work["shuffled_rows"] < 15 * n_pairs
