@@ -4,11 +4,14 @@ There are as many unknowns as entities, so they stay in a table and are never co
 normal equations are solved by diagonally preconditioned conjugate gradients, in the form of
 Chronopoulos and Gear (1989), which needs a single matrix product per step. The matrix is a table of
 edges between entities that share rows. It is salted and partitioned once; only the vector moves.
+If the cell lines' values can be broadcast, an edge between a drug and a cell line is kept at the
+drug alone and serves both directions, so that its parts are summed up before they are shuffled.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from itertools import permutations
 
 from pyspark.sql import DataFrame
@@ -28,6 +31,14 @@ _EDGE_KEY = ["node", "salt"]
 _SCALED = "residual / diagonal"
 
 
+@dataclass(frozen=True)
+class _Edges:
+    """The cached edges. If they are `one_way`, none begins at a cell line."""
+
+    frame: DataFrame
+    one_way: bool
+
+
 def additive_effects(
     usable: DataFrame,
     roles: Roles = Roles(),
@@ -59,12 +70,12 @@ def additive_effects(
         # No eigenvalue is below the penalty, so the residual bounds the error of every effect.
         state = _solve(entities.derive(start), edges, tolerance * penalty, max_steps)
     finally:
-        edges.unpersist()
+        edges.frame.unpersist()
     effects = entities.frame.join(state.select("node", "effect").for_join(), "node")
     return effects.select("kind", ENTITY, N_ROWS, "effect")
 
 
-def _solve(start: Measured, edges: DataFrame, max_residual: float, max_steps: int) -> Measured:
+def _solve(start: Measured, edges: _Edges, max_residual: float, max_steps: int) -> Measured:
     state = _multiply(start, edges)
     step = previous_fit = None
     for _ in range(max_steps):
@@ -98,7 +109,7 @@ def _number_entities(rows: Measured) -> Measured:
     )
 
 
-def _partitioned_edges(rows: DataFrame, entities: Measured) -> DataFrame:
+def _partitioned_edges(rows: DataFrame, entities: Measured) -> _Edges:
     """For each `node` and `neighbour`, the `count` of rows that have both, with a `salt`.
 
     The edges are stored, and then cached in the layout that the join of every step needs.
@@ -111,10 +122,12 @@ def _partitioned_edges(rows: DataFrame, entities: Measured) -> DataFrame:
         )
         for kind, member in zip(_KINDS, _MEMBERS)
     ]
+    one_way = lookups[-1].table.fits_broadcast()
     ends = [
         f"named_struct('node', {one}_node, 'neighbour', {other}_node,"
         f" 'salt', pmod(xxhash64({other}_node), {one}_salts))"
         for one, other in permutations(_MEMBERS, 2)
+        if not (one_way and one == "cell_line")
     ]
     mentions = look_up(rows, *lookups).selectExpr(f"inline(array({', '.join(ends)}))")
     stored = materialize_as_table(mentions.groupBy(*mentions.columns).count()).frame
@@ -122,21 +135,27 @@ def _partitioned_edges(rows: DataFrame, entities: Measured) -> DataFrame:
     edges = stored.repartition(n_tasks, *_EDGE_KEY).sortWithinPartitions(*_EDGE_KEY).persist()
     # Spark plans with a cache's layout only once the cache is filled.
     edges.count()
-    return edges
+    return _Edges(edges, one_way)
 
 
-def _from_neighbours(state: Measured, edges: DataFrame) -> DataFrame:
-    """Each edge's part of the `image` at its far end."""
+def _from_neighbours(state: Measured, edges: _Edges) -> DataFrame:
+    """Each edge's part of the `image` at its far end, and at its near end if it has no twin."""
     salted = state.frame.selectExpr(
         "node", "explode(sequence(0L, n_salts - 1)) AS salt", f"{_SCALED} AS value"
     )
-    n_copies = len(_MEMBERS) * shuffle_partitions(edges.sparkSession)
+    n_copies = len(_MEMBERS) * shuffle_partitions(salted.sparkSession)
     n_bytes = (state.n_rows + n_copies) * (ROW_BYTES + FIELD_BYTES * len(salted.columns))
     values = Measured(salted, state.n_rows + n_copies, n_bytes).for_join()
-    return edges.join(values, _EDGE_KEY).selectExpr("neighbour AS node", "count * value AS image")
+    part = "count * value AS image"
+    outward = edges.frame.join(values, _EDGE_KEY).selectExpr("neighbour AS node", part)
+    if not edges.one_way:
+        return outward
+    cell_lines = state.frame.where(_NODES_OF[CELL_LINE])
+    of_lines = F.broadcast(cell_lines.selectExpr("node AS neighbour", f"{_SCALED} AS value"))
+    return outward.union(edges.frame.join(of_lines, "neighbour").selectExpr("node", part))
 
 
-def _multiply(state: Measured, edges: DataFrame) -> Measured:
+def _multiply(state: Measured, edges: _Edges) -> Measured:
     """Store the state with `image`, the system matrix times the scaled residual."""
     # The diagonal's part is the residual itself. The state rides along with it, which saves a join.
     from_diagonal = state.frame.selectExpr("*", "residual AS image")
