@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import column, nan_as_null, nan_as_null_sql, quoted, select_named
+from pairfold.functions.hashing import id_code
 from pairfold.functions.packing import Packing
 from pairfold.operators.entities import distinct_ids
-from pairfold.operators.lookup import Lookup, look_up
+from pairfold.operators.lookup import HOME, Lookup, gathered, has_codes, look_up
 from pairfold.operators.variability import Selection, select_varying_features
-from pairfold.roles import ENTITY, feature_name
+from pairfold.roles import DRUG_A, DRUG_B, ENTITY, feature_name
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Dimension, FeatureTable, Screen
@@ -50,6 +51,13 @@ def _part(role: str) -> str:
     return f"__{role}"
 
 
+def _adding_id(lookup: Lookup, name: str) -> Lookup:
+    """The lookup for rows that hold a code in place of the id, which it adds as `name`."""
+    table, entity = lookup.table, F.col(ENTITY)
+    coded = table.frame.withColumn(name, entity).withColumn(ENTITY, id_code(entity))
+    return Lookup(table.derive(coded), lookup.on)
+
+
 @dataclass(frozen=True)
 class _Form:
     """A way to carry features as one column, and the most bytes that a value of a type adds."""
@@ -179,6 +187,25 @@ class FeatureMatrix:
         """Join the features to any rows and add them as `features`."""
         return self.with_vector(look_up(rows, *self.vector_lookups()))
 
+    def attach_vector_by_pair(self, usable: DataFrame) -> DataFrame:
+        """Like `attach_vector`, for a matrix of all three roles and rows whose ids are all known.
+
+        Unless the vectors can be broadcast, the rows are `gathered` by their drugs. They travel
+        with the codes of the drug ids, and get the ids back along with the vectors.
+        """
+        lookups = self.vector_lookups()
+        if all(lookup.table.fits_broadcast() for lookup in lookups):
+            return self.with_vector(look_up(usable, *lookups))
+        held = {self.screen.roles.id_column(role): f"__id_of_{role}" for role in (DRUG_A, DRUG_B)}
+        ids = [column(name) for name in held]
+        if not has_codes(self.screen.drugs.entities().frame, ENTITY):
+            return self.with_vector(look_up(gathered(usable, ids), *lookups).drop(HOME))
+        *by_drugs, by_cell_line = lookups
+        short = gathered(usable.withColumns(dict(zip(held, map(id_code, ids)))), ids)
+        joined = look_up(short, *map(_adding_id, by_drugs, held.values()), by_cell_line)
+        named = joined.withColumns({name: F.col(own) for name, own in held.items()})
+        return self.with_vector(named.drop(HOME, *held.values()))
+
     def attach_set_bits(self, rows: DataFrame) -> DataFrame:
         """Add `<role>_set` per role: the 1-based positions of its selected features that are 1."""
         joined = look_up(rows, *self._lookups(_SET_BITS))

@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairfold.functions.columns import (
-    columns,
     require_columns,
     require_free_names,
     select_named,
@@ -32,7 +31,6 @@ from pairfold.functions.hashing import seed_or_random
 from pairfold.operators.filters import check_cell_line_limit, usable_rows
 from pairfold.operators.fold_count import check_fold_count
 from pairfold.operators.layout import FoldLayout, lay_out
-from pairfold.operators.lookup import HOME, gathered, look_up
 from pairfold.operators.matrix import FeatureMatrix
 from pairfold.operators.mirroring import augment_reversed_pairs
 from pairfold.operators.ordering import number_copies
@@ -100,11 +98,8 @@ class PreparedFolds:
         A shard's random rows need nearly as many vectors as there are rows. So where the vectors
         cannot be broadcast, the rows of each drug pair are first brought together again.
         """
-        rows, roles = select_named(self.layout.rows, names), self.layout.roles
-        lookups = self.matrix.vector_lookups()
-        if not all(lookup.table.fits_broadcast() for lookup in lookups):
-            rows = gathered(rows, columns([roles.drug_a, roles.drug_b]))
-        return without_nan(self.matrix.with_vector(look_up(rows, *lookups).drop(HOME)))
+        rows = select_named(self.layout.rows, names)
+        return without_nan(self.matrix.attach_vector_by_pair(rows))
 
 
 def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:

@@ -55,3 +55,12 @@ def test_records_are_right_if_codes_collide_and_tasks_have_no_room(prepared, mon
     records = records_of(prepared)
     assert "ShuffledHashJoin" not in physical_plan(records)
     assert records.collect() == expected_records(prepared)
+
+
+def test_rows_go_to_their_vectors_without_their_ids(spark, prepared):
+    names = ["id", *prepared.layout.roles.ids]
+    rows = prepared.rows().select(*names).collect()
+    with measured_work(spark) as work:
+        found = bag(prepared.feature_vectors(names))
+    assert found == bag((*row, (row.id % N_DRUGS, (row.id + 1) % N_DRUGS)) for row in rows)
+    assert work["shuffled_bytes"] < N_ROWS * ID_BYTES / 2
