@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from pairfold import FeatureTable, Screen, Settings, prepare_folds
+from pairfold import FeatureTable, FoldFolder, Output, Screen, Settings, prepare_folds
 from pairfold.operators import layout, lookup
+from pairfold.plans.publish import PreparationRun
 from tests.support import bag, measured_work, physical_plan, small_screen
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -64,3 +65,22 @@ def test_rows_go_to_their_vectors_without_their_ids(spark, prepared):
         found = bag(prepared.feature_vectors(names))
     assert found == bag((*row, (row.id % N_DRUGS, (row.id + 1) % N_DRUGS)) for row in rows)
     assert work["shuffled_bytes"] < N_ROWS * ID_BYTES / 2
+
+
+def written_without_ids(spark, settings, output):
+    """Each written row's fold, id and drug features. No drug id may travel to a shard."""
+    prepared = prepare_folds(screen_of_long_ids(spark), settings)
+    # The drugs in use are found once, by their ids, however many shards there are.
+    prepared.matrix.text_lookups()
+    with measured_work(spark) as work:
+        PreparationRun(spark, output).write(prepared)
+    assert work["shuffled_bytes"] < N_SHARDS * N_DRUGS * ID_BYTES / 4
+    matched = FoldFolder(spark, output.path).read_matched()
+    return matched.select("fold", "meta.id", "features.drug_a_f", "features.drug_b_f")
+
+
+def test_mirrored_random_folds_are_written_without_shuffling_ids(spark, tmp_path):
+    settings = Settings(n_folds=2, seed=1, mirror=True)
+    found = written_without_ids(spark, settings, Output(str(tmp_path))).drop("fold")
+    both = ((i, (i + a) % N_DRUGS, (i + 1 - a) % N_DRUGS) for i in range(N_ROWS) for a in (0, 1))
+    assert bag(found) == bag(both)
