@@ -84,3 +84,12 @@ def test_mirrored_random_folds_are_written_without_shuffling_ids(spark, tmp_path
     found = written_without_ids(spark, settings, Output(str(tmp_path))).drop("fold")
     both = ((i, (i + a) % N_DRUGS, (i + 1 - a) % N_DRUGS) for i in range(N_ROWS) for a in (0, 1))
     assert bag(found) == bag(both)
+
+
+def test_folds_are_replaced_without_shuffling_ids(spark, tmp_path, prepared):
+    PreparationRun(spark, Output(str(tmp_path))).write(prepared)
+    output = Output(str(tmp_path), "replace")
+    found = written_without_ids(spark, Settings(n_folds=3, seed=1), output).collect()
+    assert {row.fold for row in found} == {1, 2, 3}
+    expected = ((i, i % N_DRUGS, (i + 1) % N_DRUGS) for i in range(N_ROWS))
+    assert bag(row[1:] for row in found) == bag(expected)
