@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pairfold import FeatureTable, FoldFolder, Output, Screen, Settings, prepare_folds
 from pairfold.operators import layout, lookup
 from pairfold.plans.publish import PreparationRun
+from pairfold.plans.rules import by_value
 from tests.support import bag, measured_work, physical_plan, small_screen
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
@@ -93,3 +94,10 @@ def test_folds_are_replaced_without_shuffling_ids(spark, tmp_path, prepared):
     assert {row.fold for row in found} == {1, 2, 3}
     expected = ((i, i % N_DRUGS, (i + 1) % N_DRUGS) for i in range(N_ROWS))
     assert bag(row[1:] for row in found) == bag(expected)
+
+
+def test_the_folds_of_a_callers_rule_are_written_without_shuffling_ids(spark, tmp_path):
+    rule = by_value(F.nullif(F.col("id") % 3, F.lit(0)))
+    found = written_without_ids(spark, Settings(rule, seed=1), Output(str(tmp_path)))
+    expected = ((i % 3, i, i % N_DRUGS, (i + 1) % N_DRUGS) for i in range(N_ROWS) if i % 3)
+    assert bag(found) == bag(expected)
