@@ -47,6 +47,18 @@ def role_entities(screen: Screen, dimension: Dimension) -> DataFrame:
     return dimension.table.features_of(distinct_role_ids(screen, dimension))
 
 
+def entities_in_use(screen: Screen, dimension: Dimension) -> DataFrame:
+    """The packed feature row of every id seen, and per role a flag: whether it is seen there."""
+    flags = (F.bool_or(F.col(ROLE) == role).alias(role) for role in dimension.roles)
+    return dimension.table.features_of(role_mentions(screen, dimension).groupBy(ENTITY).agg(*flags))
+
+
+def once_per_role(in_use: DataFrame, dimension: Dimension) -> DataFrame:
+    """The rows of `role_entities`, from those of `entities_in_use`."""
+    roles = F.array_compact(F.array(*(F.when(F.col(role), role) for role in dimension.roles)))
+    return in_use.withColumn(ROLE, F.explode(roles)).drop(*dimension.roles)
+
+
 def prune_features(table: FeatureTable, rows: DataFrame, id_columns: Sequence[str]) -> DataFrame:
     """The feature table, with its own columns, cut down to the entities that `rows` mention."""
     used = Lookup(

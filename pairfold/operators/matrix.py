@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from pairfold.functions.columns import column, nan_as_null, nan_as_null_sql, quoted, select_named
 from pairfold.functions.hashing import id_code
 from pairfold.functions.packing import Packing
-from pairfold.operators.entities import distinct_ids
+from pairfold.operators.entities import distinct_ids, entities_in_use
 from pairfold.operators.lookup import HOME, Lookup, gathered, has_codes, look_up
 from pairfold.operators.variability import Selection, select_varying_features
 from pairfold.roles import DRUG_A, DRUG_B, ENTITY, feature_name
@@ -104,8 +104,18 @@ class FeatureMatrix:
 
     @classmethod
     def of_varying_features(cls, screen: Screen) -> FeatureMatrix:
-        """The matrix of all features that vary among the screen's experiments."""
-        return cls(screen, select_varying_features(screen))
+        """The matrix of all features that vary among the screen's experiments.
+
+        A table too large to broadcast meets the ids once, both to choose and to attach features.
+        """
+        tables = in_parallel(screen.spark, *(own.table.entities for own in screen.dimensions))
+        flagged, in_use = {}, {}
+        for dimension, table in zip(screen.dimensions, tables):
+            if not table.fits_broadcast():
+                stored = materialize(entities_in_use(screen, dimension))
+                flagged[dimension.kind] = stored.frame
+                in_use[dimension.kind] = stored.select(*table.frame.columns)
+        return cls(screen, select_varying_features(screen, flagged), in_use)
 
     @property
     def fields(self) -> list[T.StructField]:

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from pairfold.functions.columns import column, literal_array, select_named
 from pairfold.functions.packing import COLUMN_NAME, as_number
-from pairfold.operators.entities import over_dimensions, role_entities, role_mentions
+from pairfold.operators.entities import once_per_role, over_dimensions, role_entities, role_mentions
 from pairfold.roles import ENTITY, ROLE
 from pairfold.screen import Dimension, FeatureTable, Screen
 
@@ -65,11 +65,15 @@ def drop_constant_features(table: FeatureTable, profile: list[Row] | None = None
     return FeatureTable(select_named(table.frame, staying), table.key)
 
 
-def _role_profile(screen: Screen) -> DataFrame:
+def _role_profile(screen: Screen, in_use: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The spread of each feature among each role's entities; nothing for a role without any."""
-    return over_dimensions(
-        screen, lambda d: d.table.packing.aggregate(role_entities(screen, d), [ROLE], _spread)
-    )
+
+    def profile(own: Dimension) -> DataFrame:
+        found = (in_use or {}).get(own.kind)
+        entities = role_entities(screen, own) if found is None else once_per_role(found, own)
+        return own.table.packing.aggregate(entities, [ROLE], _spread)
+
+    return over_dimensions(screen, profile)
 
 
 def feature_catalog(screen: Screen) -> DataFrame:
@@ -90,13 +94,16 @@ def role_feature_variability(screen: Screen) -> DataFrame:
     return profile.fillna({"n_entities": 0, "n_missing": 0, "varies": False})
 
 
-def select_varying_features(screen: Screen) -> Selection:
+def select_varying_features(
+    screen: Screen, in_use: Mapping[str, DataFrame] | None = None
+) -> Selection:
     """The columns that vary among the entities of each role.
 
     A column can stay for drug B and go for drug A. This collects one row per feature, since
-    the answer shapes the schema of the matrix.
+    the answer shapes the schema of the matrix. Pass the `entities_in_use` of a kind of entity if
+    they are at hand, to save a join.
     """
-    varying = _role_profile(screen).where("varies").select(ROLE, COLUMN_NAME)
+    varying = _role_profile(screen, in_use).where("varies").select(ROLE, COLUMN_NAME)
     found = set(map(tuple, varying.collect()))
     return {
         role: [name for name in dimension.table.names if (role, name) in found]

@@ -35,8 +35,9 @@ _READ_OPTIONS = {"lineSep": "\n", "nullValue": "\x00null"}
 
 # At its usual level, gzip takes several times as long and saves little more.
 GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "THREE"}
-# Hadoop's own Zstandard codec needs a native library. This one is plain Java and comes with Spark.
-ZSTANDARD_OPTIONS = {"compression": "io.airlift.compress.zstd.ZstdCodec"}
+# Hadoop's own Zstandard codec needs a library that Spark lacks, and Airlift's compresses much
+# worse after a file's first few megabytes. Parquet's comes with Spark and suits any length.
+ZSTANDARD_OPTIONS = {"compression": "org.apache.parquet.hadoop.codec.ZstandardCodec"}
 
 
 def fold_csv_writer(rows: DataFrame) -> DataFrameWriter:

@@ -89,8 +89,8 @@ class FoldWriter:
         """Write `features` and `meta` for the folds of `layout` into a new folder."""
         n_feature_rows, n_meta_rows = in_parallel(
             folder.spark,
-            lambda: self._write_features(layout, (folder / FEATURES).path),
-            lambda: self._write_meta(layout, (folder / META).path),
+            lambda: self._write_features(layout, folder / FEATURES),
+            lambda: self._write_meta(layout, folder / META),
         )
         if n_feature_rows != n_meta_rows:
             raise ValueError(
@@ -112,13 +112,21 @@ class FoldWriter:
             return fold_csv_writer(rows)
         return without_nan(rows).write.partitionBy(FOLD).format(PARQUET)
 
-    def _write_meta(self, layout: FoldLayout, path: str) -> int:
+    def _save(self, writer: DataFrameWriter, layout: FoldLayout, target: Location) -> None:
+        options = self._options_for(layout)
+        writer.save(target.path, **options)
+        if options.get("compression") == ZSTANDARD_OPTIONS["compression"]:
+            # Spark, pandas and PyArrow know the format by a suffix other than the codec's own.
+            for fold in layout.folds:
+                (target / f"{FOLD}={fold}").replace_suffix(".zstd", ".zst")
+
+    def _write_meta(self, layout: FoldLayout, target: Location) -> int:
         tally = Observation()
         rows = select_named(layout.in_file_order(tally), [*self.schemas[META].names, FOLD])
-        self._writer(rows).save(path, **self._options_for(layout))
+        self._save(self._writer(rows), layout, target)
         return tally.get[N_ROWS]
 
-    def _write_features(self, layout: FoldLayout, path: str) -> int:
+    def _write_features(self, layout: FoldLayout, target: Location) -> int:
         matrix, tally = self._matrix, Observation()
         if self._lookups is None:
             self._lookups = matrix.text_lookups() if self._from_text else matrix.column_lookups()
@@ -127,7 +135,7 @@ class FoldWriter:
             writer = record_writer(rows, matrix.text_record(rows), self.schemas[FEATURES].names)
         else:
             writer = self._writer(matrix.unpack(rows, [FOLD], [matrix.screen.roles.response]))
-        writer.save(path, **self._options_for(layout))
+        self._save(writer, layout, target)
         return tally.get[N_ROWS]
 
 

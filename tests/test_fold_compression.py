@@ -5,7 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 
 from pairfold import FeatureTable, FoldFolder, Output, Screen, Settings, prepare_folds
-from pairfold.plans.publish import PreparationRun
+from pairfold.plans.publish import PreparationRun, run_preparation
 from pairfold.sources import fold_folder
 from tests.support import bag, measured_work, small_screen
 
@@ -33,3 +33,24 @@ def test_distant_repeats_are_stored_once_and_read_back_whole(spark, tmp_path, mo
     with measured_work(spark) as work:
         assert bag(folder.read_matched().select("meta.*")) == bag(rows)
     assert work["shuffled_rows"] == 2
+
+
+def test_a_row_takes_no_more_room_in_a_long_file_than_in_a_short_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(fold_folder, "MAX_PLAIN_VALUES", 0)
+    genes = spark.range(200).selectExpr("id", *(f"hash(id, {i}) g{i}" for i in range(40)))
+    # Made-up notes: 40 words each, out of 500.
+    word = "md5(string(pmod(hash(id, i), 500)))"
+    note = f"array_join(transform(sequence(1, 40), i -> {word}), ' ') note"
+
+    def bytes_per_row(n_rows):
+        ids = "'CCO' drug_a_id", "'Zn' drug_b_id", "id % 200 cell_line_id"
+        rows = spark.range(n_rows).selectExpr("id", *ids, "0D synergy", note)
+        screen = Screen(rows, small_screen(spark).drugs, FeatureTable(genes, "id"), row_key="id")
+        path = str(tmp_path / str(n_rows))
+        run_preparation(screen, Settings(n_folds=2, seed=1, files_per_fold=1), Output(path))
+        (files,) = FoldFolder(spark, path).files(1)
+        assert all(file.endswith(".csv.zst") for file in files)
+        assert {pa.input_stream(file).read().count(b"\n") for file in files} == {n_rows // 2 + 1}
+        return sum(Path(file).stat().st_size for file in files) / n_rows
+
+    assert bytes_per_row(30_000) <= bytes_per_row(3_000)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from pairfold import FeatureTable, FoldFolder, Output, Screen, Settings, prepare_folds
 from pairfold.operators import layout, lookup
+from pairfold.operators.matrix import FeatureMatrix
 from pairfold.plans.publish import PreparationRun
 from pairfold.plans.rules import by_value
 from tests.support import bag, measured_work, physical_plan, small_screen
@@ -101,3 +102,18 @@ def test_the_folds_of_a_callers_rule_are_written_without_shuffling_ids(spark, tm
     found = written_without_ids(spark, Settings(rule, seed=1), Output(str(tmp_path)))
     expected = ((i % 3, i, i % N_DRUGS, (i + 1) % N_DRUGS) for i in range(N_ROWS) if i % 3)
     assert bag(found) == bag(expected)
+
+
+def test_features_are_chosen_and_prepared_from_one_join(spark):
+    # Only as drug B does a drug have another `side` than 0, and only unused ones another `spare`.
+    rows = spark.range(50).selectExpr(
+        "id drug_a_id", "id + 25 drug_b_id", "'D' cell_line_id", "0D synergy"
+    )
+    drugs = spark.range(100).selectExpr("id", "-id f", "id div 50 side", "id div 75 spare")
+    screen = Screen(rows, FeatureTable(drugs, "id"), small_screen(spark).cell_lines)
+    matrix = FeatureMatrix.of_varying_features(screen)
+    assert matrix.selection == {"drug_a": ["f"], "drug_b": ["f", "side"], "gene": []}
+    with measured_work(spark) as work:
+        vectors = bag(matrix.vector_lookups()[1].table.frame)
+    assert vectors == bag((i, (-i, i // 50)) for i in range(75))
+    assert work["shuffled_rows"] == 0
