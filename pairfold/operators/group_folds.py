@@ -10,6 +10,7 @@ one place; `turns` turns that into rotations, which are joined back to the sorte
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark import cloudpickle
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pairfold.functions.columns import column, columns, require_free_names
-from pairfold.functions.hashing import seeded_hash
+from pairfold.functions.hashing import id_code, key_bucket, seeded_hash
 from pairfold.functions.pairs import canonical_pair
 from pairfold.operators import turns
 from pairfold.operators.fold_count import check_fold_count
@@ -38,6 +39,11 @@ _TURN_SCHEMA = (
 )
 _TURN_OVERHEAD_BYTES = 128
 
+_GROUPS_PER_BUCKET = 32
+_BUCKET = "__bucket"
+_CODES = "__codes"
+_FOLDS = "__folds"
+
 
 def pair_key(roles: Roles) -> dict[str, Column]:
     """The unordered drug pair as a group key."""
@@ -113,6 +119,34 @@ def attach_folds(
     return look_up(rows, Lookup(groups.select(*key, FOLD), key, how))
 
 
+def _attach_by_code(rows: DataFrame, groups: Measured, key: Mapping[str, Column]) -> DataFrame:
+    """Like `attach_folds`, for rows whose keys are all among the `groups`.
+
+    Text keys are replaced by their codes, unless two share one, and listed many to a row. A group
+    then takes a few bytes, so that far more can be broadcast and the rows need not be shuffled.
+    """
+    if any(groups.frame.schema[name].dataType != T.StringType() for name in key):
+        return attach_folds(rows, groups, key)
+    require_free_names(rows, FOLD)
+    n_buckets = math.ceil(groups.n_rows / _GROUPS_PER_BUCKET)
+    code = id_code(F.struct(*columns(key)))
+    coded = groups.frame.select(key_bucket([code], n_buckets), code, FOLD)
+    listed = (
+        coded.toDF(_BUCKET, _CODES, _FOLDS)
+        .repartition(_BUCKET)
+        .groupBy(_BUCKET)
+        .agg(F.collect_list(F.struct(_CODES, _FOLDS)).alias("groups"))
+        .select(_BUCKET, f"groups.{_CODES}", f"groups.{_FOLDS}")
+    )
+    buckets = materialize(listed, n_codes=F.sum(F.array_size(F.array_distinct(_CODES))))
+    if buckets.metrics["n_codes"] < groups.n_rows:
+        return attach_folds(rows, groups, key)
+    own = id_code(F.struct(*key.values()))
+    joined = look_up(rows, Lookup(buckets, {_BUCKET: key_bucket([own], n_buckets)}))
+    fold = F.get(_FOLDS, (F.array_position(_CODES, own) - 1).cast("int"))
+    return joined.withColumn(FOLD, fold).drop(_CODES, _FOLDS)
+
+
 def group_kfold(rows: DataFrame, group: Sequence[Column | str], n_folds: int) -> DataFrame:
     """Add `fold`, keeping together the rows that agree on the `group` columns or expressions.
 
@@ -137,7 +171,8 @@ def drug_pair_kfold(
     `gathered` rows, which stay gathered.
     """
     pairs = pair_folds(rows, n_folds, roles)
-    folded = attach_folds(rows, pairs, pair_key(roles))
+    by_ids = HOME in rows.columns or pairs.select(*PAIR, FOLD).fits_broadcast()
+    folded = (attach_folds if by_ids else _attach_by_code)(rows, pairs, pair_key(roles))
     if HOME in rows.columns and not pairs.fits_broadcast():
         return materialize_partitioned(folded).frame
     return materialize(folded).frame if reusable and not pairs.fits_broadcast() else folded

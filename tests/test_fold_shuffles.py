@@ -5,11 +5,12 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from pairfold import FeatureTable, FoldFolder, Output, Screen, Settings, prepare_folds
-from pairfold.operators import layout, lookup
+from pairfold.operators import group_folds, layout, lookup
 from pairfold.operators.matrix import FeatureMatrix
 from pairfold.plans.publish import PreparationRun
 from pairfold.plans.rules import by_value
-from tests.support import bag, measured_work, physical_plan, small_screen
+from pairfold.runtime.session import BROADCAST_SETTING
+from tests.support import bag, measured_work, physical_plan, session_setting, small_screen
 
 pytestmark = pytest.mark.usefixtures("no_broadcasts")
 
@@ -117,3 +118,29 @@ def test_features_are_chosen_and_prepared_from_one_join(spark):
         vectors = bag(matrix.vector_lookups()[1].table.frame)
     assert vectors == bag((i, (-i, i // 50)) for i in range(75))
     assert work["shuffled_rows"] == 0
+
+
+def folds_by_pair(rows):
+    pairs = group_folds.pair_folds(rows, 3).frame.collect()
+    folds = {frozenset((pair.drug_lo, pair.drug_hi)): pair.fold for pair in pairs}
+    return bag((*row, folds[frozenset((row.drug_a_id, row.drug_b_id))]) for row in rows.collect())
+
+
+def test_rows_stay_put_if_only_the_ids_of_the_pairs_are_too_long_to_broadcast(spark):
+    rows = screen_of_long_ids(spark).combinations
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"),
+        session_setting(spark, BROADCAST_SETTING, 20 * N_DRUGS),
+    ):
+        folded = group_folds.drug_pair_kfold(rows, 3)
+        with measured_work(spark) as work:
+            found = bag(folded)
+    assert found == folds_by_pair(rows)
+    assert work["shuffled_rows"] == 0
+
+
+@pytest.mark.parametrize("n_codes", [7, 1 << 62])
+def test_pair_folds_are_right_whether_or_not_codes_collide(spark, monkeypatch, n_codes):
+    monkeypatch.setattr(group_folds, "id_code", lambda own: F.xxhash64(own) % n_codes)
+    rows = screen_of_long_ids(spark).combinations
+    assert bag(group_folds.drug_pair_kfold(rows, 3)) == folds_by_pair(rows)
