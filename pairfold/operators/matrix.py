@@ -21,8 +21,9 @@ from pairfold.functions.hashing import id_code
 from pairfold.functions.packing import Packing
 from pairfold.operators.entities import distinct_ids, entities_in_use
 from pairfold.operators.lookup import HOME, Lookup, gathered, has_codes, look_up
+from pairfold.operators.mirroring import augment_reversed_pairs
 from pairfold.operators.variability import Selection, select_varying_features
-from pairfold.roles import DRUG_A, DRUG_B, ENTITY, feature_name
+from pairfold.roles import DRUG_A, DRUG_B, ENTITY, MIRRORED, feature_name
 from pairfold.runtime.parallel import in_parallel
 from pairfold.runtime.workspace import Measured, materialize
 from pairfold.screen import Dimension, FeatureTable, Screen
@@ -197,21 +198,30 @@ class FeatureMatrix:
         """Join the features to any rows and add them as `features`."""
         return self.with_vector(look_up(rows, *self.vector_lookups()))
 
-    def attach_vector_by_pair(self, usable: DataFrame) -> DataFrame:
+    def attach_vector_by_pair(self, usable: DataFrame, mirrored: bool = False) -> DataFrame:
         """Like `attach_vector`, for a matrix of all three roles and rows whose ids are all known.
 
         Unless the vectors can be broadcast, the rows are `gathered` by their drugs. They travel
-        with the codes of the drug ids, and get the ids back along with the vectors.
+        with the codes of the drug ids, and get the ids back along with the vectors. If they are
+        `mirrored`, as by `augment_reversed_pairs`, only the originals travel.
         """
         lookups = self.vector_lookups()
         if all(lookup.table.fits_broadcast() for lookup in lookups):
             return self.with_vector(look_up(usable, *lookups))
         held = {self.screen.roles.id_column(role): f"__id_of_{role}" for role in (DRUG_A, DRUG_B)}
         ids = [column(name) for name in held]
+
+        def by_pair(rows: DataFrame) -> DataFrame:
+            if not mirrored:
+                return gathered(rows, ids)
+            originals = gathered(rows.where(~F.col(MIRRORED)).drop(MIRRORED), ids, n_copies=2)
+            both = augment_reversed_pairs(originals, self.screen.roles)
+            return select_named(both, [*rows.columns, HOME])
+
         if not has_codes(self.screen.drugs.entities().frame, ENTITY):
-            return self.with_vector(look_up(gathered(usable, ids), *lookups).drop(HOME))
+            return self.with_vector(look_up(by_pair(usable), *lookups).drop(HOME))
         *by_drugs, by_cell_line = lookups
-        short = gathered(usable.withColumns(dict(zip(held, map(id_code, ids)))), ids)
+        short = by_pair(usable.withColumns(dict(zip(held, map(id_code, ids)))))
         joined = look_up(short, *map(_adding_id, by_drugs, held.values()), by_cell_line)
         named = joined.withColumns({name: F.col(own) for name, own in held.items()})
         return self.with_vector(named.drop(HOME, *held.values()))

@@ -98,8 +98,10 @@ class PreparedFolds:
         A shard's random rows need nearly as many vectors as there are rows. So where the vectors
         cannot be broadcast, the rows of each drug pair are first brought together again.
         """
-        rows = select_named(self.layout.rows, names)
-        return without_nan(self.matrix.attach_vector_by_pair(rows))
+        mirror = self.settings.mirror
+        flag = [MIRRORED] if mirror and MIRRORED not in names else []
+        rows = select_named(self.layout.rows, [*names, *flag])
+        return without_nan(self.matrix.attach_vector_by_pair(rows, mirror).drop(*flag))
 
 
 def prepare_folds(screen: Screen, settings: Settings) -> PreparedFolds:

@@ -144,3 +144,18 @@ def test_pair_folds_are_right_whether_or_not_codes_collide(spark, monkeypatch, n
     monkeypatch.setattr(group_folds, "id_code", lambda own: F.xxhash64(own) % n_codes)
     rows = screen_of_long_ids(spark).combinations
     assert bag(group_folds.drug_pair_kfold(rows, 3)) == folds_by_pair(rows)
+
+
+def test_mirrored_copies_do_not_travel_to_their_vectors(spark):
+    rule = by_value(F.nullif(F.col("id") % 9, F.lit(0)))
+    prepared = prepare_folds(screen_of_long_ids(spark), Settings(rule, seed=1, mirror=True))
+    names = ["mirrored", "id", "fold", *prepared.layout.roles.ids]
+    expected = [
+        (*row, ((row.id + row.mirrored) % N_DRUGS, (row.id + 1 - row.mirrored) % N_DRUGS))
+        for row in prepared.rows().select(*names).collect()
+    ]
+    with measured_work(spark) as work:
+        vectors = prepared.feature_vectors(names)
+    assert bag(vectors) == bag(expected)
+    assert work["shuffled_rows"] < len(expected)
+    assert bag(prepared.feature_vectors(names[1:])) == bag(row[1:] for row in expected)
